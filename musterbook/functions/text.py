@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,3 +32,18 @@ def shape(column: Column | str) -> Column:
     """The text with every ASCII digit as ``9`` and every ASCII letter as ``A``."""
     masks = "9" * len(string.digits) + "A" * len(string.ascii_letters)
     return F.translate(column, string.digits + string.ascii_letters, masks)
+
+
+def _latin_bases() -> dict[str, str]:
+    """Each accented lower-case Latin letter with the ASCII letter it is built on."""
+    letters = (chr(point) for point in (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)))
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
+    return {letter: base for letter, base in bases.items() if base in string.ascii_lowercase}
+
+
+def words(column: Column | str) -> Column:
+    """A name's words, in lower case and without Latin accents. Dots and apostrophes do not part words."""
+    bases = _latin_bases()
+    plain = F.translate(F.lower(column), "".join(bases), "".join(bases.values()))
+    joined = F.regexp_replace(plain, r"[.'’̀-ͯ]", "")
+    return F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

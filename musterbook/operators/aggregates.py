@@ -11,7 +11,7 @@ from musterbook.operators.joins import lookup
 from musterbook.operators.shaping import labelled_union
 
 
-def summarize(rows: DataFrame, by: Sequence[Column | str], **measures: Column) -> DataFrame:
+def summarize(rows: DataFrame, by: Sequence[Column | str], /, **measures: Column) -> DataFrame:
     """One row per group, with a column for each named aggregate. Without ``by`` there is exactly one row."""
     return rows.groupBy(*by).agg(*(measure.alias(name) for name, measure in measures.items()))
 

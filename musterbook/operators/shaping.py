@@ -55,6 +55,12 @@ def fan_out(*variants: Mapping[str, Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def melt(rows: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and named value: the ``keep`` columns, ``column_name`` and ``value``."""
+    wide = rows.select(*keep, *(value.alias(name) for name, value in values.items()))
+    return wide.unpivot(list(keep), list(values), "column_name", "value")
+
+
 def append_copies(rows: DataFrame, condition: Column, **overrides: Column) -> DataFrame:
     """All rows, plus a copy with ``overrides`` applied of each row that meets the condition."""
     versions = F.when(condition, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))

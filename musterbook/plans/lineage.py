@@ -68,6 +68,12 @@ class Tables:
             self._derived[table] = materialize(self[table])
         return self[table]
 
+    def certificate_types(self) -> DataFrame:
+        """Cadet and type of each attempt, for jobs that ask only what was attempted and so need no grading."""
+        stored = self.is_stored(s.CERTIFICATES)
+        attempts = self[s.CERTIFICATES] if stored else certificates.attempts(self[s.RAW_CERTIFICATES])
+        return attempts.select("dli_number", "certificate_type")
+
 
 def _cadets(t: Tables) -> DataFrame:
     if t.is_stored(s.DIM_CADET):
@@ -76,11 +82,8 @@ def _cadets(t: Tables) -> DataFrame:
 
 
 def _cadet_dimension(t: Tables) -> DataFrame:
-    # The dimension asks only which types were attempted, which needs no grading.
-    stored = t.is_stored(s.CERTIFICATES)
-    attempts = t[s.CERTIFICATES] if stored else certificates.attempts(t[s.RAW_CERTIFICATES])
     profiles = gold.cadets(t[s.REGISTRATION], t[s.POSTINGS], t.as_of)
-    return gold.cadet_dimension(profiles, t[s.RANKS], attempts, t[s.CAMPS], t[s.ATTENDANCE])
+    return gold.cadet_dimension(profiles, t[s.RANKS], t.certificate_types(), t[s.CAMPS], t[s.ATTENDANCE])
 
 
 _DERIVATIONS: dict[Table, Callable[[Tables], DataFrame]] = {

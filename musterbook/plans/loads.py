@@ -143,7 +143,7 @@ def clustered_fact_write(spark: SparkSession, source: str, target: str | None =
         facts = gold.assign_keys(facts, s.FCT_ATTENDANCE, _cadet_ids(tables))
     layout = ["year", "month", "dli_number", "parade_date", "attendance_id"]
     dated = facts.withColumns({"year": F.year("parade_date"), "month": F.month("parade_date")})
-    with Warehouse(spark, target).marts.load() as load:
+    with Warehouse(spark, target).mart("attendance_by_month").load() as load:
         stored = load.replace(CLUSTERED_ATTENDANCE, dated.repartitionByRange(*layout).sortWithinPartitions(*layout))
 
     span = {"first_date": F.min("parade_date"), "last_date": F.max("parade_date")}

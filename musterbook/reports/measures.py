@@ -1,0 +1,47 @@
+"""Conditions and measures over silver attendance that many reports share."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from musterbook.operators.joins import lookup
+from musterbook.plans.lineage import Tables
+from musterbook.schemas import ATTENDANCE, POSTINGS
+
+
+def is_present() -> Column:
+    return F.col("attendance_status") == "Present"
+
+
+def is_late() -> Column:
+    return F.col("late") == "Yes"
+
+
+def is_excused() -> Column:
+    return F.col("excused") == "Yes"
+
+
+def turnout() -> dict[str, Column]:
+    """Measures that count roll entries: all of them, and those present."""
+    return {"records": F.count("*"), "present_count": F.count_if(is_present())}
+
+
+def totals(*names: str) -> dict[str, Column]:
+    """Measures that add up counts made at a finer grain, under the same names."""
+    return {name: F.sum(name) for name in names}
+
+
+def share(condition: Column) -> Column:
+    """Aggregate: the share of rows that meet the condition."""
+    return F.count_if(condition) / F.count("*")
+
+
+def present_rate() -> Column:
+    """``present_count`` over ``records``; null without records."""
+    return F.try_divide("present_count", "records")
+
+
+def posted_attendance(tables: Tables, *attributes: str) -> DataFrame:
+    """Silver attendance with these columns of each cadet's posting."""
+    return lookup(tables[ATTENDANCE], tables[POSTINGS].select("dli_number", *attributes), "dli_number")

@@ -123,9 +123,15 @@ class Load(Snapshot):
         self._published = dict(self._parts)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace all rows of the table."""
+        """Replace all rows of the table.
+
+        Tables named ``<table>.<anything>`` describe its old rows, so they are unlisted unless this load wrote them.
+        """
         part = self._write(table, rows, is_changes=False, increments=0)
         self._parts[table.name] = [part]
+        for name, parts in self._published.items():
+            if name.startswith(f"{table.name}.") and self._parts.get(name) == parts:
+                del self._parts[name]
         return self._scan(table, [part]).select(*table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -144,7 +150,7 @@ class Load(Snapshot):
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder of plain rows, so that readers have no changes to apply."""
-        self.replace(table, self.read(table, stamps=True))
+        self._parts[table.name] = [self._write(table, self.read(table, stamps=True), is_changes=False, increments=0)]
 
     def withdraw(self, table: Table) -> None:
         """Leave this load's writes to the table unpublished."""
@@ -197,14 +203,15 @@ class Layer:
 
 
 class Warehouse:
-    """The layers under one folder. Without a folder they are scratch, which suits a trial run.
-
-    ``marts`` holds the tables that reports, models and incremental jobs keep for themselves.
-    """
+    """The layers under one folder. Without a folder they are scratch, which suits a trial run."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
+        self._spark = spark
         self.folder = folder or scratch_folder(spark)
         self.bronze = Layer(spark, f"{self.folder}/bronze")
         self.silver = Layer(spark, f"{self.folder}/silver")
         self.gold = Layer(spark, f"{self.folder}/gold")
-        self.marts = Layer(spark, f"{self.folder}/marts")
+
+    def mart(self, name: str) -> Layer:
+        """A layer for the tables that one job keeps, so that different jobs can write at the same time."""
+        return Layer(self._spark, f"{self.folder}/marts/{name}")
