@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -15,9 +16,14 @@ def label_key(column: Column | str) -> Column:
     return F.upper(F.trim(column))
 
 
-def translate(key: Column, table: Mapping) -> Column:
-    """The value that a small, fixed ``table`` holds for ``key``; null on a miss."""
-    return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), key)
+def constant(value: object, kind: str) -> Column:
+    """A small nested value as one literal of the given SQL type."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def translate(key: Column, table: Mapping, kind: str = "string") -> Column:
+    """The value, of SQL type ``kind``, that a small, fixed ``table`` holds for ``key``; null on a miss."""
+    return F.try_element_at(constant(table, f"map<string,{kind}>"), key.cast("string"))
 
 
 def spellings(synonyms: Synonyms) -> dict[str, str]:
@@ -44,7 +50,7 @@ def is_any_of(column: Column | str, labels: Iterable[str]) -> Column:
 def ordinal_encode(column: Column | str, order: Iterable[str], default: int) -> Column:
     """The label's position in ``order``, from 1; ``default`` for other labels and for null."""
     positions = {label.upper(): position for position, label in enumerate(order, start=1)}
-    return F.coalesce(translate(label_key(column), positions), F.lit(default))
+    return F.coalesce(translate(label_key(column), positions, "int"), F.lit(default))
 
 
 def indicator(condition: Column) -> Column:

@@ -49,7 +49,7 @@ def key_number(key: Column | str, exponent: int, places: int) -> Column:
 
 def label_by_last_digit(key: Column | str, labels: Mapping[int, str], default: str) -> Column:
     """A repeatable label chosen by a key's last digit. A key without digits counts as ending in 0."""
-    last = F.right(F.concat(F.lit("0"), digits(key)), F.lit(1)).cast("int")
+    last = F.right(F.concat(F.lit("0"), digits(key)), F.lit(1))
     return F.coalesce(translate(last, labels), F.lit(default))
 
 

@@ -1,6 +1,11 @@
 """Jobs that find the same name or person under different spellings and keys."""
 
-from musterbook.matching.duplicates import linked_cadet_clusters, near_duplicate_registrations
+from musterbook.matching.duplicates import (
+    linked_cadet_clusters,
+    near_duplicate_registrations,
+    orphan_key_repairs,
+    placeholder_identifiers,
+)
 from musterbook.matching.golden import cadet_golden_records
 from musterbook.matching.spellings import canonical_college_names, spelling_suggestions
 
@@ -9,5 +14,7 @@ __all__ = [
     "canonical_college_names",
     "linked_cadet_clusters",
     "near_duplicate_registrations",
+    "orphan_key_repairs",
+    "placeholder_identifiers",
     "spelling_suggestions",
 ]

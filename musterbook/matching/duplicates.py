@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from musterbook import rules
 from musterbook import schemas as s
-from musterbook.functions.text import digits
+from musterbook.functions.text import blank_to_null, digits
 from musterbook.operators.aggregates import summarize
 from musterbook.operators.graph import connected_components
 from musterbook.operators.joins import attach_aggregates, lookup
-from musterbook.operators.shaping import fan_out
+from musterbook.operators.shaping import fan_out, labelled_union
 from musterbook.operators.similarity import edit_distance_join
 from musterbook.plans.lineage import Tables
 from musterbook.sources.scratch import materialize
@@ -47,11 +47,8 @@ def near_duplicate_registrations(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def shared_identifiers(registration: DataFrame) -> DataFrame:
-    """The well-formed national ids, emails and phones that several cadets give, placeholders aside.
-
-    Has one row per ``dli_number``, ``kind`` and ``identifier``, with the identifier's ``first_holder``.
-    """
+def _holdings(registration: DataFrame) -> DataFrame:
+    """Each cadet's well-formed national id, email and phones, as ``kind`` and ``identifier``."""
     national_id, email = digits("aadhaar_number"), F.col("email")
     phones = (F.col("mobile_number"), F.col("alternate_mobile_number"))
     candidates = [
@@ -60,12 +57,44 @@ def shared_identifiers(registration: DataFrame) -> DataFrame:
         *(("phone", F.when(F.length(phone) == rules.PHONE_DIGITS, phone)) for phone in phones),
     ]
     given = fan_out(*({"kind": F.lit(kind), "identifier": value} for kind, value in candidates))
-    holdings = registration.select("dli_number", given).filter(F.isnotnull("identifier")).distinct()
-    holders = summarize(holdings, ["kind", "identifier"], holders=F.count("*"), first_holder=F.min("dli_number"))
-    shared = holders.filter(F.col("holders").between(2, PLACEHOLDER_HOLDERS)).drop("holders")
+    return registration.select("dli_number", given).filter(F.isnotnull("identifier")).distinct()
+
+
+def _holders(holdings: DataFrame) -> DataFrame:
+    return summarize(holdings, ["kind", "identifier"], holders=F.count("*"), first_holder=F.min("dli_number"))
+
+
+def shared_identifiers(registration: DataFrame) -> DataFrame:
+    """Each cadet's identifiers that others give too, placeholders aside, with their ``first_holder``."""
+    holdings = _holdings(registration)
+    shared = _holders(holdings).filter(F.col("holders").between(2, PLACEHOLDER_HOLDERS)).drop("holders")
     return lookup(holdings, shared, ["kind", "identifier"], "inner")
 
 
+def placeholder_identifiers(spark: SparkSession, source: str) -> DataFrame:
+    """List the national ids, emails and phones that so many cadets give that matching ignores them."""
+    holders = _holders(_holdings(Tables(spark, source)[s.REGISTRATION]))
+    return holders.filter(F.col("holders") > PLACEHOLDER_HOLDERS).drop("first_holder")
+
+
+def orphan_key_repairs(spark: SparkSession, source: str) -> DataFrame:
+    """Propose a registered key for each unregistered one that differs from it only in case or stray characters.
+
+    ``child_rows`` counts the raw rows that the repair would give back to their cadet. A key that fits several
+    registered ones gets no proposal.
+    """
+    tables = Tables(spark, source)
+    keys = {feed.name: tables[feed].select(F.trim("dli_number").alias("dli_number")) for feed in s.FEEDS}
+    uses = summarize(labelled_union(keys, "table_name"), ["table_name", "dli_number"], child_rows=F.count("*"))
+    uses = materialize(uses.withColumn("core", blank_to_null(F.regexp_replace(F.upper("dli_number"), "[^A-Z0-9]", ""))))
+
+    registered = uses.filter(F.col("table_name") == s.RAW_REGISTRATION.name)
+    cores = summarize(registered, ["core"], keys=F.count("*"), registered_key=F.min("dli_number"))
+    unregistered = F.col("dli_number") != F.col("registered_key")
+    repairs = lookup(uses, cores.filter(F.col("keys") == 1), "core", "inner", where=unregistered)
+    return repairs.select("table_name", "dli_number", "registered_key", "child_rows")
+
+
 def linked_cadet_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Group the cadet keys that shared national ids, emails or phones connect, over chains of any length."""
     registration = Tables(spark, source)[s.REGISTRATION]

@@ -1,24 +1,9 @@
-WITH RECURSIVE given AS (
-    SELECT DISTINCT
-        dli_number,
-        unnest([
-            'id ' || regexp_replace(aadhaar_number, '\D', '', 'g'),
-            'email ' || email,
-            'phone ' || mobile_number,
-            'phone ' || alternate_mobile_number
-        ]) AS identifier
-    FROM silver_registration
-), usable AS (
-    SELECT *
-    FROM given
-    WHERE regexp_full_match(identifier, '(?s)id \d{12}|email .*@.*|phone \d{10}')
-    QUALIFY count(*) OVER (PARTITION BY identifier) <= 20
-), reach AS (
+WITH RECURSIVE reach AS (
     SELECT dli_number, dli_number AS reached FROM silver_registration
     UNION
     SELECT reach.dli_number, onward.dli_number
     FROM reach
-    JOIN usable held ON held.dli_number = reached
-    JOIN usable onward ON onward.identifier = held.identifier
+    JOIN cadet_identifiers held ON held.dli_number = reached AND held.holders <= 20
+    JOIN cadet_identifiers onward USING (kind, identifier)
 )
 SELECT dli_number, min(reached) AS cluster_key, count(*) AS cluster_size FROM reach GROUP BY ALL

@@ -11,11 +11,9 @@ from collections.abc import Sequence
 from functools import partial
 from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,11 +65,11 @@ def _roll_counts() -> dict[str, Column]:
 
 
 def score(rows: DataFrame, model_folder: str | None) -> DataFrame:
-    """Add the ``risk`` that a saved model sees in each row's features; 0.5 where there is no model."""
+    """Add the ``risk`` that a saved model sees in each row's ``features``; 0.5 where there is no model."""
     if model_folder is None:
         return rows.withColumn("risk", F.lit(0.5))
     risk = F.round(vector_to_array(F.col("probability"))[1], RISK_PLACES)
-    return PipelineModel.load(model_folder).transform(rows).select(*rows.columns, risk.alias("risk"))
+    return LogisticRegressionModel.load(model_folder).transform(rows).select(*rows.columns, risk.alias("risk"))
 
 
 def learn_risk(examples: DataFrame, features: Sequence[str], mart: Layer) -> DataFrame:
@@ -82,14 +80,14 @@ def learn_risk(examples: DataFrame, features: Sequence[str], mart: Layer) -> Dat
     """
     spark = examples.sparkSession
     examples = materialize(examples.withColumn("is_holdout", F.right("dli_number", F.lit(1)).isin(*HOLDOUT_ENDINGS)))
+    examples = examples.withColumn("features", array_to_vector(F.array(*features)))
     labelled, held_out = F.isnotnull("label"), F.col("is_holdout")
     tallies = examples.filter(labelled).groupBy(held_out, "label").count().collect()
     training, holdout = (Counter({label: n for held, label, n in tallies if held == side}) for side in (False, True))
 
     model_folder = f"{mart.folder}/models/{uuid4().hex}" if len(training) == 2 else None
     if model_folder:
-        stages = [VectorAssembler(inputCols=features, outputCol="features"), LogisticRegression(regParam=REGULARIZATION)]
-        Pipeline(stages=stages).fit(examples.filter(labelled & ~held_out)).save(model_folder)
+        LogisticRegression(regParam=REGULARIZATION).fit(examples.filter(labelled & ~held_out)).save(model_folder)
     scored = score(examples, model_folder)
 
     def area_under_curve(column: str) -> float | None:

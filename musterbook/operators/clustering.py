@@ -1,7 +1,7 @@
 """K-means that starts from a given grouping.
 
-MLlib's k-means seeds itself from a sample, so its result changes with the partitioning of the input and can use
-fewer groups than asked. Starting from a known grouping is repeatable, and can only improve on that grouping.
+MLlib's k-means seeds itself from a sample, so its result changes with the partitioning of the input and can
+use fewer groups than asked. Starting from a known grouping is repeatable, and can only improve on it.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.functions.labels import constant
 from musterbook.operators.aggregates import summarize, total_where
 from musterbook.sources.scratch import materialize
 
@@ -18,51 +19,61 @@ Centre = tuple[float, ...]
 
 
 def _squared_distances(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
-    return F.array(*(sum((F.col(axis) - at) ** 2 for axis, at in zip(axes, centre)) for centre in centres))
+    def distance(centre: Column) -> Column:
+        return sum((F.col(axis) - centre[at]) ** 2 for at, axis in enumerate(axes))
+
+    return F.transform(constant(centres, "array<array<double>>"), distance)
 
 
 def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
     """The position of the first of the centres that are closest to the row."""
-    distances = _squared_distances(axes, centres).cast("array<double>")
+    distances = _squared_distances(axes, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def fit_centres(rows: DataFrame, axes: Sequence[str], k: int, start: Column, tolerance: float = 0.02) -> list[Centre]:
-    """``k`` sorted centres, or one per distinct point if these are fewer, by Lloyd's algorithm.
+def _means(points: DataFrame, axes: Sequence[str], group: Column, earlier: Column) -> tuple[list[Centre], float]:
+    """The mean of each group that has points, and the share of rows that ``earlier`` grouped differently."""
+    # Decimal sums do not depend on the order in which rows are added.
+    weight = F.col("weight").cast("decimal(18,0)")
+    sums = F.array(*(F.sum(F.col(axis).cast("decimal(18,12)") * weight) for axis in axes))
+    moved = total_where(group != earlier, "weight")
+    groups = sorted(summarize(points, [group], sums=sums, moved=moved, size=F.sum("weight")).collect())
+    means = [tuple(float(total / row.size) for total in row.sums) for row in groups]
+    return means, sum(row.moved for row in groups) / sum(row.size for row in groups)
+
+
+def _topped_up(points: DataFrame, axes: Sequence[str], centres: list[Centre], k: int) -> list[Centre]:
+    """Make up for empty groups with the points that are farthest from every centre."""
+    while len(centres) < k:
+        remoteness = F.struct(F.array_min(_squared_distances(axes, centres)), *axes)
+        (farthest,) = points.agg(F.max(remoteness)).first()
+        centres = [*centres, farthest[1:]]
+    return centres
+
 
-    Each pass is one aggregation over the distinct points and returns ``k`` rows. It ends when no more than
-    ``tolerance`` of the rows are nearer to another group's mean than to their own.
+def fit_centres(
+    rows: DataFrame, axes: Sequence[str], k: int, start: Column, tolerance: float = 0.03
+) -> list[Centre]:
+    """``k`` sorted centres by Lloyd's algorithm, or the distinct points if there are no more than ``k``.
+
+    Each pass is one aggregation over the distinct points that returns ``k`` rows.
 
     Args:
         start: an expression over ``axes`` that sorts the rows into at most ``k`` groups.
+        tolerance: the share of rows that may end up nearer to another group's mean than to their own.
     """
     points = materialize(summarize(rows, axes, weight=F.count("*")))
-    # Decimal sums do not depend on the order in which rows are added.
-    totals = (F.sum(F.col(axis).cast("decimal(18,12)") * F.col("weight").cast("decimal(18,0)")) for axis in axes)
-    mean = F.array(*(total.cast("double") / F.sum("weight") for total in totals))
-
-    def regroup(group: Column, earlier: Column) -> tuple[list[Centre], float]:
-        moved = total_where(group != earlier, "weight")
-        groups = sorted(summarize(points, [group], mean=mean, moved=moved, size=F.sum("weight")).collect())
-        return [tuple(g.mean) for g in groups], sum(g.moved for g in groups) / max(sum(g.size for g in groups), 1)
-
-    def topped_up(centres: list[Centre]) -> list[Centre]:
-        while len(centres) < k:
-            remoteness = F.struct(F.array_min(_squared_distances(axes, centres)), *axes)
-            centres = [*centres, tuple(points.agg(F.max(remoteness)).first()[0][1:])]
-        return centres
-
     few = points.select(*axes).take(k + 1)
     if len(few) <= k:
         return sorted(map(tuple, few))
 
-    fitted, grouping = None, start
-    means, _ = regroup(start, start)
+    centres = _topped_up(points, axes, _means(points, axes, start, start)[0], k)
+    grouping = nearest_centre(axes, centres)
+    means, _ = _means(points, axes, grouping, grouping)
     while True:
-        centres = topped_up(means)
-        regrouping = nearest_centre(axes, centres)
-        was_complete = len(means) == k
-        means, moved = regroup(regrouping, grouping)
-        if fitted and was_complete and moved <= tolerance:
-            return sorted(fitted)
-        fitted, grouping = centres, regrouping
+        next_centres = _topped_up(points, axes, means, k)
+        regrouping = nearest_centre(axes, next_centres)
+        next_means, moved = _means(points, axes, regrouping, grouping)
+        if len(means) == k and moved <= tolerance:
+            return sorted(centres)
+        centres, grouping, means = next_centres, regrouping, next_means

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from functools import reduce
 
@@ -37,13 +36,14 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     theirs = [f"_their_{key}" for key in keys]
-    left = rows.withColumn("_our_hash", F.xxhash64(*keys))
-    right = table.withColumn("_their_hash", F.xxhash64(*keys)).withColumnsRenamed(dict(zip(keys, theirs)))
     _require_same_types(rows, table, keys)
+    digest = F.xxhash64(*keys)
+    left = rows.withColumn("_our_hash", digest)
+    right = table.withColumn("_their_hash", digest).withColumnsRenamed(dict(zip(keys, theirs)))
 
-    equal = Column.eqNullSafe if null_safe else operator.eq
+    pairs = [(F.col(ours), F.col(other)) for ours, other in zip(keys, theirs)]
     conditions = [F.col("_our_hash") == F.col("_their_hash")]
-    conditions += [equal(F.col(ours), F.col(other)) for ours, other in zip(keys, theirs)]
+    conditions += [ours.eqNullSafe(other) if null_safe else ours == other for ours, other in pairs]
     if where is not None:
         conditions.append(where)
     return left.join(right, conditions, how).drop("_our_hash", "_their_hash", *theirs)

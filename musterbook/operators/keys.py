@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKETS_PER_PARTITION = 16
+_BUCKETS_PER_PARTITION = 64
 _MAX_BUCKET_BITS = 20
 
 

@@ -13,7 +13,9 @@ from musterbook.operators.joins import attach_aggregates, lookup
 
 def filter_after_start(events: DataFrame, parents: DataFrame, key: str, day: str, start: str) -> DataFrame:
     """The events on or after their parent's start. Orphans, and a null date on either side, are dropped."""
-    return lookup(events, parents.select(key, start), key, "left_semi", where=F.col(day) >= F.col(start))
+    # From a bare comparison Spark infers a null check, for which it would compute a derived date twice.
+    started = F.coalesce(F.col(day) >= F.col(start), F.lit(False))
+    return lookup(events, parents.select(key, start), key, "left_semi", where=started)
 
 
 def clamp_to_start(events: DataFrame, parents: DataFrame, key: str, day: str, start: str) -> DataFrame:

@@ -55,7 +55,7 @@ def repair_years(raw: DataFrame, postings: DataFrame) -> DataFrame:
 
 def curve_grade(year: Column, percent_rank: Column) -> Column:
     """The grade that a percent rank earns under that year's cut-offs, which are inclusive."""
-    by_year = translate(year, {key: list(cutoffs) for key, cutoffs in rules.GRADE_CUTOFFS.items()})
+    by_year = translate(year, rules.GRADE_CUTOFFS, "array<double>")
     cutoffs = F.coalesce(by_year, F.lit(list(rules.DEFAULT_GRADE_CUTOFFS)))
     return band(percent_rank, cutoffs, rules.PASSING_GRADES, rules.CURVE_FAILURE)
 

@@ -125,7 +125,7 @@ def silver_strict_publish(spark: SparkSession, source: str, target: str | None =
             if table.name in refused:
                 load.withdraw(table)
 
-    violating = translate(F.col("table_name"), dict.fromkeys(candidates, 0) | refused).cast("bigint")
+    violating = translate(F.col("table_name"), dict.fromkeys(candidates, 0) | refused, "bigint")
     prepared = row_count_report(candidates).toDF("table_name", "candidate_rows")
     visible = row_count_report(load.read_all(s.SILVER)).toDF("table_name", "visible_rows")
     judged = prepared.withColumns({"violating_rows": violating, "published": violating == 0})

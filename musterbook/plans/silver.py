@@ -33,22 +33,26 @@ from musterbook.schemas import (
 # The order of a cadet's rank records. Of several on one day the highest rank comes first, so only it can stay.
 RANK_ORDER = ("assigned_date", "rank_level", "rank_id")
 
+# What makes one raw row of a key better than another.
+_PREFERRED = {
+    RAW_REGISTRATION: lambda: [dictionary_order("full_name")],
+    RAW_POSTINGS: lambda: [
+        ordinal_encode("enrollment_status", rules.STATUSES, default=len(rules.STATUSES) + 1),
+        F.desc("cadet_year"),
+    ],
+    RAW_ATTENDANCE: lambda: [dictionary_order("attendance_status").desc()],
+    RAW_RANKS: lambda: [dictionary_order("assigned_date").desc()],
+    RAW_CAMPS: lambda: [dictionary_order("camp_type").desc()],
+    RAW_CERTIFICATES: lambda: [F.desc("passing_year")],
+}
+
 
 def preference(feed: Table) -> list[Column | str]:
     """The order of the raw rows of one key, winner first.
 
     It ends with all raw columns, so that only identical rows tie and input order never matters.
     """
-    status_priority = ordinal_encode("enrollment_status", rules.STATUSES, default=len(rules.STATUSES) + 1)
-    leading = {
-        RAW_REGISTRATION: [dictionary_order("full_name")],
-        RAW_POSTINGS: [status_priority, F.desc("cadet_year")],
-        RAW_ATTENDANCE: [dictionary_order("attendance_status").desc()],
-        RAW_RANKS: [dictionary_order("assigned_date").desc()],
-        RAW_CAMPS: [dictionary_order("camp_type").desc()],
-        RAW_CERTIFICATES: [F.desc("passing_year")],
-    }
-    return [*leading[feed], *feed.columns]
+    return [*_PREFERRED[feed](), *feed.columns]
 
 
 def winners(raw: DataFrame, feed: Table) -> DataFrame:

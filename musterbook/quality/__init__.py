@@ -9,10 +9,12 @@ from musterbook.quality.audits import (
 from musterbook.quality.checks import (
     check_column_widths,
     check_orphan_cadets,
+    check_plausible_dates,
     check_required_columns,
     check_star_links,
     check_unique_keys,
     fact_grain_violations,
+    unit_hierarchy_conflicts,
 )
 from musterbook.quality.profiles import (
     csv_file_audit,
@@ -26,6 +28,7 @@ __all__ = [
     "attendance_quarantine",
     "check_column_widths",
     "check_orphan_cadets",
+    "check_plausible_dates",
     "check_required_columns",
     "check_star_links",
     "check_unique_keys",
@@ -37,5 +40,6 @@ __all__ = [
     "grade_override_audit",
     "load_reconciliation",
     "rank_timeline_audit",
+    "unit_hierarchy_conflicts",
     "unmapped_labels",
 ]

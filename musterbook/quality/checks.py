@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook import rules
 from musterbook import schemas as s
 from musterbook.operators.aggregates import status_counts, summarize
-from musterbook.operators.dedup import repeated_rows
+from musterbook.operators.dedup import dedup_by_order, repeated_rows
+from musterbook.operators.joins import lookup
 from musterbook.operators.shaping import drop_null_keys, fan_out, labelled_union, union_all
 from musterbook.plans import gates, refresh
 from musterbook.plans.lineage import Tables
 from musterbook.schemas import Table
 from musterbook.sources.layers import Warehouse
 
+# The youngest and oldest believable age on joining.
+ENROLLMENT_AGES = (12, 30)
+
 
 def contested_rows(raw: DataFrame, feed: Table) -> DataFrame:
     """The distinct raw rows whose trimmed key, ``key_value``, several rows claim, with their ``copies``."""
@@ -103,6 +109,45 @@ def check_column_widths(spark: SparkSession, source: str) -> DataFrame:
     return union_all(gates.findings(tables[table], table) for table in s.SILVER).drop("problem")
 
 
+def check_plausible_dates(spark: SparkSession, source: str, as_of: date = rules.AS_OF) -> DataFrame:
+    """List the silver rows whose date or year is well formed but cannot be true, such as a stand-in 2099-12-31."""
+    tables = Tables(spark, source, as_of)
+    camps = lookup(tables[s.CAMPS], tables[s.POSTINGS].select("dli_number", "joining_date"), "dli_number")
+
+    def suspects(rows: DataFrame, table: Table, column: str, problem: str, condition: Column) -> DataFrame:
+        return rows.filter(condition).select(
+            F.lit(table.name).alias("table_name"),
+            F.col(*table.key).alias("row_key"),
+            F.lit(column).alias("column_name"),
+            F.col(column).cast("string").alias("value"),
+            F.lit(problem).alias("problem"),
+        )
+
+    dates = {s.POSTINGS: "joining_date", s.ATTENDANCE: "parade_date", s.RANKS: "assigned_date"}
+    camp_year, odd_age = F.col("camp_year"), ~F.col("age_at_enrollment").between(*ENROLLMENT_AGES)
+    return union_all(
+        [
+            *(suspects(tables[t], t, day, "in_future", F.col(day) > as_of) for t, day in dates.items()),
+            suspects(camps, s.CAMPS, "camp_year", "in_future", camp_year > as_of.year),
+            suspects(camps, s.CAMPS, "camp_year", "before_joining", camp_year < F.year("joining_date")),
+            suspects(tables[s.CADETS], s.REGISTRATION, "date_of_birth", "unlikely_age", odd_age),
+        ]
+    )
+
+
+def unit_hierarchy_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Find units that some postings place under another directorate or group than most of their postings do.
+
+    Such postings split a unit in every summary along the chain of command.
+    """
+    chain = ["unit", "directorate", "group_name"]
+    placements = summarize(drop_null_keys(Tables(spark, source)[s.POSTINGS], chain), chain, cadets=F.count("*"))
+    usual = dedup_by_order(placements, ["unit"], [F.desc("cadets"), "directorate", "group_name"])
+    usual = usual.toDF("unit", "usual_directorate", "usual_group_name", "usual_cadets")
+    differs = (F.col("directorate") != F.col("usual_directorate")) | (F.col("group_name") != F.col("usual_group_name"))
+    return lookup(placements, usual, "unit", "inner", where=differs)
+
+
 def fact_grain_violations(spark: SparkSession, source: str) -> DataFrame:
     """Find several facts where one is meant: per cadet and parade day, or per cadet and passed certificate."""
     tables = Tables(spark, source)

@@ -21,11 +21,13 @@ from musterbook.reports.ranks import (
     rank_transitions,
 )
 from musterbook.reports.star import (
+    attendance_calendar,
     attendance_rollup,
     intake_demographics_cube,
     star_attendance_by_month,
     star_camp_participation,
     star_certificate_results,
+    star_promotions_by_quarter,
     unit_year_scorecard,
 )
 
@@ -36,6 +38,7 @@ __all__ = [
     "approx_heavy_keys",
     "attendance_by_posting",
     "attendance_by_rank_held",
+    "attendance_calendar",
     "attendance_rollup",
     "certificate_funnel",
     "cohort_retention",
@@ -48,6 +51,7 @@ __all__ = [
     "star_attendance_by_month",
     "star_camp_participation",
     "star_certificate_results",
+    "star_promotions_by_quarter",
     "top_cadets_per_unit",
     "unit_year_scorecard",
     "weekly_turnout_trend",

@@ -78,7 +78,7 @@ def parade_roll_gaps(spark: SparkSession, source: str, quorum: int = 5) -> DataF
     service = summarize(on_roll, ["dli_number", "unit"], first=F.min("parade_date"), last=F.max("parade_date"))
     parades = days.filter(F.col("cadets_on_roll") >= quorum)
     expected = days_within_spans(service, parades, "unit", "first", "last", "parade_date")
-    gaps = expected.join(on_roll.hint("shuffle_hash"), ["dli_number", "parade_date"], "left_anti")
+    gaps = expected.join(on_roll.hint("merge"), ["dli_number", "parade_date"], "left_anti")
     return gaps.select("dli_number", "parade_date", "unit", "cadets_on_roll")
 
 

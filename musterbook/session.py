@@ -25,6 +25,7 @@ LOCAL_SETTINGS = {
     # Lets the row groups of one small file go to different cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -1,10 +1,17 @@
-"""The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+"""File operations that work on any Hadoop file system."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write to a new folder. Nobody learns its name before the write ends, so it needs no success marker."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
 
 
 class Folder:

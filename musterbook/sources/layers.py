@@ -22,7 +22,7 @@ from musterbook.operators.dedup import dedup_by_order
 from musterbook.operators.joins import lookup, probable_matches
 from musterbook.operators.shaping import conform, literal_table
 from musterbook.schemas import Table
-from musterbook.sources.files import Folder
+from musterbook.sources.files import Folder, write_parquet
 from musterbook.sources.scratch import scratch_folder
 
 # This many increments of equal weight are rewritten as one, so that n writes leave about log(n) folders.
@@ -85,17 +85,23 @@ class Snapshot:
                 returned; most others are dropped as they are scanned, before any shuffle.
         """
 
-        def scan(layout: Table, is_changes: bool) -> DataFrame:
-            rows = self._scan(layout, [part for part in parts if part.is_changes == is_changes])
-            return rows if near is None else probable_matches(rows, near, table.key)
+        def scan(layout: Table, parts: list[Part]) -> DataFrame:
+            rows = self._scan(layout, parts)
+            return probable_matches(rows, near, table.key) if parts and near is not None else rows
 
-        parts = self._parts.get(table.name, [])
-        rows = scan(table, is_changes=False)
-        if any(part.is_changes for part in parts):
-            changes = _latest(scan(_changes_of(table), is_changes=True), table)
-            untouched = lookup(rows, changes.select(*table.key), table.key, "left_anti", null_safe=True)
-            rows = untouched.unionByName(changes.filter(~F.col("_deleted")).select(*rows.columns))
-        return rows.select(*table.columns, *(table.stamps if stamps else ()))
+        table = table if stamps else replace(table, stamps=())
+        plain = [part for part in self._parts.get(table.name, []) if not part.is_changes]
+        changed = [part for part in self._parts.get(table.name, []) if part.is_changes]
+        if not changed:
+            return scan(table, plain)
+
+        changes = scan(_changes_of(table), changed)
+        latest = _latest(changes, table) if len(changed) > 1 else changes
+        live = latest.filter(~F.col("_deleted")).drop("_deleted", "_sequence")
+        if not plain:
+            return live
+        untouched = lookup(scan(table, plain), changes.select(*table.key), table.key, "left_anti", null_safe=True)
+        return untouched.unionByName(live)
 
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
@@ -132,7 +138,7 @@ class Load(Snapshot):
         for name, parts in self._published.items():
             if name.startswith(f"{table.name}.") and self._parts.get(name) == parts:
                 del self._parts[name]
-        return self._scan(table, [part]).select(*table.columns)
+        return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table that is never merged into."""
@@ -175,8 +181,7 @@ class Load(Snapshot):
 
     def _write(self, layout: Table, rows: DataFrame, is_changes: bool, increments: int) -> Part:
         part = Part(f"{layout.name}/{uuid4().hex}", is_changes, increments)
-        stored = conform(rows, layout, self.loaded_at)
-        stored.write.partitionBy(*layout.partition_by).parquet(f"{self._folder}/{part.folder}")
+        write_parquet(conform(rows, layout, self.loaded_at), f"{self._folder}/{part.folder}", layout.partition_by)
         return part
 
 

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.sources.files import Folder
+from musterbook.sources.files import Folder, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,5 +32,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     That cuts the lineage, survives the loss of executors, and shows the optimizer the rows' real size.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -33,6 +33,10 @@ def expand(sql: str) -> str:
     return f"WITH {steps}\nSELECT * FROM (\n{sql}\n)" if steps else sql
 
 
+def names() -> list[str]:
+    return sorted(_texts())
+
+
 def statement(name: str) -> str:
     """The self-contained SQL for the result called ``name``."""
     return expand(_texts()[name])

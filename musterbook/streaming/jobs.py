@@ -69,11 +69,7 @@ def stream_bronze_landing(lines: DataFrame, target: str | None = None, every: st
 def stream_silver_attendance(
     entries: DataFrame, source: str, target: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep silver attendance current from raw roll entries, however late a better row for an id comes.
-
-    The table must be empty or have been started by a merge: after a full load there is no ledger of winners to
-    judge newcomers against.
-    """
+    """Keep silver attendance current from raw roll entries, however late a better row for an id comes."""
     tables, layer = Tables(entries.sparkSession, source), Warehouse(entries.sparkSession, target).silver
     tables.reuse(s.POSTINGS)
     maintain(entries, layer, "attendance", partial(merge_attendance, tables=tables), every)

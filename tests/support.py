@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.schemas import ATTENDANCE_UPDATES, FEED_LINES, FEEDS, POSTING_NOTICES, Table
 
@@ -24,6 +25,35 @@ def sample_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
+def csv_line(row: Iterable[object]) -> str:
+    """A row in the feeds' CSV format, without its line end."""
+    fields = ("\\N" if value is None else str(value) for value in row)
+    return ",".join('"' + field.replace('"', '""') + '"' if set(field) & set(',"') else field for field in fields)
+
+
+def write_feeds(folder: Path, **tables: Iterable[Sequence | str]) -> str:
+    """Write the six CSV feeds. A row is its values or a ready line; feeds that are not given hold only a header."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for feed in FEEDS:
+        rows = [feed.columns, *tables.get(feed.name, [])]
+        text = "".join(f"{row if isinstance(row, str) else csv_line(row)}\r\n" for row in rows)
+        (folder / f"{feed.name}.csv").write_bytes(text.encode())
+    return str(folder)
+
+
 def write_rows(path: Path, table: Table, rows: Iterable[Mapping | Sequence]) -> None:
     """Write one Parquet file. A row is a dict or the leading values; the columns it leaves out are null."""
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.types.items()])
