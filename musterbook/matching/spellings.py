@@ -44,7 +44,7 @@ SHORT_WORDS = {
     "univ": "university",
 }
 
-# Words that names and their initials keep or leave out at will.
+# Words that initials leave out.
 MINOR_WORDS = ("and", "for", "of", "the")
 
 
@@ -70,9 +70,9 @@ def spelling_suggestions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _college_form(college: Column) -> Column:
-    """A name without case, punctuation, minor words, and the description that an opening bracket starts."""
-    significant = F.filter(words(F.regexp_replace(college, r"(?s)(?<=\S)\s*\(.*", "")), lambda w: ~w.isin(*MINOR_WORDS))
-    spelt_out = F.transform(significant, lambda word: F.coalesce(translate(word, SHORT_WORDS), word))
+    """A name in full words, without case, punctuation, or the description that an opening bracket starts."""
+    name = F.replace(F.regexp_replace(college, r"(?s)(?<=.)\(.*", ""), F.lit("&"), F.lit(" and "))
+    spelt_out = F.transform(words(name), lambda word: F.coalesce(translate(word, SHORT_WORDS), word))
     return F.coalesce(blank_to_null(F.array_join(spelt_out, " ")), college)
 
 
@@ -95,7 +95,8 @@ def _shortenings(names: DataFrame) -> DataFrame:
     starts = materialize(starts.filter(~ends_a_word | _is_slip("spelling_rows", "full_rows")))
 
     complete = lookup(longer, starts.select(F.col("spelling").alias("full_form")).distinct(), "full_form", "left_anti")
-    initials = F.array_join(F.transform(F.split(full, " "), lambda word: word.substr(1, 1)), "")
+    major_words = F.filter(F.split(full, " "), lambda word: ~word.isin(*MINOR_WORDS))
+    initials = F.array_join(F.transform(major_words, lambda word: word.substr(1, 1)), "")
     acronyms = complete.withColumn("spelling", initials).filter(F.length("spelling") > 1)
     truncations = _unambiguous(lookup(starts, complete, "full_form", "left_semi"), "truncation")
     abbreviations = _unambiguous(lookup(acronyms, names, "spelling", "left_semi"), "abbreviation")

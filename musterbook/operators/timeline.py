@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from musterbook.operators.aggregates import summarize
 from musterbook.operators.dedup import dedup_by_order
-from musterbook.operators.joins import attach_aggregates, lookup
+from musterbook.operators.joins import lookup
 
 
 def filter_after_start(events: DataFrame, parents: DataFrame, key: str, day: str, start: str) -> DataFrame:
@@ -46,7 +47,8 @@ def best_level_before(events: DataFrame, key: str, order: Sequence[str], level:
     """
     milestone = F.struct(F.struct(*order).alias("position"), F.col(level).alias("level"))
     improvements = keep_improvements(events, key, order, level)
-    listed = attach_aggregates(events, improvements, key, _milestones=F.collect_list(milestone))
+    milestones = summarize(improvements, [key], _milestones=F.collect_list(milestone))
+    listed = lookup(events, milestones, key, null_safe=True)
     earlier = F.filter("_milestones", lambda reached: reached["position"] < F.struct(*order))
     return listed.withColumn(name, F.array_min(earlier["level"])).drop("_milestones")
 

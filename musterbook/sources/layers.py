@@ -127,17 +127,15 @@ class Load(Snapshot):
         super().__init__(spark, folder)
         self.loaded_at = loaded_at
         self._published = dict(self._parts)
+        self._replaced: set[str] = set()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace all rows of the table.
 
         Tables named ``<table>.<anything>`` describe its old rows, so they are unlisted unless this load wrote them.
         """
-        part = self._write(table, rows, is_changes=False, increments=0)
-        self._parts[table.name] = [part]
-        for name, parts in self._published.items():
-            if name.startswith(f"{table.name}.") and self._parts.get(name) == parts:
-                del self._parts[name]
+        self._parts[table.name] = [self._write(table, rows, is_changes=False, increments=0)]
+        self._replaced.add(table.name)
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -161,14 +159,20 @@ class Load(Snapshot):
     def withdraw(self, table: Table) -> None:
         """Leave this load's writes to the table unpublished."""
         del self._parts[table.name]
+        self._replaced.discard(table.name)
         if table.name in self._published:
             self._parts[table.name] = self._published[table.name]
 
     def publish(self) -> None:
-        tables = {name: [asdict(part) for part in parts] for name, parts in self._parts.items()}
+        current = [name for name in self._parts if not self._is_outdated(name)]
+        tables = {name: [asdict(part) for part in self._parts[name]] for name in current}
         manifest = {"loaded_at": self.loaded_at.isoformat(), "marks": self.marks, "tables": tables}
         self._manifests.create_text(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
 
+    def _is_outdated(self, name: str) -> bool:
+        described = name.rpartition(".")[0]
+        return described in self._replaced and self._parts[name] == self._published.get(name)
+
     def _extend(self, layout: Table, rows: DataFrame, is_changes: bool) -> DataFrame:
         added = self._write(layout, rows, is_changes, increments=1)
         parts = [*self._parts.get(layout.name, []), added]
