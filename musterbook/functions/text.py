@@ -45,5 +45,5 @@ def words(column: Column | str) -> Column:
     """A name's words, in lower case and without Latin accents. Dots and apostrophes do not part words."""
     bases = _latin_bases()
     plain = F.translate(F.lower(column), "".join(bases), "".join(bases.values()))
-    joined = F.regexp_replace(plain, r"[.'’̀-ͯ]", "")
+    joined = F.regexp_replace(plain, r"[.'’\u0300-\u036f]", "")
     return F.regexp_extract_all(joined, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

@@ -15,7 +15,11 @@ WITH versions AS (
     SEMI JOIN silver_registration USING (dli_number)
     GROUP BY is_merged, dli_number, year
 ), paired AS (
-    SELECT dli_number, year, any_value(figures) FILTER (NOT is_merged) AS was, any_value(figures) FILTER (is_merged) AS now
+    SELECT
+        dli_number,
+        year,
+        any_value(figures) FILTER (NOT is_merged) AS was,
+        any_value(figures) FILTER (is_merged) AS now
     FROM versions
     GROUP BY ALL
 )

@@ -117,7 +117,8 @@ def canonical_college_names(spark: SparkSession, source: str) -> DataFrame:
     """
     registered = silver.winners(Tables(spark, source)[s.RAW_REGISTRATION], s.RAW_REGISTRATION)
     colleges = summarize(registered, [F.trim("college").alias("college")], cadets=F.count("*"))
-    colleges = materialize(colleges.filter(F.col("college") != "").withColumn("spelling", _college_form(F.col("college"))))
+    colleges = colleges.filter(F.col("college") != "").withColumn("spelling", _college_form(F.col("college")))
+    colleges = materialize(colleges)
 
     forms = summarize(colleges, ["spelling"], spelling_rows=F.sum("cadets"))
     long_enough = forms.filter(F.length("spelling") >= MIN_SPELLING_LENGTH)

@@ -11,7 +11,7 @@ from musterbook import rules
 from musterbook.operators.aggregates import summarize
 from musterbook.operators.joins import lookup
 from musterbook.plans.lineage import Tables
-from musterbook.reports.measures import posted_attendance, present_rate, totals, turnout
+from musterbook.reports.measures import present_rate, totals, turnout
 from musterbook.schemas import Table
 from musterbook.sources.layers import Warehouse
 from musterbook.sources.scratch import materialize
@@ -57,7 +57,7 @@ def turnout_forecast(
     The baseline is the unit's plain earlier rate. The errors of both, weighted by entries, are stored and logged.
     """
     period = [F.year("parade_date").alias("year"), F.month("parade_date").alias("month")]
-    months = materialize(summarize(posted_attendance(Tables(spark, source), "unit"), ["unit", *period], **turnout()))
+    months = materialize(summarize(Tables(spark, source).posted_attendance("unit"), ["unit", *period], **turnout()))
     history = months.filter(F.col("year") < year)
 
     overall, by_month = _corps_rates(history)

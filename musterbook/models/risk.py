@@ -26,7 +26,7 @@ from musterbook.operators.shaping import literal_table
 from musterbook.operators.timeline import join_periods
 from musterbook.plans import certificates
 from musterbook.plans.lineage import Tables
-from musterbook.reports.measures import is_excused, is_late, is_present, posted_attendance
+from musterbook.reports.measures import is_excused, is_late, is_present
 from musterbook.schemas import Table
 from musterbook.session import concurrently
 from musterbook.sources.layers import Layer, Warehouse
@@ -97,14 +97,15 @@ def learn_risk(examples: DataFrame, features: Sequence[str], mart: Layer) -> Dat
     areas = concurrently(spark, (partial(area_under_curve, column) for column in ("risk", features[0])))
     log.info("holdout area under the ROC curve: %s, against %s for %s alone", *areas, features[0])
     with mart.load() as load:
-        load.replace(QUALITY, literal_table(spark, QUALITY.ddl, [(training.total(), holdout.total(), *areas, model_folder)]))
+        quality = (training.total(), holdout.total(), *areas, model_folder)
+        load.replace(QUALITY, literal_table(spark, QUALITY.ddl, [quality]))
     return scored
 
 
 def dropout_risk_model(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Learn from cadets' first 180 days of parades who is likely to drop out, and score everyone with such records."""
     tables = Tables(spark, source)
-    early = posted_attendance(tables, "joining_date").filter(F.datediff("parade_date", "joining_date") < EARLY_DAYS)
+    early = tables.posted_attendance("joining_date").filter(F.datediff("parade_date", "joining_date") < EARLY_DAYS)
     days = summarize(early, ["dli_number", "parade_date"], **_roll_counts())
     days = days.withColumn("step", F.row_number().over(Window.partitionBy("dli_number").orderBy("parade_date")))
     features = {
@@ -114,8 +115,9 @@ def dropout_risk_model(spark: SparkSession, source: str, target: str | None = No
         # Later parades weigh more, which tells a cadet who is drifting away from one who started slowly.
         "recent_absence_rate": F.sum(F.col("step") * F.col("absences")) / F.sum(F.col("step") * F.col("records")),
     }
-    outcomes = tables[s.POSTINGS].select("dli_number", _label("enrollment_status", DROPPED_OUT, FINISHED).alias("label"))
-    examples = enrich(summarize(days, ["dli_number"], early_records=F.sum("records"), **features), "dli_number", outcomes)
+    label = _label("enrollment_status", DROPPED_OUT, FINISHED)
+    habits = summarize(days, ["dli_number"], early_records=F.sum("records"), **features)
+    examples = enrich(habits, "dli_number", tables[s.POSTINGS].select("dli_number", label.alias("label")))
     scored = learn_risk(examples, list(features), Warehouse(spark, target).mart("dropout_risk"))
     return scored.select("dli_number", "early_records", "early_absence_rate", "label", "is_holdout", "risk")
 

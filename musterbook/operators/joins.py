@@ -54,7 +54,7 @@ def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str])
     for key in keys:
         ours, theirs = rows.schema[key].dataType, table.schema[key].dataType
         if ours != theirs:
-            raise TypeError(f"join key {key} is {ours.simpleString()} on one side, {theirs.simpleString()} on the other")
+            raise TypeError(f"cannot join {key} as {ours.simpleString()} to {key} as {theirs.simpleString()}")
 
 
 def enrich(rows: DataFrame, on: str | list[str], *extras: DataFrame) -> DataFrame:

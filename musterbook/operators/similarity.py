@@ -7,7 +7,7 @@ Two filters find the candidates, and neither can miss a match:
   share a segment, such as a common surname or the ending "of Technology".
 * Texts within ``k`` edits become equal after at most ``k`` deletions from each (Mor and Fraenkel, 1982). That
   costs about ``length ** k`` signatures, but pairs only texts that really are close. It takes over for the
-  texts whose segment is crowded.
+  texts whose segment is crowded: shared by so many that comparing with them all would cost more.
 """
 
 from __future__ import annotations
@@ -17,11 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.operators.aggregates import summarize
 from musterbook.operators.joins import lookup
 
-# A segment that more texts than this share is left to the deletion filter.
-CROWD = 64
-
 
 def edit_distance_join(
     left: DataFrame,
@@ -31,12 +29,17 @@ def edit_distance_join(
     block: Sequence[str],
     max_edits: int,
     where: Column | None = None,
-    crowd: int = CROWD,
+    crowd: int | None = None,
 ) -> DataFrame:
     """All pairs of rows that agree in ``block`` and whose texts are at most ``max_edits`` apart, with ``edits``.
 
     An edit inserts, deletes or replaces one code point. Each side holds a text once per block, and shares no
-    other column name with the other side. ``where`` is a further condition on the pair.
+    other column name with the other side.
+
+    Args:
+        where: a further condition on the pair.
+        crowd: how many texts may share a segment before it is crowded; by default ``length ** max_edits``.
+            It affects only the cost.
     """
     segments = range(max_edits + 1)
     in_place = [(segment, 0, 0) for segment in segments]
@@ -50,11 +53,14 @@ def edit_distance_join(
     probes = _segment_signatures(left, left_text, len(segments), displaced)
     index = _segment_signatures(right, right_text, len(segments), in_place)
     on = [*block, "_signature"]
-    crowded = index.groupBy(*on).count().filter(F.col("count") > crowd).select(*on)
+    limit = F.max(F.length(right_text)) ** max_edits if crowd is None else F.lit(crowd)
+    crowded = summarize(index, on, is_crowded=F.count("*") > limit).filter("is_crowded").select(*on)
+    # A fixed number keeps Spark from merging the texts into a few tasks just before they multiply.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def by_deletion(signed: DataFrame, text: str) -> DataFrame:
-        texts = lookup(signed, crowded, on, "left_semi").drop("_signature").distinct()
-        return _deletion_signatures(texts, text, max_edits)
+        texts = lookup(signed, crowded, on, "left_semi").drop("_signature").repartition(tasks, text, *block)
+        return _deletion_signatures(texts.distinct(), text, max_edits)
 
     sparse = lookup(probes, lookup(index, crowded, on, "left_anti"), on, "inner", where=where)
     dense = lookup(by_deletion(probes, left_text), by_deletion(index, right_text), on, "inner", where=where)

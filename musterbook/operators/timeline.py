@@ -12,11 +12,16 @@ from musterbook.operators.dedup import dedup_by_order
 from musterbook.operators.joins import lookup
 
 
-def filter_after_start(events: DataFrame, parents: DataFrame, key: str, day: str, start: str) -> DataFrame:
-    """The events on or after their parent's start. Orphans, and a null date on either side, are dropped."""
+def filter_after_start(
+    events: DataFrame, parents: DataFrame, key: str, day: str, start: str, carry: Sequence[str] = ()
+) -> DataFrame:
+    """The events on or after their parent's start, with the parent's ``carry`` columns.
+
+    Orphans, and events with a null date on either side, are dropped.
+    """
     # From a bare comparison Spark infers a null check, for which it would compute a derived date twice.
     started = F.coalesce(F.col(day) >= F.col(start), F.lit(False))
-    return lookup(events, parents.select(key, start), key, "left_semi", where=started)
+    return lookup(events, parents, key, "inner", where=started).select(*events.columns, *carry)
 
 
 def clamp_to_start(events: DataFrame, parents: DataFrame, key: str, day: str, start: str) -> DataFrame:

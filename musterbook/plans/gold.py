@@ -6,6 +6,7 @@ them last, and only to tables that are stored.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from musterbook import rules
 from musterbook.functions.dates import age_at_event, calendar_attributes, date_key
 from musterbook.functions.daysets import distinct_days
-from musterbook.functions.labels import indicator, is_any_of
+from musterbook.functions.labels import indicator, is_any_of, translate
 from musterbook.functions.numbers import rounded_mean, rounded_percentage
 from musterbook.operators.aggregates import status_counts, summarize
 from musterbook.operators.joins import enrich, lookup
@@ -68,7 +69,7 @@ def current_ranks(ranks: DataFrame) -> DataFrame:
 
 
 def cadet_dimension(
-    profiles: DataFrame, ranks: DataFrame, certificates: DataFrame, camps: DataFrame, attendance: DataFrame
+    profiles: DataFrame, ranks: DataFrame, certificates: DataFrame, camps: DataFrame, annual: DataFrame
 ) -> DataFrame:
     """Cadets with their current rank, certificates and activity. A failed attempt also completes a certificate."""
     levels = {"b_certificate_status": "B", "c_certificate_status": "C"}
@@ -78,7 +79,7 @@ def cadet_dimension(
         current_ranks(ranks),
         summarize(certificates, ["dli_number"], **status_counts("certificate_type", levels)),
         summarize(camps, ["dli_number"], total_camp_count=F.count("*")),
-        summarize(attendance, ["dli_number"], total_attendance_records=F.count("*")),
+        summarize(annual, ["dli_number"], total_attendance_records=F.sum("records")),
     )
     statuses = {name: F.when(F.col(name) > 0, "Completed").otherwise("Not Completed") for name in levels}
     without_records = {"current_rank": rules.ENTRY_RANK, "total_camp_count": 0, "total_attendance_records": 0}
@@ -89,9 +90,9 @@ def _facts(silver: DataFrame, source_id: str, **measures: Column) -> DataFrame:
     return drop_null_keys(silver, ["dli_number"]).withColumnRenamed(source_id, "source_id").withColumns(measures)
 
 
-def _with_fixed_key(facts: DataFrame, dimension: DataFrame, label: str, key: str) -> DataFrame:
-    """Resolve ``label`` to ``key`` in a dimension of a few literal rows, given as (label, key)."""
-    return facts.join(F.broadcast(dimension.toDF(label, key)), label, "left")
+def _lookup_key(label: str, catalog: Iterable[str]) -> Column:
+    """A label's key in the lookup dimension made from ``catalog``; null if it has none. This needs no join."""
+    return translate(F.col(label), {name: key for key, name in enumerate(catalog, start=1)}, "int")
 
 
 def attendance_facts(attendance: DataFrame) -> DataFrame:
@@ -105,27 +106,28 @@ def attendance_facts(attendance: DataFrame) -> DataFrame:
 
 
 def camp_facts(camps: DataFrame) -> DataFrame:
-    types = camp_dimension(camps.sparkSession).select("camp_type", "camp_id")
-    return _with_fixed_key(_facts(camps, "camp_id"), types, "camp_type", "camp_type_id")
+    return _facts(camps, "camp_id", camp_type_id=_lookup_key("camp_type", rules.CAMP_CATALOG))
 
 
 def rank_facts(ranks: DataFrame) -> DataFrame:
     # Silver holds one rank per cadet and level at most, which bounds this window.
     latest = F.max("assigned_date").over(Window.partitionBy("dli_number"))
-    facts = _facts(
+    return _facts(
         ranks,
         "rank_id",
+        rank_id=_lookup_key("rank_name", rules.RANK_TITLES),
         assigned_date_id=date_key("assigned_date"),
         is_current_rank=indicator(F.col("assigned_date") == latest),
     )
-    names = rank_dimension(ranks.sparkSession).select("rank_name", "rank_id")
-    return _with_fixed_key(facts, names, "rank_name", "rank_id")
 
 
 def certificate_facts(certificates: DataFrame) -> DataFrame:
-    facts = _facts(certificates, "certificate_id", is_passed=indicator(~is_any_of("grade", rules.FAILING_GRADES)))
-    types = certificate_dimension(certificates.sparkSession).select("certificate_name", "certificate_id")
-    return _with_fixed_key(facts, types, "certificate_type", "certificate_id")
+    return _facts(
+        certificates,
+        "certificate_id",
+        certificate_id=_lookup_key("certificate_type", rules.CERTIFICATE_CATALOG),
+        is_passed=indicator(~is_any_of("grade", rules.FAILING_GRADES)),
+    )
 
 
 def annual_attendance(attendance: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook import rules
 from musterbook import schemas as s
+from musterbook.operators.joins import lookup
 from musterbook.plans import certificates, gold, silver
 from musterbook.schemas import Table
 from musterbook.sources.layers import Snapshot, Warehouse
@@ -68,6 +69,13 @@ class Tables:
             self._derived[table] = materialize(self[table])
         return self[table]
 
+    def posted_attendance(self, *attributes: str) -> DataFrame:
+        """Silver attendance with these columns of each cadet's posting."""
+        postings = self[s.POSTINGS]
+        if self.is_stored(s.ATTENDANCE):
+            return lookup(self[s.ATTENDANCE], postings.select("dli_number", *attributes), "dli_number")
+        return silver.clean_attendance(self[s.RAW_ATTENDANCE], postings, *attributes)
+
     def certificate_types(self) -> DataFrame:
         """Cadet and type of each attempt, for jobs that ask only what was attempted and so need no grading."""
         stored = self.is_stored(s.CERTIFICATES)
@@ -76,16 +84,10 @@ class Tables:
 
 
 def _cadets(t: Tables) -> DataFrame:
-    if t.is_stored(s.DIM_CADET):
-        return t[s.DIM_CADET].select(*s.CADETS.columns)
     return gold.cadets(t[s.REGISTRATION], t[s.POSTINGS], t.as_of)
 
 
-def _cadet_dimension(t: Tables) -> DataFrame:
-    profiles = gold.cadets(t[s.REGISTRATION], t[s.POSTINGS], t.as_of)
-    return gold.cadet_dimension(profiles, t[s.RANKS], t.certificate_types(), t[s.CAMPS], t[s.ATTENDANCE])
-
-
+# No gold table is built on another, so all of them can be loaded at once.
 _DERIVATIONS: dict[Table, Callable[[Tables], DataFrame]] = {
     s.REGISTRATION: lambda t: silver.clean_registration(t[s.RAW_REGISTRATION]),
     s.POSTINGS: lambda t: silver.clean_postings(t[s.RAW_POSTINGS]),
@@ -96,8 +98,10 @@ _DERIVATIONS: dict[Table, Callable[[Tables], DataFrame]] = {
     s.CERTIFICATES: lambda t: certificates.clean_certificates(
         t[s.RAW_CERTIFICATES], t[s.POSTINGS], t[s.ANNUAL_ATTENDANCE]
     ),
-    s.CADETS: _cadets,
-    s.DIM_CADET: _cadet_dimension,
+    s.CADETS: lambda t: t[s.DIM_CADET].select(*s.CADETS.columns) if t.is_stored(s.DIM_CADET) else _cadets(t),
+    s.DIM_CADET: lambda t: gold.cadet_dimension(
+        _cadets(t), t[s.RANKS], t.certificate_types(), t[s.CAMPS], t[s.ANNUAL_ATTENDANCE]
+    ),
     s.DIM_DATE: lambda t: gold.calendar(t.spark),
     s.DIM_RANK: lambda t: gold.rank_dimension(t.spark),
     s.DIM_CERTIFICATE: lambda t: gold.certificate_dimension(t.spark),
@@ -109,5 +113,5 @@ _DERIVATIONS: dict[Table, Callable[[Tables], DataFrame]] = {
     s.ANNUAL_METRICS: lambda t: gold.annual_metrics(
         t[s.ANNUAL_ATTENDANCE], t[s.REGISTRATION], t[s.CAMPS], t[s.RANKS]
     ),
-    s.UNIT_SUMMARY: lambda t: gold.unit_summary(t[s.CADETS], t[s.ANNUAL_METRICS], t[s.RANKS]),
+    s.UNIT_SUMMARY: lambda t: gold.unit_summary(_cadets(t), t[s.ANNUAL_ATTENDANCE], t[s.RANKS]),
 }

@@ -52,12 +52,10 @@ def write_gold_table(load: Load, tables: Tables, table: Table, cadet_ids: DataFr
 
 def write_gold(load: Load, source: str, as_of: date) -> None:
     """Write the eleven gold tables from the silver tables of ``source``."""
-    tables = Tables(load.spark, source, as_of, gold=load)
-    cadet_ids = materialize(gold.cadet_keys(tables[s.REGISTRATION]))
-    # The unit summary reads the cadet dimension and the annual metrics. All others read only silver.
-    first = (table for table in s.GOLD if table is not s.UNIT_SUMMARY)
-    concurrently(load.spark, (partial(write_gold_table, load, tables, table, cadet_ids) for table in first))
-    write_gold_table(load, tables, s.UNIT_SUMMARY, cadet_ids)
+    tables = Tables(load.spark, source, as_of)
+    number_cadets = partial(materialize, gold.cadet_keys(tables[s.REGISTRATION]))
+    cadet_ids, _ = concurrently(load.spark, [number_cadets, partial(tables.reuse, s.ANNUAL_ATTENDANCE)])
+    concurrently(load.spark, (partial(write_gold_table, load, tables, table, cadet_ids) for table in s.GOLD))
 
 
 def _check(load: Load, tables: Sequence[Table]) -> None:

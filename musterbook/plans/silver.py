@@ -113,10 +113,13 @@ def tidy_attendance(entries: DataFrame) -> DataFrame:
     )
 
 
-def admit_attendance(entries: DataFrame, postings: DataFrame) -> DataFrame:
-    """The silver rows for winning roll entries: those of a posted cadet, on or after the day they joined."""
+def admit_attendance(entries: DataFrame, postings: DataFrame, *attributes: str) -> DataFrame:
+    """The silver rows for winning roll entries: those of a posted cadet, on or after the day they joined.
+
+    ``attributes`` are columns of the posting to take along, which saves a second join.
+    """
     cleaned = tidy_attendance(entries).select(*ATTENDANCE.columns)
-    return filter_after_start(cleaned, postings, "dli_number", "parade_date", "joining_date")
+    return filter_after_start(cleaned, postings, "dli_number", "parade_date", "joining_date", attributes)
 
 
 def judge_attendance(entries: DataFrame, postings: DataFrame) -> DataFrame:
@@ -133,9 +136,9 @@ def judge_attendance(entries: DataFrame, postings: DataFrame) -> DataFrame:
     return lookup(entries, joinings, "dli_number").select(*entries.columns, rejection.alias("rejection"))
 
 
-def clean_attendance(raw: DataFrame, postings: DataFrame) -> DataFrame:
+def clean_attendance(raw: DataFrame, postings: DataFrame, *attributes: str) -> DataFrame:
     """At most one roll entry per id. Whatever is not marked present counts as absent."""
-    return admit_attendance(winners(raw, RAW_ATTENDANCE), postings)
+    return admit_attendance(winners(raw, RAW_ATTENDANCE), postings, *attributes)
 
 
 def rank_records(records: DataFrame, postings: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from musterbook.operators.ranking import top_places
 from musterbook.operators.shaping import drop_null_keys
 from musterbook.operators.timeline import days_within_spans, fill_gaps, join_periods, latest_value
 from musterbook.plans.lineage import Tables
-from musterbook.reports.measures import is_excused, is_late, is_present, posted_attendance, turnout
+from musterbook.reports.measures import is_excused, is_late, is_present, turnout
 from musterbook.sources.scratch import materialize
 
 WEEKS_PER_YEAR = 52
@@ -29,7 +29,7 @@ MONTHS_PER_QUARTER = 3
 
 def weekly_turnout_trend(spark: SparkSession, source: str, rolling_weeks: int = 8) -> DataFrame:
     """Chart each unit's weekly turnout, empty weeks included, with a rolling rate and its value a year ago."""
-    entries = posted_attendance(Tables(spark, source), "unit")
+    entries = Tables(spark, source).posted_attendance("unit")
     entries = entries.filter(F.col("parade_date").between(rules.CALENDAR_START, rules.CALENDAR_END))
     weeks = summarize(entries, ["unit", week_start("parade_date").alias("week_start")], **turnout())
     weeks = fill_gaps(weeks, "unit", "week_start", step_days=7, counts=["records", "present_count"])
@@ -72,7 +72,7 @@ def parade_roll_gaps(spark: SparkSession, source: str, quorum: int = 5) -> DataF
     A unit paraded on every day with entries for at least ``quorum`` of its cadets. A cadet serves from their
     own first entry to their last.
     """
-    entries = drop_null_keys(posted_attendance(Tables(spark, source), "unit"), ["unit"])
+    entries = drop_null_keys(Tables(spark, source).posted_attendance("unit"), ["unit"])
     on_roll = materialize(entries.select("dli_number", "parade_date", "unit").distinct())
     days = summarize(on_roll, ["unit", "parade_date"], cadets_on_roll=F.count("*"))
     service = summarize(on_roll, ["dli_number", "unit"], first=F.min("parade_date"), last=F.max("parade_date"))
@@ -137,7 +137,7 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     months_served = month_number("parade_date") - month_number("joining_date")
     quarter = F.floor(months_served / MONTHS_PER_QUARTER).cast("int")
 
-    present = posted_attendance(tables, "joining_date").filter(is_present() & (months_served < rules.COURSE_MONTHS))
+    present = tables.posted_attendance("joining_date").filter(is_present() & (months_served < rules.COURSE_MONTHS))
     retained = summarize(
         present, [join_year, quarter.alias("quarter_no")], retained_cadets=F.count_distinct("dli_number")
     )

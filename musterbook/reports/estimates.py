@@ -9,7 +9,7 @@ from musterbook import schemas as s
 from musterbook.operators.aggregates import star_query, summarize
 from musterbook.operators.shaping import fan_out, labelled_union
 from musterbook.plans.lineage import Tables
-from musterbook.reports.measures import is_present, posted_attendance
+from musterbook.reports.measures import is_present
 from musterbook.schemas import Table
 from musterbook.sources.layers import Warehouse
 
@@ -48,7 +48,7 @@ def cadets_per_period(sketches: DataFrame) -> DataFrame:
 
 def approx_cadets_on_parade(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Estimate each directorate's distinct cadets on parade per month, year and overall, from stored sketches."""
-    present = posted_attendance(Tables(spark, source), "directorate").filter(is_present())
+    present = Tables(spark, source).posted_attendance("directorate").filter(is_present())
     monthly = summarize(
         present,
         ["directorate", F.trunc("parade_date", "month").alias("month")],
@@ -66,7 +66,7 @@ def approx_attendance_quantiles(spark: SparkSession, source: str) -> DataFrame:
     tables = Tables(spark, source)
     fractions = [point / 100 for point in PERCENT_POINTS]
     spreads = star_query(
-        tables[s.ANNUAL_ATTENDANCE].filter(F.isnotnull("attendance_percentage")),
+        tables[s.ANNUAL_METRICS].filter(F.isnotnull("attendance_percentage")),
         {"dli_number": tables[s.CADETS]},
         ["directorate", "year"],
         cadets=F.count("*"),

@@ -8,7 +8,10 @@ WITH entries AS (
     FROM entries
     GROUP BY unit
 ), weeks AS (
-    SELECT spine.*, count(attendance_status) AS records, count(*) FILTER (attendance_status = 'Present') AS present_count
+    SELECT
+        spine.*,
+        count(attendance_status) AS records,
+        count(*) FILTER (attendance_status = 'Present') AS present_count
     FROM spine
     LEFT JOIN entries ON entries.unit IS NOT DISTINCT FROM spine.unit AND entries.week_start = spine.week_start
     GROUP BY ALL

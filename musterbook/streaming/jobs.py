@@ -77,9 +77,8 @@ def stream_silver_attendance(
 
 
 def _update_turnout(load: Load, batch: DataFrame, postings: DataFrame) -> None:
-    entries = signed_entries(ATTENDANCE_LEDGER.advance(load, batch), postings)
     increments = summarize(
-        lookup(entries, postings.select("dli_number", "unit"), "dli_number"),
+        signed_entries(ATTENDANCE_LEDGER.advance(load, batch), postings, "unit"),
         DAILY_TURNOUT.key,
         records=F.sum("sign"),
         present_count=total_where(is_present(), "sign"),

@@ -22,7 +22,8 @@ KEYS = [f"TST2{n % 4}AAA{n * 37:08d}" for n in range(44)] + [
 ]
 BAD_DATES = ["2023-02-30", "31/04/2024", "0000-01-01", "5/3/2024", " 2024-03-05", "2024-03-05\r", "N/A", "٢٠٢٤-٠٣-٠٥"]
 FAR_DATES = ["1900-01-01", "2099-12-31", "2019-12-31", "2020-01-01", "2024-02-29", "31/12/2024", "2026-12-31"]
-NAMES = ["Asha Rao", "Ásha Rao", "Asha Roa", "Aasha Raoo", "Asha  Rao", 'Ben "B" Oak, Jr', "Ben Oak", "आशा राव", "आशा रा", "😀a", "Z" * 101]
+NAMES = ["Asha Rao", "Ásha Rao", "Asha Roa", "Aasha Raoo", "Asha  Rao", 'Ben "B" Oak, Jr', "Ben Oak"]
+NAMES += ["आशा राव", "आशा रा", "😀a", "Z" * 101]
 PLACES = ["Northfield"] * 12 + ["Northfeild", "Nörthfield", "Northfields", "Southfield", "Nor", "L" * 51]
 
 
@@ -135,13 +136,14 @@ class _Clerk:
         line, but_last = csv_line(row), csv_line(row[:-1])
         endings = ("+7", " 007 ", "-0", "2147483648", "1.0", "x", "", " ", '"12"', '"NULL"', "1\t")
         damaged = ["", " ", but_last, f"{line},", f'"{line}', f'{line}"', f'a"b{line}', f'"a"b{line}', f"{line}\r"]
-        return self.pick(line, line, f"{but_last},{self.pick(*endings)}", self.pick(*damaged)) + self.pick("\r", "\r", "")
+        text = self.pick(line, line, f"{but_last},{self.pick(*endings)}", self.pick(*damaged))
+        return text + self.pick("\r", "\r", "")
 
     def feed_lines(self) -> list[tuple]:
         lines = [("payroll", "payroll.csv", number, text) for number, text in enumerate(["a,b\r", "1,2\r", "\r"], 1)]
         for feed in FEEDS:
             header = ",".join(feed.columns)
-            for number, (first, size) in enumerate([(f"﻿{header.upper()}\r", 50), ("x", 20), (header, 0)]):
+            for number, (first, size) in enumerate([(f"\ufeff{header.upper()}\r", 50), ("x", 20), (header, 0)]):
                 texts = [first, *(self.line(feed.name) for _ in range(size))]
                 lines += [(feed.name, f"file{number}.csv", at, text) for at, text in enumerate(texts, 1)]
         return [(line_id, *line) for line_id, line in enumerate(lines)]
@@ -155,5 +157,6 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     feeds["attendance_updates"] = [(*clerk.attendance(), clerk.moment()) for _ in range(400)]
     feeds["unit_updates"] = [(number, clerk.moment(), *clerk.ncc_unit(hot_share=1 / 3)) for number in range(120)]
     # Some notices say again what an earlier one said.
-    feeds["unit_updates"] += [(n + 1000, at + timedelta(minutes=5), *rest) for n, at, *rest in feeds["unit_updates"][:40]]
+    repeated = feeds["unit_updates"][:40]
+    feeds["unit_updates"] += [(number + 1000, at + timedelta(minutes=5), *rest) for number, at, *rest in repeated]
     return {name: clerk.with_repeats(rows) for name, rows in feeds.items()} | {"feed_lines": clerk.feed_lines()}

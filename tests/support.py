@@ -38,6 +38,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def posting(key: str | None, joined: str = "2023-07-01", **columns: object) -> dict[str, object]:
+    return {"dli_number": key, "joining_date": joined, **columns}
+
+
 def csv_line(row: Iterable[object]) -> str:
     """A row in the feeds' CSV format, without its line end."""
     fields = ("\\N" if value is None else str(value) for value in row)

@@ -9,11 +9,7 @@ from musterbook import plans
 from musterbook import schemas as s
 from musterbook.plans import gold
 from musterbook.sources.layers import Warehouse
-from tests.support import assert_rows, write_source
-
-
-def posting(key, joined="2023-07-01", **columns):
-    return {"dli_number": key, "joining_date": joined, **columns}
+from tests.support import assert_rows, posting, write_source
 
 
 def test_postings_are_chosen_by_status_and_then_by_year(spark, tmp_path):
@@ -25,7 +21,8 @@ def test_postings_are_chosen_by_status_and_then_by_year(spark, tmp_path):
         posting(None),
     ]
     result = plans.silver_unit(spark, write_source(tmp_path, ncc_unit=rows))
-    assert_rows(result.select("dli_number", "enrollment_status", "cadet_year"), [("K1", "Active", 1), ("k1", "Withdrawn", 2)])
+    expected = [("K1", "Active", 1), ("k1", "Withdrawn", 2)]
+    assert_rows(result.select("dli_number", "enrollment_status", "cadet_year"), expected)
 
 
 def test_roll_entries_win_on_raw_values_and_are_judged_afterwards(spark, tmp_path):
@@ -38,7 +35,10 @@ def test_roll_entries_win_on_raw_values_and_are_judged_afterwards(spark, tmp_pat
         (" ", "K1", "2023-07-01", "Leave", None, "YES"),
     ]
     result = plans.silver_attendance(spark, write_source(tmp_path, ncc_unit=[posting("K1")], attendance=entries))
-    kept = [("case", "K1", date(2023, 7, 2), "Present", "Yes", "No"), ("", "K1", date(2023, 7, 1), "Absent", "No", "Yes")]
+    kept = [
+        ("case", "K1", date(2023, 7, 2), "Present", "Yes", "No"),
+        ("", "K1", date(2023, 7, 1), "Absent", "No", "Yes"),
+    ]
     assert_rows(result, kept)
 
 
@@ -79,7 +79,11 @@ def test_the_curve_ignores_the_examiner_and_gives_failures_a_retry(spark, tmp_pa
         tmp_path,
         ncc_unit=[posting("K1"), posting("K2")],
         attendance=[("1", "K1", "2025-01-01", "P"), ("2", "K2", "2025-01-01", "A")],
-        certificate_results=[("X0", "K25000046", "B", "F", 2025), ("X1", "K2", "B", "A", 2025), ("X2", "K1", "B", "D", 2025)],
+        certificate_results=[
+            ("X0", "K25000046", "B", "F", 2025),
+            ("X1", "K2", "B", "A", 2025),
+            ("X2", "K1", "B", "D", 2025),
+        ],
     )
     result = plans.silver_certificates(spark, source).select("certificate_id", "grade", "passing_year", "is_retry")
     assert_rows(result, [("X0", "A", 2025, 0), ("X2", "A", 2025, 0), ("X1", "F", 2025, 0), ("X1-R", "B", 2026, 1)])
@@ -101,5 +105,6 @@ def test_summaries_count_missing_and_unfit_percentages_as_zero(spark, tmp_path):
 
 def test_lookup_dimensions_are_numbered_in_the_order_of_the_rules(spark):
     assert gold.rank_dimension(spark).collect()[4] == (5, "SGT", 5, "Sergeant")
-    assert_rows(gold.certificate_dimension(spark).drop("requirements"), [(1, "A", 1, 3), (2, "B", 2, 2), (3, "C", 3, 1)])
+    certificates = gold.certificate_dimension(spark).drop("requirements")
+    assert_rows(certificates, [(1, "A", 1, 3), (2, "B", 2, 2), (3, "C", 3, 1)])
     assert_rows(gold.camp_dimension(spark).filter("is_mandatory = 1").drop("camp_description"), [(1, "CATC", 1, 14)])

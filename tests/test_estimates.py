@@ -51,7 +51,8 @@ def test_heavy_keys_are_found_among_more_keys_than_counters(spark, tmp_path):
     shares = {" hot": 10_000, "hot": 10_000, "": 600, "edge": 600, "light": 299, None: 3_000}
     keys = [key for key, rows in shares.items() for _ in range(rows)]
     keys += [f"K{n}" for n in range(60_000 - len(keys))]
-    result = reports.approx_heavy_keys(spark, write_source(tmp_path, attendance=[(None, key) for key in keys])).collect()
+    source = write_source(tmp_path, attendance=[(None, key) for key in keys])
+    result = reports.approx_heavy_keys(spark, source).collect()
 
     assert {(row.table_name, row.table_rows) for row in result} == {("attendance", 60_000)}
     estimates = {row.dli_number: row.approx_rows for row in result}

@@ -23,7 +23,8 @@ def check(spark, ddl, expression, cases):
 
 def test_dates_parse_only_in_the_two_exact_shapes(spark):
     good = {"2024-03-05": date(2024, 3, 5), "05/03/2024": date(2024, 3, 5), "29/02/2024": date(2024, 2, 29)}
-    bad = ["5/3/2024", " 2024-03-05", "2024-03-05\r", "2024-03-05\n", "2023-02-30", "11/23/2025", "01/01/0000", "", None]
+    misshapen = ["5/3/2024", " 2024-03-05", "2024-03-05\r", "2024-03-05\n", "", None]
+    bad = [*misshapen, "2023-02-30", "11/23/2025", "01/01/0000"]
     check(spark, "x string", dates.parse_date("x"), good | dict.fromkeys(bad))
 
 
@@ -105,7 +106,8 @@ def test_grade_cutoffs_are_inclusive(spark):
 def test_day_sets_count_and_merge_like_sets(spark):
     leap_year = [date(2024, 1, 1) + timedelta(days=n) for n in range(366)]
     groups = {"all": leap_year, "some": random.Random(1).choices(leap_year, k=200), "none": [None]}
-    rows = spark.createDataFrame([(name, day) for name, days in groups.items() for day in days], "name string, day date")
+    pairs = [(name, day) for name, days in groups.items() for day in days]
+    rows = spark.createDataFrame(pairs, "name string, day date")
     sets = rows.groupBy("name").agg(daysets.day_set("day").alias("days"))
     counts = dict(sets.select("name", daysets.day_count(F.col("days"))).collect())
     assert counts == {name: len(set(days) - {None}) for name, days in groups.items()}

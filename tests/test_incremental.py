@@ -117,7 +117,8 @@ def test_the_upsert_keeps_ids_and_creation_times(spark, tmp_path):
 
 def test_the_upsert_of_a_dirty_delivery_equals_cleaning_it_separately(spark, tmp_path, messy_source):
     plans.csv_ingest(spark, messy_source, str(tmp_path))
-    rows = [*plans.silver_registration(spark, messy_source).collect(), *plans.silver_registration(spark, str(tmp_path)).collect()]
+    known, delivered = (plans.silver_registration(spark, source) for source in (messy_source, str(tmp_path)))
+    rows = known.collect() + delivered.collect()
     expected = {row.dli_number: row for row in rows}
     merged = incremental.dim_cadet_upsert(spark, messy_source)
     assert_rows(merged.drop("cadet_id", "merge_action"), expected.values())

@@ -10,7 +10,7 @@ from musterbook import schemas as s
 from musterbook.matching.golden import CROSSWALK, FACT_COUNTS, MOVED_FACTS
 from musterbook.plans.lineage import Tables
 from musterbook.sources.layers import Warehouse
-from tests.support import assert_rows, write_source
+from tests.support import assert_rows, posting, write_source
 
 
 def test_college_spellings_merge_only_where_the_reading_is_clear(spark, tmp_path):
@@ -53,7 +53,7 @@ def test_golden_records_merge_one_person_and_keep_relatives_apart(spark, tmp_pat
             person("namesake", "Ashwini Rao", mother_name="Lata Rao"),
             person("friend", "Cy Elm", born="2006-02-02", mobile_number="1000000001"),
         ],
-        ncc_unit=[{"dli_number": "old", "joining_date": "2021-07-01"}, {"dli_number": "new", "joining_date": "2024-07-01"}],
+        ncc_unit=[posting("old", "2021-07-01"), posting("new", "2024-07-01")],
         attendance=[("A1", "old", "2022-01-01"), ("A2", "new", "2025-01-01")],
         camp_details=[("C1", "script"), ("C2", "twin"), ("C3", "unregistered")],
     )
@@ -88,7 +88,8 @@ def test_golden_records_recover_planted_repeat_enrolments(spark, tmp_path):
     matching.cadet_golden_records(spark, source, source)
     found = dict(Warehouse(spark, source).mart("golden_records").read(CROSSWALK).collect())
 
-    planted, merged = ({(a, b) for a, b in combinations(truth, 2) if groups[a] == groups[b]} for groups in (truth, found))
+    planted = {(a, b) for a, b in combinations(truth, 2) if truth[a] == truth[b]}
+    merged = {(a, b) for a, b in combinations(truth, 2) if found[a] == found[b]}
     assert merged <= planted
     assert len(merged) >= 0.93 * len(planted)
 

@@ -12,7 +12,7 @@ from musterbook.models.forecast import FORECAST_ERRORS
 from musterbook.models.risk import QUALITY
 from musterbook.models.segments import SEGMENT_PROFILES
 from musterbook.sources.layers import Warehouse
-from tests.support import assert_matches_sql, assert_rows, sample_folder, settings, write_source
+from tests.support import assert_matches_sql, assert_rows, posting, sample_folder, settings, write_source
 
 RISK_MODELS = [
     (models.dropout_risk_model, "dropout_risk", "early_attendance", "early_absence_rate"),
@@ -52,7 +52,7 @@ def test_risks_on_dirty_tables_do_not_depend_on_partitioning(spark, messy_source
 def cadets_with_marks(tmp_path, marks, statuses=None):
     """A source in which each cadet has one entry a day: P, A, L for present but late, or E for excused."""
     raw = {"P": ("P",), "A": ("A",), "L": ("P", "Y"), "E": ("A", "N", "Y")}
-    postings = [{"dli_number": k, "joining_date": "2024-01-01", "enrollment_status": (statuses or {}).get(k)} for k in marks]
+    postings = [posting(key, "2024-01-01", enrollment_status=(statuses or {}).get(key)) for key in marks]
     entries = [
         (f"{key}/{n}", key, str(date(2024, 1, 1) + timedelta(days=n)), *raw[mark])
         for key, roll in marks.items()
@@ -108,10 +108,11 @@ def test_the_forecast_beats_its_baseline(spark, tmp_path):
 
 
 def test_the_forecast_does_not_look_at_the_year_it_forecasts(spark, tmp_path):
-    postings = [{"dli_number": key, "unit": unit, "joining_date": "2020-01-01"} for key, unit in (("K1", None), ("K2", "new"))]
+    postings = [posting("K1", unit=None), posting("K2", unit="new")]
 
     def forecasts(mark, history):
-        entries = [*history, ("2", "K1", "2026-03-01", mark), ("3", "K2", "2026-04-01", mark), ("4", "K1", "2027-03-01", mark)]
+        unseen = [("2", "K1", "2026-03-01", mark), ("3", "K2", "2026-04-01", mark), ("4", "K1", "2027-03-01", mark)]
+        entries = history + unseen
         source = write_source(tmp_path / f"{mark}{len(history)}", ncc_unit=postings, attendance=entries)
         return models.turnout_forecast(spark, source).select("unit", "baseline_rate", "forecast_rate")
 

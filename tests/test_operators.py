@@ -75,7 +75,8 @@ def test_best_level_before_equals_a_running_minimum(skewed):
 
 
 def test_improvements_are_judged_against_all_earlier_events(spark):
-    events = literal_table(spark, "key int, step int, level int", [(1, *event) for event in enumerate([8, 5, 8, 6, 5, 2])])
+    rows = [(1, step, level) for step, level in enumerate([8, 5, 8, 6, 5, 2])]
+    events = literal_table(spark, "key int, step int, level int", rows)
     assert_rows(timeline.keep_improvements(events, "key", ["step"], "level"), [(1, 0, 8), (1, 1, 5), (1, 5, 2)])
 
 
@@ -144,7 +145,8 @@ def test_edit_distance_join_finds_exactly_the_close_pairs(spark, max_edits, crow
     texts |= {(0, long), (0, f"x{long[:70]}{long[71:]}"), (0, long[:-2])}
     left = spark.createDataFrame(sorted(texts), "block int, one string")
     pairs = edit_distance_join(left, left.toDF("block", "other"), "one", "other", ["block"], max_edits, crowd=crowd)
-    every_pair = [(a, one, other, edit_distance(one, other)) for (a, one), (b, other) in product(texts, texts) if a == b]
+    same_block = [(a, one, other) for (a, one), (b, other) in product(texts, texts) if a == b]
+    every_pair = [(block, one, other, edit_distance(one, other)) for block, one, other in same_block]
     assert_rows(pairs, [pair for pair in every_pair if pair[-1] <= max_edits])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,7 +61,7 @@ def test_the_orphan_check_reads_one_column_and_shuffles_once(spark, sample_sourc
 
 def test_a_report_reads_only_the_feeds_it_needs(spark, sample_source):
     files = reports.star_camp_participation(spark, sample_source).inputFiles()
-    assert {file.rsplit("/", 1)[1] for file in files} == {"camp_details.parquet", "registration.parquet", "ncc_unit.parquet"}
+    assert {Path(file).stem for file in files} == {"camp_details", "registration", "ncc_unit"}
 
 
 @pytest.mark.usefixtures("many_partitions")

@@ -86,13 +86,23 @@ def test_one_load_time_stamps_all_tables_of_a_layer(loaded):
 
 
 def test_missing_names_and_wide_values_are_reported_without_failing(raw_source, loaded):
-    assert_matches_sql(loaded.silver.read(s.FINDINGS).drop("problem"), specs.statement("check_column_widths"), raw_source)
+    too_wide = loaded.silver.read(s.FINDINGS).drop("problem")
+    assert_matches_sql(too_wide, specs.statement("check_column_widths"), raw_source)
     nameless = loaded.gold.read(s.DIM_CADET).filter("full_name is null").select("dli_number").collect()
     assert nameless
     assert_rows(loaded.gold.read(s.FINDINGS).filter("problem = 'missing'").select("row_key"), nameless)
 
 
-@pytest.mark.parametrize("job", [reports.unit_year_scorecard, reports.star_attendance_by_month, quality.check_star_links])
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.unit_year_scorecard,
+        reports.star_attendance_by_month,
+        reports.weekly_turnout_trend,
+        reports.certificate_funnel,
+        quality.check_star_links,
+    ],
+)
 def test_reports_use_the_published_tables_of_a_loaded_warehouse(spark, raw_source, loaded, job):
     result = job(spark, loaded.folder)
     assert not [file for file in result.inputFiles() if "/bronze/" in file]
@@ -122,7 +132,8 @@ def test_a_refused_table_keeps_its_earlier_version(spark, tmp_path):
     source = write_source(tmp_path / "bad", camp_details=camps, registration=[("K1", "Made Up")])
     report = plans.silver_strict_publish(spark, source, target)
 
-    assert_rows(report.filter("candidate_rows > 0"), [("camp_details", 2, 1, False, 1), ("registration", 1, 0, True, 1)])
+    expected = [("camp_details", 2, 1, False, 1), ("registration", 1, 0, True, 1)]
+    assert_rows(report.filter("candidate_rows > 0"), expected)
     layer = Warehouse(spark, target).silver
     assert_rows(layer.read(s.CAMPS).select("camp_id"), [("C1",)])
     (violation,) = layer.read(refresh.VIOLATIONS).collect()
