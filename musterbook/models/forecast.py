@@ -11,7 +11,7 @@ from musterbook import rules
 from musterbook.operators.aggregates import summarize
 from musterbook.operators.joins import lookup
 from musterbook.plans.lineage import Tables
-from musterbook.reports.measures import present_rate, totals, turnout
+from musterbook.plans.measures import present_rate, totals, turnout
 from musterbook.schemas import Table
 from musterbook.sources.layers import Warehouse
 from musterbook.sources.scratch import materialize
@@ -30,6 +30,9 @@ YEARLY_DECAY = 0.7
 
 RATE_WITHOUT_HISTORY = 0.5
 
+# Floating-point sums differ in their last bits from run to run; a published forecast should not.
+RATE_PLACES = 6
+
 
 def _corps_rates(history: DataFrame) -> tuple[float, list[float]]:
     """The corps' overall rate, and its expected rate in each of the twelve months."""
@@ -70,13 +73,14 @@ def turnout_forecast(
         own_rate=F.sum("present_count") / F.sum("records"),
         effect=F.sum(weight * surplus) / (F.sum(weight * F.col("records")) + PRIOR_RECORDS),
     )
+    expected = F.greatest(F.lit(0.0), F.least(F.lit(1.0), seasonal + F.zeroifnull("effect")))
     forecast = lookup(months.filter(F.col("year") == year), units, "unit", null_safe=True).select(
         "unit",
         "month",
         "records",
         present_rate().alias("actual_rate"),
         F.coalesce("own_rate", F.lit(overall)).alias("baseline_rate"),
-        F.greatest(F.lit(0.0), F.least(F.lit(1.0), seasonal + F.zeroifnull("effect"))).alias("forecast_rate"),
+        F.round(expected, RATE_PLACES).alias("forecast_rate"),
     )
 
     errors = {"forecast_mse": _weighted_error("forecast_rate"), "baseline_mse": _weighted_error("baseline_rate")}

@@ -26,7 +26,7 @@ from musterbook.operators.shaping import literal_table
 from musterbook.operators.timeline import join_periods
 from musterbook.plans import certificates
 from musterbook.plans.lineage import Tables
-from musterbook.reports.measures import is_excused, is_late, is_present
+from musterbook.plans.measures import is_excused, is_late, is_present
 from musterbook.schemas import Table
 from musterbook.session import concurrently
 from musterbook.sources.layers import Layer, Warehouse

@@ -9,7 +9,7 @@ from musterbook import schemas as s
 from musterbook.operators.aggregates import summarize
 from musterbook.operators.clustering import fit_centres, nearest_centre
 from musterbook.plans.lineage import Tables
-from musterbook.reports.measures import is_excused, is_late, is_present, share
+from musterbook.plans.measures import is_excused, is_late, is_present, share
 from musterbook.schemas import Table
 from musterbook.sources.layers import Warehouse
 from musterbook.sources.scratch import materialize

@@ -1,79 +1,120 @@
-"""K-means that starts from a given grouping.
+"""Repeatable k-means.
 
 MLlib's k-means seeds itself from a sample, so its result changes with the partitioning of the input and can
-use fewer groups than asked. Starting from a known grouping is repeatable, and can only improve on it.
+use fewer groups than asked. Here the starts depend on the data alone. One of them is a grouping that the caller
+knows, so the result is never worse than that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from musterbook.functions.labels import constant
 from musterbook.operators.aggregates import summarize, total_where
 from musterbook.sources.scratch import materialize
 
-Centre = tuple[float, ...]
+Centres = list[tuple[float, ...]]
 
+_CENTRES = "array<array<double>>"
 
-def _squared_distances(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
-    def distance(centre: Column) -> Column:
-        return sum((F.col(axis) - centre[at]) ** 2 for at, axis in enumerate(axes))
 
-    return F.transform(constant(centres, "array<array<double>>"), distance)
+@dataclass(frozen=True)
+class _Grouping:
+    """The points grouped around ``centres``.
 
+    Attributes:
+        means: the mean of each group that has points.
+        explained: the part of the points' sum of squares that the means account for. More is tighter.
+        moved: the share of rows that were in another group before.
+    """
 
-def nearest_centre(axes: Sequence[str], centres: Sequence[Centre]) -> Column:
-    """The position of the first of the centres that are closest to the row."""
-    distances = _squared_distances(axes, centres)
+    centres: Centres
+    means: Centres
+    explained: float
+    moved: float
+
+
+def _squared_distances(axes: Sequence[str], centres: Column, k: int) -> Column:
+    # Spelt out per centre, because a higher-order function would be interpreted rather than compiled.
+    point = [F.col(axis) for axis in axes]
+    distances = (sum((value - centres[centre][at]) ** 2 for at, value in enumerate(point)) for centre in range(k))
+    return F.array(*distances).cast("array<double>")
+
+
+def _nearest(axes: Sequence[str], centres: Column, k: int) -> Column:
+    distances = _squared_distances(axes, centres, k)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _means(points: DataFrame, axes: Sequence[str], group: Column, earlier: Column) -> tuple[list[Centre], float]:
-    """The mean of each group that has points, and the share of rows that ``earlier`` grouped differently."""
-    # Decimal sums do not depend on the order in which rows are added.
-    weight = F.col("weight").cast("decimal(18,0)")
-    sums = F.array(*(F.sum(F.col(axis).cast("decimal(18,12)") * weight) for axis in axes))
-    moved = total_where(group != earlier, "weight")
-    groups = sorted(summarize(points, [group], sums=sums, moved=moved, size=F.sum("weight")).collect())
-    means = [tuple(float(total / row.size) for total in row.sums) for row in groups]
-    return means, sum(row.moved for row in groups) / sum(row.size for row in groups)
+def nearest_centre(axes: Sequence[str], centres: Centres) -> Column:
+    """The position of the first of the centres that are closest to the row."""
+    return _nearest(axes, constant(centres, _CENTRES), len(centres))
+
+
+def _mean(axes: Sequence[str]) -> Column:
+    # The last bits of a floating-point sum depend on the order in which rows are added.
+    return F.array(*(F.round(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight"), 12) for axis in axes))
+
+
+def _grouping(centres: Centres, groups: list[Row]) -> _Grouping:
+    explained = sum(group.size * value**2 for group in groups for value in group.mean)
+    moved = sum(group.moved for group in groups) / sum(group.size for group in groups)
+    return _Grouping(centres, [tuple(group.mean) for group in groups], explained, moved)
+
 
+class _Pass:
+    """One aggregation that groups the points once per step from old to new centres."""
 
-def _topped_up(points: DataFrame, axes: Sequence[str], centres: list[Centre], k: int) -> list[Centre]:
+    def __init__(self, points: DataFrame, axes: Sequence[str], k: int):
+        self._points = points
+        self._groups = {"old": _nearest(axes, F.col("step")[0], k), "new": _nearest(axes, F.col("step")[1], k)}
+        moved = total_where(F.col("old") != F.col("new"), "weight")
+        self._measures = {"mean": _mean(axes), "size": F.sum("weight"), "moved": moved}
+
+    def run(self, steps: list[tuple[Centres, Centres]]) -> list[_Grouping]:
+        each_step = F.posexplode(constant(steps, f"array<array<{_CENTRES}>>")).alias("start", "step")
+        grouped = self._points.select("*", each_step).withColumns(self._groups)
+        groups = sorted(summarize(grouped, ["start", "new"], **self._measures).collect())
+        return [_grouping(new, [group for group in groups if group.start == at]) for at, (_, new) in enumerate(steps)]
+
+
+def _topped_up(points: DataFrame, axes: Sequence[str], centres: Centres, k: int) -> Centres:
     """Make up for empty groups with the points that are farthest from every centre."""
     while len(centres) < k:
-        remoteness = F.struct(F.array_min(_squared_distances(axes, centres)), *axes)
-        (farthest,) = points.agg(F.max(remoteness)).first()
+        remoteness = F.array_min(_squared_distances(axes, constant(centres, _CENTRES), len(centres)))
+        (farthest,) = points.agg(F.max(F.struct(remoteness, *axes))).first()
         centres = [*centres, farthest[1:]]
     return centres
 
 
 def fit_centres(
-    rows: DataFrame, axes: Sequence[str], k: int, start: Column, tolerance: float = 0.03
-) -> list[Centre]:
+    rows: DataFrame, axes: Sequence[str], k: int, known: Column, restarts: int = 5, tolerance: float = 0.02
+) -> Centres:
     """``k`` sorted centres by Lloyd's algorithm, or the distinct points if there are no more than ``k``.
 
-    Each pass is one aggregation over the distinct points that returns ``k`` rows.
+    Each pass is one aggregation over the distinct points that advances all starts and returns ``k`` rows for each.
 
     Args:
-        start: an expression over ``axes`` that sorts the rows into at most ``k`` groups.
+        known: an expression over ``axes`` that sorts the rows into at most ``k`` groups.
+        restarts: the number of further starts, from points picked by their hash.
         tolerance: the share of rows that may end up nearer to another group's mean than to their own.
     """
     points = materialize(summarize(rows, axes, weight=F.count("*")))
-    few = points.select(*axes).take(k + 1)
-    if len(few) <= k:
-        return sorted(map(tuple, few))
-
-    centres = _topped_up(points, axes, _means(points, axes, start, start)[0], k)
-    grouping = nearest_centre(axes, centres)
-    means, _ = _means(points, axes, grouping, grouping)
+    seeds = [tuple(row) for row in points.select(*axes).orderBy(F.xxhash64(*axes), *axes).take(k * restarts + k + 1)]
+    if len(seeds) <= k:
+        return sorted(seeds)
+
+    known_means = sorted(tuple(row.mean) for row in summarize(points, [known], mean=_mean(axes)).collect())
+    starts = [_topped_up(points, axes, known_means, k), *(seeds[at : at + k] for at in range(0, len(seeds) - k - 1, k))]
+    one_pass = _Pass(points, axes, k)
+    current = one_pass.run([(centres, centres) for centres in starts])
     while True:
-        next_centres = _topped_up(points, axes, means, k)
-        regrouping = nearest_centre(axes, next_centres)
-        next_means, moved = _means(points, axes, regrouping, grouping)
-        if len(means) == k and moved <= tolerance:
-            return sorted(centres)
-        centres, grouping, means = next_centres, regrouping, next_means
+        following = one_pass.run([(g.centres, _topped_up(points, axes, g.means, k)) for g in current])
+        best, successor = max(zip(current, following), key=lambda pair: pair[0].explained)
+        if len(best.means) == k and successor.moved <= tolerance:
+            return sorted(best.centres)
+        current = following

@@ -50,13 +50,13 @@ def edit_distance_join(
         for shift in range(-segment, segment + 1)
         for rest in range(segment - max_edits, max_edits - segment + 1)
     ]
-    probes = _segment_signatures(left, left_text, len(segments), displaced)
+    # Spark sizes tasks by their input, and would leave the texts in too few just before they multiply.
+    tasks = left.sparkSession.sparkContext.defaultParallelism
+    probes = _segment_signatures(left.repartition(tasks, left_text, *block), left_text, len(segments), displaced)
     index = _segment_signatures(right, right_text, len(segments), in_place)
     on = [*block, "_signature"]
     limit = F.max(F.length(right_text)) ** max_edits if crowd is None else F.lit(crowd)
     crowded = summarize(index, on, is_crowded=F.count("*") > limit).filter("is_crowded").select(*on)
-    # A fixed number keeps Spark from merging the texts into a few tasks just before they multiply.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def by_deletion(signed: DataFrame, text: str) -> DataFrame:
         texts = lookup(signed, crowded, on, "left_semi").drop("_signature").repartition(tasks, text, *block)

@@ -1,4 +1,4 @@
-"""Conditions and measures over silver attendance that many reports share."""
+"""Conditions and measures over silver attendance that many jobs share."""
 
 from __future__ import annotations
 

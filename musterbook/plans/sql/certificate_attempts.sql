@@ -10,7 +10,8 @@ WITH chosen AS (
 SELECT
     certificate_id,
     dli_number,
-    regexp_replace(upper(certificate_type), '^([ABC]) CERT$', '\1') AS certificate_type,
+    coalesce(MAP {'A CERT': 'A', 'B CERT': 'B', 'C CERT': 'C'}[upper(certificate_type)], upper(certificate_type))
+        AS certificate_type,
     upper(grade) AS source_grade,
     raw_year,
     year(joining_date)::INT AS join_year

@@ -30,7 +30,7 @@ WITH entries AS (
             }[passing_year],
             [0.70, 0.90, 0.97]
         ) AS cutoffs,
-        'ABCF'[1 + len([cutoff FOR cutoff IN cutoffs IF cutoff::DOUBLE < standing])] AS grade
+        ['A', 'B', 'C', 'F'][1 + len([cutoff FOR cutoff IN cutoffs IF cutoff::DOUBLE < standing])] AS grade
     FROM ranked
 )
 SELECT is_merged, certificate_id, dli_number, certificate_type, grade, passing_year, 0 AS is_retry
@@ -38,6 +38,7 @@ FROM graded
 UNION ALL
 SELECT
     is_merged, certificate_id || '-R', dli_number, certificate_type,
+    -- The grade of a retry by the last digit of the cadet key.
     coalesce(MAP {0: 'C', 1: 'B', 2: 'B'}[(key_number % 10)::INT], 'A'), passing_year + 1, 1
 FROM graded
 WHERE grade = 'F'

@@ -9,7 +9,8 @@ WITH chosen AS (
         trim(rank_id, ' ') AS rank_id,
         posting.dli_number,
         upper(trim(rank_name, ' ')) AS spelling,
-        coalesce(MAP {'J U O': 'JUO', 'SERGEANT': 'SGT', 'L/CPL': 'LCPL', 'CADET': 'CDT'}[spelling], spelling) AS name,
+        -- Other spellings of ranks, and then all ranks, highest first.
+        coalesce(MAP {'CADET': 'CDT', 'SERGEANT': 'SGT', 'J U O': 'JUO', 'L/CPL': 'LCPL'}[spelling], spelling) AS name,
         list_position(['SUO', 'JUO', 'CQMS', 'CSM', 'SGT', 'CPL', 'LCPL', 'CDT'], name) AS rank_key,
         if(day IS NULL, NULL, greatest(joining_date - day, 0))::INT AS days_moved,
         day + days_moved AS assigned_date

@@ -22,9 +22,9 @@ SELECT
         attendance_id: trim(attendance_id, ' '),
         dli_number: sent.dli_number,
         parade_date: day,
-        attendance_status: if(regexp_full_match(upper(attendance_status), ' *P(RESENT)? *'), 'Present', 'Absent'),
-        late: if(regexp_full_match(upper(late_status), ' *Y(ES)? *'), 'Yes', 'No'),
-        excused: if(regexp_full_match(upper(excused_leave), ' *Y(ES)? *'), 'Yes', 'No')
+        attendance_status: if(upper(trim(attendance_status, ' ')) IN ('PRESENT', 'P'), 'Present', 'Absent'),
+        late: if(upper(trim(late_status, ' ')) IN ('YES', 'Y'), 'Yes', 'No'),
+        excused: if(upper(trim(excused_leave, ' ')) IN ('YES', 'Y'), 'Yes', 'No')
     } AS cleaned
 FROM sent
 LEFT JOIN parsed_dates ON text = parade_date

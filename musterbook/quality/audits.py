@@ -13,20 +13,29 @@ from musterbook.operators.shaping import fan_out, labelled_union, union_all
 from musterbook.operators.timeline import best_level_before
 from musterbook.plans import certificates, silver
 from musterbook.plans.lineage import Tables
+from musterbook.plans.measures import turnout
 from musterbook.schemas import Table
 from musterbook.sources.layers import Warehouse
+from musterbook.sources.scratch import materialize
 
 QUARANTINE = Table("attendance_quarantine", f"{s.RAW_ATTENDANCE.ddl}, reason string", stamps=("dwh_create_date",))
 
 
-def _moves(rows: DataFrame, origin: str | None, destination: Column) -> DataFrame:
-    """Book the rows out of one outcome and into another, as signed counts."""
-    counts = summarize(rows, [destination.alias("outcome")], rows=F.count("*"))
+def _moves(rows: DataFrame, origin: str | None, destination: Column, amount: Column | None = None) -> DataFrame:
+    """Book rows out of one outcome and into another, as signed counts. ``amount`` counts them if not one by one."""
+    counts = summarize(rows, [destination.alias("outcome")], rows=F.count("*") if amount is None else amount)
     arrivals = {"outcome": F.col("outcome"), "rows": F.col("rows")}
     departures = {"outcome": F.lit(origin), "rows": -F.col("rows")}
     return counts.select(fan_out(arrivals, departures)) if origin else counts
 
 
+def _attendance_tallies(winners: DataFrame, postings: DataFrame) -> DataFrame:
+    """Winning roll entries counted by rejection, cadet and year, which serves both the outcomes and the grading."""
+    judged = silver.tidy_attendance(silver.judge_attendance(winners, postings))
+    by = ["rejection", "dli_number", F.year("parade_date").alias("year")]
+    return materialize(summarize(judged, by, **turnout()))
+
+
 def load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Account for every raw row: kept in silver, or dropped for a stated reason. Added retries count too.
 
@@ -34,27 +43,28 @@ def load_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     outcomes thus add up to the raw rows, and the losers of a key never have to be gathered.
     """
     tables = Tables(spark, source)
-    postings, kept = tables[s.POSTINGS], F.lit("kept")
-
-    def ledger(feed: Table) -> DataFrame:
-        winners = silver.winners(tables[feed], feed)
-        moves = [_moves(tables[feed], None, F.when(F.isnull(*feed.key), "null_key").otherwise("superseded"))]
-        if feed is s.RAW_ATTENDANCE:
-            judged = silver.judge_attendance(winners, postings)
-            moves.append(_moves(judged, "superseded", F.coalesce("rejection", kept)))
-        elif feed is s.RAW_RANKS:
-            records = silver.rank_records(winners, postings)
-            moves.append(_moves(winners, "superseded", F.lit("no_unit")))
-            moves.append(_moves(records, "no_unit", F.lit("not_promotion")))
-            moves.append(_moves(silver.promotions(records), "not_promotion", kept))
-        else:
-            moves.append(_moves(winners, "superseded", kept))
-        if feed is s.RAW_CERTIFICATES:
-            retries = tables[s.CERTIFICATES].filter(F.col("is_retry") == 1)
-            moves.append(_moves(retries, None, F.lit("retry_added")))
-        return union_all(moves)
-
-    booked = labelled_union({feed.name: ledger(feed) for feed in s.FEEDS}, "table_name")
+    postings, kept = tables.reuse(s.POSTINGS), F.lit("kept")
+    winners = {feed: silver.winners(tables[feed], feed) for feed in s.FEEDS}
+    tallies = _attendance_tallies(winners[s.RAW_ATTENDANCE], postings)
+    records = silver.rank_records(winners[s.RAW_RANKS], postings)
+    graded = certificates.clean_certificates(
+        tables[s.RAW_CERTIFICATES], postings, tallies.filter(F.isnull("rejection"))
+    )
+
+    steps = {feed: [_moves(rows, "superseded", kept)] for feed, rows in winners.items()}
+    steps[s.RAW_ATTENDANCE] = [_moves(tallies, "superseded", F.coalesce("rejection", kept), F.sum("records"))]
+    steps[s.RAW_RANKS] = [
+        _moves(winners[s.RAW_RANKS], "superseded", F.lit("no_unit")),
+        _moves(records, "no_unit", F.lit("not_promotion")),
+        _moves(silver.promotions(records), "not_promotion", kept),
+    ]
+    steps[s.RAW_CERTIFICATES].append(_moves(graded, None, F.lit("retry_added"), F.sum("is_retry")))
+
+    def account(feed: Table) -> DataFrame:
+        start = F.when(F.isnull(*feed.key), "null_key").otherwise("superseded")
+        return union_all([_moves(tables[feed], None, start), *steps[feed]])
+
+    booked = labelled_union({feed.name: account(feed) for feed in s.FEEDS}, "table_name")
     return summarize(booked, ["table_name", "outcome"], row_count=F.sum("rows")).filter(F.col("row_count") > 0)
 
 

@@ -20,7 +20,7 @@ from musterbook.operators.ranking import top_places
 from musterbook.operators.shaping import drop_null_keys
 from musterbook.operators.timeline import days_within_spans, fill_gaps, join_periods, latest_value
 from musterbook.plans.lineage import Tables
-from musterbook.reports.measures import is_excused, is_late, is_present, turnout
+from musterbook.plans.measures import is_excused, is_late, is_present, turnout
 from musterbook.sources.scratch import materialize
 
 WEEKS_PER_YEAR = 52

@@ -9,7 +9,7 @@ from musterbook import schemas as s
 from musterbook.operators.aggregates import star_query, summarize
 from musterbook.operators.shaping import fan_out, labelled_union
 from musterbook.plans.lineage import Tables
-from musterbook.reports.measures import is_present
+from musterbook.plans.measures import is_present
 from musterbook.schemas import Table
 from musterbook.sources.layers import Warehouse
 
@@ -20,8 +20,8 @@ MONTHLY_SKETCHES = Table(
     stamps=("created_date",),
 )
 
-# 2**15 HyperLogLog registers take 32 KB at most and have a standard error of 0.6%.
-REGISTER_BITS = 15
+# 2**14 HyperLogLog registers take 16 KB at most and have a standard error of 0.8%.
+REGISTER_BITS = 14
 
 PERCENT_POINTS = (10, 25, 50, 75, 90)
 
@@ -31,6 +31,9 @@ QUANTILE_ACCURACY = 1_000
 # With this many counters a key's count is off by less than 0.05% of the rows.
 TRACKED_KEYS = 6_000
 
+# The sketches of all input partitions are first merged in this many groups, so that no task receives them all.
+MERGE_GROUPS = 1_024
+
 # Halfway between the share that must be reported, 1%, and the share that must not, 0.5%.
 HEAVY_SHARE = 0.0075
 
@@ -79,14 +82,24 @@ def approx_attendance_quantiles(spark: SparkSession, source: str) -> DataFrame:
     return spreads.select("directorate", "year", fan_out(*points))
 
 
+def _key_sketches(raw: DataFrame) -> DataFrame:
+    sketch = F.call_function("approx_top_k_accumulate", F.trim("dli_number"), F.lit(TRACKED_KEYS))
+    grouped = raw.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+    return summarize(grouped, ["merge_group"], rows=F.count("*"), sketch=sketch)
+
+
 def approx_heavy_keys(spark: SparkSession, source: str) -> DataFrame:
-    """Spot catch-all cadet keys that hold about 1% or more of a raw feed, in one pass and without a shuffle of keys."""
+    """Spot catch-all cadet keys that hold about 1% or more of a raw feed, in one pass that shuffles only sketches."""
     tables = Tables(spark, source)
-    # No more keys than this can be heavy, and null may take one more place.
-    places = int(1 / HEAVY_SHARE) + 1
-    top = F.call_function("approx_top_k", F.trim("dli_number"), F.lit(places), F.lit(TRACKED_KEYS))
     feeds = (s.RAW_ATTENDANCE, s.RAW_RANKS, s.RAW_CAMPS, s.RAW_CERTIFICATES)
-    sketched = {feed.name: summarize(tables[feed], [], table_rows=F.count("*"), top=top) for feed in feeds}
-    keys = labelled_union(sketched, "table_name").select("*", F.inline("top").alias("dli_number", "approx_rows"))
+    merged = summarize(
+        labelled_union({feed.name: _key_sketches(tables[feed]) for feed in feeds}, "table_name"),
+        ["table_name"],
+        table_rows=F.sum("rows"),
+        sketch=F.call_function("approx_top_k_combine", "sketch", F.lit(TRACKED_KEYS)),
+    )
+    # No more keys than this can be heavy, and null may take one more place.
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(1 / HEAVY_SHARE) + 1))
+    keys = merged.select("table_name", "table_rows", F.inline(top).alias("dli_number", "approx_rows"))
     heavy = keys.filter(F.isnotnull("dli_number") & (F.col("approx_rows") >= HEAVY_SHARE * F.col("table_rows")))
     return heavy.select("table_name", "dli_number", "table_rows", "approx_rows")

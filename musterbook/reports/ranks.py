@@ -14,7 +14,7 @@ from musterbook.operators.aggregates import summarize, total_where
 from musterbook.operators.shaping import append_copies, drop_null_keys
 from musterbook.operators.timeline import join_periods
 from musterbook.plans.lineage import Tables
-from musterbook.reports.measures import is_late, is_present, present_rate
+from musterbook.plans.measures import is_late, is_present, present_rate
 
 
 def _career() -> WindowSpec:

@@ -15,11 +15,14 @@ CALENDAR_END = date(2030, 12, 31)
 # Length of the training course.
 COURSE_MONTHS = 36
 
+# Digits in a full phone number and in a national id.
 PHONE_DIGITS = 10
 NATIONAL_ID_DIGITS = 12
 
+# Genders with a standard spelling.
 GENDERS = {"Male": (), "Female": ()}
 
+# Colleges with a standard name, and their other names.
 COLLEGES = {
     "Delhi Technological University (DTU)": (
         "DTU",
@@ -38,9 +41,11 @@ STATUSES = {"Active": (), "Enrolled": (), "Completed": (), "Passed Out": (), "In
 # Statuses that end a cadet's service. Every other status, Inactive included, counts as active.
 CLOSED_STATUSES = ("Completed", "Passed Out", "Withdrawn")
 
+# Marks on the roll and answers to "late?" and "excused?", with their short forms.
 ROLL_MARKS = {"Present": ("P",), "Absent": ("A",)}
 ANSWERS = {"Yes": ("Y",), "No": ("N",)}
 
+# Camp types and their other names.
 CAMP_TYPES = {
     "CATC": ("CAT Camp",),
     "NIC": (),
@@ -62,6 +67,7 @@ CAMP_LOCATIONS = {
     "Assam": ("Asam",),
 }
 
+# The camp that every cadet must attend.
 MANDATORY_CAMP = "CATC"
 
 # Full name and usual length in days of each camp type. Ids run from 1 in this order.
@@ -87,6 +93,7 @@ RANK_TITLES = {
     "CDT": "Cadet",
 }
 
+# Ranks and their other spellings.
 RANKS = {
     "SUO": (),
     "JUO": ("J U O",),
@@ -101,6 +108,7 @@ RANKS = {
 # The rank of a cadet who was never given one. Unknown ranks share its level.
 ENTRY_RANK = "CDT"
 
+# Certificate types and their long forms.
 CERTIFICATE_TYPES = {"A": ("A Cert",), "B": ("B Cert",), "C": ("C Cert",)}
 
 # Requirements and usual year of training of each certificate. Ids and levels run from 1 in this order.
@@ -110,6 +118,7 @@ CERTIFICATE_CATALOG = {
     "C": ("Basic Certificate - 1st year completion", 1),
 }
 
+# Grades, best first. The curve never gives a D.
 PASSING_GRADES = ("A", "B", "C")
 FAILING_GRADES = ("D", "F")
 CURVE_FAILURE = "F"
@@ -129,6 +138,7 @@ SCORE_PLACES = 4
 # An attempt without attendance scores the digits of its cadet key, divided by ten to this power.
 KEY_SCORE_EXPONENT = 6
 
+# A retry's id is that of the failed attempt with this ending.
 RETRY_SUFFIX = "-R"
 
 # Grade of a retry by the last digit of the cadet key.

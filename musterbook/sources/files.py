@@ -22,8 +22,10 @@ class Folder:
         self._path = self._path_type(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def holds(self, name: str) -> bool:
-        return self._system.exists(self._path_type(self._path, name))
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among those that match a glob pattern, if there is one."""
+        entries = self._system.globStatus(self._path_type(self._path, pattern))
+        return entries[-1].getPath().getName() if entries else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path_type(self._path, name))
@@ -40,8 +42,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._system.rename(draft, self._path_type(self._path, name)):
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+        final = self._path_type(self._path, name)
+        if self._system.exists(final) or not self._system.rename(draft, final):
+            raise FileExistsError(final.toString())
 
     def create_temporary(self, prefix: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""

@@ -42,25 +42,15 @@ def _changes_of(table: Table) -> Table:
     return replace(table, ddl=f"{table.ddl}, _deleted boolean, _sequence bigint")
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
-
-
-def _newest_version(manifests: Folder) -> int:
-    """Versions have no gaps, so doubling and halving finds the last one without listing them all."""
-    version, step = 0, 1
-    while step:
-        if manifests.holds(_manifest_name(version + step)):
-            version, step = version + step, step * 2
-        else:
-            step //= 2
-    return version
+def _latest(changes: DataFrame, table: Table) -> DataFrame:
+    return dedup_by_order(changes, table.key, [F.desc("_sequence")])
 
 
 class Snapshot:
     """The tables of a layer as they were published when the snapshot was taken.
 
     Attributes:
+        version: the number of loads published so far.
         marks: small values published along with the tables, such as the last batch of a stream.
     """
 
@@ -68,8 +58,9 @@ class Snapshot:
         self.spark = spark
         self._folder = folder
         self._manifests = Folder(spark, f"{folder}/_manifests")
-        self.version = _newest_version(self._manifests)
-        manifest = json.loads(self._manifests.read_text(_manifest_name(self.version))) if self.version else {}
+        newest = self._manifests.last_name("*.json")
+        manifest = json.loads(self._manifests.read_text(newest)) if newest else {}
+        self.version = int(newest.removesuffix(".json")) if newest else 0
         self.marks: dict[str, object] = manifest.get("marks", {})
         self._parts = {name: [Part(**part) for part in parts] for name, parts in manifest.get("tables", {}).items()}
 
@@ -112,10 +103,6 @@ class Snapshot:
         return self.spark.read.schema(layout.stored_ddl).parquet(*(f"{self._folder}/{p.folder}" for p in parts))
 
 
-def _latest(changes: DataFrame, table: Table) -> DataFrame:
-    return dedup_by_order(changes, table.key, [F.desc("_sequence")])
-
-
 class Load(Snapshot):
     """A set of writes that is published as a whole. It reads its own writes; nobody else does until then.
 
@@ -167,7 +154,7 @@ class Load(Snapshot):
         current = [name for name in self._parts if not self._is_outdated(name)]
         tables = {name: [asdict(part) for part in self._parts[name]] for name in current}
         manifest = {"loaded_at": self.loaded_at.isoformat(), "marks": self.marks, "tables": tables}
-        self._manifests.create_text(_manifest_name(self.version + 1), json.dumps(manifest, indent=1))
+        self._manifests.create_text(f"{self.version + 1:012d}.json", json.dumps(manifest, indent=1))
 
     def _is_outdated(self, name: str) -> bool:
         described = name.rpartition(".")[0]

@@ -20,7 +20,7 @@ from musterbook.operators.joins import lookup, probable_matches
 from musterbook.operators.shaping import labelled_union, union_all
 from musterbook.plans import bronze, gold, silver
 from musterbook.plans.lineage import Tables
-from musterbook.reports.measures import is_excused, is_late, is_present
+from musterbook.plans.measures import is_excused, is_late, is_present
 from musterbook.schemas import Table
 from musterbook.sources.layers import Load, Warehouse
 from musterbook.streaming.runner import accumulate, maintain
@@ -40,7 +40,9 @@ REPORTING_LAG = Table(
     "received_date date, entries bigint, undated_entries bigint, overdue_entries bigint, max_lag_days int",
     key=("received_date",),
 )
-SEEN_UPDATES = Table("seen_updates", s.ATTENDANCE_UPDATES.ddl, key=tuple(s.ATTENDANCE_UPDATES.columns))
+SEEN_UPDATES = Table(
+    "seen_updates", f"{s.ATTENDANCE_UPDATES.ddl}, received_date date", key=tuple(s.ATTENDANCE_UPDATES.columns)
+)
 
 # A roll entry is overdue if it comes in more than this many days after the parade.
 GRACE_DAYS = 7
@@ -122,11 +124,14 @@ def stream_current_rank(
 
 
 def _update_lag(load: Load, batch: DataFrame) -> None:
-    seen = load.read(SEEN_UPDATES, near=batch)
+    batch = batch.withColumn("received_date", F.col("received_at").cast("date"))
+    # A copy has the same time of receipt, so the files of all other days can be skipped.
+    days = batch.agg(F.min("received_date"), F.max("received_date")).first()
+    seen = load.read(SEEN_UPDATES, near=batch).filter(F.col("received_date").between(*days))
     fresh = load.append(SEEN_UPDATES, lookup(batch.distinct(), seen, SEEN_UPDATES.key, "left_anti", null_safe=True))
     lag = F.datediff("received_date", parse_date("parade_date"))
     increments = summarize(
-        fresh.withColumn("received_date", F.col("received_at").cast("date")).withColumn("lag", lag),
+        fresh.withColumn("lag", lag),
         REPORTING_LAG.key,
         entries=F.count("*"),
         undated_entries=F.count_if(F.isnull("lag")),

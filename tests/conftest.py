@@ -15,7 +15,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = local_session(
         8,
         {
-            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Far from UTC, so that a result that depends on the zone shows up.

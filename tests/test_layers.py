@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -54,6 +55,16 @@ def test_readers_see_nothing_of_a_load_until_it_ends(layer, rows):
     assert_rows(earlier.read(PRICES), [("a", 1)])
 
 
+def test_the_newest_manifest_is_enough_to_read_a_layer(spark, tmp_path, layer, rows):
+    for price in range(11):
+        with layer.load() as load:
+            load.replace(PRICES, rows(("a", price)))
+    older = shutil.ignore_patterns("00000000000?.json", "000000000010.json")
+    pruned = Layer(spark, str(shutil.copytree(layer.folder, tmp_path / "pruned", ignore=older)))
+    assert pruned.snapshot().version == layer.snapshot().version == 11
+    assert_rows(pruned.read(PRICES), [("a", 10)])
+
+
 def test_a_failed_load_publishes_nothing(layer, rows):
     with pytest.raises(ZeroDivisionError), layer.load() as load:
         load.replace(PRICES, rows(("a", 1)))
