@@ -1,4 +1,4 @@
-"""Exact distinct-day counts for groups that lie within one calendar year.
+"""Exact sets of days for groups that lie within one calendar year.
 
 ``count_distinct`` shuffles every distinct (group, day) pair and then shuffles again, and two of them in one
 aggregation multiply the input. A year has at most 366 days, so its set of days fits in six 64-bit words,
@@ -26,6 +26,12 @@ def merge_day_sets(days: Column) -> Column:
     return F.array(*(F.bit_or(days[index]) for index in range(_WORDS)))
 
 
+def has_day(days: Column | str, day: Column | str) -> Column:
+    """Whether a day set holds a date of its year. A null set holds nothing."""
+    ordinal = F.dayofyear(day)
+    return F.bit_get(F.get(days, F.shiftright(ordinal, 6)), ordinal % 64).eqNullSafe(1)
+
+
 def day_count(days: Column) -> Column:
     """The number of days in a day set."""
     return sum(F.bit_count(days[index]) for index in range(_WORDS))

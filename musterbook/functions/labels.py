@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from musterbook.functions.literals import mapped
+
 Synonyms = Mapping[str, Iterable[str]]
 
 
@@ -16,16 +17,6 @@ def label_key(column: Column | str) -> Column:
     return F.upper(F.trim(column))
 
 
-def constant(value: object, kind: str) -> Column:
-    """A small nested value as one literal of the given SQL type."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
-def translate(key: Column, table: Mapping, kind: str = "string") -> Column:
-    """The value, of SQL type ``kind``, that a small, fixed ``table`` holds for ``key``; null on a miss."""
-    return F.try_element_at(constant(table, f"map<string,{kind}>"), key.cast("string"))
-
-
 def spellings(synonyms: Synonyms) -> dict[str, str]:
     """Every recognized spelling, in the form of :func:`label_key`, with its standard label."""
     return {text.upper(): label for label, variants in synonyms.items() for text in (label, *variants)}
@@ -33,7 +24,7 @@ def spellings(synonyms: Synonyms) -> dict[str, str]:
 
 def map_synonyms(column: Column | str, synonyms: Synonyms, fallback: Column | None = None) -> Column:
     """The standard label for a known spelling. Anything else gives ``fallback``, or else the trimmed text."""
-    known = translate(label_key(column), spellings(synonyms))
+    known = mapped(label_key(column), spellings(synonyms))
     return F.coalesce(known, F.trim(column) if fallback is None else fallback)
 
 
@@ -50,7 +41,7 @@ def is_any_of(column: Column | str, labels: Iterable[str]) -> Column:
 def ordinal_encode(column: Column | str, order: Iterable[str], default: int) -> Column:
     """The label's position in ``order``, from 1; ``default`` for other labels and for null."""
     positions = {label.upper(): position for position, label in enumerate(order, start=1)}
-    return F.coalesce(translate(label_key(column), positions, "int"), F.lit(default))
+    return F.coalesce(mapped(label_key(column), positions, "int"), F.lit(default))
 
 
 def indicator(condition: Column) -> Column:

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from musterbook.functions.labels import translate
+from musterbook.functions.literals import mapped
 from musterbook.functions.text import digits
 
 _MAX_PRECISION = 38
@@ -50,7 +50,7 @@ def key_number(key: Column | str, exponent: int, places: int) -> Column:
 def label_by_last_digit(key: Column | str, labels: Mapping[int, str], default: str) -> Column:
     """A repeatable label chosen by a key's last digit. A key without digits counts as ending in 0."""
     last = F.right(F.concat(F.lit("0"), digits(key)), F.lit(1))
-    return F.coalesce(translate(last, labels), F.lit(default))
+    return F.coalesce(mapped(last, labels), F.lit(default))
 
 
 def band(value: Column, cutoffs: Column, labels: Sequence[str], beyond: str) -> Column:

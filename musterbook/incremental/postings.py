@@ -44,8 +44,9 @@ def _recency() -> Column:
 
 def merge_notices(load: Load, notices: DataFrame) -> None:
     """Apply each cadet's latest notice to the stored roster, unless the roster already reflects a later one."""
-    latest = dedup_by_order(_cleaned(notices), ["dli_number"], [_recency().desc()])
-    applied = load.read(ROSTER, near=_cleaned(notices)).select("dli_number", _recency().alias("applied"))
+    notices = _cleaned(notices)
+    latest = dedup_by_order(notices, ["dli_number"], [_recency().desc()])
+    applied = load.read(ROSTER, near=notices).select("dli_number", _recency().alias("applied"))
     compared = latest.join(applied, "dli_number", "left")
     load.merge(ROSTER, compared.filter(F.isnull("applied") | (_recency() > F.col("applied"))))
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from musterbook import rules
 from musterbook import schemas as s
-from musterbook.functions.labels import label_key, map_synonyms, translate
+from musterbook.functions.labels import label_key, map_synonyms
+from musterbook.functions.literals import mapped
 from musterbook.functions.text import blank_to_null, words
 from musterbook.operators.aggregates import summarize
 from musterbook.operators.dedup import dedup_by_order
@@ -72,7 +73,7 @@ def spelling_suggestions(spark: SparkSession, source: str) -> DataFrame:
 def _college_form(college: Column) -> Column:
     """A name in full words, without case, punctuation, or the description that an opening bracket starts."""
     name = F.replace(F.regexp_replace(college, r"(?s)(?<=.)\(.*", ""), F.lit("&"), F.lit(" and "))
-    spelt_out = F.transform(words(name), lambda word: F.coalesce(translate(word, SHORT_WORDS), word))
+    spelt_out = F.transform(words(name), lambda word: F.coalesce(mapped(word, SHORT_WORDS), word))
     return F.coalesce(blank_to_null(F.array_join(spelt_out, " ")), college)
 
 

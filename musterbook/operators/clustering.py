@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from musterbook.functions.labels import constant
+from musterbook.functions.literals import constant
 from musterbook.operators.aggregates import summarize, total_where
 from musterbook.sources.scratch import materialize
 

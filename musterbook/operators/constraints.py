@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,27 +44,31 @@ def link_counts(child: DataFrame, column: str, parent: DataFrame, parent_key: st
     )
 
 
-def fault(condition: Column, column: str, problem: str, max_length: int | None = None) -> Column:
-    """A struct that describes a problem with a column's value where the condition holds; null elsewhere."""
-    details = F.struct(
-        F.lit(column).alias("column_name"),
-        F.lit(problem).alias("problem"),
-        F.lit(max_length).cast("int").alias("max_length"),
-        (F.lit(None).cast("int") if max_length is None else F.length(column)).alias("actual_length"),
-    )
-    return F.when(condition, details)
+@dataclass(frozen=True)
+class Fault:
+    """A problem that a column's value has wherever ``condition`` holds."""
+
+    column: str
+    problem: str
+    condition: Column
+    max_length: int | None = None
 
 
-def null_faults(columns: Sequence[str], problem: str) -> list[Column]:
-    return [fault(F.isnull(column), column, problem) for column in columns]
+def null_faults(columns: Sequence[str], problem: str) -> list[Fault]:
+    return [Fault(column, problem, F.isnull(column)) for column in columns]
 
 
-def width_faults(columns: Sequence[str], widths: Mapping[str, int]) -> list[Column]:
-    """A :func:`fault` for each of the columns that has a declared width, counted in code points."""
+def width_faults(columns: Sequence[str], widths: Mapping[str, int]) -> list[Fault]:
+    """A fault for each of the columns that has a declared width, counted in code points."""
     limits = {column: widths[column] for column in columns if column in widths}
-    return [fault(F.length(column) > limit, column, "too_long", limit) for column, limit in limits.items()]
+    return [Fault(column, "too_long", F.length(column) > limit, limit) for column, limit in limits.items()]
+
+
+def faulty_rows(rows: DataFrame, faults: Sequence[Fault]) -> DataFrame:
+    """The rows that show any of the faults."""
+    return rows.filter(reduce(operator.or_, (fault.condition for fault in faults)))
 
 
-def faulty_rows(rows: DataFrame, faults: Sequence[Column]) -> DataFrame:
-    """The rows that show any of the faults, with those they show in an array called ``faults``."""
-    return rows.filter(F.coalesce(*faults).isNotNull()).withColumn("faults", F.array_compact(F.array(*faults)))
+def faults_shown(faults: Sequence[Fault], describe: Callable[[Fault], Column | str]) -> Column:
+    """An array with the description of each fault that the row shows."""
+    return F.array_compact(F.array(*(F.when(fault.condition, describe(fault)) for fault in faults)))

@@ -62,8 +62,12 @@ def edit_distance_join(
         texts = lookup(signed, crowded, on, "left_semi").drop("_signature").repartition(tasks, text, *block)
         return _deletion_signatures(texts.distinct(), text, max_edits)
 
-    sparse = lookup(probes, lookup(index, crowded, on, "left_anti"), on, "inner", where=where)
-    dense = lookup(by_deletion(probes, left_text), by_deletion(index, right_text), on, "inner", where=where)
+    def pair(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+        # Spark's size estimates ignore generators, so it must not be left to broadcast either side.
+        return lookup(ours, theirs.hint("merge"), on, "inner", where=where)
+
+    sparse = pair(probes, lookup(index, crowded, on, "left_anti"))
+    dense = pair(by_deletion(probes, left_text), by_deletion(index, right_text))
     candidates = sparse.unionByName(dense).drop("_signature")
     measured = candidates.withColumn("edits", F.levenshtein(left_text, right_text, max_edits))
     return measured.filter(F.col("edits") >= 0).distinct()
@@ -92,5 +96,4 @@ def _deletion_signatures(rows: DataFrame, text: str, deletions: int) -> DataFram
         opens_run = rest.substr(at, F.lit(1)) != rest.substr(at - 1, F.lit(1))
         variants = variants.filter((at == F.col("_from")) | opens_run)
         variants = variants.withColumns({"_rest": F.overlay(rest, F.lit(""), at, 1), "_from": at})
-    # Spark's size estimates ignore generators, so it must not be left to broadcast these rows.
-    return variants.select(*rows.columns, F.xxhash64(rest).alias("_signature")).hint("merge")
+    return variants.select(*rows.columns, F.xxhash64(rest).alias("_signature"))

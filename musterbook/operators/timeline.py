@@ -73,17 +73,6 @@ def join_periods(events: DataFrame, periods: DataFrame, key: str, day: str, star
     return lookup(events, periods, key, where=begun & not_over)
 
 
-def days_within_spans(spans: DataFrame, days: DataFrame, key: str, first: str, last: str, day: str) -> DataFrame:
-    """Pair each span with its key's days from ``first`` to ``last``. ``days`` has one row per key and day.
-
-    The join is also on the year, so a span meets only the days of the years it touches.
-    """
-    span_years = spans.withColumn("_year", F.explode(F.sequence(F.year(first), F.year(last))))
-    inside = F.col(day).between(F.col(first), F.col(last))
-    paired = lookup(span_years, days.withColumn("_year", F.year(day)), [key, "_year"], "inner", where=inside)
-    return paired.drop("_year")
-
-
 def fill_gaps(series: DataFrame, key: str, day: str, step_days: int, counts: Sequence[str]) -> DataFrame:
     """Add a row with zero ``counts`` for every step missing between a key's first and last day.
 

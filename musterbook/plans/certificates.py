@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook import rules
-from musterbook.functions.labels import label_key, map_synonyms, translate
+from musterbook.functions.labels import label_key, map_synonyms
+from musterbook.functions.literals import mapped
 from musterbook.functions.numbers import band, key_number, label_by_last_digit, rounded_ratio
 from musterbook.operators.joins import attach_aggregates, lookup
 from musterbook.operators.ranking import cohort_percent_rank
@@ -55,7 +56,7 @@ def repair_years(raw: DataFrame, postings: DataFrame) -> DataFrame:
 
 def curve_grade(year: Column, percent_rank: Column) -> Column:
     """The grade that a percent rank earns under that year's cut-offs, which are inclusive."""
-    by_year = translate(year, rules.GRADE_CUTOFFS, "array<double>")
+    by_year = mapped(year, rules.GRADE_CUTOFFS, "array<double>")
     cutoffs = F.coalesce(by_year, F.lit(list(rules.DEFAULT_GRADE_CUTOFFS)))
     return band(percent_rank, cutoffs, rules.PASSING_GRADES, rules.CURVE_FAILURE)
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.constraints import (
+    Fault,
     IntegrityError,
-    fault,
+    faults_shown,
     faulty_rows,
     key_faults,
     link_counts,
@@ -68,7 +69,7 @@ def require_links(layer: Snapshot, links: Sequence[Link]) -> DataFrame:
     return literal_table(layer.spark, report.schema.toDDL(), results)
 
 
-def _tolerated_faults(table: Table) -> list[Column]:
+def _tolerated_faults(table: Table) -> list[Fault]:
     # Gold copies its text from silver, so widths are reported there, once.
     widths = width_faults(table.columns, WIDTHS) if table in SILVER else []
     return [*widths, *null_faults(table.required, "missing"), *null_faults(table.bounded, "out_of_range")]
@@ -76,9 +77,16 @@ def _tolerated_faults(table: Table) -> list[Column]:
 
 def findings(rows: DataFrame, table: Table) -> DataFrame:
     """One row per value that is too long, missing or out of range, with the key of the row that holds it."""
+
+    def details(fault: Fault) -> Column:
+        length = F.lit(None) if fault.max_length is None else F.length(fault.column)
+        fields = (F.lit(fault.column), F.lit(fault.problem), F.lit(fault.max_length).cast("int"), length.cast("int"))
+        return F.struct(*fields)
+
+    faults = _tolerated_faults(table)
     row_key = F.concat_ws("/", *(table.natural_key or table.key[:1]))
-    faulty = faulty_rows(rows, _tolerated_faults(table))
-    return faulty.select(F.lit(table.name).alias("table_name"), row_key.alias("row_key"), F.inline("faults"))
+    found = faulty_rows(rows, faults).select(F.lit(table.name), row_key, F.inline(faults_shown(faults, details)))
+    return found.toDF(*FINDINGS.columns)
 
 
 def record_findings(load: Load, tables: Sequence[Table]) -> None:
@@ -97,10 +105,10 @@ def strict_violations(rows: DataFrame, table: Table) -> DataFrame:
     counted = lookup(rows, repeated_keys(rows, [key]), key)
     faults = [
         *null_faults([key], "missing"),
-        fault(F.isnotnull("row_count"), key, "repeated"),
+        Fault(key, "repeated", F.isnotnull("row_count")),
         *width_faults(table.columns, WIDTHS),
     ]
-    reasons = F.transform("faults", lambda found: F.concat_ws(" ", found["column_name"], found["problem"]))
+    reasons = faults_shown(faults, lambda fault: f"{fault.column} {fault.problem}")
     return faulty_rows(counted, faults).select(
         F.lit(table.name).alias("table_name"),
         F.col(key).alias("row_key"),

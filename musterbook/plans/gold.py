@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from musterbook import rules
 from musterbook.functions.dates import age_at_event, calendar_attributes, date_key
 from musterbook.functions.daysets import distinct_days
-from musterbook.functions.labels import indicator, is_any_of, translate
+from musterbook.functions.labels import indicator, is_any_of
+from musterbook.functions.literals import mapped
 from musterbook.functions.numbers import rounded_mean, rounded_percentage
 from musterbook.operators.aggregates import status_counts, summarize
 from musterbook.operators.joins import enrich, lookup
@@ -92,7 +93,7 @@ def _facts(silver: DataFrame, source_id: str, **measures: Column) -> DataFrame:
 
 def _lookup_key(label: str, catalog: Iterable[str]) -> Column:
     """A label's key in the lookup dimension made from ``catalog``; null if it has none. This needs no join."""
-    return translate(F.col(label), {name: key for key, name in enumerate(catalog, start=1)}, "int")
+    return mapped(F.col(label), {name: key for key, name in enumerate(catalog, start=1)}, "int")
 
 
 def attendance_facts(attendance: DataFrame) -> DataFrame:

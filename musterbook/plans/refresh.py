@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from musterbook import rules
 from musterbook import schemas as s
-from musterbook.functions.labels import translate
+from musterbook.functions.literals import mapped
 from musterbook.operators.aggregates import row_count_report
 from musterbook.operators.shaping import labelled_union, union_all
 from musterbook.plans import bronze, gates, gold
@@ -123,7 +123,7 @@ def silver_strict_publish(spark: SparkSession, source: str, target: str | None =
             if table.name in refused:
                 load.withdraw(table)
 
-    violating = translate(F.col("table_name"), dict.fromkeys(candidates, 0) | refused, "bigint")
+    violating = mapped(F.col("table_name"), dict.fromkeys(candidates, 0) | refused, "bigint")
     prepared = row_count_report(candidates).toDF("table_name", "candidate_rows")
     visible = row_count_report(load.read_all(s.SILVER)).toDF("table_name", "visible_rows")
     judged = prepared.withColumns({"violating_rows": violating, "published": violating == 0})

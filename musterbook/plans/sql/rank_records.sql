@@ -1,9 +1,10 @@
 -- The winning rank records of posted cadets, numbered along each cadet's timeline.
 WITH chosen AS (
-    SELECT DISTINCT ON (trim(rank_id, ' ')) *
+    SELECT DISTINCT ON (trim(rank_id, ' ')) r.*
     FROM rank_details r
+    LEFT JOIN dictionary_keys ON phrase = assigned_date
     WHERE rank_id IS NOT NULL
-    ORDER BY lower(strip_accents(assigned_date)) COLLATE en DESC NULLS LAST, COLUMNS(r.*) NULLS FIRST
+    ORDER BY sort_key DESC NULLS LAST, COLUMNS(r.*) NULLS FIRST
 ), cleaned AS (
     SELECT
         trim(rank_id, ' ') AS rank_id,

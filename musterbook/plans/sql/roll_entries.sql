@@ -8,7 +8,7 @@ SELECT
     sent.*,
     row_number() OVER (
         PARTITION BY trim(attendance_id, ' ')
-        ORDER BY lower(strip_accents(attendance_status)) COLLATE en DESC NULLS LAST,
+        ORDER BY sort_key DESC NULLS LAST,
             attendance_id, sent.dli_number NULLS FIRST, parade_date NULLS FIRST,
             attendance_status NULLS FIRST, late_status NULLS FIRST, excused_leave NULLS FIRST
     ) AS standing,
@@ -27,5 +27,6 @@ SELECT
         excused: if(upper(trim(excused_leave, ' ')) IN ('YES', 'Y'), 'Yes', 'No')
     } AS cleaned
 FROM sent
+LEFT JOIN dictionary_keys ON phrase = attendance_status
 LEFT JOIN parsed_dates ON text = parade_date
 LEFT JOIN silver_unit posting ON posting.dli_number = sent.dli_number

@@ -1,8 +1,9 @@
 WITH chosen AS (
-    SELECT DISTINCT ON (trim(camp_id, ' ')) *
+    SELECT DISTINCT ON (trim(camp_id, ' ')) c.*
     FROM camp_details c
+    LEFT JOIN dictionary_keys ON phrase = camp_type
     WHERE camp_id IS NOT NULL
-    ORDER BY lower(strip_accents(camp_type)) COLLATE en DESC NULLS LAST, COLUMNS(c.*) NULLS FIRST
+    ORDER BY sort_key DESC NULLS LAST, COLUMNS(c.*) NULLS FIRST
 ), trimmed AS (
     SELECT trim(COLUMNS(* EXCLUDE camp_year), ' '), camp_year FROM chosen
 )

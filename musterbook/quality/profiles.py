@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from musterbook import rules
 from musterbook import schemas as s
 from musterbook.functions.dates import parse_date
-from musterbook.functions.labels import label_key, map_prefixes, map_synonyms, translate
+from musterbook.functions.labels import label_key, map_prefixes, map_synonyms
+from musterbook.functions.literals import mapped
 from musterbook.functions.text import shape
 from musterbook.operators.aggregates import summarize, total_where
 from musterbook.operators.shaping import labelled_union, literal_table, melt, union_all
@@ -145,12 +146,12 @@ def csv_file_audit(spark: SparkSession, source: str) -> DataFrame:
     outcome = F.col("outcome")
 
     def is_bad_integer(feed: Table, position: int) -> Column:
-        field = csv.field_at(position)
-        lost = csv.cell(field, "int").isNull() & ~field.isin("", *csv.NULL_MARKERS)
+        field = F.get("fields", position)
+        lost = csv.cell(field, "int").isNull() & (field != "") & ~csv.is_null_marker(field)
         return (F.col("feed") == feed.name) & (outcome == csv.LOADED) & lost
 
     integers = [(feed, at) for feed in s.FEEDS for at, kind in enumerate(feed.types.values()) if kind == "int"]
-    expected = translate(F.col("feed"), {feed.name: ",".join(feed.columns) for feed in s.FEEDS})
+    expected = mapped(F.col("feed"), {feed.name: ",".join(feed.columns) for feed in s.FEEDS})
     header = F.lower(F.translate("line_text", '\N{BYTE ORDER MARK}"\r', ""))
     return summarize(
         lines,

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from musterbook import rules
 from musterbook import schemas as s
 from musterbook.functions.dates import month_number, week_start
-from musterbook.functions.daysets import distinct_days
+from musterbook.functions.daysets import day_set, distinct_days, has_day
 from musterbook.incremental.postings import posting_history
 from musterbook.operators.aggregates import summarize, total_where
-from musterbook.operators.joins import lookup
+from musterbook.operators.joins import enrich, lookup
 from musterbook.operators.ranking import top_places
 from musterbook.operators.shaping import drop_null_keys
-from musterbook.operators.timeline import days_within_spans, fill_gaps, join_periods, latest_value
+from musterbook.operators.timeline import fill_gaps, join_periods, latest_value
 from musterbook.plans.lineage import Tables
 from musterbook.plans.measures import is_excused, is_late, is_present, turnout
 from musterbook.sources.scratch import materialize
@@ -70,15 +70,29 @@ def parade_roll_gaps(spark: SparkSession, source: str, quorum: int = 5) -> DataF
     """Find parades at which a serving cadet has no usable roll entry, which attendance percentages ignore.
 
     A unit paraded on every day with entries for at least ``quorum`` of its cadets. A cadet serves from their
-    own first entry to their last.
+    own first entry to their last. Each year of service is held against the unit's parades of that year, of which
+    there are 366 at most, and only the gaps become rows.
     """
     entries = drop_null_keys(Tables(spark, source).posted_attendance("unit"), ["unit"])
-    on_roll = materialize(entries.select("dli_number", "parade_date", "unit").distinct())
-    days = summarize(on_roll, ["unit", "parade_date"], cadets_on_roll=F.count("*"))
-    service = summarize(on_roll, ["dli_number", "unit"], first=F.min("parade_date"), last=F.max("parade_date"))
-    parades = days.filter(F.col("cadets_on_roll") >= quorum)
-    expected = days_within_spans(service, parades, "unit", "first", "last", "parade_date")
-    gaps = expected.join(on_roll.hint("merge"), ["dli_number", "parade_date"], "left_anti")
+    cadet_years = summarize(
+        entries,
+        ["dli_number", "unit", F.year("parade_date").alias("year")],
+        days=day_set("parade_date"),
+        first=F.min("parade_date"),
+        last=F.max("parade_date"),
+    )
+    cadet_years, is_on_roll = materialize(cadet_years), has_day("days", "parade_date")
+
+    on_roll = cadet_years.withColumn("parade_date", F.explode(F.sequence("first", "last"))).filter(is_on_roll)
+    unit_days = summarize(on_roll, ["unit", "year", "parade_date"], cadets_on_roll=F.count("*"))
+    parades = unit_days.filter(F.col("cadets_on_roll") >= quorum)
+
+    service = summarize(cadet_years, ["dli_number", "unit"], first=F.min("first"), last=F.max("last"))
+    service = service.withColumn("year", F.explode(F.sequence(F.year("first"), F.year("last"))))
+    service = enrich(service, ["dli_number", "year"], cadet_years.select("dli_number", "year", "days"))
+
+    is_missing = F.col("parade_date").between(F.col("first"), F.col("last")) & ~is_on_roll
+    gaps = lookup(service, parades, ["unit", "year"], "inner", where=is_missing)
     return gaps.select("dli_number", "parade_date", "unit", "cadets_on_roll")
 
 

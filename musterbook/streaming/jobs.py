@@ -80,7 +80,7 @@ def stream_silver_attendance(
 
 def _update_turnout(load: Load, batch: DataFrame, postings: DataFrame) -> None:
     increments = summarize(
-        signed_entries(ATTENDANCE_LEDGER.advance(load, batch), postings, "unit"),
+        signed_entries(ATTENDANCE_LEDGER.turn_over(load, batch), postings, "unit"),
         DAILY_TURNOUT.key,
         records=F.sum("sign"),
         present_count=total_where(is_present(), "sign"),
@@ -101,7 +101,7 @@ def stream_daily_turnout(
 
 
 def _update_ranks(load: Load, batch: DataFrame, postings: DataFrame) -> None:
-    turnover = RANK_LEDGER.advance(load, batch)
+    turnover = RANK_LEDGER.turn_over(load, batch)
     cadet = F.trim("dli_number")
     affected = turnover.winners.unionByName(turnover.displaced).select(cadet.alias("dli_number")).distinct()
     records = probable_matches(load.read(RANK_LEDGER.table).withColumn("dli_number", cadet), affected, ["dli_number"])

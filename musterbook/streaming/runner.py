@@ -7,6 +7,7 @@ in the layer's tables, where its size is limited by storage rather than by execu
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,7 @@ def accumulate(load: Load, table: Table, increments: DataFrame, size: str, peaks
 
     Columns outside the key are summed, except for ``peaks``, which keep their largest value.
     """
+    increments = load.replace(replace(table, name=f"{table.name}.last_batch"), increments)
     figures = [column for column in table.columns if column not in table.key]
     combined = {column: F.max(column) if column in peaks else F.sum(column) for column in figures}
     both = union_all([load.read(table, near=increments), increments.withColumn("in_batch", F.lit(True))])

@@ -23,7 +23,7 @@ KEYS = [f"TST2{n % 4}AAA{n * 37:08d}" for n in range(44)] + [
 BAD_DATES = ["2023-02-30", "31/04/2024", "0000-01-01", "5/3/2024", " 2024-03-05", "2024-03-05\r", "N/A", "٢٠٢٤-٠٣-٠٥"]
 FAR_DATES = ["1900-01-01", "2099-12-31", "2019-12-31", "2020-01-01", "2024-02-29", "31/12/2024", "2026-12-31"]
 NAMES = ["Asha Rao", "Ásha Rao", "Asha Roa", "Aasha Raoo", "Asha  Rao", 'Ben "B" Oak, Jr', "Ben Oak"]
-NAMES += ["आशा राव", "आशा रा", "😀a", "Z" * 101]
+NAMES += ["ASHA\N{NO-BREAK SPACE}RAO", "आशा राव", "आशा रा", "😀a", "Z" * 101]
 PLACES = ["Northfield"] * 12 + ["Northfeild", "Nörthfield", "Northfields", "Southfield", "Nor", "L" * 51]
 
 

@@ -12,6 +12,13 @@ from musterbook.sources.layers import Warehouse
 from tests.support import assert_rows, posting, write_source
 
 
+def test_the_name_that_sorts_first_in_a_dictionary_wins_and_ties_go_by_code_point(spark, tmp_path):
+    # The names are made up. A no-break space sorts like a plain one.
+    rows = [("K1", "Zed Oak"), ("K1", "émile Oak"), ("K2", "Asha Rao"), ("K2", "ASHA\N{NO-BREAK SPACE}RAO")]
+    result = plans.silver_registration(spark, write_source(tmp_path, registration=rows))
+    assert_rows(result.select("dli_number", "full_name"), [rows[1], rows[3]])
+
+
 def test_postings_are_chosen_by_status_and_then_by_year(spark, tmp_path):
     rows = [
         posting("K1", enrollment_status="Inactive", cadet_year=3),

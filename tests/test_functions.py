@@ -112,3 +112,5 @@ def test_day_sets_count_and_merge_like_sets(spark):
     counts = dict(sets.select("name", daysets.day_count(F.col("days"))).collect())
     assert counts == {name: len(set(days) - {None}) for name, days in groups.items()}
     assert sets.agg(daysets.day_count(daysets.merge_day_sets(F.col("days")))).first()[0] == 366
+    members = sets.withColumn("day", F.explode(F.lit(leap_year))).filter(daysets.has_day("days", "day"))
+    assert {(row.name, row.day) for row in members.collect()} == set(pairs) - {("none", None)}

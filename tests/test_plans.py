@@ -12,6 +12,7 @@ from musterbook import quality, reports
 from musterbook import schemas as s
 from musterbook.operators.dedup import dedup_by_order
 from musterbook.operators.joins import lookup
+from musterbook.operators.similarity import edit_distance_join
 from musterbook.plans.lineage import Tables
 from musterbook.sources.layers import Warehouse
 from tests.support import settings
@@ -45,6 +46,12 @@ def test_lookups_split_a_hot_key_where_plain_joins_do_not(spark):
         assert split_joins(lookup) == 2
 
 
+def test_similar_texts_are_paired_without_broadcasting_their_signatures(spark):
+    texts = spark.range(100, 400).select(F.concat(F.lit("no"), F.col("id").cast("string")).alias("one"))
+    plan = final_plan(edit_distance_join(texts, texts.toDF("other"), "one", "other", [], max_edits=1))
+    assert re.findall(r"(\w+Join) .*Inner", plan) == ["SortMergeJoin"] * 2
+
+
 def test_copies_are_dropped_before_they_are_shuffled(spark, sample_source):
     plan = final_plan(Tables(spark, sample_source)[s.ATTENDANCE])
     shuffled = re.findall(r"Exchange hashpartitioning.*\n(.*)", plan)
