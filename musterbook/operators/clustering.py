@@ -51,8 +51,9 @@ def _nearest(axes: Sequence[str], centres: Column, k: int) -> Column:
 
 
 def nearest_centre(axes: Sequence[str], centres: Centres) -> Column:
-    """The position of the first of the centres that are closest to the row."""
-    return _nearest(axes, constant(centres, _CENTRES), len(centres))
+    """The number of the row's closest centre. Centres are numbered from 0 in sorted order."""
+    numbers = constant([sorted(centres).index(centre) for centre in centres], "array<int>")
+    return F.get(numbers, _nearest(axes, constant(centres, _CENTRES), len(centres)))
 
 
 def _mean(axes: Sequence[str]) -> Column:
@@ -94,7 +95,7 @@ def _topped_up(points: DataFrame, axes: Sequence[str], centres: Centres, k: int)
 def fit_centres(
     rows: DataFrame, axes: Sequence[str], k: int, known: Column, restarts: int = 5, tolerance: float = 0.02
 ) -> Centres:
-    """``k`` sorted centres by Lloyd's algorithm, or the distinct points if there are no more than ``k``.
+    """``k`` centres by Lloyd's algorithm, or the distinct points if there are no more than ``k``.
 
     Each pass is one aggregation over the distinct points that advances all starts and returns ``k`` rows for each.
 
@@ -106,7 +107,7 @@ def fit_centres(
     points = materialize(summarize(rows, axes, weight=F.count("*")))
     seeds = [tuple(row) for row in points.select(*axes).orderBy(F.xxhash64(*axes), *axes).take(k * restarts + k + 1)]
     if len(seeds) <= k:
-        return sorted(seeds)
+        return seeds
 
     known_means = sorted(tuple(row.mean) for row in summarize(points, [known], mean=_mean(axes)).collect())
     starts = [_topped_up(points, axes, known_means, k), *(seeds[at : at + k] for at in range(0, len(seeds) - k - 1, k))]
@@ -116,5 +117,5 @@ def fit_centres(
         following = one_pass.run([(g.centres, _topped_up(points, axes, g.means, k)) for g in current])
         best, successor = max(zip(current, following), key=lambda pair: pair[0].explained)
         if len(best.means) == k and successor.moved <= tolerance:
-            return sorted(best.centres)
+            return best.centres
         current = following

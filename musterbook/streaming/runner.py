@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.aggregates import summarize
 from musterbook.operators.shaping import union_all
 from musterbook.schemas import Table
+from musterbook.sources.files import Folder
 from musterbook.sources.layers import Layer, Load
 
 
@@ -38,6 +39,9 @@ def maintain(
         every: an interval such as ``"5 minutes"`` to keep running. By default the call returns once all that
             has arrived is applied.
     """
+    checkpoint = f"{layer.folder}/_streams/{name}"
+    if name in layer.snapshot().marks and not Folder(layer.spark, checkpoint).last_name("*"):
+        raise FileNotFoundError(f"{checkpoint} is gone, so new batches could not be told from applied ones")
 
     def publish(batch: DataFrame, number: int) -> None:
         if number > layer.snapshot().marks.get(name, -1):
@@ -45,7 +49,7 @@ def maintain(
                 apply(load, batch)
                 load.marks[name] = number
 
-    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{layer.folder}/_streams/{name}")
+    writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.start().awaitTermination()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import defaultdict
 from datetime import date, datetime
 from functools import partial
@@ -94,6 +95,13 @@ def test_a_corrected_record_leaves_one_cadet_and_undoes_promotions_of_another(tm
     assert_rows(result, [("K1", "JUO", date(2023, 1, 1), 1)])
 
 
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, tmp_path, deliver):
+    deliver(streaming.stream_reporting_lag, s.ATTENDANCE_UPDATES, [[{"received_at": datetime(2025, 3, 9)}]], stops=())
+    copy = shutil.copytree(tmp_path / "warehouse", tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(FileNotFoundError, match="_streams/lag"):
+        streaming.stream_reporting_lag(read_inbox(spark, str(tmp_path / "inbox"), s.ATTENDANCE_UPDATES), str(copy))
+
+
 def test_reporting_lag_counts_copies_once_and_drops_nothing_for_lateness(deliver):
     def update(parade, received_at, row_id=None):
         return row_id, "K1", parade, "P", None, None, received_at
