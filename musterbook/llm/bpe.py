@@ -69,7 +69,7 @@ def round_trip(documents: DataFrame, tokenizer: str | None = None, *, text: str
 
 
 def _text_encoder(vocabulary: Vocabulary) -> PreTokenMap:
-    return PreTokenMap(vocabulary.specials, FragmentEncoder(vocabulary))
+    return PreTokenMap(vocabulary, FragmentEncoder(vocabulary))
 
 
 def _spell(vocabulary: Vocabulary, ids: Ragged) -> pa.Array:

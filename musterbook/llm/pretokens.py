@@ -11,45 +11,27 @@ with a few array comparisons.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
-from functools import cache
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
 
 from musterbook.llm.ragged import Ragged, factorize, offsets_of
+from musterbook.llm.vocabulary import SPACE, Vocabulary
 
-_OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 # A task forgets the pre-tokens it has seen once they take more bytes than this.
 _MEMORY_BYTES = 2**23
 
 
-@cache
-def _character_classes() -> np.ndarray:
-    """The class of every code point. It is asked of ``tokenizers``, whose Unicode version may not be Python's."""
-    points = np.arange(0x110000, dtype="<u4")
-    points[0xD800:0xE000] = 0
-    characters = points.tobytes().decode("utf-32-le")
-    classes = np.full(len(points), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-        runs = Split(Regex(pattern), "removed", invert=True)
-        for plane in range(0, len(points), 0x10000):
-            for _, (start, stop) in runs.pre_tokenize_str(characters[plane : plane + 0x10000]):
-                classes[plane + start : plane + stop] = kind
-    return classes
-
-
 class PreTokenizer:
     """Cuts texts into pre-tokens."""
 
-    def __init__(self, specials: Iterable[bytes]):
-        self._classes = _character_classes()
-        longest_first = sorted(specials, key=len, reverse=True)
+    def __init__(self, vocabulary: Vocabulary):
+        self._classes = vocabulary.character_classes
+        longest_first = sorted(vocabulary.specials, key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, longest_first))) if longest_first else None
 
     def split(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
@@ -64,7 +46,7 @@ class PreTokenizer:
         starts[1:-1] |= classes[1:] != classes[:-1]
 
         # The last character of white space leaves its run if something follows, and a blank joins what follows.
-        after = np.flatnonzero((classes[:-1] == _SPACE) & (classes[1:] != _SPACE) & ~walls[1:-1]) + 1
+        after = np.flatnonzero((classes[:-1] == SPACE) & (classes[1:] != SPACE) & ~walls[1:-1]) + 1
         last = after - 1
         starts[after] = data[last] != ord(" ")
         while (inner := data[last] & 0xC0 == 0x80).any():
@@ -107,12 +89,11 @@ class PreTokenMap:
     """Applies a function to the pre-tokens of texts, and to each distinct one only once.
 
     Args:
-        specials: the strings that are pre-tokens wherever they stand.
         function: from a batch of pre-tokens to a sequence of numbers for each.
     """
 
-    def __init__(self, specials: Iterable[bytes], function: Callable[[Ragged], Ragged]):
-        self._splitter = PreTokenizer(specials)
+    def __init__(self, vocabulary: Vocabulary, function: Callable[[Ragged], Ragged]):
+        self._splitter = PreTokenizer(vocabulary)
         self._function = function
         self._forget()
 

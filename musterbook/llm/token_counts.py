@@ -27,7 +27,7 @@ def count_tokens(documents: DataFrame, tokenizer: str | None = None, *, text: st
         tokenizer: the path of a ``tokenizers`` JSON file; see ``vocabulary.read_definition`` for the default.
     """
     vocabulary = load_vocabulary(tokenizer)
-    count_pieces = PreTokenMap(vocabulary.specials, partial(_token_counts, vocabulary))
+    count_pieces = PreTokenMap(vocabulary, partial(_token_counts, vocabulary))
 
     def count(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         counts = count_pieces(texts)

@@ -139,7 +139,7 @@ def _library_encoder(path: str | None) -> PreTokenMap:
     library = Tokenizer.from_str(read_definition(path))
     library.no_truncation()
     library.no_padding()
-    return PreTokenMap(vocabulary.specials, partial(_encode_pieces, library, vocabulary.tokens.lengths))
+    return PreTokenMap(vocabulary, partial(_encode_pieces, library, vocabulary.tokens.lengths))
 
 
 def _encode_pieces(library: Tokenizer, token_bytes: np.ndarray, pieces: Ragged) -> Ragged:

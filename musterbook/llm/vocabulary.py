@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from musterbook.llm.ragged import Ragged
 
@@ -18,6 +21,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 MAX_FILE_BYTES = 2**26
 
 NO_MERGE = np.iinfo(np.int32).max
+OTHER, LETTER, NUMBER, SPACE = range(4)
 
 # The bytes that a vocabulary file spells as themselves. The others are spelt U+0100 onwards, in their order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
@@ -34,6 +38,7 @@ class Vocabulary:
         pairs: the mergeable pairs as sorted numbers, ``left * len(tokens) + right``, and a last one that no pair has.
         pair_ranks: the rank of each of those pairs. Lower ranks merge first.
         merged_ids: the id that the merge of each rank makes.
+        character_classes: for each code point, ``OTHER``, ``LETTER``, ``NUMBER`` or ``SPACE``.
     """
 
     tokens: Ragged
@@ -42,6 +47,7 @@ class Vocabulary:
     pairs: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
+    character_classes: np.ndarray
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair of ids, or ``NO_MERGE``."""
@@ -78,9 +84,24 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         raise ValueError("a merge uses a token that a later merge makes")
 
     pairs = np.append(left * len(tokens) + right, np.iinfo(np.int64).max)
-    order = np.argsort(pairs)
+    order = np.argsort(pairs).astype(np.int32)
     byte_ids = np.array([ids[chr(spelling)] for spelling in sorted(byte_of, key=byte_of.get)], np.int32)
-    return Vocabulary(tokens, specials, byte_ids, pairs[order], order.astype(np.int32), merged.astype(np.int32))
+    return Vocabulary(tokens, specials, byte_ids, pairs[order], order, merged.astype(np.int32), _character_classes())
+
+
+@cache
+def _character_classes() -> np.ndarray:
+    """The class of every code point. It is asked of ``tokenizers``, whose Unicode version may not be Python's."""
+    points = np.arange(0x110000, dtype="<u4")
+    points[0xD800:0xE000] = 0
+    characters = points.tobytes().decode("utf-32-le")
+    classes = np.full(len(points), OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        runs = Split(Regex(pattern), "removed", invert=True)
+        for plane in range(0, len(points), 0x10000):
+            for _, (start, stop) in runs.pre_tokenize_str(characters[plane : plane + 0x10000]):
+                classes[plane + start : plane + stop] = kind
+    return classes
 
 
 def _require_plain_byte_level(definition: dict) -> None:

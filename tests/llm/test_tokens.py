@@ -64,7 +64,7 @@ def odd_ids() -> list[list[int]]:
 @settings(max_examples=400, deadline=None, database=None)
 @given(TEXTS)
 def test_fragments_encode_as_the_library_does(texts):
-    encoder = PreTokenMap(VOCABULARY.specials, bpe.FragmentEncoder(VOCABULARY))
+    encoder = PreTokenMap(VOCABULARY, bpe.FragmentEncoder(VOCABULARY))
     assert [ids.tolist() for ids in encoder(pa.array(texts, pa.string()))] == [library_ids(text) for text in texts]
 
 
@@ -77,7 +77,7 @@ def test_merging_in_step_leaves_as_many_symbols_as_the_library(pieces):
 
 def test_every_character_is_split_as_the_library_splits_it():
     text = "a".join(chr(point) for point in range(0x32000) if not 0xD800 <= point < 0xE000)
-    pieces, _ = PreTokenizer([]).split(Ragged.of_texts(pa.array([text])))
+    pieces, _ = PreTokenizer(VOCABULARY).split(Ragged.of_texts(pa.array([text])))
     assert pieces.lengths.tolist() == [len(piece) for piece, _ in LIBRARY.pre_tokenizer.pre_tokenize_str(text)]
 
 
@@ -90,7 +90,7 @@ def test_forced_boundaries_fall_between_tokens():
 
 def test_results_do_not_depend_on_what_a_task_remembers(monkeypatch):
     monkeypatch.setattr(pretokens, "_MEMORY_BYTES", 2_000)
-    encoder = PreTokenMap(VOCABULARY.specials, bpe.FragmentEncoder(VOCABULARY))
+    encoder = PreTokenMap(VOCABULARY, bpe.FragmentEncoder(VOCABULARY))
     for text in (prose(seed, 60) for seed in range(12)):
         assert encoder(pa.array([text])).values.tolist() == library_ids(text)
 
