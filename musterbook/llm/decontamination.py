@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.frames import column, derive, other_columns, text_of
+from musterbook.llm.frames import derive, keep_where, text_of
 from musterbook.llm.joins import annotate
 from musterbook.llm.ragged import Ragged, bounded_slices, factorize, ranges
 from musterbook.llm.words import NOT_ALPHANUMERIC, lower_ascii, split_words
@@ -65,10 +66,8 @@ def find_contamination(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, *, text: str = "text", **options) -> DataFrame:
     """The documents in which ``find_contamination`` finds nothing, with all their columns unchanged."""
-    packed = documents.select(F.struct(*other_columns(documents, [text])).alias("row"), column(text).alias("text"))
-    clean = find_contamination(packed, benchmark, **options).filter(~F.col("contaminated"))
-    restored = (F.col("text") if name.lower() == text.lower() else F.col("row")[name] for name in documents.columns)
-    return clean.select(*restored).toDF(*documents.columns)
+    search = partial(find_contamination, benchmark=benchmark, text=text, **options)
+    return keep_where(documents, [text], search, ~F.col("contaminated"))
 
 
 def _add_hits(found: DataFrame, passes: Iterable[DataFrame], text: str) -> DataFrame:

@@ -86,3 +86,21 @@ def _as_arrow(values: np.ndarray | pa.Array) -> pa.Array:
 def text_of(name: str) -> Column:
     """A text column as plain strings, which it is not yet if it holds nothing but untyped nulls."""
     return column(name).cast("string")
+
+
+def keep_where(
+    rows: DataFrame, reads: Sequence[str], judge: Callable[[DataFrame], DataFrame], verdict: Column
+) -> DataFrame:
+    """The rows, unchanged, for which ``verdict`` holds once ``judge`` has added its columns.
+
+    The judge sees only the columns it ``reads``. The others travel in a struct, where it cannot replace them.
+    """
+    packed = rows.select(F.struct(*other_columns(rows, reads)).alias("_others"), *map(column, reads))
+    shown = {name.lower() for name in reads}
+    restored = (column(name) if name.lower() in shown else F.col("_others")[name] for name in rows.columns)
+    return judge(packed).filter(verdict).select(*restored).toDF(*rows.columns)
+
+
+def microseconds(moment: Column) -> Column:
+    """A timestamp, date or text as microseconds since 1970, in the session's zone if it has none; null if unreadable."""
+    return F.unix_micros(moment.try_cast("timestamp"))

@@ -41,12 +41,12 @@ def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str], *, s
 
     Both sides are sorted together and dealt out in ranges of equal size, so a hot key fills as many tasks as it
     needs, and the work is linear however many versions it has. Within a range a running window finds the latest
-    version. Across ranges only one row per range is handed on.
+    version. Across ranges only one row per range is handed on. Each side is read twice, once to choose the ranges.
 
     Args:
-        probes: distinct rows with the keys, a non-null ``time`` and any other columns.
-        versions: distinct rows of the keys, a non-null ``time`` and a struct ``version``. Of several at one time the
-            greatest counts.
+        probes: distinct rows with the keys, a ``time`` and any other columns. A null key or time finds nothing.
+        versions: distinct rows of the keys, a ``time`` and a struct ``version``, none null. Of several at one time
+            the greatest counts.
         strict: whether a version must be earlier than the probe, rather than at most simultaneous.
     """
     probe_turn, version_turn = (0, 1) if strict else (1, 0)
@@ -55,7 +55,7 @@ def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str], *, s
         versions.withColumn("_turn", F.lit(version_turn)),
     ]
     order = ["time", "_turn", "_spread", "version"]
-    dealt = materialize(union_all(sides)).repartitionByRange(*keys, *order)
+    dealt = union_all(sides).repartitionByRange(*keys, *order)
     ranged = materialize(dealt.withColumn("_range", F.spark_partition_id()))
 
     # Only the last key of a range can go on in later ones, so this side has at most one row per range.

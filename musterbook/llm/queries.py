@@ -2,20 +2,71 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm import bpe
 from musterbook.llm.decontamination import find_contamination
+from musterbook.llm.licenses import scan_licenses
+from musterbook.llm.near_duplicates import Similarity, near_duplicate_groups
+from musterbook.llm.pseudonyms import pseudonymize
+from musterbook.llm.quality import fit_estimates, judge
+from musterbook.llm.text_statistics import STATISTICS, text_statistics
 from musterbook.llm.token_counts import count_tokens
 from musterbook.llm.token_store import read_tokens, write_tokens
-from musterbook.sources.scratch import scratch_folder
+from musterbook.sources.scratch import materialize, scratch_folder
+
+KEY_VARIABLE = "MUSTERBOOK_PSEUDONYM_KEY"
+TRIAL_KEY = "a public key for trial runs"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def pseudonym_key() -> str:
+    """The key in the environment variable ``KEY_VARIABLE``. Without one, a public key that protects nothing."""
+    if not (key := os.environ.get(KEY_VARIABLE)):
+        logging.getLogger(__name__).warning("%s is not set, so anyone can undo these pseudonyms", KEY_VARIABLE)
+    return key or TRIAL_KEY
+
+
+def license_scan(spark: SparkSession, source: str) -> DataFrame:
+    """Name the licenses that each document declares, with the number and the best containment of its matches."""
+    return scan_licenses(read_table(spark, source, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        F.array_join("licenses", ",").alias("licenses"),
+        F.size("license_matches").cast("bigint").alias("n_matches"),
+        F.array_max("license_matches.containment").alias("best_containment"),
+    )
+
+
+def quality_outliers(spark: SparkSession, source: str) -> DataFrame:
+    """Give each document's text statistics, and say whether they are acceptable for its language and source."""
+    counted = text_statistics(read_table(spark, source, "documents"))
+    statistics = materialize(counted.select("doc_id", "lang", "source", *STATISTICS))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judge(statistics, fit_estimates(statistics)).select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
+def pii_pseudonyms(spark: SparkSession, source: str) -> DataFrame:
+    """Give each document's text with pseudonyms for its personal numbers, dates and addresses, and count them."""
+    return pseudonymize(read_table(spark, source, "documents"), pseudonym_key()).select(
+        "doc_id",
+        "text",
+        F.size("pseudonyms").cast("bigint").alias("n_replaced"),
+        F.array_join(F.sort_array(F.array_distinct("pseudonyms.kind")), ",").alias("kinds"),
+    )
+
+
+def minhash_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents whose sets of two-word shingles are at least 80% alike, and mark the first of each group."""
+    return near_duplicate_groups(read_table(spark, source, "documents"), Similarity(shingle_words=2))
+
+
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Count each document's words that lie in a ten-word passage of a benchmark item, and the items concerned."""
     found = find_contamination(read_table(spark, source, "documents"), read_table(spark, source, "benchmark"))
