@@ -78,14 +78,19 @@ def _iban(value: Column, permute: Feistel) -> Column:
 
 
 def _north_american_phone(value: Column, permute: Feistel) -> Column:
-    """Area code and exchange start with 2 to 9. The number is the same with and without its country code."""
-    least = F.lit([2, 0, 0, 2, 0, 0, 0, 0, 0, 0])
+    """The number is the same with and without its country code.
+
+    Area code and exchange start with 2 to 9. After "+1", one that starts with 0 or 1 is taken for a mistyped number,
+    and stays among those.
+    """
 
     def rewrite(digits: Column) -> Column:
-        ranks = F.zip_with(F.slice(digits, -10, 10), least, lambda digit, low: digit - low)
-        permuted = permute(ranks, F.transform(least, lambda low: 10 - low), "phone")
-        national = F.zip_with(permuted, least, lambda rank, low: rank + low)
-        return _with_digits(value, F.concat(F.slice(digits, 1, F.size(digits) - 10), national))
+        national = F.slice(digits, -10, 10)
+        least = F.transform(national, lambda digit, place: F.when(place.isin(0, 3) & (digit > 1), 2).otherwise(0))
+        radices = F.transform(least, lambda low, place: F.when(place.isin(0, 3) & (low == 0), 2).otherwise(10 - low))
+        permuted = permute(F.zip_with(national, least, lambda digit, low: digit - low), radices, "phone")
+        renumbered = F.zip_with(permuted, least, lambda rank, low: rank + low)
+        return _with_digits(value, F.concat(F.slice(digits, 1, F.size(digits) - 10), renumbered))
 
     return let(_digits(value), rewrite)
 
@@ -183,14 +188,15 @@ class _Format:
 
 _EMAIL = _Format("email", r"[\w.%+-]{1,64}+@[A-Za-z0-9][A-Za-z0-9.-]{0,250}\.[A-Za-z]{2,24}", _email)
 _NUMBERS = (
-    _Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    _Format("card", r"\d{16}|[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
     _Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     _Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     _Format("date", r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
     _Format(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1 ?[2-9]\d\d[2-9]\d{6}",
+        r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}"
+        r"|\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
         _north_american_phone,
     ),
     _Format("phone", r"\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14}", _international_phone),

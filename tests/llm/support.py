@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Names that the operators use for their own working columns, and two that need quoting.
 AWKWARD_COLUMNS = ("row", "_row", "id", "key", "time", "version", "digest", "size", "_our_hash", "a.b", "x`y")
@@ -25,13 +28,20 @@ def prose(seed: int, words: int) -> str:
     return "".join(word() + ("\n" if draw.random() < 0.05 else " ") for _ in range(words)).strip()
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """The rows in at most two partitions, handed over as Arrow so that reading them needs no Python worker."""
+    schema = StructType.fromDDL(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(2)
+
+
 def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts as documents, numbered from 0."""
     return documents(spark, enumerate(texts))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
-    return spark.createDataFrame(list(rows), "doc_id bigint, text string").coalesce(2)
+    return frame(spark, rows, "doc_id bigint, text string")
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
