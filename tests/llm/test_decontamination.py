@@ -12,7 +12,7 @@ import pytest
 from musterbook.llm import queries
 from musterbook.llm.decontamination import drop_contaminated, find_contamination
 from musterbook.llm.wu_manber import WuManber
-from tests.llm.support import assert_clashes_survive, corpus, documents, prose, with_clashes
+from tests.llm.support import assert_clashes_survive, corpus, documents, frame, prose, with_clashes
 from tests.support import assert_rows
 
 
@@ -35,7 +35,7 @@ def brute_force(texts, items, window=10) -> list[tuple[int, list[int], list[str]
 
 
 def benchmark(spark, items):
-    return spark.createDataFrame(items, "item_id bigint, text string").coalesce(1)
+    return frame(spark, items, "item_id bigint, text string")
 
 
 def search(spark, texts, items, **options):
