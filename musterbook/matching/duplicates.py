@@ -21,11 +21,15 @@ MAX_NAME_EDITS = 2
 # An identifier that more cadets than this give is a placeholder, such as 0000000000, and identifies nobody.
 PLACEHOLDER_HOLDERS = 20
 
+# The holders of one name and birth date are paired in blocks of about this many.
+BLOCK_HOLDERS = 500
+
 
 def near_duplicate_registrations(spark: SparkSession, source: str) -> DataFrame:
     """Find every pair of cadet keys with the same birth date and names at most two edits apart.
 
-    Only distinct names are compared. The matching names are then joined back to their holders.
+    Only distinct names are compared. The matching names are then joined back to their holders, block against
+    block, so that the pairs of a name with very many holders are made in many tasks.
     """
     registration = Tables(spark, source)[s.REGISTRATION]
     people = registration.select("date_of_birth", F.lower("full_name").alias("name"), "dli_number", "pincode")
@@ -33,12 +37,21 @@ def near_duplicate_registrations(spark: SparkSession, source: str) -> DataFrame:
     others = people.toDF("date_of_birth", "other_name", "other_key", "other_pincode")
 
     name, other_name = ["date_of_birth", "name"], ["date_of_birth", "other_name"]
-    names = people.select(*name).distinct()
-    in_order = F.col("name") <= F.col("other_name")
-    close = edit_distance_join(
-        names, names.toDF(*other_name), "name", "other_name", ["date_of_birth"], MAX_NAME_EDITS, in_order
-    )
-    pairs = lookup(lookup(people, close, name, "inner"), others, other_name, "inner")
+    names = summarize(people, name, blocks=F.ceil(F.count("*") / BLOCK_HOLDERS))
+    in_order, other_names = F.col("name") <= F.col("other_name"), names.toDF(*other_name, "other_blocks")
+    close = edit_distance_join(names, other_names, "name", "other_name", ["date_of_birth"], MAX_NAME_EDITS, in_order)
+    close, tile = materialize(close), [*name, "other_name", "edits", "block", "other_block"]
+
+    def dealt(holders: DataFrame, key: str, own: str, opposite: str) -> DataFrame:
+        placed = holders.withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}s")))
+        placed = placed.withColumn(opposite, F.explode(F.sequence(F.lit(0), F.col(f"{opposite}s") - 1)))
+        # Spark sizes tasks by their input, and would put the tiles together again just before they multiply.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return placed.drop("blocks", "other_blocks").repartition(tasks, *tile)
+
+    ours = dealt(lookup(people, close, name, "inner"), "dli_number", "block", "other_block")
+    theirs = dealt(lookup(others, close, other_name, "inner"), "other_key", "other_block", "block")
+    pairs = ours.join(theirs.hint("merge"), tile)
     return pairs.filter((F.col("edits") > 0) | (F.col("dli_number") < F.col("other_key"))).select(
         F.least("dli_number", "other_key").alias("first_key"),
         F.greatest("dli_number", "other_key").alias("second_key"),
@@ -47,7 +60,7 @@ def near_duplicate_registrations(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _holdings(registration: DataFrame) -> DataFrame:
+def identifiers_given(registration: DataFrame) -> DataFrame:
     """Each cadet's well-formed national id, email and phones, as ``kind`` and ``identifier``."""
     national_id, email = digits("aadhaar_number"), F.col("email")
     phones = (F.col("mobile_number"), F.col("alternate_mobile_number"))
@@ -66,14 +79,14 @@ def _holders(holdings: DataFrame) -> DataFrame:
 
 def shared_identifiers(registration: DataFrame) -> DataFrame:
     """Each cadet's identifiers that others give too, placeholders aside, with their ``first_holder``."""
-    holdings = _holdings(registration)
+    holdings = identifiers_given(registration)
     shared = _holders(holdings).filter(F.col("holders").between(2, PLACEHOLDER_HOLDERS)).drop("holders")
     return lookup(holdings, shared, ["kind", "identifier"], "inner")
 
 
 def placeholder_identifiers(spark: SparkSession, source: str) -> DataFrame:
     """List the national ids, emails and phones that so many cadets give that matching ignores them."""
-    holders = _holders(_holdings(Tables(spark, source)[s.REGISTRATION]))
+    holders = _holders(identifiers_given(Tables(spark, source)[s.REGISTRATION]))
     return holders.filter(F.col("holders") > PLACEHOLDER_HOLDERS).drop("first_holder")
 
 

@@ -2,12 +2,14 @@
 
 Two keys are taken for one person only on two independent pieces of evidence:
 
-* the same national id or email, or a key that differs only in case, and the same name, birth date or mother;
-* the same phone and the same name, since families and friends share phones; or
+* the same national id, or a key that differs only in case, and the same name, birth date or mother;
+* the same email, which families share, and either names at most two edits apart, or the same birth date with no
+  clearly different name;
+* the same phone and the same name, since friends share phones too; or
 * the same birth date, the same mother or father, and names at most two edits apart.
 
 Names compare without case, accents, nicknames and word order. Siblings and twins with different names stay
-apart. Matches are transitive.
+apart. An identifier that many different names give is a placeholder and no evidence. Matches are transitive.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from musterbook import schemas as s
 from musterbook.functions.text import blank_to_null, words
-from musterbook.matching.duplicates import MAX_NAME_EDITS, shared_identifiers
+from musterbook.matching.duplicates import MAX_NAME_EDITS, identifiers_given
 from musterbook.operators.aggregates import summarize
 from musterbook.operators.graph import connected_components, link_holders
 from musterbook.operators.joins import attach_aggregates, enrich, lookup
@@ -32,6 +34,9 @@ from musterbook.session import concurrently
 from musterbook.sources.layers import Load, Warehouse
 from musterbook.sources.scratch import materialize
 
+# An identifier that more different names than this give is a placeholder.
+PLACEHOLDER_NAMES = 20
+
 CROSSWALK = Table("key_crosswalk", "dli_number string, surviving_key string", key=("dli_number",))
 GOLDEN_RECORDS = Table("golden_records", f"{s.REGISTRATION.ddl}, merged_keys bigint", key=("dli_number",))
 
@@ -50,6 +55,33 @@ def _name_key(column: str) -> Column:
     return blank_to_null(F.array_join(F.array_sort(words(without_nickname)), " "))
 
 
+def _personal_identifiers(registration: DataFrame, people: DataFrame) -> DataFrame:
+    """The identifiers that several keys give, placeholders aside, with each holder's ``name`` and ``born``."""
+    held = identifiers_given(registration).join(people.select("dli_number", "name", "born"), "dli_number")
+    identifier, who = ["kind", "identifier"], F.coalesce("name", "dli_number")
+    uses = summarize(held, identifier, keys=F.count("*"), names=F.count_distinct(who))
+    personal = uses.filter((F.col("keys") > 1) & (F.col("names") <= PLACEHOLDER_NAMES))
+    return materialize(lookup(held, personal, identifier, "left_semi"))
+
+
+def _without_different_names(holders: DataFrame, group: list[str]) -> DataFrame:
+    """The holders in groups where no name is clearly another person's.
+
+    Names in different scripts cannot be compared. Within a script, each must be close to the longest or a short form of
+    it, such as one with initials.
+    """
+    is_latin = F.col("name").rlike("[a-z]")
+    named = holders.filter(F.isnotnull("name")).withColumn("is_latin", is_latin)
+    longest = F.max(F.struct(F.length("name"), "name"))["name"]
+    compared = attach_aggregates(named, named, [*group, "is_latin"], longest=longest)
+
+    own, full = F.split("name", " "), F.split("longest", " ")
+    spare = F.array_except(full, own)
+    is_short_form = F.forall(F.array_except(own, full), lambda cut: F.exists(spare, lambda word: word.startswith(cut)))
+    different = compared.filter((F.levenshtein("name", "longest", MAX_NAME_EDITS) < 0) & ~is_short_form)
+    return lookup(holders, different.select(*group).distinct(), group, "left_anti")
+
+
 def _same_person(registration: DataFrame) -> DataFrame:
     """Edges between keys that the evidence ties together. Equal evidence costs one edge per key, not per pair."""
     people = registration.select(
@@ -65,12 +97,15 @@ def _same_person(registration: DataFrame) -> DataFrame:
         return melt(people, {name: F.col(name) for name in names}, keep).dropna()
 
     keys = people.select("dli_number", F.lit("key").alias("kind"), F.upper("dli_number").alias("identifier"))
-    identifiers = keys.unionByName(shared_identifiers(registration).drop("first_holder"))
+    personal, is_email = _personal_identifiers(registration, people), F.col("kind") == "email"
+    identifiers = keys.unionByName(personal.filter(~is_email).select(*keys.columns))
     backed = identifiers.join(traits(["name", "born", "mother"], ["dli_number"]), "dli_number")
     backed = backed.filter((F.col("kind") != "phone") | (F.col("column_name") == "name"))
 
-    family = ["born", "column_name", "value"]
+    # Close names are sought among the children of one parent and day, and among all holders of one email.
+    family, mailbox, emails = ["born", "column_name", "value"], ["identifier", "born"], personal.filter(is_email)
     children = traits(["mother", "father"], ["dli_number", "born", "name"])
+    children = children.union(emails.select("dli_number", F.lit("any day"), "name", "kind", "identifier").dropna())
     names = summarize(children, [*family, "name"], node=F.min("dli_number"))
     others = names.withColumnsRenamed({"name": "other_name", "node": "neighbour"})
     in_order = F.col("name") < F.col("other_name")
@@ -80,6 +115,7 @@ def _same_person(registration: DataFrame) -> DataFrame:
         [
             link_holders(backed, "dli_number", ["kind", "identifier", "column_name", "value"]),
             link_holders(children, "dli_number", [*family, "name"]),
+            link_holders(_without_different_names(emails, mailbox), "dli_number", mailbox),
             alike.select("node", "neighbour"),
         ]
     )
@@ -117,6 +153,9 @@ def cadet_golden_records(spark: SparkSession, source: str, target: str | None =
     The key of the latest enrolment survives. The golden records, the crosswalk from every key to its survivor
     and the four re-keyed fact tables are stored in a mart; silver is left as it is. Returns one row per person,
     with the number of keys merged and of facts now held.
+
+    Facts move as they are. Each enrolment starts at the lowest rank again, so a timeline of promotions is one per
+    ``booked_key``; read across a person's keys it has repeats and demotions.
     """
     tables = Tables(spark, source)
     registration, postings = tables.reuse(s.REGISTRATION), tables.reuse(s.POSTINGS)

@@ -10,9 +10,9 @@ from musterbook import schemas as s
 from musterbook.functions.labels import label_key, map_synonyms
 from musterbook.functions.literals import mapped
 from musterbook.functions.text import blank_to_null, words
-from musterbook.operators.aggregates import summarize
+from musterbook.operators.aggregates import summarize, total_where
 from musterbook.operators.dedup import dedup_by_order
-from musterbook.operators.joins import lookup
+from musterbook.operators.joins import attach_aggregates, lookup
 from musterbook.operators.shaping import melt, union_all
 from musterbook.operators.similarity import edit_distance_join
 from musterbook.plans import silver
@@ -70,11 +70,34 @@ def spelling_suggestions(spark: SparkSession, source: str) -> DataFrame:
     return best.select("column_name", "spelling", "suggestion", "edits", "spelling_rows", "suggestion_rows")
 
 
-def _college_form(college: Column) -> Column:
-    """A name in full words, without case, punctuation, or the description that an opening bracket starts."""
-    name = F.replace(F.regexp_replace(college, r"(?s)(?<=.)\(.*", ""), F.lit("&"), F.lit(" and "))
-    spelt_out = F.transform(words(name), lambda word: F.coalesce(mapped(word, SHORT_WORDS), word))
-    return F.coalesce(blank_to_null(F.array_join(spelt_out, " ")), college)
+def _in_full_words(text: Column) -> Column:
+    """A name without case, punctuation or short words."""
+    parts = words(F.replace(text, F.lit("&"), F.lit(" and ")))
+    return F.array_join(F.transform(parts, lambda word: F.coalesce(mapped(word, SHORT_WORDS), word)), " ")
+
+
+def _initials(name: Column) -> Column:
+    major_words = F.filter(F.split(name, " "), lambda word: ~word.isin(*MINOR_WORDS))
+    return F.array_join(F.transform(major_words, lambda word: word.substr(1, 1)), "")
+
+
+def _with_spellings(colleges: DataFrame) -> DataFrame:
+    """Add the ``spelling`` by which each college is compared, and its ``qualifier``: what follows an opening bracket.
+
+    A qualifier such as "(Girls)" names a college of its own. It is dropped only if it is the name's initials, or if it
+    is the only one that the bare name has and as rare beside that as a typo.
+    """
+    bare, qualifier = (_in_full_words(F.regexp_extract("college", r"(?s)^(.[^(]*)(.*)", part)) for part in (1, 2))
+    parted = colleges.withColumns({"bare": F.coalesce(blank_to_null(bare), "college"), "qualifier": qualifier})
+    says_nothing = F.replace("qualifier", F.lit(" ")) == _initials(F.col("bare"))
+    parted = materialize(parted.withColumn("qualifier", F.when(says_nothing, "").otherwise(F.col("qualifier"))))
+
+    is_bare, given = F.col("qualifier") == "", blank_to_null(F.col("qualifier"))
+    counts = {"bare_rows": total_where(is_bare, "cadets"), "qualified_rows": total_where(~is_bare, "cadets")}
+    judged = attach_aggregates(parted, parted, "bare", has_one=F.min(given) == F.max(given), **counts)
+    is_stray = F.col("has_one") & _is_slip("qualified_rows", "bare_rows")
+    judged = judged.withColumn("qualifier", F.when(is_stray, "").otherwise(F.col("qualifier")))
+    return judged.select(*colleges.columns, F.concat_ws(" ", "bare", given).alias("spelling"), "qualifier")
 
 
 def _unambiguous(links: DataFrame, kind: str) -> DataFrame:
@@ -88,7 +111,7 @@ def _shortenings(names: DataFrame) -> DataFrame:
     full, length = F.col("full_form"), F.length("full_form")
     longer = names.toDF("full_form", "full_rows")
 
-    cuts = longer.withColumn("cut", F.explode(F.sequence(F.ceil(length / 2).cast("int"), length)))
+    cuts = longer.withColumn("cut", F.explode(F.sequence(F.lit(1), length)))
     cuts = cuts.filter(F.col("cut").between(MIN_SPELLING_LENGTH, length - 1))
     starts = lookup(cuts.withColumn("spelling", F.left(full, F.col("cut"))), names, "spelling", "inner")
     # "North College" is a name of its own beside "North College of Arts", unless it is as rare as a typo.
@@ -96,9 +119,7 @@ def _shortenings(names: DataFrame) -> DataFrame:
     starts = materialize(starts.filter(~ends_a_word | _is_slip("spelling_rows", "full_rows")))
 
     complete = lookup(longer, starts.select(F.col("spelling").alias("full_form")).distinct(), "full_form", "left_anti")
-    major_words = F.filter(F.split(full, " "), lambda word: ~word.isin(*MINOR_WORDS))
-    initials = F.array_join(F.transform(major_words, lambda word: word.substr(1, 1)), "")
-    acronyms = complete.withColumn("spelling", initials).filter(F.length("spelling") > 1)
+    acronyms = complete.withColumn("spelling", _initials(full)).filter(F.length("spelling") > 1)
     truncations = _unambiguous(lookup(starts, complete, "full_form", "left_semi"), "truncation")
     abbreviations = _unambiguous(lookup(acronyms, names, "spelling", "left_semi"), "abbreviation")
     return dedup_by_order(truncations.unionByName(abbreviations), ["spelling"], ["shortening"])
@@ -118,14 +139,13 @@ def canonical_college_names(spark: SparkSession, source: str) -> DataFrame:
     """
     registered = silver.winners(Tables(spark, source)[s.RAW_REGISTRATION], s.RAW_REGISTRATION)
     colleges = summarize(registered, [F.trim("college").alias("college")], cadets=F.count("*"))
-    colleges = colleges.filter(F.col("college") != "").withColumn("spelling", _college_form(F.col("college")))
-    colleges = materialize(colleges)
+    colleges = materialize(_with_spellings(colleges.filter(F.col("college") != "")))
 
-    forms = summarize(colleges, ["spelling"], spelling_rows=F.sum("cadets"))
+    forms = summarize(colleges, ["spelling"], spelling_rows=F.sum("cadets"), qualifier=F.max("qualifier"))
     long_enough = forms.filter(F.length("spelling") >= MIN_SPELLING_LENGTH)
-    typos = nearest_common(long_enough, [], _is_slip("spelling_rows", "suggestion_rows"))
+    typos = nearest_common(long_enough, ["qualifier"], _is_slip("spelling_rows", "suggestion_rows"))
     typos = materialize(typos.select("spelling", "suggestion"))
-    shortenings = _shortenings(lookup(forms, typos, "spelling", "left_anti"))
+    shortenings = _shortenings(lookup(forms.drop("qualifier"), typos, "spelling", "left_anti"))
     commonest = dedup_by_order(colleges, ["spelling"], [F.desc("cadets"), "college"])
 
     corrected = lookup(colleges, typos, "spelling").withColumn("spelling", F.coalesce("suggestion", "spelling"))

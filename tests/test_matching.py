@@ -24,6 +24,14 @@ def test_college_spellings_merge_only_where_the_reading_is_clear(spark, tmp_path
         ("Lakeside Institute ofTechnology", lake, "typo", 1),
         ("Lakeside Institute of Techn", lake, "truncation", 20),
         ("Lakeside Institute", lake, "truncation", 1),
+        ("Lakeside Institute o", lake, "truncation", 2),
+        ("Lakesi", lake, "truncation", 4),
+        (f"{lake} (L.I.T.)", lake, "variant", 30),
+        ("Government College (Boys)", "Government College (Boys)", "canonical", 50),
+        ("Government College (Girls)", "Government College (Girls)", "canonical", 40),
+        ("Govt. College (Girls)", "Government College (Girls)", "variant", 3),
+        ("Oak School (North)", "Oak School (North)", "canonical", 90),
+        ("Oak School (South)", "Oak School (South)", "canonical", 2),
         ("L.I.T.", lake, "abbreviation", 80),
         ("Marden College", "Marden College", "canonical", 200),
         ("Morden College", "Morden College", "canonical", 15),
@@ -66,6 +74,23 @@ def test_golden_records_merge_one_person_and_keep_relatives_apart(spark, tmp_pat
     assert_rows(camps.select("dli_number", "booked_key"), [("new", "script"), ("twin",) * 2, ("unregistered",) * 2])
 
 
+def test_a_family_email_joins_no_siblings_and_many_keys_make_no_placeholder(spark, tmp_path):
+    family = {"mother_name": "Mira Rao", "email": "rao@mail.example"}
+    rows = [
+        person("sister", "Asha Rao", "2003-01-01", **family),
+        person("sister again", "Asha Rau", None, **family),
+        person("brother", "Vikram Rao", "2006-01-01", **family),
+        person("twin", "Nikhil Rao", "2006-01-01", **family),
+        person("elm", "Cyrus Elm", email="cy@mail.example"),
+        person("elm initials", "C. Elm", email="cy@mail.example"),
+        *(person(f"often {n}", "Di Ash", None, aadhaar_number="111122223333") for n in range(25)),
+        *(person(f"stranger{n}", f"Name {n}", aadhaar_number="000000000000") for n in range(25)),
+    ]
+    source = write_source(tmp_path, registration=rows)
+    golden = matching.cadet_golden_records(spark, source).filter("merged_keys > 1")
+    assert_rows(golden.select("dli_number", "merged_keys"), [("sister", 2), ("elm", 2), ("often 0", 25)])
+
+
 def test_golden_records_recover_planted_repeat_enrolments(spark, tmp_path):
     draw = random.Random(11)
 
