@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from musterbook.functions.literals import mapped
 from musterbook.functions.text import digits
 
-_MAX_PRECISION = 38
-
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The quotient of two counts as a decimal, rounded half up; null for a zero denominator.
@@ -30,21 +28,30 @@ def rounded_percentage(part: Column, whole: Column) -> Column:
 
 
 def rounded_mean(column: Column, places: int) -> Column:
-    """Aggregate: the exact mean of non-negative decimals with ``places`` places, rounded half up."""
+    """Aggregate: the exact mean of decimals with ``places`` places, rounded half away from zero."""
     scale = 10**places
-    return rounded_ratio(F.sum((column * scale).cast("bigint")), F.count(column) * scale, places)
+    total = F.sum((column * scale).cast("bigint"))
+    return F.signum(total).cast("int") * rounded_ratio(F.abs(total), F.count(column) * scale, places)
 
 
-def key_number(key: Column | str, exponent: int, places: int) -> Column:
-    """All digits of a key as one number, divided by ``10 ** exponent`` and rounded half up to ``places``.
+def key_number(key: Column | str, dropped: int) -> Column:
+    """All digits of a key as one number, divided by ``10 ** dropped`` and rounded half up, as text of any length.
 
-    A key without digits gives 0 and a null key null. A number that no decimal holds gives the largest one.
+    A key without digits gives 0 and a null key null.
     """
-    kind = f"decimal({_MAX_PRECISION},{places})"
-    padded = F.concat(F.lit("0" * (exponent + 1)), digits(key))
-    pointed = F.overlay(padded, F.lit("."), F.length(padded) - exponent + 1, 0)
-    largest = F.lit("9" * (_MAX_PRECISION - places) + "." + "9" * places).cast(kind)
-    return F.when(F.isnotnull(key), F.coalesce(pointed.try_cast(kind), largest))
+    padded = F.concat(F.lit("0" * (dropped + 1)), digits(key))
+    whole = F.left(padded, F.length(padded) - dropped)
+    # Adding 1 raises the last digit that is not a nine, and turns the nines after it into zeros.
+    stem = F.rtrim(whole, F.lit("9"))
+    raised = F.overlay(stem, F.translate(F.right(stem, F.lit(1)), "012345678", "123456789"), F.length(stem))
+    rounded = F.when(F.right(padded, F.lit(dropped)) >= "5", F.rpad(raised, F.length(whole), "0")).otherwise(whole)
+    return F.regexp_replace(rounded, "^0+(?=.)", "")
+
+
+def in_numeric_order(number: Column) -> Column:
+    """A text that sorts as the non-negative whole number does, which may itself be text: by length, then by digits."""
+    text = number.cast("string")
+    return F.concat(F.lpad(F.length(text).cast("string"), 10, "0"), text)
 
 
 def label_by_last_digit(key: Column | str, labels: Mapping[int, str], default: str) -> Column:

@@ -7,12 +7,15 @@ from musterbook.incremental.attendance import (
 )
 from musterbook.incremental.postings import unit_history, unit_roster_upsert
 from musterbook.incremental.registrations import dim_cadet_upsert
+from musterbook.incremental.star import gold_incremental_refresh, warehouse_delivery_load
 
 __all__ = [
     "annual_metrics_incremental",
     "attendance_incremental_merge",
     "dim_cadet_upsert",
+    "gold_incremental_refresh",
     "regrade_impact",
     "unit_history",
     "unit_roster_upsert",
+    "warehouse_delivery_load",
 ]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook import schemas as s
+from musterbook.functions.slices import by_key_range
 from musterbook.operators.dedup import dedup_by_order
 from musterbook.operators.shaping import drop_null_keys, union_all
 from musterbook.operators.windows import SplitWindow, following, previous, running_total
@@ -13,6 +14,7 @@ from musterbook.plans import silver
 from musterbook.plans.lineage import Tables
 from musterbook.schemas import Table
 from musterbook.sources.layers import Load, Warehouse
+from musterbook.sources.scratch import materialize
 
 ROSTER = Table(
     "unit_roster",
@@ -20,6 +22,8 @@ ROSTER = Table(
     key=("dli_number",),
     defaults={"update_id": None, "changed_at": None},
     stamps=("updated_date",),
+    slicing=by_key_range("dli_number"),
+    order_by=("dli_number",),
 )
 HISTORY = Table(
     "unit_history",
@@ -46,9 +50,9 @@ def merge_notices(load: Load, notices: DataFrame) -> None:
     """Apply each cadet's latest notice to the stored roster, unless the roster already reflects a later one."""
     notices = _cleaned(notices)
     latest = dedup_by_order(notices, ["dli_number"], [_recency().desc()])
-    applied = load.read(ROSTER, near=notices).select("dli_number", _recency().alias("applied"))
+    applied = load.read_near(ROSTER, notices).select("dli_number", _recency().alias("applied"))
     compared = latest.join(applied, "dli_number", "left")
-    load.merge(ROSTER, compared.filter(F.isnull("applied") | (_recency() > F.col("applied"))))
+    load.merge(ROSTER, materialize(compared.filter(F.isnull("applied") | (_recency() > F.col("applied")))))
 
 
 def _in_batches(notices: DataFrame, batches: int) -> list[DataFrame]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import lookup
-from musterbook.operators.shaping import labelled_union
+from musterbook.operators.shaping import labelled_union, literal_table
 
 
 def summarize(rows: DataFrame, by: Sequence[Column | str], /, **measures: Column) -> DataFrame:
@@ -40,5 +40,7 @@ def star_query(
 
 def row_count_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name`` and ``record_count`` of each table, 0 for an empty one."""
-    counts = {name: summarize(rows, [], record_count=F.count("*")) for name, rows in tables.items()}
-    return labelled_union(counts, "table_name")
+    spark = next(iter(tables.values())).sparkSession
+    none = literal_table(spark, "table_name string, weight int", [(name, 0) for name in tables])
+    rows = labelled_union({name: rows.select(F.lit(1).alias("weight")) for name, rows in tables.items()}, "table_name")
+    return summarize(rows.union(none), ["table_name"], record_count=F.sum("weight"))

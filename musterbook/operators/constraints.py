@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,18 +12,42 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.aggregates import summarize, total_where
 from musterbook.operators.joins import lookup
+from musterbook.operators.shaping import labelled_union
 
 
 class IntegrityError(Exception):
     """A table breaks a constraint that it must meet to be published."""
 
 
-def key_faults(rows: DataFrame, key: Sequence[str], nullable: bool = False) -> DataFrame:
-    """The key values that are repeated or, unless ``nullable``, partly null, with their ``row_count``."""
-    faulty = F.col("row_count") > 1
-    if not nullable:
-        faulty = F.greatest(faulty, *map(F.isnull, key))
-    return summarize(rows, key, row_count=F.count("*")).filter(faulty)
+def key_faults(keys: Mapping[str, DataFrame], nullable: Collection[str] = ()) -> DataFrame:
+    """For each named frame of key columns that has any, the ``count`` of repeated or partly null values.
+
+    Nulls are allowed in the keys named in ``nullable``.
+    """
+
+    def as_texts(rows: DataFrame) -> DataFrame:
+        return rows.select(F.array(*(F.col(name).cast("string") for name in rows.columns)).alias("value"))
+
+    values = labelled_union({name: as_texts(rows) for name, rows in keys.items()}, "key")
+    has_null = F.isnull(F.sort_array("value")[0])
+    faulty = (F.col("rows") > 1) | (has_null & ~F.col("key").isin(*nullable))
+    return summarize(values, ["key", "value"], rows=F.count("*")).filter(faulty).groupBy("key").count()
+
+
+def gapless_keys(keys: Mapping[str, DataFrame]) -> set[str]:
+    """The names of the one-column frames that hold each number from 1 to their row count once.
+
+    Their hashes then combine to the same 64 bits as those of the plain numbers, which takes no shuffle of rows.
+    """
+
+    def fingerprints(frames: Mapping[str, DataFrame]) -> set[tuple[str, int, int]]:
+        numbers = labelled_union({name: rows.toDF("number") for name, rows in frames.items()}, "name")
+        bits = F.bit_xor(F.xxhash64(F.col("number").cast("bigint")))
+        return set(map(tuple, summarize(numbers, ["name"], rows=F.count("*"), bits=bits).collect()))
+
+    found = fingerprints(keys) if keys else set()
+    ranges = {name: keys[name].sparkSession.range(1, rows + 1, 1, rows // 2**26 + 1) for name, rows, _ in found}
+    return {name for name, _, _ in found & fingerprints(ranges)} if found else set()
 
 
 def link_counts(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:

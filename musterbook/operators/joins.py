@@ -8,9 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The key filter of ``probable_matches`` has at most this many 64-bit words.
-_FILTER_WORDS = 2**21
-
 
 def lookup(
     rows: DataFrame,
@@ -68,21 +65,3 @@ def attach_aggregates(
     """Add aggregates over each row's children; null without any. Children are reduced before they move."""
     summary = children.groupBy(on).agg(*(value.alias(name) for name, value in aggregates.items()))
     return lookup(rows, summary, on)
-
-
-def probable_matches(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """All rows whose key occurs in ``wanted``, and a few others, without shuffling ``rows``.
-
-    A batch of changes is often too large to broadcast and yet tiny beside the stored table. Its keys are
-    folded into a blocked Bloom filter of bounded size (Putze, Sanders and Singler, 2007), which is broadcast
-    in its place. A larger batch only lets more unrelated rows through. Null matches null.
-    """
-    digest = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(digest, 18), F.lit(_FILTER_WORDS))
-    positions = (F.shiftright(digest, offset).bitwiseAND(63).cast("int") for offset in (0, 6, 12))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), p) for p in positions))
-
-    _require_same_types(rows, wanted, on)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = F.col("_bits").bitwiseAND(bits) == bits
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & all_set, "left_semi")

@@ -17,6 +17,7 @@ from musterbook.plans.loads import (
     silver_registration,
     silver_unit,
 )
+from musterbook.plans.maintenance import warehouse_layout, warehouse_vacuum
 from musterbook.plans.refresh import (
     bronze_load,
     csv_ingest,
@@ -47,5 +48,7 @@ __all__ = [
     "silver_registration",
     "silver_strict_publish",
     "silver_unit",
+    "warehouse_layout",
     "warehouse_refresh",
+    "warehouse_vacuum",
 ]

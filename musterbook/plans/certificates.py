@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from musterbook import rules
 from musterbook.functions.labels import label_key, map_synonyms
 from musterbook.functions.literals import mapped
-from musterbook.functions.numbers import band, key_number, label_by_last_digit, rounded_ratio
+from musterbook.functions.numbers import band, in_numeric_order, key_number, label_by_last_digit, rounded_ratio
 from musterbook.operators.joins import attach_aggregates, lookup
 from musterbook.operators.ranking import cohort_percent_rank
 from musterbook.operators.shaping import append_copies, tidy
@@ -68,10 +68,11 @@ def grade_on_curve(repaired: DataFrame, annual_attendance: DataFrame) -> DataFra
     cadet key, which is repeatable and, for real keys, above every share.
     """
     share = rounded_ratio(F.col("present_count"), F.col("records"), rules.SCORE_PLACES)
-    shares = annual_attendance.select("dli_number", F.col("year").alias("passing_year"), share.alias("score"))
-    stand_in = key_number("dli_number", rules.KEY_SCORE_EXPONENT, rules.SCORE_PLACES)
+    points = (share * 10**rules.SCORE_PLACES).cast("bigint").cast("string")
+    shares = annual_attendance.select("dli_number", F.col("year").alias("passing_year"), points.alias("score"))
+    stand_in = key_number("dli_number", dropped=rules.KEY_SCORE_EXPONENT - rules.SCORE_PLACES)
     scored = lookup(repaired, shares, ["dli_number", "passing_year"])
-    scored = scored.withColumn("score", F.coalesce("score", stand_in))
+    scored = scored.withColumn("score", in_numeric_order(F.coalesce("score", stand_in)))
     ranked = cohort_percent_rank(scored, ["passing_year"], "score", "percent_rank")
     return ranked.withColumn("grade", curve_grade(F.col("passing_year"), F.col("percent_rank")))
 

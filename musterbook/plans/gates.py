@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.operators.aggregates import summarize
 from musterbook.operators.constraints import (
     Fault,
     IntegrityError,
     faults_shown,
     faulty_rows,
+    gapless_keys,
     key_faults,
     link_counts,
     null_faults,
@@ -21,27 +24,63 @@ from musterbook.operators.constraints import (
 from musterbook.operators.dedup import repeated_keys
 from musterbook.operators.joins import lookup
 from musterbook.operators.shaping import labelled_union, literal_table, union_all
-from musterbook.schemas import FINDINGS, SILVER, WIDTHS, Link, Table
-from musterbook.sources.layers import Load, Snapshot
+from musterbook.schemas import DIM_CADET, FINDINGS, SILVER, STAR_LINKS, WIDTHS, Link, Table
+from musterbook.session import concurrently
+from musterbook.sources.layers import SLICE, Load, Snapshot
 
 log = logging.getLogger(__name__)
 
 
+def check(load: Load, tables: Sequence[Table]) -> None:
+    """Raise on a broken key or cadet link of these tables, and record what else is wrong with them."""
+    checks = [partial(require_keys, load, tables), partial(record_findings, load, tables)]
+    if linked := [link.table for link in STAR_LINKS if link.parent is DIM_CADET and link.table in tables]:
+        checks.append(partial(require_own_cadets, load, linked))
+    concurrently(load.spark, checks)
+
+
 def require_keys(layer: Snapshot, tables: Sequence[Table]) -> None:
-    """Raise unless every primary key is filled and unique, and every natural key unique."""
-    faults = {}
-    for table in tables:
-        rows = layer.read(table)
-        faults[f"{table.name}({', '.join(table.key)})"] = key_faults(rows, table.key).select()
-        if table.natural_key:
-            name = f"{table.name}({', '.join(table.natural_key)})"
-            faults[name] = key_faults(rows, table.natural_key, nullable=True).select()
-    broken = labelled_union(faults, "key").groupBy("key").count().collect()
-    if broken:
+    """Raise unless every primary key is filled and unique, and every natural key unique.
+
+    Surrogate keys that run from 1 without gaps are recognized without a shuffle. All other keys share one.
+    """
+    rows = layer.read_all(tables)
+    sound = gapless_keys({t.name: rows[t.name].select(t.surrogate_key) for t in tables if t.surrogate_key})
+
+    def named(table: Table, key: Sequence[str]) -> tuple[str, DataFrame]:
+        return f"{table.name}({', '.join(key)})", rows[table.name].select(*key)
+
+    primary = dict(named(table, table.key) for table in tables if table.name not in sound)
+    natural = dict(named(table, table.natural_key) for table in tables if table.natural_key)
+    if broken := key_faults(primary | natural, nullable=natural).collect():
         details = "; ".join(f"{key}: {count}" for key, count in sorted(broken))
         raise IntegrityError(f"null or repeated key values in {details}")
 
 
+def require_own_cadets(layer: Snapshot, tables: Sequence[Table]) -> None:
+    """Raise unless each row's ``cadet_id`` is that of its own ``dli_number``, or null if the dimension lacks that."""
+    pair = ["dli_number", "cadet_id"]
+    links = labelled_union({table.name: layer.read(table).select(*pair) for table in tables}, "table_name")
+    own = layer.read(DIM_CADET).select("dli_number", F.col("cadet_id").alias("own_id"))
+    used = lookup(summarize(links, ["table_name", *pair], rows=F.count("*")), own, "dli_number")
+    wrong = used.filter(~F.col("cadet_id").eqNullSafe(F.col("own_id")))
+    if broken := summarize(wrong, ["table_name"], rows=F.sum("rows")).collect():
+        details = "; ".join(f"{name}.cadet_id: {count}" for name, count in sorted(broken))
+        raise IntegrityError(f"rows that do not point to their own cadet in {details}")
+
+
+def require_layout(layer: Snapshot, tables: Sequence[Table]) -> None:
+    """Raise unless every row lies in the folder of its slice, and reading one slice lists no file of another."""
+    strays = labelled_union({table.name: layer.misplaced_rows(table).select() for table in tables}, "table_name")
+    broken = {row.table_name for row in strays.distinct().collect()}
+    for table in tables:
+        number = max(layer.slices(table) - {None}, default=0)
+        if any(f"/{SLICE}={number}/" not in file for file in layer.read(table, slices=[number]).inputFiles()):
+            broken.add(table.name)
+    if broken:
+        raise IntegrityError(f"slices are mixed in {', '.join(sorted(broken))}")
+
+
 def require_links(layer: Snapshot, links: Sequence[Link]) -> DataFrame:
     """Count null and dangling rows per link. Raise if an enforced link dangles, and warn of the others."""
 
@@ -84,7 +123,7 @@ def findings(rows: DataFrame, table: Table) -> DataFrame:
         return F.struct(*fields)
 
     faults = _tolerated_faults(table)
-    row_key = F.concat_ws("/", *(table.natural_key or table.key[:1]))
+    row_key = F.concat_ws("/", *(table.key[:1] if table in SILVER else table.identity))
     found = faulty_rows(rows, faults).select(F.lit(table.name), row_key, F.inline(faults_shown(faults, details)))
     return found.toDF(*FINDINGS.columns)
 

@@ -188,14 +188,15 @@ def cadet_keys(registration: DataFrame) -> DataFrame:
     return surrogate_keys(registration.select("dli_number"), "cadet_id", DIM_CADET.natural_key)
 
 
-def assign_keys(rows: DataFrame, table: Table, cadet_ids: DataFrame) -> DataFrame:
-    """Add the surrogate keys that a gold table declares and its rows still lack.
+def link_cadets(rows: DataFrame, cadet_ids: DataFrame) -> DataFrame:
+    """Add ``cadet_id``, unless the rows have it, and ``is_registered``. Rows of unregistered cadets stay."""
+    linked = rows if "cadet_id" in rows.columns else lookup(rows, cadet_ids, "dli_number")
+    return linked.withColumn("is_registered", indicator(F.isnotnull("cadet_id")))
 
-    Facts of unregistered cadets stay, with a null ``cadet_id``.
-    """
+
+def assign_keys(rows: DataFrame, table: Table, cadet_ids: DataFrame) -> DataFrame:
+    """Add the surrogate keys that a gold table declares and its rows still lack."""
     (key,) = table.key
     if key != "cadet_id" and key not in rows.columns:
         rows = surrogate_keys(rows, key, table.natural_key)
-    if "cadet_id" in table.columns:
-        rows = lookup(rows, cadet_ids, "dli_number").withColumn("is_registered", indicator(F.isnotnull("cadet_id")))
-    return rows
+    return link_cadets(rows, cadet_ids) if "cadet_id" in table.columns else rows

@@ -24,7 +24,7 @@ class Tables:
     serves a loaded warehouse and a first look at raw data. Gold tables derived on the fly lack surrogate keys.
 
     Args:
-        silver, gold: snapshots or open loads to read in place of the folder's own layers.
+        bronze, silver, gold: snapshots or open loads to read in place of the folder's own layers.
     """
 
     def __init__(
@@ -33,18 +33,16 @@ class Tables:
         folder: str,
         as_of: date = rules.AS_OF,
         *,
+        bronze: Snapshot | None = None,
         silver: Snapshot | None = None,
         gold: Snapshot | None = None,
     ):
         self.spark = spark
         self.as_of = as_of
         self._folder = folder
-        warehouse = Warehouse(spark, folder)
-        self._layers = {
-            **dict.fromkeys(s.FEEDS, warehouse.bronze.snapshot()),
-            **dict.fromkeys(s.SILVER, silver or warehouse.silver.snapshot()),
-            **dict.fromkeys(s.GOLD, gold or warehouse.gold.snapshot()),
-        }
+        chosen = zip((bronze, silver, gold), Warehouse(spark, folder).snapshots(), s.LAYERS.values())
+        self._layers = {table: given or own for given, own, tables in chosen for table in tables}
+        self._layers[s.FACT_YEARS] = self._layers[s.FCT_ATTENDANCE]
         self._derived: dict[Table, DataFrame] = {}
 
     def __getitem__(self, table: Table) -> DataFrame:
@@ -57,6 +55,14 @@ class Tables:
     def is_stored(self, table: Table) -> bool:
         return table in self._layers and self._layers[table].has(table)
 
+    def folders(self, table: Table) -> list[str]:
+        """The folders in which a table of a layer is stored."""
+        return self._layers[table].folders(table)
+
+    def provide(self, table: Table, rows: DataFrame) -> None:
+        """Use these rows for a table that would otherwise be derived."""
+        self._derived[table] = rows
+
     def derive(self, table: Table) -> DataFrame:
         """Build a table afresh from the tables below it. A raw table is read from the folder."""
         if table in _DERIVATIONS:
@@ -95,6 +101,9 @@ _DERIVATIONS: dict[Table, Callable[[Tables], DataFrame]] = {
     s.ATTENDANCE: lambda t: silver.clean_attendance(t[s.RAW_ATTENDANCE], t[s.POSTINGS]),
     s.RANKS: lambda t: silver.clean_ranks(t[s.RAW_RANKS], t[s.POSTINGS]),
     s.ANNUAL_ATTENDANCE: lambda t: gold.annual_attendance(t[s.ATTENDANCE]),
+    s.FACT_YEARS: lambda t: (
+        gold.annual_attendance(t[s.FCT_ATTENDANCE]) if t.is_stored(s.FCT_ATTENDANCE) else t[s.ANNUAL_ATTENDANCE]
+    ),
     s.CERTIFICATES: lambda t: certificates.clean_certificates(
         t[s.RAW_CERTIFICATES], t[s.POSTINGS], t[s.ANNUAL_ATTENDANCE]
     ),

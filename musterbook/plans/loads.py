@@ -6,8 +6,9 @@ replaced, and the new ones are stamped with the load time.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,11 @@ from musterbook.plans import certificates, gates, gold
 from musterbook.plans.lineage import Tables
 from musterbook.plans.refresh import write_gold_table
 from musterbook.schemas import Table
-from musterbook.sources.layers import Warehouse
+from musterbook.session import concurrently
+from musterbook.sources.layers import Snapshot, Warehouse
+from musterbook.sources.scratch import materialize
 
-CLUSTERED_ATTENDANCE = replace(
-    s.FCT_ATTENDANCE,
-    name="fct_attendance_by_month",
-    ddl=f"{s.FCT_ATTENDANCE.ddl}, year int, month int",
-    partition_by=("year", "month"),
-)
+_LINKED_TO_CADETS = [link.table for link in s.STAR_LINKS if link.parent is s.DIM_CADET]
 
 
 def _load_silver(spark: SparkSession, source: str, target: str | None, table: Table) -> DataFrame:
@@ -34,23 +32,41 @@ def _load_silver(spark: SparkSession, source: str, target: str | None, table: Ta
         return load.replace(table, Tables(spark, source).derive(table))
 
 
-def _cadet_ids(tables: Tables) -> DataFrame:
-    """The keys of the stored cadet dimension, or else those that it will get."""
-    if tables.is_stored(s.DIM_CADET):
-        return tables[s.DIM_CADET].select("cadet_id", "dli_number")
-    return gold.cadet_keys(tables[s.REGISTRATION])
+def load_gold_tables(
+    spark: SparkSession, source: str, target: str | None, chosen: Sequence[Table], as_of: date = rules.AS_OF
+) -> Snapshot:
+    """Load some gold tables in one step.
+
+    Loading the cadet dimension numbers the cadets afresh, so every stored table that depends on them is loaded again
+    with it. Other tables take the keys of the stored dimension, or else those that it will get.
+    """
+    with Warehouse(spark, target).gold.load() as load:
+        tables = Tables(spark, source, as_of, gold=load)
+        if s.DIM_CADET in chosen:
+            chosen = [*chosen, *(t for t in (*s.FACTS, *s.SUMMARIES) if load.has(t) and t not in chosen)]
+        if s.DIM_CADET in chosen or not load.has(s.DIM_CADET):
+            cadet_ids = gold.cadet_keys(tables[s.REGISTRATION])
+        else:
+            cadet_ids = load.read(s.DIM_CADET).select("cadet_id", "dli_number")
+        if len(chosen) > 1:
+            shared = [partial(materialize, cadet_ids), partial(tables.reuse, s.ANNUAL_ATTENDANCE)]
+            cadet_ids, _ = concurrently(spark, shared)
+        elif s.UNIT_SUMMARY in chosen and (published := Tables(spark, source)).is_stored(s.ANNUAL_METRICS):
+            # The stored metrics hold every percentage that this summary needs.
+            tables.provide(s.ANNUAL_ATTENDANCE, published[s.ANNUAL_METRICS])
+
+        concurrently(spark, (partial(write_gold_table, load, tables, table, cadet_ids) for table in chosen))
+        if s.DIM_CADET in chosen and (linked := [table for table in chosen if table in _LINKED_TO_CADETS]):
+            gates.require_own_cadets(load, linked)
+        if reported := [table for table in chosen if table.required or table.bounded]:
+            gates.record_findings(load, reported)
+    return load
 
 
 def _load_gold(
     spark: SparkSession, source: str, target: str | None, table: Table, as_of: date = rules.AS_OF
 ) -> DataFrame:
-    with Warehouse(spark, target).gold.load() as load:
-        tables = Tables(spark, source, as_of, gold=load)
-        cadet_ids = gold.cadet_keys(tables[s.REGISTRATION]) if table is s.DIM_CADET else _cadet_ids(tables)
-        stored = write_gold_table(load, tables, table, cadet_ids)
-        if table.required or table.bounded:
-            gates.record_findings(load, [table])
-        return stored
+    return load_gold_tables(spark, source, target, [table], as_of).read(table)
 
 
 def silver_registration(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -92,8 +108,8 @@ def certificate_year_repair(spark: SparkSession, source: str) -> DataFrame:
 def dim_cadet(spark: SparkSession, source: str, target: str | None = None, as_of: date = rules.AS_OF) -> DataFrame:
     """Load the cadet dimension: registration, posting, current rank, certificates and activity counters.
 
-    Cadets are numbered afresh, so facts loaded earlier must be loaded again. Cadets without a name stay, and
-    are listed in the layer's ``findings``.
+    Cadets are numbered afresh, and the stored facts and summaries are loaded again in the same step. Cadets without
+    a name stay, and are listed in the layer's ``findings``.
     """
     return _load_gold(spark, source, target, s.DIM_CADET, as_of)
 
@@ -134,18 +150,11 @@ def agg_unit_summary(spark: SparkSession, source: str, target: str | None = None
 def clustered_fact_write(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the attendance fact so that filters on date or cadet read little of it, and summarize each month.
 
-    Months are folders, and a month's files hold sorted, consecutive ranges of cadets, which Parquet's
-    statistics let a reader skip. The ranges also run over the row id, so a hot cadet spans several files.
+    Months are folders, and each file is sorted by cadet and date, so that Parquet's statistics let a reader skip most
+    of it. This is the fact that all other jobs read.
     """
-    tables = Tables(spark, source)
-    facts = tables[s.FCT_ATTENDANCE]
-    if not tables.is_stored(s.FCT_ATTENDANCE):
-        facts = gold.assign_keys(facts, s.FCT_ATTENDANCE, _cadet_ids(tables))
-    layout = ["year", "month", "dli_number", "parade_date", "attendance_id"]
-    dated = facts.withColumns({"year": F.year("parade_date"), "month": F.month("parade_date")})
-    with Warehouse(spark, target).mart("attendance_by_month").load() as load:
-        stored = load.replace(CLUSTERED_ATTENDANCE, dated.repartitionByRange(*layout).sortWithinPartitions(*layout))
-
+    stored = fct_attendance(spark, source, target)
+    stored = stored.withColumns({"year": F.year("parade_date"), "month": F.month("parade_date")})
     span = {"first_date": F.min("parade_date"), "last_date": F.max("parade_date")}
     return summarize(
         summarize(stored, ["year", "month", "dli_number"], row_count=F.count("*"), **span),

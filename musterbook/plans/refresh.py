@@ -7,7 +7,7 @@ scratch warehouse.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -18,61 +18,90 @@ from musterbook import rules
 from musterbook import schemas as s
 from musterbook.functions.literals import mapped
 from musterbook.operators.aggregates import row_count_report
+from musterbook.operators.joins import enrich
 from musterbook.operators.shaping import labelled_union, union_all
-from musterbook.plans import bronze, gates, gold
+from musterbook.plans import bronze, gates, gold, silver
 from musterbook.plans.lineage import Tables
 from musterbook.schemas import Table
 from musterbook.session import concurrently
-from musterbook.sources.layers import Load, Warehouse
+from musterbook.sources.layers import Load, Snapshot, Warehouse
 from musterbook.sources.scratch import materialize
 
 VIOLATIONS = Table("violations", "table_name string, row_key string, reasons array<string>, row string")
 
+# The mark under which gold lists the folders of silver attendance that its fact reflects.
+FOLLOWED_ATTENDANCE = "attendance_folders"
 
-def write_silver(load: Load, source: str) -> None:
-    """Write the six silver tables. Each is built on the written form of those it depends on."""
-    tables = Tables(load.spark, source, silver=load)
 
-    def write(*chain: Table) -> None:
+def in_silver_order(spark: SparkSession, step: Callable[[Table], object]) -> None:
+    """Run a step for each silver table, after those that it depends on and beside the others."""
+
+    def run(*chain: Table) -> None:
         for table in chain:
-            load.replace(table, tables.derive(table))
+            step(table)
+
+    def posted() -> None:
+        step(s.POSTINGS)
+        concurrently(spark, [partial(run, s.ATTENDANCE, s.CERTIFICATES), partial(run, s.RANKS)])
+
+    concurrently(spark, [posted, partial(run, s.REGISTRATION), partial(run, s.CAMPS)])
+
 
-    write(s.POSTINGS)
-    chains = [(s.ATTENDANCE, s.CERTIFICATES), (s.RANKS,), (s.REGISTRATION,), (s.CAMPS,)]
-    concurrently(load.spark, (partial(write, *chain) for chain in chains))
+def write_silver(load: Load, tables: Tables, chosen: Sequence[Table] = s.SILVER) -> None:
+    """Write silver tables. ``tables`` must read the load, so that each is built on the written form of the others."""
+    in_silver_order(load.spark, lambda table: table in chosen and load.replace(table, tables.derive(table)))
 
 
 def write_gold_table(load: Load, tables: Tables, table: Table, cadet_ids: DataFrame) -> DataFrame:
-    """Derive one gold table, give it its keys and write it."""
-    rows = tables.derive(table)
-    # Numbering reads its input twice, and a summary is far cheaper to store than to compute again.
-    rows = materialize(rows) if table in s.SUMMARIES else rows
+    """Derive one gold table, give it its keys and write it.
+
+    Numbering reads its input twice, so rows that took a large shuffle to make are stored first.
+    """
+    if table is s.FCT_ATTENDANCE and not tables.is_stored(s.ATTENDANCE):
+        # Cleaning joins the postings anyway, and takes the cadet's id along.
+        postings = enrich(tables[s.POSTINGS], "dli_number", cadet_ids)
+        entries = silver.clean_attendance(tables[s.RAW_ATTENDANCE], postings, "cadet_id")
+        rows = gold.attendance_facts(materialize(entries))
+    else:
+        rows = materialize(tables.derive(table)) if table in s.SUMMARIES else tables.derive(table)
     return load.replace(table, gold.assign_keys(rows, table, cadet_ids))
 
 
-def write_gold(load: Load, source: str, as_of: date) -> None:
-    """Write the eleven gold tables from the silver tables of ``source``."""
-    tables = Tables(load.spark, source, as_of)
-    number_cadets = partial(materialize, gold.cadet_keys(tables[s.REGISTRATION]))
-    cadet_ids, _ = concurrently(load.spark, [number_cadets, partial(tables.reuse, s.ANNUAL_ATTENDANCE)])
-    concurrently(load.spark, (partial(write_gold_table, load, tables, table, cadet_ids) for table in s.GOLD))
+def write_gold(load: Load, tables: Tables) -> None:
+    """Write the eleven gold tables from stored silver ones."""
+    cadet_ids = materialize(gold.cadet_keys(tables[s.REGISTRATION]))
+    counting = (s.DIM_CADET, *s.SUMMARIES)
+
+    def write(chosen: Iterable[Table]) -> None:
+        concurrently(load.spark, (partial(write_gold_table, load, tables, table, cadet_ids) for table in chosen))
+
+    def count_and_write() -> None:
+        tables.provide(s.ANNUAL_ATTENDANCE, load.replace(s.FACT_YEARS, tables[s.ANNUAL_ATTENDANCE]))
+        write(counting)
 
+    concurrently(load.spark, [count_and_write, partial(write, (table for table in s.GOLD if table not in counting))])
+    load.marks[FOLLOWED_ATTENDANCE] = tables.folders(s.ATTENDANCE)
 
-def _check(load: Load, tables: Sequence[Table]) -> None:
-    checks = [partial(gates.require_keys, load, tables), partial(gates.record_findings, load, tables)]
-    if links := [link for link in s.STAR_LINKS if link.enforced and link.table in tables]:
-        checks.append(partial(gates.require_links, load, links))
-    concurrently(load.spark, checks)
+
+def rebuild(tables: Tables, silver_load: Load, gold_load: Load) -> None:
+    """Write and check silver and gold. ``tables`` must read the silver load."""
+
+    def build_gold() -> None:
+        write_gold(gold_load, tables)
+        gates.check(gold_load, s.GOLD)
+
+    write_silver(silver_load, tables)
+    concurrently(tables.spark, [partial(gates.check, silver_load, s.SILVER), build_gold])
 
 
 def _load_silver(load: Load, source: str) -> None:
-    write_silver(load, source)
-    _check(load, s.SILVER)
+    write_silver(load, Tables(load.spark, source, silver=load))
+    gates.check(load, s.SILVER)
 
 
 def _load_gold(load: Load, source: str, as_of: date) -> None:
-    write_gold(load, source, as_of)
-    _check(load, s.GOLD)
+    write_gold(load, Tables(load.spark, source, as_of))
+    gates.check(load, s.GOLD)
 
 
 def with_silver(spark: SparkSession, source: str) -> str:
@@ -81,10 +110,16 @@ def with_silver(spark: SparkSession, source: str) -> str:
         return source
     scratch = Warehouse(spark)
     with scratch.silver.load() as load:
-        write_silver(load, source)
+        write_silver(load, Tables(spark, source, silver=load))
     return scratch.folder
 
 
+def layer_counts(layers: Iterable[Snapshot]) -> DataFrame:
+    """``layer``, ``table_name`` and ``record_count`` of each table of bronze, silver or gold."""
+    counts = {own.layer.name: row_count_report(own.read_all(s.LAYERS[own.layer.name])) for own in layers}
+    return labelled_union(counts, "layer")
+
+
 def bronze_load(spark: SparkSession, feed_folder: str, target: str | None = None) -> DataFrame:
     """Land the six CSV feeds uncleaned in bronze, and report the rows, nulls and text that each table holds."""
     with Warehouse(spark, target).bronze.load() as load:
@@ -115,7 +150,7 @@ def silver_strict_publish(spark: SparkSession, source: str, target: str | None =
     A refused table keeps its earlier version, and the rows at fault are listed in ``violations``.
     """
     with Warehouse(spark, target).silver.load() as load:
-        write_silver(load, source)
+        write_silver(load, Tables(spark, source, silver=load))
         candidates = load.read_all(s.SILVER)
         found = union_all(gates.strict_violations(candidates[table.name], table) for table in s.SILVER)
         refused = dict(load.replace(VIOLATIONS, found).groupBy("table_name").count().collect())
@@ -157,16 +192,14 @@ def warehouse_refresh(
     it rebuilds them, to the same result.
     """
     warehouse = Warehouse(spark, target)
-    layers = {
-        "bronze": (warehouse.bronze, s.FEEDS, partial(bronze.land_files, feed_folder=feed_folder)),
-        "silver": (warehouse.silver, s.SILVER, partial(_load_silver, source=warehouse.folder)),
-        "gold": (warehouse.gold, s.GOLD, partial(_load_gold, source=warehouse.folder, as_of=as_of)),
-    }
-    counts = {}
-    for name, (layer, tables, build) in layers.items():
+    builders = [
+        partial(bronze.land_files, feed_folder=feed_folder),
+        partial(_load_silver, source=warehouse.folder),
+        partial(_load_gold, source=warehouse.folder, as_of=as_of),
+    ]
+    for layer, build in zip(warehouse.layers, builders):
         if run_id is None or layer.snapshot().marks.get("run_id") != run_id:
             with layer.load() as load:
                 build(load)
                 load.marks["run_id"] = run_id
-        counts[name] = row_count_report(layer.snapshot().read_all(tables))
-    return labelled_union(counts, "layer")
+    return layer_counts(warehouse.snapshots())

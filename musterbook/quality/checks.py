@@ -12,7 +12,7 @@ from musterbook import schemas as s
 from musterbook.operators.aggregates import status_counts, summarize
 from musterbook.operators.dedup import dedup_by_order, repeated_rows
 from musterbook.operators.joins import lookup
-from musterbook.operators.shaping import drop_null_keys, fan_out, labelled_union, union_all
+from musterbook.operators.shaping import drop_null_keys, fan_out, labelled_union, melt, union_all
 from musterbook.plans import gates, refresh
 from musterbook.plans.lineage import Tables
 from musterbook.schemas import Table
@@ -21,6 +21,9 @@ from musterbook.sources.layers import Warehouse
 # The youngest and oldest believable age on joining.
 ENROLLMENT_AGES = (12, 30)
 
+# No record of service is believed to date from before this year.
+EARLIEST_YEAR = 2000
+
 
 def contested_rows(raw: DataFrame, feed: Table) -> DataFrame:
     """The distinct raw rows whose trimmed key, ``key_value``, several rows claim, with their ``copies``."""
@@ -98,7 +101,7 @@ def check_star_links(spark: SparkSession, source: str) -> DataFrame:
     gold = Warehouse(spark, source).gold.snapshot()
     if not all(map(gold.has, s.GOLD)):
         with Warehouse(spark).gold.load() as gold:
-            refresh.write_gold(gold, refresh.with_silver(spark, source), rules.AS_OF)
+            refresh.write_gold(gold, Tables(spark, refresh.with_silver(spark, source)))
     return gates.require_links(gold, s.STAR_LINKS)
 
 
@@ -110,27 +113,40 @@ def check_column_widths(spark: SparkSession, source: str) -> DataFrame:
 
 
 def check_plausible_dates(spark: SparkSession, source: str, as_of: date = rules.AS_OF) -> DataFrame:
-    """List the silver rows whose date or year is well formed but cannot be true, such as a stand-in 2099-12-31."""
-    tables = Tables(spark, source, as_of)
-    camps = lookup(tables[s.CAMPS], tables[s.POSTINGS].select("dli_number", "joining_date"), "dli_number")
+    """List the silver rows whose date or year is well formed but cannot be true, such as a stand-in 1900-01-01.
 
-    def suspects(rows: DataFrame, table: Table, column: str, problem: str, condition: Column) -> DataFrame:
-        return rows.filter(condition).select(
+    Each value gets its first problem of ``too_early``, ``in_future``, ``before_joining`` and ``unlikely_age``. Nothing
+    is measured against a joining date that is itself implausible.
+    """
+    tables = Tables(spark, source, as_of)
+    postings = tables.reuse(s.POSTINGS)
+    tables.reuse(s.ATTENDANCE)
+    believable = postings.filter(F.col("joining_date").between(date(EARLIEST_YEAR, 1, 1), as_of))
+    joinings = believable.select("dli_number", F.year("joining_date").alias("join_year"))
+    youngest, oldest = ENROLLMENT_AGES
+
+    def suspects(table: Table, column: str, earliest: int = EARLIEST_YEAR, **against_joining: Column) -> DataFrame:
+        rows = lookup(tables[table], joinings, "dli_number") if against_joining else tables[table]
+        first, last = (date(earliest, 1, 1), as_of) if table.types[column] == "date" else (earliest, as_of.year)
+        problems = {"too_early": F.col(column) < first, "in_future": F.col(column) > last, **against_joining}
+        return rows.select(
             F.lit(table.name).alias("table_name"),
-            F.col(*table.key).alias("row_key"),
+            F.col(table.key[0]).alias("row_key"),
             F.lit(column).alias("column_name"),
             F.col(column).cast("string").alias("value"),
-            F.lit(problem).alias("problem"),
-        )
+            F.coalesce(*(F.when(holds, problem) for problem, holds in problems.items())).alias("problem"),
+        ).dropna(subset="problem")
 
-    dates = {s.POSTINGS: "joining_date", s.ATTENDANCE: "parade_date", s.RANKS: "assigned_date"}
-    camp_year, odd_age = F.col("camp_year"), ~F.col("age_at_enrollment").between(*ENROLLMENT_AGES)
+    born = F.year("date_of_birth")
+    odd_age = F.coalesce(~(F.col("join_year") - born).between(youngest, oldest), as_of.year - born < youngest)
     return union_all(
         [
-            *(suspects(tables[t], t, day, "in_future", F.col(day) > as_of) for t, day in dates.items()),
-            suspects(camps, s.CAMPS, "camp_year", "in_future", camp_year > as_of.year),
-            suspects(camps, s.CAMPS, "camp_year", "before_joining", camp_year < F.year("joining_date")),
-            suspects(tables[s.CADETS], s.REGISTRATION, "date_of_birth", "unlikely_age", odd_age),
+            suspects(s.POSTINGS, "joining_date"),
+            suspects(s.ATTENDANCE, "parade_date"),
+            suspects(s.RANKS, "assigned_date"),
+            suspects(s.CAMPS, "camp_year", before_joining=F.col("camp_year") < F.col("join_year")),
+            suspects(s.CERTIFICATES, "passing_year", before_joining=F.col("passing_year") < F.col("join_year")),
+            suspects(s.REGISTRATION, "date_of_birth", EARLIEST_YEAR - oldest, unlikely_age=odd_age),
         ]
     )
 
@@ -138,14 +154,15 @@ def check_plausible_dates(spark: SparkSession, source: str, as_of: date = rules.
 def unit_hierarchy_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find units that some postings place under another directorate or group than most of their postings do.
 
-    Such postings split a unit in every summary along the chain of command.
+    Such postings split a unit in every summary along the chain of command. Each ``level`` is judged on its own, among
+    the postings that fill it, and of equally common parents the first is taken for the usual one.
     """
-    chain = ["unit", "directorate", "group_name"]
-    placements = summarize(drop_null_keys(Tables(spark, source)[s.POSTINGS], chain), chain, cadets=F.count("*"))
-    usual = dedup_by_order(placements, ["unit"], [F.desc("cadets"), "directorate", "group_name"])
-    usual = usual.toDF("unit", "usual_directorate", "usual_group_name", "usual_cadets")
-    differs = (F.col("directorate") != F.col("usual_directorate")) | (F.col("group_name") != F.col("usual_group_name"))
-    return lookup(placements, usual, "unit", "inner", where=differs)
+    levels = {level: F.col(level) for level in ("directorate", "group_name")}
+    named = melt(Tables(spark, source)[s.POSTINGS], levels, ["unit"]).toDF("unit", "level", "parent")
+    placements = summarize(named.dropna(), named.columns, cadets=F.count("*"))
+    usual = dedup_by_order(placements, ["unit", "level"], [F.desc("cadets"), "parent"])
+    usual = usual.toDF("unit", "level", "usual_parent", "usual_cadets")
+    return lookup(placements, usual, ["unit", "level"], "inner", where=F.col("parent") != F.col("usual_parent"))
 
 
 def fact_grain_violations(spark: SparkSession, source: str) -> DataFrame:

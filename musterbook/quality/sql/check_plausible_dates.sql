@@ -1,22 +1,29 @@
-WITH judged(table_name, row_key, column_name, value, problem, applies) AS (
-    SELECT 'ncc_unit', dli_number, 'joining_date', joining_date::VARCHAR, 'in_future', year(joining_date) > 2026
+WITH joinings AS (
+    SELECT dli_number, year(joining_date) AS join_year FROM silver_unit WHERE join_year BETWEEN 2000 AND 2026
+), dated(table_name, row_key, column_name, value, year, dli_number) AS (
+    SELECT 'ncc_unit', dli_number, 'joining_date', joining_date::VARCHAR, year(joining_date), dli_number
     FROM silver_unit
     UNION ALL
-    SELECT 'attendance', attendance_id, 'parade_date', parade_date, 'in_future', year(parade_date) > 2026
-    FROM silver_attendance
+    SELECT 'attendance', attendance_id, 'parade_date', parade_date, year(parade_date), dli_number FROM silver_attendance
     UNION ALL
-    SELECT 'rank_details', rank_id, 'assigned_date', assigned_date, 'in_future', year(assigned_date) > 2026
-    FROM silver_ranks
+    SELECT 'rank_details', rank_id, 'assigned_date', assigned_date, year(assigned_date), dli_number FROM silver_ranks
     UNION ALL
-    SELECT
-        'camp_details', camp_id, 'camp_year', camp_year,
-        unnest(['in_future', 'before_joining']), unnest([camp_year > 2026, camp_year < year(joining_date)])
-    FROM silver_camps
-    LEFT JOIN silver_unit USING (dli_number)
+    SELECT 'camp_details', camp_id, 'camp_year', camp_year, camp_year, dli_number FROM silver_camps
     UNION ALL
-    SELECT
-        'registration', dli_number, 'date_of_birth', date_of_birth,
-        'unlikely_age', age_at_enrollment NOT BETWEEN 12 AND 30
-    FROM cadets
+    SELECT 'certificate_results', certificate_id, 'passing_year', passing_year, passing_year, dli_number
+    FROM silver_certificates
+    UNION ALL
+    SELECT 'registration', dli_number, 'date_of_birth', date_of_birth, year(date_of_birth), dli_number
+    FROM silver_registration
 )
-SELECT * EXCLUDE applies FROM judged WHERE applies
+SELECT
+    table_name, row_key, column_name, value,
+    CASE
+        WHEN year < if(table_name = 'registration', 1970, 2000) THEN 'too_early'
+        WHEN year > 2026 THEN 'in_future'
+        WHEN table_name <> 'registration' THEN if(year < join_year, 'before_joining', NULL)
+        WHEN coalesce(join_year, 2026) - year < 12 OR join_year - year > 30 THEN 'unlikely_age'
+    END AS problem
+FROM dated
+LEFT JOIN joinings USING (dli_number)
+WHERE problem IS NOT NULL

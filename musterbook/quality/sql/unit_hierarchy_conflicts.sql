@@ -1,11 +1,13 @@
 SELECT
-    unit, directorate, group_name,
+    unit, level, parent,
     count(*) AS cadets,
-    first(directorate) OVER commonest AS usual_directorate,
-    first(group_name) OVER commonest AS usual_group_name,
+    first(parent) OVER commonest AS usual_parent,
     first(count(*)) OVER commonest AS usual_cadets
-FROM silver_unit
-WHERE unit || directorate || group_name IS NOT NULL
-GROUP BY unit, directorate, group_name
-WINDOW commonest AS (PARTITION BY unit ORDER BY count(*) DESC, directorate, group_name)
+FROM (
+    SELECT unit, unnest(['directorate', 'group_name']) AS level, unnest([directorate, group_name]) AS parent
+    FROM silver_unit
+)
+WHERE unit || parent IS NOT NULL
+GROUP BY unit, level, parent
+WINDOW commonest AS (PARTITION BY unit, level ORDER BY count(*) DESC, parent)
 QUALIFY row_number() OVER commonest > 1

@@ -8,6 +8,7 @@ from musterbook.reports.attendance import (
     top_cadets_per_unit,
     weekly_turnout_trend,
 )
+from musterbook.reports.dashboards import cadet_service_record, summary_dashboard
 from musterbook.reports.estimates import (
     approx_attendance_quantiles,
     approx_cadets_on_parade,
@@ -40,6 +41,7 @@ __all__ = [
     "attendance_by_rank_held",
     "attendance_calendar",
     "attendance_rollup",
+    "cadet_service_record",
     "certificate_funnel",
     "cohort_retention",
     "days_in_rank",
@@ -52,6 +54,7 @@ __all__ = [
     "star_camp_participation",
     "star_certificate_results",
     "star_promotions_by_quarter",
+    "summary_dashboard",
     "top_cadets_per_unit",
     "unit_year_scorecard",
     "weekly_turnout_trend",

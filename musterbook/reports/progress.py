@@ -36,7 +36,7 @@ def certificate_funnel(spark: SparkSession, source: str) -> DataFrame:
     cadets = enrich(
         tables[s.CADETS],
         "dli_number",
-        summarize(tables[s.ATTENDANCE], ["dli_number"], **status_counts("attendance_status", {"parades": "Present"})),
+        summarize(tables[s.FACT_YEARS], ["dli_number"], parades=F.sum("present_count")),
         _camp_record(tables),
         summarize(tables.certificate_types(), ["dli_number"], **passes),
     )

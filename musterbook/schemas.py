@@ -6,6 +6,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
+from musterbook.functions.slices import Slicing, by_label, by_month, by_value, by_year
+from musterbook.rules import CERTIFICATE_CATALOG
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -19,7 +22,8 @@ class Table:
         bounded: numeric columns that are null only where the value does not fit their type.
         defaults: values for the columns that a load may leave out.
         stamps: timestamp columns that every write fills with the load time.
-        partition_by: columns that split the stored table into folders.
+        slicing: how the stored table is split into folders.
+        order_by: the order of the rows in each file.
     """
 
     name: str
@@ -30,7 +34,17 @@ class Table:
     bounded: tuple[str, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
     stamps: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    slicing: Slicing | None = None
+    order_by: tuple[str, ...] = ()
+
+    @property
+    def surrogate_key(self) -> str | None:
+        return self.key[0] if self.natural_key else None
+
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns by which a row is recognized from one load to the next."""
+        return self.natural_key or self.key
 
     @property
     def types(self) -> dict[str, str]:
@@ -108,7 +122,8 @@ FEED_LINES = Table("feed_lines", "line_id bigint, feed string, file_name string,
 
 # Silver: cleaned, typed and keyed.
 
-_silver = partial(Table, stamps=("dwh_create_date",))
+_silver = partial(Table, stamps=("dwh_create_date",), order_by=("dli_number",))
+_BY_PARADE_MONTH = {"slicing": by_month("parade_date"), "order_by": ("dli_number", "parade_date")}
 
 REGISTRATION = _silver(
     "registration",
@@ -126,13 +141,20 @@ ATTENDANCE = _silver(
     "attendance_id string, dli_number string, parade_date date, attendance_status string, late string, "
     "excused string",
     key=("attendance_id",),
+    **_BY_PARADE_MONTH,
 )
 RANKS = _silver(
-    "rank_details", "rank_id string, dli_number string, rank_name string, assigned_date date", key=("rank_id",)
+    "rank_details",
+    "rank_id string, dli_number string, rank_name string, assigned_date date",
+    key=("rank_id",),
+    slicing=by_year("assigned_date"),
 )
-CAMPS = _silver("camp_details", RAW_CAMPS.ddl, key=("camp_id",))
+CAMPS = _silver("camp_details", RAW_CAMPS.ddl, key=("camp_id",), slicing=by_value("camp_year"))
 CERTIFICATES = _silver(
-    "certificate_results", f"{RAW_CERTIFICATES.ddl}, is_retry int", key=("certificate_id", "is_retry")
+    "certificate_results",
+    f"{RAW_CERTIFICATES.ddl}, is_retry int",
+    key=("certificate_id", "is_retry"),
+    slicing=by_value("passing_year"),
 )
 SILVER = (REGISTRATION, POSTINGS, ATTENDANCE, RANKS, CAMPS, CERTIFICATES)
 
@@ -149,7 +171,7 @@ WIDTHS = {column: width for width, columns in _COLUMNS_BY_WIDTH.items() for colu
 
 # Gold: the star schema.
 
-_gold = partial(Table, stamps=("created_date",))
+_gold = partial(Table, stamps=("created_date",), order_by=("dli_number",))
 
 DIM_CADET = Table(
     "dim_cadet",
@@ -165,6 +187,7 @@ DIM_CADET = Table(
     required=("full_name",),
     bounded=("total_camp_count", "total_attendance_records"),
     stamps=("created_date", "updated_date"),
+    order_by=("dli_number",),
 )
 DIM_DATE = Table(
     "dim_date",
@@ -197,6 +220,7 @@ FCT_ATTENDANCE = _gold(
     "parade_date date, parade_date_id int, attendance_status string, is_late int, is_excused int",
     key=("attendance_id",),
     natural_key=("source_id",),
+    **_BY_PARADE_MONTH,
 )
 FCT_CAMPS = _gold(
     "fct_camp_participation",
@@ -205,6 +229,7 @@ FCT_CAMPS = _gold(
     key=("camp_participation_id",),
     natural_key=("source_id",),
     defaults={"is_completed": 1},
+    slicing=by_value("camp_year"),
 )
 FCT_RANKS = _gold(
     "fct_rank_assignment",
@@ -214,6 +239,7 @@ FCT_RANKS = _gold(
     key=("rank_assignment_id",),
     natural_key=("source_id",),
     defaults={"days_in_rank": None},
+    slicing=by_year("assigned_date"),
 )
 FCT_CERTIFICATES = _gold(
     "fct_certificate_achievement",
@@ -222,6 +248,7 @@ FCT_CERTIFICATES = _gold(
     "is_passed int",
     key=("certificate_achievement_id",),
     natural_key=("source_id", "is_retry"),
+    slicing=by_label("certificate_type", tuple(CERTIFICATE_CATALOG)),
 )
 ANNUAL_METRICS = _gold(
     "agg_cadet_annual_metrics",
@@ -231,6 +258,7 @@ ANNUAL_METRICS = _gold(
     key=("cadet_metric_id",),
     natural_key=("dli_number", "year"),
     bounded=("present_count", "absent_count", "attendance_percentage", "camps_attended"),
+    slicing=by_value("year"),
 )
 UNIT_SUMMARY = _gold(
     "agg_unit_summary",
@@ -239,6 +267,7 @@ UNIT_SUMMARY = _gold(
     key=("unit_metric_id",),
     natural_key=("unit", "directorate", "squadron"),
     bounded=("total_cadets", "active_cadets", "completed_cadets", "total_ranks_assigned"),
+    order_by=("unit",),
 )
 
 DIMENSIONS = (DIM_CADET, DIM_DATE, DIM_RANK, DIM_CERTIFICATE, DIM_CAMP)
@@ -246,6 +275,7 @@ FACTS = (FCT_ATTENDANCE, FCT_CAMPS, FCT_RANKS, FCT_CERTIFICATES)
 SUMMARIES = (ANNUAL_METRICS, UNIT_SUMMARY)
 GOLD_GROUPS = {"DIMENSIONS": DIMENSIONS, "FACTS": FACTS, "SUMMARIES": SUMMARIES}
 GOLD = DIMENSIONS + FACTS + SUMMARIES
+LAYERS = {"bronze": FEEDS, "silver": SILVER, "gold": GOLD}
 
 STAR_LINKS = (
     *(Link(table, "cadet_id", DIM_CADET, enforced=True) for table in (*FACTS, ANNUAL_METRICS)),
@@ -271,6 +301,10 @@ ANNUAL_ATTENDANCE = Table(
     key=("dli_number", "year"),
 )
 
+# The same counts of the attendance fact, stored beside it. Unlike the annual metrics they never overflow, and they
+# are unlisted when the fact is replaced without them, so reports that use them always agree with the fact.
+FACT_YEARS = Table("fct_attendance.annual", ANNUAL_ATTENDANCE.ddl, key=ANNUAL_ATTENDANCE.key, slicing=by_value("year"))
+
 # Values that break a constraint without stopping the load. Each layer keeps its own.
 FINDINGS = Table(
     "findings",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,8 @@ LOCAL_SETTINGS = {
     "spark.driver.memory": "6g",
     # Lets the row groups of one small file go to different cores.
     "spark.sql.files.openCostInBytes": "256k",
+    # A local disk lists a table's slices faster than a job to do so can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     # On small data most time goes to compiling, so generated code is kept and shared between plans.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -49,9 +52,9 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small tables do not wait for large ones.
 
-    Every task ends before the first failure is raised. Tasks inherit the caller's job group.
+    Every task ends before the first failure is raised. Tasks inherit the caller's job group and scratch scope.
     """
     tasks = [inheritable_thread_target(spark)(task) for task in tasks]
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = [pool.submit(task) for task in tasks]
+        futures = [pool.submit(copy_context().run, task) for task in tasks]
     return [future.result() for future in futures]

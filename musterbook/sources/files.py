@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What this run has made and is done writing. Nothing else is ever removed.
+_own_paths: set[str] = set()
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write to a new folder. Nobody learns its name before the write ends, so it needs no success marker."""
@@ -18,17 +21,26 @@ class Folder:
     """A folder, reached with the session's own file system settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_type(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in order."""
+        return [entry.getPath().getName() for entry in self._system.globStatus(self._child(pattern)) or []]
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among those that match a glob pattern, if there is one."""
-        entries = self._system.globStatus(self._path_type(self._path, pattern))
+        entries = self._system.globStatus(self._child(pattern))
         return entries[-1].getPath().getName() if entries else None
 
+    def usage(self, name: str) -> tuple[int, int]:
+        """The number of files at or under a name, and their bytes."""
+        summary = self._system.getContentSummary(self._child(name))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._path_type(self._path, name))
+        stream = self._system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -36,19 +48,41 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-        draft = self._path_type(self._path, f"_draft-{uuid4().hex}")
+        draft, final = self._child(f"_draft-{uuid4().hex}"), self._child(name)
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        final = self._path_type(self._path, name)
         if self._system.exists(final) or not self._system.rename(draft, final):
+            self._system.delete(draft, False)
             raise FileExistsError(final.toString())
+        self.record_as_own(name)
 
     def create_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
-        path = self._path_type(self._path, f"{prefix}-{uuid4().hex}")
-        self._system.mkdirs(path)
-        self._system.deleteOnExit(path)
-        return path.toString()
+        """Make a new subfolder that is removed when the application ends, and return its name."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._system.mkdirs(self._child(name))
+        self._system.deleteOnExit(self._child(name))
+        self.record_as_own(name)
+        return name
+
+    def record_as_own(self, name: str) -> None:
+        """Note that this run made the file or folder, which allows ``remove_own`` to remove it or parts of it."""
+        _own_paths.add(self._address(name))
+
+    def remove_own(self, name: str) -> bool:
+        """Remove a file or folder if this run made it or the folder that holds it, and tell whether it did."""
+        address = self._address(name)
+        if _own_paths.isdisjoint([address, address.rpartition("/")[0]]):
+            return False
+        self._system.delete(self._child(name), True)
+        self._system.cancelDeleteOnExit(self._child(name))
+        _own_paths.discard(address)
+        return True
+
+    def _child(self, name: str) -> object:
+        return self._path_type(self._path, name)
+
+    def _address(self, name: str) -> str:
+        return self._system.makeQualified(self._child(name)).toString()

@@ -1,49 +1,69 @@
 """Layers of Parquet tables that are written, then checked, then published.
 
-Every write goes to a new folder, ``<layer>/<table>/<id>``. A numbered manifest in ``<layer>/_manifests`` lists
-the folders that make up each table, and readers follow the newest one. Creating that one small file publishes
-all tables of a load at once, so a load that stops early leaves nothing that a reader could see, and can simply
-be run again. Nothing is overwritten or deleted. A layer has one writer at a time.
+Every write goes to a new folder, ``<layer>/<table>/load=<id>``, with a subfolder ``slice=<n>`` for each slice if the
+table has any. A numbered manifest in ``_manifests`` lists the folders that make up each table, and readers follow the
+newest one. Creating that one small file publishes all tables of a load at once, so a load that stops early leaves
+nothing that a reader could see, and can simply be run again. A merge rewrites the slices it touches, so reading is
+always a plain scan. A layer has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timezone
+from threading import Lock
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.dedup import dedup_by_order
-from musterbook.operators.joins import lookup, probable_matches
-from musterbook.operators.shaping import conform, literal_table
+from musterbook.operators.joins import lookup
+from musterbook.operators.shaping import conform, literal_table, union_all
 from musterbook.schemas import Table
 from musterbook.sources.files import Folder, write_parquet
 from musterbook.sources.scratch import scratch_folder
 
-# This many increments of equal weight are rewritten as one, so that n writes leave about log(n) folders.
-FOLD = 8
+SLICE = "slice"
 
+Slices = Collection[int | None]
 
-@dataclass(frozen=True)
-class Part:
-    """One folder of a table: plain rows, or changes to rows. ``increments`` counts the writes folded into it."""
+_publishing = Lock()
+
+
+class Manifests:
+    """The published versions of the layers under one folder. A manifest maps each layer's name to its state."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.folder = Folder(spark, f"{root}/_manifests")
 
-    folder: str
-    is_changes: bool
-    increments: int
+    def names(self) -> list[str]:
+        """Oldest first."""
+        return self.folder.names("*.json")
 
+    def read(self, name: str | None) -> dict[str, dict]:
+        return json.loads(self.folder.read_text(name)) if name else {}
 
-def _changes_of(table: Table) -> Table:
-    return replace(table, ddl=f"{table.ddl}, _deleted boolean, _sequence bigint")
+    def newest(self) -> dict[str, dict]:
+        return self.read(self.folder.last_name("*.json"))
 
+    def publish(self, states: dict[str, dict]) -> None:
+        """Raises ``FileExistsError`` if one of these layers has been published since its state was read."""
+        with _publishing:
+            name = self.folder.last_name("*.json")
+            manifest = self.read(name)
+            for layer, state in states.items():
+                if manifest.get(layer, {}).get("version", 0) >= state["version"]:
+                    raise FileExistsError(f"another load has published version {state['version']} of {layer}")
+            number = int(name.removesuffix(".json")) + 1 if name else 1
+            self.folder.create_text(f"{number:012d}.json", json.dumps(manifest | states, indent=1))
 
-def _latest(changes: DataFrame, table: Table) -> DataFrame:
-    return dedup_by_order(changes, table.key, [F.desc("_sequence")])
+
+def _slice_of(folder: str) -> int | None:
+    number = folder.partition(f"/{SLICE}=")[2]
+    return int(number) if number.lstrip("-").isdigit() else None
 
 
 class Snapshot:
@@ -54,160 +74,223 @@ class Snapshot:
         marks: small values published along with the tables, such as the last batch of a stream.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self._folder = folder
-        self._manifests = Folder(spark, f"{folder}/_manifests")
-        newest = self._manifests.last_name("*.json")
-        manifest = json.loads(self._manifests.read_text(newest)) if newest else {}
-        self.version = int(newest.removesuffix(".json")) if newest else 0
-        self.marks: dict[str, object] = manifest.get("marks", {})
-        self._parts = {name: [Part(**part) for part in parts] for name, parts in manifest.get("tables", {}).items()}
+    def __init__(self, layer: Layer, manifest: dict[str, dict]):
+        self.spark = layer.spark
+        self.layer = layer
+        state = manifest.get(layer.name, {})
+        self.version: int = state.get("version", 0)
+        self.marks: dict[str, object] = dict(state.get("marks", {}))
+        self._folders: dict[str, list[str]] = dict(state.get("tables", {}))
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def has(self, table: Table) -> bool:
-        return table.name in self._parts
-
-    def read(self, table: Table, *, stamps: bool = False, near: DataFrame | None = None) -> DataFrame:
+        return table.name in self._folders
+
+    def folders(self, table: Table) -> list[str]:
+        """The folders that make up the table, relative to its own. None of them ever changes."""
+        return self._folders.get(table.name, [])
+
+    def slices(self, table: Table, changed_since: Sequence[str] = ()) -> set[int | None]:
+        """The table's slices, or those that differ from an earlier list of its ``folders``."""
+        return set(map(_slice_of, set(self.folders(table)).symmetric_difference(changed_since)))
+
+    def read(
+        self,
+        table: Table,
+        *,
+        stamps: bool = False,
+        between: tuple[object, object] | None = None,
+        slices: Slices | None = None,
+    ) -> DataFrame:
         """The table's rows; none if it was never written.
 
         Args:
             stamps: whether to include the load times.
-            near: rows that hold the table's key. Only the stored rows with those keys are then sure to be
-                returned; most others are dropped as they are scanned, before any shuffle.
+            between: the first and last wanted value of the column that the table is sliced by. Slices that cannot
+                hold such values are not opened.
+            slices: the only slices to read. A table without slicing has the one slice ``None``.
         """
+        rows = self._scan(table, [one for one in self.folders(table) if slices is None or _slice_of(one) in slices])
+        if between:
+            wanted = F.col(table.slicing.column).between(*between)
+            rows = rows.filter(table.slicing.may_hold(F.col(SLICE), *between) & wanted)
+        return rows.drop("load", SLICE, *(() if stamps else table.stamps))
 
-        def scan(layout: Table, parts: list[Part]) -> DataFrame:
-            rows = self._scan(layout, parts)
-            return probable_matches(rows, near, table.key) if parts and near is not None else rows
-
-        table = table if stamps else replace(table, stamps=())
-        plain = [part for part in self._parts.get(table.name, []) if not part.is_changes]
-        changed = [part for part in self._parts.get(table.name, []) if part.is_changes]
-        if not changed:
-            return scan(table, plain)
-
-        changes = scan(_changes_of(table), changed)
-        latest = _latest(changes, table) if len(changed) > 1 else changes
-        live = latest.filter(~F.col("_deleted")).drop("_deleted", "_sequence")
-        if not plain:
-            return live
-        untouched = lookup(scan(table, plain), changes.select(*table.key), table.key, "left_anti", null_safe=True)
-        return untouched.unionByName(live)
+    def read_near(self, table: Table, rows: DataFrame, *, stamps: bool = False) -> DataFrame:
+        """The slices of the table to which ``rows`` would belong."""
+        return self.read(table, stamps=stamps, slices=_slices_for(table, rows) if self.folders(table) else None)
 
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in tables}
 
-    def _scan(self, layout: Table, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
-            return literal_table(self.spark, layout.stored_ddl)
-        return self.spark.read.schema(layout.stored_ddl).parquet(*(f"{self._folder}/{p.folder}" for p in parts))
+    def misplaced_rows(self, table: Table) -> DataFrame:
+        """The rows that lie in the folder of another slice than their own."""
+        return self._scan(table, self.folders(table)).filter(~F.col(SLICE).eqNullSafe(table.slicing.of_row()))
+
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """Listing files is costly, so each set of folders is listed once."""
+        ddl, home = f"{table.stored_ddl}, load string, {SLICE} int", f"{self.layer.folder}/{table.name}"
+        if not folders:
+            return literal_table(self.spark, ddl)
+        if (key := (ddl, *folders)) not in self._scans:
+            reader = self.spark.read.schema(ddl).option("basePath", home)
+            self._scans[key] = reader.parquet(*(f"{home}/{folder}" for folder in folders))
+        return self._scans[key]
+
+
+def _slices_for(table: Table, rows: DataFrame) -> set[int | None]:
+    """One value per folder that the rows would fill."""
+    number = table.slicing.of_row() if table.slicing else F.lit(None).cast("int")
+    return {row[0] for row in rows.select(number).distinct().collect()}
+
+
+def _laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    """Gather each slice in as few tasks as its size allows, and sort what each task writes."""
+    if not table.slicing:
+        return rows.sortWithinPartitions(*table.order_by) if table.order_by else rows
+    writer = F.pmod(F.xxhash64(table.slicing.column), F.lit(table.slicing.writers))
+    gathered = rows.withColumns({SLICE: table.slicing.of_row(), "_writer": writer}).hint("rebalance", SLICE, "_writer")
+    return gathered.drop("_writer").sortWithinPartitions(SLICE, *table.order_by)
 
 
 class Load(Snapshot):
     """A set of writes that is published as a whole. It reads its own writes; nobody else does until then.
 
-    Each write returns the rows it stored, read from storage, so later steps do not compute them again.
     Different tables may be written from different threads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, loaded_at: datetime):
-        super().__init__(spark, folder)
+    def __init__(self, layer: Layer, manifest: dict[str, dict], loaded_at: datetime):
+        super().__init__(layer, manifest)
         self.loaded_at = loaded_at
-        self._published = dict(self._parts)
+        self.before = Snapshot(layer, manifest)
         self._replaced: set[str] = set()
+        self._written: list[str] = []
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace all rows of the table.
+        """Replace all rows of the table, and return them as stored, so that later steps do not compute them again.
 
-        Tables named ``<table>.<anything>`` describe its old rows, so they are unlisted unless this load wrote them.
+        Tables named ``<table>.<anything>`` describe its old rows, so they are unlisted unless this load replaces them.
         """
-        self._parts[table.name] = [self._write(table, rows, is_changes=False, increments=0)]
+        self._folders[table.name] = self._write(table, rows)
         self._replaced.add(table.name)
         return self.read(table)
 
+    def replace_slices(self, table: Table, slices: Slices, rows: DataFrame) -> None:
+        """Put ``rows`` in place of these slices. The files of all others stay as they are."""
+        others = [folder for folder in self.folders(table) if _slice_of(folder) not in slices]
+        self._folders[table.name] = [*others, *self._write(table, rows)]
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table that is never merged into."""
-        return self._extend(table, rows, is_changes=False).select(*table.columns)
+        """Add rows, and return them as stored."""
+        added = self._write(table, rows)
+        self._folders[table.name] = [*self.folders(table), *added]
+        return self._scan(table, added).select(*table.columns)
 
-    def merge(self, table: Table, rows: DataFrame, delete: Column | None = None) -> DataFrame:
-        """Insert or overwrite one row per key, or remove the key where ``delete`` holds.
+    def merge(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Insert or overwrite one row per key, by rewriting the slices concerned. Both inputs are read repeatedly.
 
-        Only the changes are written; readers apply them. The result includes the removals.
+        Args:
+            removed: the stored rows, or their key and slicing column, that are deleted or move to another slice.
         """
-        sequence = sum(part.increments for part in self._parts.get(table.name, []))
-        deleted = F.lit(False) if delete is None else F.coalesce(delete, F.lit(False))
-        changes = rows.withColumns({"_deleted": deleted, "_sequence": F.lit(sequence)})
-        return self._extend(_changes_of(table), changes, is_changes=True).select(*table.columns)
+        sides = [rows] if removed is None else [rows, removed]
+        self._folders.setdefault(table.name, [])
+        if touched := _slices_for(table, union_all(sides)):
+            keys = union_all(side.select(*table.key) for side in sides)
+            kept = lookup(self.read(table, stamps=True, slices=touched), keys, table.key, "left_anti", null_safe=True)
+            self.replace_slices(table, touched, kept.unionByName(conform(rows, table, self.loaded_at)))
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as one folder of plain rows, so that readers have no changes to apply."""
-        self._parts[table.name] = [self._write(table, self.read(table, stamps=True), is_changes=False, increments=0)]
+    def drop(self, table: Table) -> None:
+        self._folders.pop(table.name, None)
 
     def withdraw(self, table: Table) -> None:
         """Leave this load's writes to the table unpublished."""
-        del self._parts[table.name]
+        self.drop(table)
         self._replaced.discard(table.name)
-        if table.name in self._published:
-            self._parts[table.name] = self._published[table.name]
-
-    def publish(self) -> None:
-        current = [name for name in self._parts if not self._is_outdated(name)]
-        tables = {name: [asdict(part) for part in self._parts[name]] for name in current}
-        manifest = {"loaded_at": self.loaded_at.isoformat(), "marks": self.marks, "tables": tables}
-        self._manifests.create_text(f"{self.version + 1:012d}.json", json.dumps(manifest, indent=1))
-
-    def _is_outdated(self, name: str) -> bool:
-        described = name.rpartition(".")[0]
-        return described in self._replaced and self._parts[name] == self._published.get(name)
-
-    def _extend(self, layout: Table, rows: DataFrame, is_changes: bool) -> DataFrame:
-        added = self._write(layout, rows, is_changes, increments=1)
-        parts = [*self._parts.get(layout.name, []), added]
-        while len(parts) >= FOLD and parts[-FOLD].increments == parts[-1].increments:
-            folded = self._scan(layout, parts[-FOLD:])
-            folded = _latest(folded, layout) if is_changes else folded
-            parts[-FOLD:] = [self._write(layout, folded, is_changes, FOLD * parts[-1].increments)]
-        self._parts[layout.name] = parts
-        return self._scan(layout, [added])
-
-    def _write(self, layout: Table, rows: DataFrame, is_changes: bool, increments: int) -> Part:
-        part = Part(f"{layout.name}/{uuid4().hex}", is_changes, increments)
-        write_parquet(conform(rows, layout, self.loaded_at), f"{self._folder}/{part.folder}", layout.partition_by)
-        return part
+        if self.before.has(table):
+            self._folders[table.name] = self.before.folders(table)
+
+    def publish(self, *others: Load) -> None:
+        """Publish this load, and in the same step those of other layers of the warehouse."""
+        Manifests(self.spark, self.layer.root).publish({load.layer.name: load._state() for load in (self, *others)})
+
+    def close(self) -> None:
+        """From now on, what this load wrote may be freed if no manifest lists it."""
+        folder = Folder(self.spark, self.layer.folder)
+        for name in self._written:
+            folder.record_as_own(name)
+
+    def _state(self) -> dict[str, object]:
+        outdated = {name for name in self._folders if name.rpartition(".")[0] in self._replaced} - self._replaced
+        tables = {name: folders for name, folders in self._folders.items() if name not in outdated}
+        state = {"version": self.version + 1, "loaded_at": self.loaded_at.isoformat()}
+        return state | {"marks": self.marks, "tables": tables}
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        name = f"load={uuid4().hex}"
+        path = f"{self.layer.folder}/{table.name}/{name}"
+        self._written.append(f"{table.name}/{name}")
+        write_parquet(_laid_out(conform(rows, table, self.loaded_at), table), path, [SLICE] if table.slicing else [])
+        return [f"{name}/{one}" for one in Folder(self.spark, path).names(f"{SLICE}=*")] if table.slicing else [name]
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A folder of tables that are published together. It is created by its first load."""
+    """A folder of tables, created by its first load. Layers with one ``root`` share their manifests."""
 
     spark: SparkSession
-    folder: str
+    root: str
+    name: str = "."
+
+    @property
+    def folder(self) -> str:
+        return self.root if self.name == "." else f"{self.root}/{self.name}"
 
     def snapshot(self) -> Snapshot:
         """A consistent view of all tables, which later loads do not disturb."""
-        return Snapshot(self.spark, self.folder)
+        return Snapshot(self, Manifests(self.spark, self.root).newest())
 
-    def read(self, table: Table, *, stamps: bool = False) -> DataFrame:
-        return self.snapshot().read(table, stamps=stamps)
+    def read(self, table: Table, **options: object) -> DataFrame:
+        """See :meth:`Snapshot.read`."""
+        return self.snapshot().read(table, **options)
 
     @contextmanager
     def load(self, loaded_at: datetime | None = None) -> Iterator[Load]:
         """Open a load, which is published when the block ends without an error."""
-        load = Load(self.spark, self.folder, loaded_at or datetime.now(timezone.utc))
-        yield load
-        load.publish()
+        with load_together(self, loaded_at=loaded_at) as (load,):
+            yield load
+
+
+@contextmanager
+def load_together(*layers: Layer, loaded_at: datetime | None = None) -> Iterator[list[Load]]:
+    """Open a load on each of several layers with one root. All are published in one step, or none is."""
+    (root,) = {layer.root for layer in layers}
+    manifest, loaded_at = Manifests(layers[0].spark, root).newest(), loaded_at or datetime.now(timezone.utc)
+    loads = [Load(layer, manifest, loaded_at) for layer in layers]
+    try:
+        yield loads
+        loads[0].publish(*loads[1:])
+    finally:
+        for load in loads:
+            load.close()
 
 
 class Warehouse:
     """The layers under one folder. Without a folder they are scratch, which suits a trial run."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
-        self._spark = spark
+        self.spark = spark
         self.folder = folder or scratch_folder(spark)
-        self.bronze = Layer(spark, f"{self.folder}/bronze")
-        self.silver = Layer(spark, f"{self.folder}/silver")
-        self.gold = Layer(spark, f"{self.folder}/gold")
+        self.layers = [Layer(spark, self.folder, name) for name in ("bronze", "silver", "gold")]
+        self.bronze, self.silver, self.gold = self.layers
+
+    def snapshots(self) -> list[Snapshot]:
+        """Bronze, silver and gold as they stood at one moment."""
+        manifest = Manifests(self.spark, self.folder).newest()
+        return [Snapshot(layer, manifest) for layer in self.layers]
 
     def mart(self, name: str) -> Layer:
-        """A layer for the tables that one job keeps, so that different jobs can write at the same time."""
-        return Layer(self._spark, f"{self.folder}/marts/{name}")
+        """A layer for the tables that one job keeps, with manifests of its own."""
+        return Layer(self.spark, f"{self.folder}/marts/{name}")
+
+    def marts(self) -> list[Layer]:
+        return [self.mart(name) for name in Folder(self.spark, self.folder).names("marts/*")]

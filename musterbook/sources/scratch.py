@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,11 @@ from musterbook.sources.files import Folder, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Where a session on one machine works if it has no checkpoint folder. Without it, in its SQL warehouse folder.
+LOCAL_FOLDER_VARIABLE = "MUSTERBOOK_LOCAL_SCRATCH"
+
+_scope: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("scratch_scope", default=None)
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -17,13 +25,30 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="musterbook-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return Folder(spark, _checkpoint_root(spark)).create_temporary("musterbook")
+    """A new, empty folder on shared storage. It lasts as long as the application, or as the ``scratch_scope``."""
+    root = _checkpoint_root(spark)
+    folder = Folder(spark, root)
+    name = folder.create_temporary("musterbook")
+    if (made := _scope.get()) is not None:
+        made.append((folder, name))
+    return f"{root}/{name}"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends. No frame that reads them may outlive it."""
+    made: list[tuple[Folder, str]] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder, name in made:
+            folder.remove_own(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

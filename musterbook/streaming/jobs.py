@@ -6,6 +6,7 @@ are taken to be static. For ``every`` see :func:`musterbook.streaming.runner.mai
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,27 +14,36 @@ from pyspark.sql import functions as F
 
 from musterbook import schemas as s
 from musterbook.functions.dates import parse_date
+from musterbook.functions.slices import by_key_range, by_month, by_year
 from musterbook.incremental.attendance import merge_attendance, signed_entries
 from musterbook.incremental.ledger import ATTENDANCE_LEDGER, RANK_LEDGER
 from musterbook.operators.aggregates import summarize, total_where
-from musterbook.operators.joins import lookup, probable_matches
+from musterbook.operators.joins import lookup
 from musterbook.operators.shaping import labelled_union, union_all
 from musterbook.plans import bronze, gold, silver
 from musterbook.plans.lineage import Tables
 from musterbook.plans.measures import is_excused, is_late, is_present
 from musterbook.schemas import Table
 from musterbook.sources.layers import Load, Warehouse
+from musterbook.sources.scratch import materialize
 from musterbook.streaming.runner import accumulate, maintain
 
 DAILY_TURNOUT = Table(
     "daily_turnout",
     "unit string, parade_date date, records bigint, present_count bigint, late_count bigint, excused_count bigint",
     key=("unit", "parade_date"),
+    slicing=by_year("parade_date"),
 )
 CURRENT_RANKS = Table(
     "current_ranks",
     "dli_number string, current_rank string, latest_rank_date date, ranks_held int",
     key=("dli_number",),
+    slicing=by_key_range("dli_number"),
+    order_by=("dli_number",),
+)
+# The winning rank records once more, sliced by cadet, so that a batch finds its cadets' timelines.
+CADET_RANK_RECORDS = replace(
+    RANK_LEDGER.table, name="cadet_rank_records", slicing=by_key_range("dli_number"), order_by=("dli_number",)
 )
 REPORTING_LAG = Table(
     "reporting_lag",
@@ -41,7 +51,11 @@ REPORTING_LAG = Table(
     key=("received_date",),
 )
 SEEN_UPDATES = Table(
-    "seen_updates", f"{s.ATTENDANCE_UPDATES.ddl}, received_date date", key=tuple(s.ATTENDANCE_UPDATES.columns)
+    "seen_updates",
+    f"{s.ATTENDANCE_UPDATES.ddl}, received_date date",
+    key=tuple(s.ATTENDANCE_UPDATES.columns),
+    slicing=by_month("received_date"),
+    order_by=("received_date",),
 )
 
 # A roll entry is overdue if it comes in more than this many days after the parade.
@@ -101,12 +115,14 @@ def stream_daily_turnout(
 
 
 def _update_ranks(load: Load, batch: DataFrame, postings: DataFrame) -> None:
-    turnover = RANK_LEDGER.turn_over(load, batch)
-    cadet = F.trim("dli_number")
-    affected = turnover.winners.unionByName(turnover.displaced).select(cadet.alias("dli_number")).distinct()
-    records = probable_matches(load.read(RANK_LEDGER.table).withColumn("dli_number", cadet), affected, ["dli_number"])
+    turnover, cadet = RANK_LEDGER.turn_over(load, batch), F.trim("dli_number")
+    gained, lost = (rows.withColumn("dli_number", cadet) for rows in (turnover.winners, turnover.displaced))
+    load.merge(CADET_RANK_RECORDS, gained, removed=lost)
+    affected = gained.unionByName(lost).select("dli_number").dropna().distinct()
+    records = lookup(load.read_near(CADET_RANK_RECORDS, affected), affected, "dli_number", "left_semi")
     current = gold.current_ranks(silver.promotions(silver.rank_records(records, postings)))
-    load.merge(CURRENT_RANKS, affected.join(current, "dli_number", "left"), delete=F.isnull("ranks_held"))
+    current = materialize(affected.join(current, "dli_number", "left"))
+    load.merge(CURRENT_RANKS, current.filter(F.isnotnull("ranks_held")), removed=current.filter(F.isnull("ranks_held")))
 
 
 def stream_current_rank(
@@ -127,7 +143,7 @@ def _update_lag(load: Load, batch: DataFrame) -> None:
     batch = batch.withColumn("received_date", F.col("received_at").cast("date"))
     # A copy has the same time of receipt, so the files of all other days can be skipped.
     days = batch.agg(F.min("received_date"), F.max("received_date")).first()
-    seen = load.read(SEEN_UPDATES, near=batch).filter(F.col("received_date").between(*days))
+    seen = load.read(SEEN_UPDATES, between=tuple(days))
     fresh = load.append(SEEN_UPDATES, lookup(batch.distinct(), seen, SEEN_UPDATES.key, "left_anti", null_safe=True))
     lag = F.datediff("received_date", parse_date("parade_date"))
     increments = summarize(

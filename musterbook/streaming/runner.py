@@ -7,7 +7,6 @@ in the layer's tables, where its size is limited by storage rather than by execu
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,11 @@ from musterbook.operators.shaping import union_all
 from musterbook.schemas import Table
 from musterbook.sources.files import Folder
 from musterbook.sources.layers import Layer, Load
+from musterbook.sources.retention import free_storage
+from musterbook.sources.scratch import materialize, scratch_scope
+
+# A running stream retains this many versions for readers, and after as many batches frees its older writes.
+RETAINED_VERSIONS = 32
 
 
 def read_inbox(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -45,9 +49,11 @@ def maintain(
 
     def publish(batch: DataFrame, number: int) -> None:
         if number > layer.snapshot().marks.get(name, -1):
-            with layer.load() as load:
+            with scratch_scope(), layer.load() as load:
                 apply(load, batch)
                 load.marks[name] = number
+        if (number + 1) % RETAINED_VERSIONS == 0:
+            free_storage([layer], RETAINED_VERSIONS)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -59,9 +65,9 @@ def accumulate(load: Load, table: Table, increments: DataFrame, size: str, peaks
 
     Columns outside the key are summed, except for ``peaks``, which keep their largest value.
     """
-    increments = load.replace(replace(table, name=f"{table.name}.last_batch"), increments)
+    increments = materialize(increments)
     figures = [column for column in table.columns if column not in table.key]
     combined = {column: F.max(column) if column in peaks else F.sum(column) for column in figures}
-    both = union_all([load.read(table, near=increments), increments.withColumn("in_batch", F.lit(True))])
-    updated = summarize(both, table.key, in_batch=F.bool_or("in_batch"), **combined).filter("in_batch")
-    load.merge(table, updated, delete=F.col(size) == 0)
+    both = union_all([load.read_near(table, increments), increments.withColumn("in_batch", F.lit(True))])
+    updated = materialize(summarize(both, table.key, in_batch=F.bool_or("in_batch"), **combined).filter("in_batch"))
+    load.merge(table, updated.filter(F.col(size) != 0), removed=updated.filter(F.col(size) == 0))

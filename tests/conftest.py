@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -39,6 +39,26 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def executed_plans(spark: SparkSession) -> Callable[[], list[str]]:
+    """A function that gives the final plan of each query and write that the test has run so far."""
+
+    def executions() -> object:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    earlier = executions()
+    last_before = earlier.next().executionId() if earlier.hasNext() else -1
+
+    def plans() -> list[str]:
+        newest_first, found = executions(), []
+        while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_before:
+            found.append(execution.physicalPlanDescription())
+        return found
+
+    return plans
+
+
 @pytest.fixture(scope="session")
 def sample_source() -> str:
     return sample_folder("sf0.001")

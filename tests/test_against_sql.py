@@ -19,11 +19,9 @@ FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPytho
 
 
 @pytest.mark.parametrize("name", [name for name in jobs() if name in specs.names()])
-def test_job_returns_what_its_sql_states(spark, sample_source, messy_source, empty_source, name):
+def test_job_returns_what_its_sql_states(spark, sample_source, messy_source, empty_source, executed_plans, name):
     def check(source: str) -> None:
         result = jobs()[name](spark, source)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
         if key := SURROGATE_KEYS.get(name):
             ids = sorted(row[0] for row in result.select(key).collect())
             assert ids == list(range(1, len(ids) + 1))
@@ -31,6 +29,7 @@ def test_job_returns_what_its_sql_states(spark, sample_source, messy_source, emp
         assert_matches_sql(result, specs.statement(name), source, ordered_columns=not key)
 
     concurrently(spark, (partial(check, source) for source in (messy_source, sample_source, empty_source)))
+    assert not {operator for plan in executed_plans() for operator in FORBIDDEN_OPERATORS if operator in plan}
 
 
 def test_calendar_agrees_with_strftime_on_every_day(spark, empty_source):

@@ -82,14 +82,21 @@ def test_percentages_round_half_up_and_overflow_to_null(spark):
 
 def test_key_numbers_are_exact_beyond_64_bits(spark):
     cases = {
-        "AB25CD000049": Decimal("25.0000"),
-        "AB25CD000050": Decimal("25.0001"),
-        "9" * 25: Decimal(10**19),
-        "1" * 60: Decimal("9" * 34 + ".9999"),
-        "UNKNOWN": Decimal(0),
+        "AB25CD000049": "250000",
+        "AB25CD000050": "250001",
+        "K0019950": "200",
+        "9" * 25: str(10**23),
+        "1" * 60: "1" * 58,
+        "UNKNOWN": "0",
         None: None,
     }
-    check(spark, "x string", numbers.key_number("x", exponent=6, places=4), cases)
+    check(spark, "x string", numbers.key_number("x", dropped=2), cases)
+
+
+def test_numbers_of_any_length_sort_by_value(spark):
+    values = [0, 9, 10, 10**60, 10**60 + 1, 2 * 10**60, 10**100]
+    rows = spark.range(1).select(F.explode(F.lit([str(value) for value in reversed(values)])).alias("x"))
+    assert [int(row.x) for row in rows.orderBy(numbers.in_numeric_order(F.col("x"))).collect()] == values
 
 
 def test_retry_grades_follow_the_last_digit(spark):

@@ -7,17 +7,19 @@ import shutil
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
+from musterbook.functions.slices import by_value
 from musterbook.operators.shaping import literal_table
 from musterbook.schemas import Table
-from musterbook.sources import layers
-from musterbook.sources.layers import Layer
-from musterbook.sources.scratch import materialize
+from musterbook.session import concurrently
+from musterbook.sources.layers import Layer, Warehouse, load_together
+from musterbook.sources.retention import free_storage
+from musterbook.sources.scratch import materialize, scratch_scope
 from tests.support import assert_rows
 
 PRICES = Table("prices", "item string, price int", key=("item",), stamps=("loaded",))
 STOCK = Table("stock", "item string, price int", key=("item",))
+SHELVES = Table("shelves", "item string, price int", key=("item",), slicing=by_value("price"), order_by=("item",))
 PRICE_NOTES = Table("prices.notes", "item string, price int")
 
 
@@ -32,7 +34,7 @@ def rows(spark):
 
 
 def folders(frame):
-    return {Path(file).parent for file in frame.inputFiles()}
+    return {Path(file.removeprefix("file://")).parent for file in frame.inputFiles()}
 
 
 def test_a_table_that_was_never_written_is_empty(layer):
@@ -80,34 +82,78 @@ def test_the_second_of_two_overlapping_loads_is_refused(layer, rows):
     assert_rows(layer.read(PRICES), [("quick", 2)])
 
 
-def test_merges_behave_like_a_dictionary_and_fold(layer, rows, monkeypatch):
-    monkeypatch.setattr(layers, "FOLD", 3)
+def test_layers_publish_together_or_side_by_side(spark, tmp_path, rows):
+    warehouse = Warehouse(spark, str(tmp_path))
+    with load_together(warehouse.silver, warehouse.gold) as loads:
+        for load in loads:
+            load.replace(PRICES, rows(("a", 1)))
+        with warehouse.bronze.load() as landing:
+            landing.replace(PRICES, rows(("raw", 0)))
+        assert [layer.has(PRICES) for layer in warehouse.snapshots()] == [True, False, False]
+    assert [layer.has(PRICES) for layer in warehouse.snapshots()] == [True] * 3
+    assert len(list(tmp_path.glob("_manifests/*.json"))) == 2
+
+
+@pytest.mark.parametrize("table", [PRICES, SHELVES], ids=lambda table: table.name)
+def test_merges_behave_like_a_dictionary_and_leave_plain_files(layer, rows, table):
     draw, expected = random.Random(2), {"kept": 0, "a": 0, None: 0}
     with layer.load() as load:
-        load.replace(PRICES, rows(*expected.items()))
-    for step in range(10):
-        changes = {item: draw.choice([step, step, -1]) for item in draw.sample(["a", "b", "c", "d", "", None], 3)}
+        load.replace(table, rows(*expected.items()))
+    for _ in range(6):
+        changes = {item: draw.choice([0, 1, None, -1]) for item in draw.sample(["a", "b", "c", "", None], 3)}
+        old = [pair for pair in expected.items() if pair[0] in changes]
         with layer.load() as load:
-            load.merge(PRICES, rows(*changes.items()), delete=F.col("price") < 0)
-        expected = {item: price for item, price in (expected | changes).items() if price >= 0}
-        assert_rows(layer.read(PRICES), expected.items())
-    assert layer.snapshot().version == 11
-    assert len(folders(layer.read(PRICES))) == 3
+            load.merge(table, rows(*(pair for pair in changes.items() if pair[1] != -1)), removed=rows(*old))
+        expected = {item: price for item, price in (expected | changes).items() if price != -1}
+        assert_rows(layer.read(table), expected.items())
+    assert "Join" not in layer.read(table)._jdf.queryExecution().executedPlan().toString()
 
-    stamped = layer.read(PRICES, stamps=True).collect()
+
+def test_a_merge_neither_reads_nor_rewrites_other_slices(layer, rows):
+    with layer.load() as load:
+        load.replace(SHELVES, rows(("a", 1), ("b", 2)))
+    (other,) = Path(layer.folder).glob("shelves/*/slice=2/*.parquet")
+    content = other.read_bytes()
+    # The file is deliberately corrupted for the length of the merge, so that opening it would fail.
+    other.write_bytes(bytes(len(content)))
     with layer.load() as load:
-        load.compact(PRICES)
-    assert len(folders(layer.read(PRICES))) == 1
-    assert_rows(layer.read(PRICES, stamps=True), stamped)
+        load.merge(SHELVES, rows(("c", 1)))
+    assert_rows(layer.read(SHELVES, between=(0, 1)), [("a", 1), ("c", 1)])
+    other.write_bytes(content)
+    assert other.parent in folders(layer.read(SHELVES))
+    assert_rows(layer.read(SHELVES), [("a", 1), ("b", 2), ("c", 1)])
 
 
-def test_appends_keep_repeated_rows_through_folding(layer, rows, monkeypatch):
-    monkeypatch.setattr(layers, "FOLD", 2)
+def test_appends_keep_repeated_rows(layer, rows):
     with layer.load() as load:
-        for _ in range(5):
-            load.append(PRICES, rows(("a", 1)))
-    assert_rows(layer.read(PRICES), [("a", 1)] * 5)
-    assert len(folders(layer.read(PRICES))) == 2
+        for _ in range(3):
+            assert_rows(load.append(SHELVES, rows(("a", 1))), [("a", 1)])
+    assert_rows(layer.read(SHELVES), [("a", 1)] * 3)
+
+
+def test_freeing_keeps_retained_versions_open_loads_and_what_other_runs_wrote(spark, layer, rows):
+    with layer.load() as load:
+        load.replace(SHELVES, rows(("a", 1), ("b", 2)))
+    first = layer.snapshot()
+    with layer.load() as load:
+        load.merge(SHELVES, rows(("c", 1)))
+    with pytest.raises(InterruptedError), layer.load() as stopped:
+        stopped.replace(SHELVES, rows(("never published", 3)))
+        raise InterruptedError
+    foreign = Path(layer.folder, "shelves", "load=of-another-run")
+    rows(("foreign", 4)).write.parquet(str(foreign))
+
+    with layer.load() as load:
+        load.replace(PRICES, rows(("in progress", 5)))
+        assert sorted(item.is_freed for item in free_storage([layer], keep=2)) == [False, False, True]
+    assert_rows(first.read(SHELVES), [("a", 1), ("b", 2)])
+
+    freed = [item for item in free_storage([layer]) if item.is_freed]
+    assert [Path(item.path).name for item in freed] == ["000000000001.json", "000000000002.json", "slice=1"]
+    assert all(item.files and item.bytes for item in freed)
+    assert [(item.path, item.is_freed) for item in free_storage([layer])] == [(str(foreign), False)]
+    assert_rows(layer.read(SHELVES), [("a", 1), ("b", 2), ("c", 1)])
+    assert_rows(layer.read(PRICES), [("in progress", 5)])
 
 
 def test_replacing_a_table_unlists_the_tables_that_describe_it(layer, rows):
@@ -115,7 +161,7 @@ def test_replacing_a_table_unlists_the_tables_that_describe_it(layer, rows):
         load.replace(PRICE_NOTES, rows(("a", 1)))
         load.replace(PRICES, rows(("a", 1)))
     with layer.load() as load:
-        load.compact(PRICES)
+        load.merge(PRICES, rows(("a", 2)))
     assert layer.snapshot().has(PRICE_NOTES)
     with layer.load() as load:
         load.replace(PRICES, rows(("refused", 2)))
@@ -130,3 +176,10 @@ def test_scratch_tables_go_to_the_checkpoint_folder(spark, rows):
     stored = materialize(rows(("a", 1)))
     assert_rows(stored, [("a", 1)])
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, rows):
+    lasting = materialize(rows(("a", 1)))
+    with scratch_scope():
+        (passing,) = concurrently(spark, [lambda: materialize(rows(("b", 2)))])
+    assert [folder.exists() for frame in (lasting, passing) for folder in folders(frame)] == [True, False]

@@ -15,7 +15,7 @@ from musterbook.operators import timeline
 from musterbook.operators.changes import compare
 from musterbook.operators.dedup import dedup_by_order, flag_first
 from musterbook.operators.graph import connected_components
-from musterbook.operators.joins import lookup, probable_matches
+from musterbook.operators.joins import lookup
 from musterbook.operators.keys import surrogate_keys
 from musterbook.operators.ranking import cohort_percent_rank, top_places
 from musterbook.operators.shaping import conform, literal_table
@@ -106,18 +106,11 @@ def test_lookup_matches_null_keys_only_when_asked(spark):
         lookup(rows, spark.range(3).toDF("key"), "key")
 
 
-def test_probable_matches_miss_nothing_and_add_little(spark):
-    rows = spark.range(200_000).select(F.nullifzero("id").alias("key"))
-    found = {row.key for row in probable_matches(rows, rows.filter("key is null or key < 5000"), ["key"]).collect()}
-    assert found >= {None, *range(1, 5000)}
-    assert len(found) < 5050
-
-
 def test_compare_tells_null_from_empty(spark):
-    old = literal_table(spark, "key int, value string", [(1, None), (2, None), (3, "gone")])
-    new = literal_table(spark, "key int, value string", [(1, None), (2, ""), (4, None)])
+    old = literal_table(spark, "key int, value string", [(1, None), (2, None), (3, "gone"), (None, "a")])
+    new = literal_table(spark, "key int, value string", [(1, None), (2, ""), (4, None), (None, "b")])
     actions = compare(new, old, ["key"], ["value"]).select("key", "merge_action")
-    assert_rows(actions, [(2, "updated"), (3, "deleted"), (4, "inserted")])
+    assert_rows(actions, [(2, "updated"), (3, "deleted"), (4, "inserted"), (None, "updated")])
 
 
 def test_conform_orders_casts_fills_and_stamps(spark):

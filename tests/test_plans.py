@@ -8,14 +8,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook import quality, reports
+from musterbook import matching, plans, quality, reports
 from musterbook import schemas as s
 from musterbook.operators.dedup import dedup_by_order
 from musterbook.operators.joins import lookup
 from musterbook.operators.similarity import edit_distance_join
 from musterbook.plans.lineage import Tables
-from musterbook.sources.layers import Warehouse
-from tests.support import settings
+from tests.support import posting, settings, write_source
 
 # Thresholds scaled down so that a few thousand rows count as a hot partition.
 SMALL_SKEW = {
@@ -72,10 +71,28 @@ def test_a_report_reads_only_the_feeds_it_needs(spark, sample_source):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_stored_rows_near_a_batch_are_found_without_shuffling_the_table(spark, tmp_path, sample_source):
-    camps = Tables(spark, sample_source)[s.CAMPS]
-    with Warehouse(spark, str(tmp_path)).silver.load() as load:
-        load.replace(s.CAMPS, camps)
-    batch = spark.createDataFrame(camps.take(5), camps.schema)
-    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(load.read(s.CAMPS, near=batch)))
-    assert shuffles == ["_groupingexpression"]
+def test_silver_attendance_splits_its_hot_cadet(spark, tmp_path, executed_plans):
+    entries = [(f"A{n}", "K0" if n % 3 == 0 else f"K{n % 500}", "2024-01-01") for n in range(30_000)]
+    source = write_source(tmp_path, ncc_unit=[posting(f"K{n}") for n in range(500)], attendance=entries)
+    with settings(spark, SMALL_SKEW | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        assert plans.silver_attendance(spark, source).count() == len(entries)
+    assert any("skew=true" in plan for plan in executed_plans())
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_attendance_fact_moves_its_rows_to_clean_join_number_and_lay_out(spark, sample_source, executed_plans):
+    plans.fct_attendance(spark, sample_source)
+    shuffles = []
+    for plan in executed_plans():
+        for node in re.findall(r"- Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0]):
+            shuffles += re.findall(rf"\({node}\) Exchange\nInput.*attendance_status", plan)
+    assert len(shuffles) == 4
+
+
+def test_the_pairs_of_one_crowded_name_are_made_in_several_tasks(spark, tmp_path):
+    # The name is made up.
+    holders = [(f"K{n}", "Asha Rao" if n % 100 else "Asha Roa", None, "2005-01-01") for n in range(2_000)]
+    pairs = matching.near_duplicate_registrations(spark, write_source(tmp_path, registration=holders))
+    sizes = [row["count"] for row in pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == 2_000 * 1_999 // 2
+    assert len(sizes) > 2 and max(sizes) < 0.6 * sum(sizes)

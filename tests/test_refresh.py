@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import date
 
 import pytest
@@ -47,7 +48,7 @@ def test_a_stopped_run_over_shuffled_feeds_ends_with_the_same_rows_and_keys(spar
     shuffled = {name: random.Random(1).sample(rows, len(rows)) for name, rows in feed_rows.items()}
     feeds, warehouse = write_feeds(tmp_path / "feeds", **shuffled), Warehouse(spark, str(tmp_path))
 
-    def stop_after_one_table(load, source, as_of):
+    def stop_after_one_table(load, tables):
         load.replace(s.DIM_RANK, loaded.gold.read(s.DIM_RANK))
         raise InterruptedError
 
@@ -100,6 +101,8 @@ def test_missing_names_and_wide_values_are_reported_without_failing(raw_source,
         reports.star_attendance_by_month,
         reports.weekly_turnout_trend,
         reports.certificate_funnel,
+        reports.summary_dashboard,
+        reports.cadet_service_record,
         quality.check_star_links,
     ],
 )
@@ -109,6 +112,29 @@ def test_reports_use_the_published_tables_of_a_loaded_warehouse(spark, raw_sourc
     assert_matches_sql(result, specs.statement(job.__name__), raw_source)
 
 
+@pytest.mark.parametrize("job", [reports.unit_year_scorecard, reports.certificate_funnel, reports.summary_dashboard])
+def test_yearly_reports_open_no_roll_entry(spark, loaded, job):
+    assert not [file for file in job(spark, loaded.folder).inputFiles() if re.search("/(fct_)?attendance/", file)]
+
+
+def test_the_unit_summary_is_loaded_from_the_stored_annual_metrics(spark, loaded, executed_plans):
+    assert_rows(plans.agg_unit_summary(spark, loaded.folder), loaded.gold.read(s.UNIT_SUMMARY))
+    assert not [plan for plan in executed_plans() if "parade_date" in plan]
+
+
+@pytest.mark.parametrize("broken", ["least(camp_participation_id, 2)", "nullif(camp_participation_id, 2)"])
+def test_a_broken_surrogate_key_stops_the_load(loaded, broken):
+    with pytest.raises(IntegrityError, match=r"\(camp_participation_id\): 1"), loaded.gold.load() as load:
+        load.replace(s.FCT_CAMPS, load.read(s.FCT_CAMPS).withColumn("camp_participation_id", F.expr(broken)))
+        gates.require_keys(load, s.GOLD)
+
+
+def test_a_link_to_another_cadet_stops_the_load(loaded):
+    with pytest.raises(IntegrityError, match="own cadet in fct_camp_participation"), loaded.gold.load() as load:
+        load.replace(s.FCT_CAMPS, load.read(s.FCT_CAMPS).withColumn("cadet_id", F.lit(1)))
+        gates.require_own_cadets(load, s.FACTS)
+
+
 def test_a_repeated_primary_key_stops_the_load(spark, tmp_path, monkeypatch):
     source = write_source(tmp_path, camp_details=[("C1", "K1"), ("C1", "K2")])
     monkeypatch.setattr(silver, "clean_camps", lambda raw: raw)
@@ -146,15 +172,25 @@ def test_the_as_of_date_sets_the_age_of_unposted_cadets(spark, tmp_path):
     assert (cadet.age_at_enrollment, cadet.current_rank, cadet.is_active) == (25, "CDT", 1)
 
 
-@pytest.mark.usefixtures("many_partitions")
-def test_clustered_files_hold_one_month_in_cadet_order(spark, tmp_path, raw_source, loaded):
-    for source in (loaded.folder, raw_source):
-        plans.clustered_fact_write(spark, source, str(tmp_path))
-    stored = Warehouse(spark, str(tmp_path)).mart("attendance_by_month").read(plans.loads.CLUSTERED_ATTENDANCE)
-    assert_rows(stored.drop("year", "month"), loaded.gold.read(s.FCT_ATTENDANCE))
-
-    files = {}
-    for file, key, day in stored.select(F.input_file_name(), "dli_number", "parade_date").collect():
-        assert f"/year={day.year}/month={day.month}/" in file
-        files.setdefault(file, []).append((key, day))
-    assert all(rows == sorted(rows) for rows in files.values())
+def test_published_files_hold_one_slice_in_cadet_order(loaded):
+    for layer, tables in ((loaded.silver, s.SILVER), (loaded.gold, (s.DIM_CADET, *s.FACTS, s.ANNUAL_METRICS))):
+        for table in tables:
+            files = {}
+            for file, key, *day in layer.read(table).select(F.input_file_name(), *table.order_by).collect():
+                assert not day or f"/slice={day[0].year * 100 + day[0].month}/" in file
+                files.setdefault(file, []).append((key is not None, key or "", day))
+            assert files and all(rows == sorted(rows) for rows in files.values())
+
+
+def test_a_filter_on_the_slicing_column_prunes_partitions(loaded):
+    facts = loaded.gold.read(s.FCT_ATTENDANCE)
+    day = facts.first().parade_date
+    month = loaded.gold.read(s.FCT_ATTENDANCE, between=(day.replace(day=1), day))
+    assert_rows(month, facts.filter(F.col("parade_date").between(day.replace(day=1), day)))
+    scan = month._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "slice" in scan.partitionFilters().toString() and scan.metrics().apply("numPartitions").value() == 1
+
+    attempts = loaded.gold.read(s.FCT_CERTIFICATES)
+    for (kind,) in attempts.select("certificate_type").dropna().distinct().collect():
+        of_kind = loaded.gold.read(s.FCT_CERTIFICATES, between=(kind, kind))
+        assert_rows(of_kind, attempts.filter(F.col("certificate_type") == kind))

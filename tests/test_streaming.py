@@ -6,6 +6,7 @@ import shutil
 from collections import defaultdict
 from datetime import date, datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from musterbook import schemas as s
 from musterbook.plans import bronze, gold
 from musterbook.plans.lineage import Tables
 from musterbook.sources.layers import Load, Warehouse
+from musterbook.streaming import runner
 from musterbook.streaming.runner import read_inbox
 from tests.support import assert_matches_sql, assert_rows, write_rows, write_source
 
@@ -102,6 +104,16 @@ def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, tmp_path, deliv
         streaming.stream_reporting_lag(read_inbox(spark, str(tmp_path / "inbox"), s.ATTENDANCE_UPDATES), str(copy))
 
 
+def test_a_stream_frees_its_scratch_tables_and_old_versions(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(runner, "RETAINED_VERSIONS", 1)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    batches = [[{"received_at": datetime(2025, 3, day)}] for day in (8, 9)]
+    assert deliver(streaming.stream_reporting_lag, s.ATTENDANCE_UPDATES, batches, stops=()).count() == 2
+    assert set(scratch.iterdir()) == before
+    assert len(list(tmp_path.glob("warehouse/marts/reporting_lag/reporting_lag/*"))) == 1
+
+
 def test_reporting_lag_counts_copies_once_and_drops_nothing_for_lateness(deliver):
     def update(parade, received_at, row_id=None):
         return row_id, "K1", parade, "P", None, None, received_at
