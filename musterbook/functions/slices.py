@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from musterbook.functions.literals import mapped
+
 
 @dataclass(frozen=True)
 class Slicing:
@@ -57,12 +59,9 @@ def by_value(column: str) -> Slicing:
 
 def by_label(column: str, labels: Sequence[str]) -> Slicing:
     """One slice for each of the labels, and the null slice for all other values."""
-    return Slicing(
-        column,
-        lambda value: F.nullifzero(F.array_position(F.lit(list(labels)), value)),
-        lambda number: F.element_at(F.lit(list(labels)), number),
-        is_ordered=False,
-    )
+    names = dict(enumerate(labels, start=1))
+    numbers = {label: number for number, label in names.items()}
+    return Slicing(column, lambda value: mapped(value, numbers, "int"), lambda n: mapped(n, names), is_ordered=False)
 
 
 def by_key_range(column: str) -> Slicing:

@@ -82,6 +82,10 @@ class Tables:
             return lookup(self[s.ATTENDANCE], postings.select("dli_number", *attributes), "dli_number")
         return silver.clean_attendance(self[s.RAW_ATTENDANCE], postings, *attributes)
 
+    def registered_keys(self) -> DataFrame:
+        """The ``dli_number`` of each cadet of the dimension, for jobs that need nothing else of it."""
+        return self[s.DIM_CADET if self.is_stored(s.DIM_CADET) else s.REGISTRATION].select("dli_number")
+
     def certificate_types(self) -> DataFrame:
         """Cadet and type of each attempt, for jobs that ask only what was attempted and so need no grading."""
         stored = self.is_stored(s.CERTIFICATES)

@@ -88,9 +88,8 @@ def cadet_service_record(spark: SparkSession, source: str, target: str | None =
             events(s.FCT_CERTIFICATES, attempt, event_year="passing_year", label="certificate_type", detail="grade"),
         ]
     )
-    registered = tables[s.DIM_CADET if tables.is_stored(s.DIM_CADET) else s.REGISTRATION].select("dli_number")
     turns = {"undated": F.isnull("event_date"), "turn": F.array_position(F.lit(list(EVENT_TYPES)), F.col("event_type"))}
     window = SplitWindow(["dli_number"], ["event_year", "undated", "event_date", "turn", "source_id"])
-    ordered = window.split(lookup(stacked, registered, "dli_number", "left_semi").withColumns(turns))
+    ordered = window.split(lookup(stacked, tables.registered_keys(), "dli_number", "left_semi").withColumns(turns))
     with Warehouse(spark, target).mart("service_records").load() as load:
         return load.replace(SERVICE_RECORDS, window.apply(ordered, event_no=running_total(F.lit(1))))

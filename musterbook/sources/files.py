@@ -25,6 +25,10 @@ class Folder:
         self._path = self._path_type(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self, name: str) -> str:
+        """The full address of a name, with the scheme of the file system that holds it."""
+        return self._system.makeQualified(self._child(name)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         return [entry.getPath().getName() for entry in self._system.globStatus(self._child(pattern)) or []]
@@ -69,11 +73,11 @@ class Folder:
 
     def record_as_own(self, name: str) -> None:
         """Note that this run made the file or folder, which allows ``remove_own`` to remove it or parts of it."""
-        _own_paths.add(self._address(name))
+        _own_paths.add(self.address(name))
 
     def remove_own(self, name: str) -> bool:
         """Remove a file or folder if this run made it or the folder that holds it, and tell whether it did."""
-        address = self._address(name)
+        address = self.address(name)
         if _own_paths.isdisjoint([address, address.rpartition("/")[0]]):
             return False
         self._system.delete(self._child(name), True)
@@ -83,6 +87,3 @@ class Folder:
 
     def _child(self, name: str) -> object:
         return self._path_type(self._path, name)
-
-    def _address(self, name: str) -> str:
-        return self._system.makeQualified(self._child(name)).toString()

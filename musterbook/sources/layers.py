@@ -30,12 +30,13 @@ SLICE = "slice"
 
 Slices = Collection[int | None]
 
-_publishing = Lock()
-
 
 class Manifests:
     """The published versions of the layers under one folder. A manifest maps each layer's name to its state."""
 
+    # Held while a thread of this run publishes, or acts on what is published.
+    lock = Lock()
+
     def __init__(self, spark: SparkSession, root: str):
         self.folder = Folder(spark, f"{root}/_manifests")
 
@@ -51,7 +52,7 @@ class Manifests:
 
     def publish(self, states: dict[str, dict]) -> None:
         """Raises ``FileExistsError`` if one of these layers has been published since its state was read."""
-        with _publishing:
+        with self.lock:
             name = self.folder.last_name("*.json")
             manifest = self.read(name)
             for layer, state in states.items():

@@ -93,6 +93,7 @@ def test_the_pairs_of_one_crowded_name_are_made_in_several_tasks(spark, tmp_path
     # The name is made up.
     holders = [(f"K{n}", "Asha Rao" if n % 100 else "Asha Roa", None, "2005-01-01") for n in range(2_000)]
     pairs = matching.near_duplicate_registrations(spark, write_source(tmp_path, registration=holders))
-    sizes = [row["count"] for row in pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    tasks = pairs.select(F.spark_partition_id().alias("task"))
+    sizes = [row["count"] for row in tasks.groupBy("task").count().collect()]
     assert sum(sizes) == 2_000 * 1_999 // 2
     assert len(sizes) > 2 and max(sizes) < 0.6 * sum(sizes)

@@ -12,7 +12,7 @@ from musterbook.cli import jobs
 from tests.support import assert_rows, posting, write_source
 
 RECEIVED, MOVED = datetime(2024, 6, 1), datetime(2024, 1, 20)
-JOINED, AUGUST_5, PROMOTED = date(2023, 7, 1), date(2023, 8, 5), date(2024, 1, 10)
+JOINED, AUGUST_5 = date(2023, 7, 1), date(2023, 8, 5)
 JANUARY_6, JANUARY_13, JANUARY_27 = (date(2024, 1, day) for day in (6, 13, 27))
 
 # K1 never misses a parade, K2 misses all of 2024, K3 has no posting, and K9 no registration. Parades are on Saturdays.
@@ -85,7 +85,9 @@ CASES = {
         [("K1", JOINED, "Active"), ("K2", JOINED, "Completed"), ("K9", JOINED, "Withdrawn")],
     ),
     "fct_attendance": Case(
-        "source_id parade_date_id is_registered is_late", [("A1", 20240106, 1, 1), ("A2", 20240127, 1, 0)], "dli_number = 'K1'"
+        "source_id parade_date_id is_registered is_late",
+        [("A1", 20240106, 1, 1), ("A2", 20240127, 1, 0)],
+        "dli_number = 'K1'",
     ),
     "fct_rank_assignment": Case(
         "source_id is_registered rank_id assigned_date_id is_current_rank",
@@ -111,7 +113,8 @@ CASES = {
     "load_reconciliation": Case(
         "table_name outcome row_count",
         [("attendance", why, 1) for why in ("superseded", "null_key", "no_unit", "bad_date", "before_joining")]
-        + [("ncc_unit", "superseded", 1), ("rank_details", "not_promotion", 1), ("certificate_results", "retry_added", 1)],
+        + [("ncc_unit", "superseded", 1), ("rank_details", "not_promotion", 1)]
+        + [("certificate_results", "retry_added", 1)],
         "outcome != 'kept'",
     ),
     "attendance_quarantine": Case(
@@ -148,7 +151,8 @@ CASES = {
     ),
     "csv_file_audit": Case("*", [("camp_details", "camps.csv", 4, 1, 1, 1, 1, 1, True)]),
     "regrade_impact": Case(
-        "certificate_id old_grade new_grade", [("E1", "A", "F"), ("E1-R", None, "B"), ("E2", "F", "A"), ("E2-R", "B", None)]
+        "certificate_id old_grade new_grade",
+        [("E1", "A", "F"), ("E1-R", None, "B"), ("E2", "F", "A"), ("E2-R", "B", None)],
     ),
     "unit_history": Case(
         "version_no unit valid_from valid_to is_current",
@@ -165,17 +169,20 @@ CASES = {
         [(AUGUST_5, 1, 1), (JANUARY_6, 2, 1), (JANUARY_13, 1, 0), (JANUARY_27, 3, 1)],
         "records > 0 and day_name = 'Saturday'",
     ),
-    "attendance_rollup": Case("depth records cadets parade_days", [(depth, 6, 2, 3) for depth in range(5)], "year = 2024"),
+    "attendance_rollup": Case("depth records cadets parade_days", [(n, 6, 2, 3) for n in range(5)], "year = 2024"),
     "unit_year_scorecard": Case(
         "unit year cadets attendance_records camp_participations ranks_assigned certificates_failed",
-        [("U1", 2023, 2, 1, 0, 1, 0), ("U1", 2024, 2, 6, 1, 1, 1), ("U1", 2025, 1, 0, 0, 0, 0), (None, 2023, 1, 0, 1, 0, 0)],
+        [("U1", 2023, 2, 1, 0, 1, 0), ("U1", 2024, 2, 6, 1, 1, 1), ("U1", 2025, 1, 0, 0, 0, 0)]
+        + [(None, 2023, 1, 0, 1, 0, 0)],
     ),
     "weekly_turnout_trend": Case(
         "records present_count rolling_rate",
         [(2, 1, 1 / 2), (1, 0, 1 / 3), (0, 0, 1 / 3), (3, 1, 2 / 6)],
         "week_start >= '2023-12-31'",
     ),
-    "top_cadets_per_unit": Case("year place dli_number present_days late_days", [(2023, 1, "K2", 1, 0), (2024, 1, "K1", 2, 1)]),
+    "top_cadets_per_unit": Case(
+        "year place dli_number present_days late_days", [(2023, 1, "K2", 1, 0), (2024, 1, "K1", 2, 1)]
+    ),
     "cohort_retention": Case("*", [(2023, 0, 3, 1, 1 / 3), (2023, 2, 3, 1, 1 / 3)], "retention > 0"),
     "certificate_funnel": Case("*", [("North", 2023, 2, 2, 1, 1, 0), (None, None, 1, 0, 0, 0, 0)]),
     "mandatory_camp_gaps": Case("*", [("K3", None, None, None, 1, 2023)]),
@@ -197,7 +204,9 @@ CASES = {
         "year quarter rank_name promotions still_held", [(2023, 3, "CDT", 1, 0), (2024, 1, "CPL", 1, 1)]
     ),
     "intake_demographics_cube": Case(
-        "rolled_up cadets active_cadets avg_age", [(7, 3, 2, 17.5), (3, 2, 1, 17.5), (3, 1, 1, None)], "rolled_up in (3, 7)"
+        "rolled_up cadets active_cadets avg_age",
+        [(7, 3, 2, 17.5), (3, 2, 1, 17.5), (3, 1, 1, None)],
+        "rolled_up in (3, 7)",
     ),
     "summary_dashboard": Case(
         "year cadets avg_attendance_percentage declined_cadets avg_change total_cadets",
@@ -228,7 +237,7 @@ def test_a_stand_in_joining_date_blames_nothing_else(spark, tmp_path):
         tmp_path,
         registration=[(key, None, None, born) for key, born in births.items()],
         ncc_unit=[posting("stand-in", "1900-01-01"), posting("infant"), posting("late", "2099-12-31")],
-        camp_details=[("C1", "infant", None, None, 2022), ("C2", "late", None, None, 2024), ("C3", "x", None, None, 21)],
+        camp_details=[("C1", "infant", "", "", 2022), ("C2", "late", "", "", 2024), ("C3", "x", "", "", 21)],
         certificate_results=[(f"E{year}", "unposted", "B", None, year) for year in (0, 2024, 2100)],
     )
     expected = [
@@ -253,7 +262,8 @@ def test_each_level_of_the_hierarchy_is_judged_on_its_own(spark, tmp_path):
 
 def test_jobs_that_need_a_crowd(spark, tmp_path):
     forms = [
-        {"dli_number": f"K{n}", "city": "Marden" if n else "Mardin", "mobile_number": "0" * 10, "email": "a@b" * (n > 0)}
+        {"dli_number": f"K{n}", "city": "Marden" if n else "Mardin", "mobile_number": "0" * 10}
+        | ({"email": "a@mail.example"} if n else {})
         for n in range(21)
     ]
     # K0 is missing from the second of three parades, and K1 from the last.
