@@ -102,5 +102,5 @@ def keep_where(
 
 
 def microseconds(moment: Column) -> Column:
-    """A timestamp, date or text as microseconds since 1970, in the session's zone if it has none; null if unreadable."""
+    """A timestamp, date or text as microseconds since 1970, by default in the session's zone; null if unreadable."""
     return F.unix_micros(moment.try_cast("timestamp"))

@@ -89,17 +89,11 @@ def addressable_token_files(spark: SparkSession, source: str, target: str | None
 
 def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode each document, and give digests of its ids and of the text that comes back."""
-    return token_digests(bpe.round_trip(read_table(spark, source, "documents")))
-
-
-def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
-    """Reduce the result of ``bpe.round_trip`` to the id, a count, two digests and the columns named in ``more``."""
-    return encoded.select(
+    return bpe.round_trip(read_table(spark, source, "documents")).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        *more,
     )
 
 

@@ -17,12 +17,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,8 +31,10 @@ from musterbook.llm.addressable_codes import CHUNK_WIDTHS, AddressableCodes, Rea
 from musterbook.llm.frames import BLOCK_SIZE, blocks, column, text_of
 from musterbook.llm.pretokens import PreTokenMap
 from musterbook.llm.ragged import Ragged, bounded_slices, offsets_of
+from musterbook.llm.task_files import locate
 from musterbook.llm.vocabulary import load_vocabulary, read_definition
 from musterbook.operators.joins import lookup
+from musterbook.sources.files import Folder
 from musterbook.sources.scratch import materialize
 
 _MAGIC = b"TOKDAC01"
@@ -66,12 +67,15 @@ def write_tokens(
         segment_tokens: a segment is closed once it has this many tokens. A task holds one segment at a time.
     """
     check_widths(widths)
-    encoder = _library_encoder(tokenizer)
+    home = Folder(documents.sparkSession, folder)
+    if home.names("index"):
+        raise FileExistsError(f"a token store exists in {folder}")
+    encoder, files = _library_encoder(tokenizer), home.address("codes")
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[block] for batch in batches for block in blocks(batch["text"]))
         encoded = ((part["doc_id"], _terminated(encoder(part["text"]), end_id)) for part in parts)
-        return _write_file(folder, _segments(encoded, segment_tokens), widths)
+        return _write_file(files, _segments(encoded, segment_tokens), widths)
 
     texts = documents.select(
         column(doc_id).cast("bigint").alias("doc_id"), F.make_valid_utf8(text_of(text)).alias("text")
@@ -92,10 +96,11 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the tokens of all earlier documents. ``tokens`` holds the ids, end id included, as little-endian
     unsigned 32-bit integers, ready for ``numpy.frombuffer``.
     """
+    files = Folder(spark, folder).address("codes")
 
     def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            ids, offsets, codes = _open_segment(folder, entry)
+            ids, offsets, codes = _open_segment(files, entry)
             for run in bounded_slices(np.diff(offsets), BLOCK_SIZE // 4):
                 edges = offsets[run.start : run.stop + 1]
                 data = codes.between(edges[0], edges[-1]).astype("<u4", copy=False).view(np.uint8)
@@ -113,10 +118,11 @@ def tokens_at(positions: DataFrame, folder: str, *, position: str = "position")
 
     Nothing but the wanted tokens is decoded. Positions that are null or outside the store give no row.
     """
+    files = Folder(positions.sparkSession, folder).address("codes")
 
     def read_places(wanted: pa.Table) -> pa.Table:
         entry = wanted.slice(0, 1).to_pylist()[0]
-        _, _, codes = _open_segment(folder, entry)
+        _, _, codes = _open_segment(files, entry)
         found = codes.at(wanted["position"].to_numpy() - entry["start"])
         return pa.table({"position": wanted["position"], "token_id": found.astype(np.int64)})
 
@@ -169,12 +175,12 @@ def _segments(encoded: Iterable[tuple[pa.Array, Ragged]], size: int) -> Iterator
 
 
 def _write_file(
-    folder: str, segments: Iterator[tuple[pa.Array, Ragged]], widths: Sequence[int]
+    files: str, segments: Iterator[tuple[pa.Array, Ragged]], widths: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
     """Write a task's segments, if it has any, and describe them once the file is complete."""
     if (first := next(segments, None)) is None:
         return
-    system, codes = _locate(f"{folder}/codes")
+    system, codes = locate(files)
     system.create_dir(codes)
     shard = TaskContext.get().partitionId()
     name, entries, start = f"{shard:07d}-{uuid4().hex}.dac", [], 0
@@ -190,9 +196,9 @@ def _write_file(
     yield pa.RecordBatch.from_pylist(entries)
 
 
-def _open_segment(folder: str, entry: dict) -> tuple[pa.Array, np.ndarray, AddressableCodes]:
+def _open_segment(files: str, entry: dict) -> tuple[pa.Array, np.ndarray, AddressableCodes]:
     """A segment's document ids, their token offsets and the tokens. A mounted file is mapped rather than read."""
-    system, path = _locate(f"{folder}/codes/{entry['file']}")
+    system, path = locate(f"{files}/{entry['file']}")
     with pa.memory_map(path) if isinstance(system, LocalFileSystem) else system.open_input_file(path) as file:
         file.seek(entry["byte_offset"])
         reader = Reader(memoryview(file.read_buffer(entry["n_bytes"])))
@@ -201,10 +207,3 @@ def _open_segment(folder: str, entry: dict) -> tuple[pa.Array, np.ndarray, Addre
     count = int(reader.array("<i8", 1)[0])
     ids = pa.array(reader.array("<i8", count), mask=reader.array("?", count))
     return ids, reader.array("<i8", count + 1), AddressableCodes(reader)
-
-
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """The file system and the path within it, for a path as Spark writes it."""
-    if path.startswith("/"):
-        return LocalFileSystem(), path
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))

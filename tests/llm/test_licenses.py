@@ -38,7 +38,8 @@ def test_bands_retrieve_all_that_any_window_contains(spark):
             words[place] = "changed"
         texts.append(f"{prose(number, draw.randrange(70))} {' '.join(words)} {prose(-number, draw.randrange(9))}")
     rows = sorted(scan_licenses(corpus(spark, texts)).collect())
-    assert [sorted((m.license, m.shared) for m in row.license_matches) for row in rows] == list(map(every_window, texts))
+    found = [sorted((match.license, match.shared) for match in row.license_matches) for row in rows]
+    assert found == [every_window(text) for text in texts]
     assert [row.licenses for row in rows[: len(TEMPLATES)]] == [[template.license] for template in TEMPLATES]
 
 
@@ -68,7 +69,8 @@ def test_own_templates_and_empty_tables(spark):
 
 
 def test_the_bands_cover_the_least_similar_match():
-    (plan,) = plan_windows([Row(width=16, shingles=range(8), needed=7), Row(width=16, shingles=range(13), needed=11)], 1e-6)
+    templates = [Row(width=16, shingles=range(8), needed=7), Row(width=16, shingles=range(13), needed=11)]
+    (plan,) = plan_windows(templates, 1e-6)
     assert (plan.least_shared, plan.least_similarity) == (7, 7 / 17)
     assert (1 - plan.least_similarity**ROWS_PER_BAND) ** plan.bands <= 1e-6
 

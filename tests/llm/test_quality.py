@@ -49,7 +49,8 @@ def reweighted_mcd(points: np.ndarray, support: float = 0.75) -> tuple[np.ndarra
     """The best of many random starts, each concentrated on exactly sorted distances."""
 
     def estimate(rows: np.ndarray, level: float) -> tuple[np.ndarray, np.ndarray]:
-        return rows.mean(0), np.cov(rows.T, bias=True) * level / chi_square_probability(chi_square_quantile(level, 2), 4)
+        consistency = level / chi_square_probability(chi_square_quantile(level, 2), 4)
+        return rows.mean(0), np.cov(rows.T, bias=True) * consistency
 
     def distances(centre: np.ndarray, covariance: np.ndarray) -> np.ndarray:
         return np.einsum("ij,jk,ik->i", points - centre, np.linalg.inv(covariance), points - centre)
@@ -67,9 +68,10 @@ def reweighted_mcd(points: np.ndarray, support: float = 0.75) -> tuple[np.ndarra
 @pytest.mark.usefixtures("many_partitions")
 def test_each_group_gets_the_estimate_of_its_own_majority(spark):
     draw = np.random.default_rng(3)
+    correlated = draw.multivariate_normal([0, 0], [[1, 0.95], [0.95, 1]], 800)
     # A fifth of each group is a cluster that only the correlation, or only the position, gives away.
     groups = {
-        1: np.vstack([draw.multivariate_normal([0, 0], [[1, 0.95], [0.95, 1]], 800), draw.normal([2, -2], 0.4, (200, 2))]),
+        1: np.vstack([correlated, draw.normal([2, -2], 0.4, (200, 2))]),
         2: np.vstack([draw.normal([50, -7], [3, 0.5], (400, 2)), draw.normal([90, 20], 1, (100, 2))]),
     }
     rows = [(group, *point) for group, points in groups.items() for point in points.tolist()]
@@ -78,7 +80,8 @@ def test_each_group_gets_the_estimate_of_its_own_majority(spark):
     for group, points in groups.items():
         centre, covariance = reweighted_mcd(points)
         assert fitted[group].centre == pytest.approx(centre, abs=0.05)
-        assert np.linalg.inv(np.reshape(fitted[group].precision, (2, 2))) == pytest.approx(covariance, rel=0.05, abs=0.03)
+        precision = np.reshape(fitted[group].precision, (2, 2))
+        assert np.linalg.inv(precision) == pytest.approx(covariance, rel=0.05, abs=0.03)
 
 
 def test_documents_are_judged_against_their_own_source(spark):

@@ -14,7 +14,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -30,6 +29,7 @@ from tests.support import assert_rows
 
 LIBRARY = Tokenizer.from_str(read_definition())
 VOCABULARY = load_vocabulary()
+ENCODER = PreTokenMap(VOCABULARY, bpe.FragmentEncoder(VOCABULARY))
 
 FRAGMENTS = [*"'stdmrevl a0.\n\t", "  ", "'ll", "<|endoftext|>", "<|", *"é\u00a0\u3000\x85\x1c中😀²\0"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join), max_size=6)
@@ -64,8 +64,7 @@ def odd_ids() -> list[list[int]]:
 @settings(max_examples=400, deadline=None, database=None)
 @given(TEXTS)
 def test_fragments_encode_as_the_library_does(texts):
-    encoder = PreTokenMap(VOCABULARY, bpe.FragmentEncoder(VOCABULARY))
-    assert [ids.tolist() for ids in encoder(pa.array(texts, pa.string()))] == [library_ids(text) for text in texts]
+    assert [ids.tolist() for ids in ENCODER(pa.array(texts, pa.string()))] == [library_ids(text) for text in texts]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -179,7 +178,7 @@ def test_null_and_repeated_ids_are_all_stored(spark, tmp_path):
 
 def test_an_empty_store_is_readable_and_never_overwritten(spark, tmp_path):
     write_tokens(corpus(spark, []), str(tmp_path))
-    with pytest.raises(AnalysisException, match="exists"):
+    with pytest.raises(FileExistsError, match="exists"):
         write_tokens(corpus(spark, ["a"]), str(tmp_path))
     assert read_tokens(spark, str(tmp_path)).count() == 0
 

@@ -35,22 +35,24 @@ def test_canonical_urls(spark):
         "//www.example/": "www.example/",
         **dict.fromkeys(["", "not a url", "mailto:a@b.example", "gopher://site.example/", "http://", None]),
     }
-    assert_rows(frame(spark, [(url,) for url in cases], "url string").select("url", canonical_url(F.col("url"))), cases.items())
+    urls = frame(spark, [(url,) for url in cases], "url string")
+    assert_rows(urls.select("url", canonical_url(F.col("url"))), cases.items())
 
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("strict", [False, True])
 def test_the_as_of_join_carries_versions_across_the_tasks_of_a_hot_key(spark, strict):
     draw = random.Random(3)
-    probes = [(draw.choice(["hot"] * 9 + ["a", "z", None]), draw.choice([None, 50, 50, *range(9)]), n) for n in range(400)]
+    keys, times = ["hot"] * 9 + ["a", "z", None], [None, 50, 50, *range(9)]
+    probes = [(draw.choice(keys), draw.choice(times), n) for n in range(400)]
     versions = [("hot", 2, (1,)), ("hot", 2, (2,)), ("hot", 7, (3,)), ("hot", 50, (4,)), ("a", 0, (5,)), ("m", 0, (6,))]
 
     def latest(key, time):
         earlier = [v for v in versions if v[0] == key and time is not None and v[1] + strict <= time]
         return max(earlier)[2][0] if earlier else None
 
-    sides = frame(spark, probes, "key string, time int, n int"), frame(spark, versions, "key string, time int, version struct<v:int>")
-    joined = as_of_join(*sides, ["key"], strict=strict)
+    known = frame(spark, versions, "key string, time int, version struct<v:int>")
+    joined = as_of_join(frame(spark, probes, "key string, time int, n int"), known, ["key"], strict=strict)
     assert_rows(joined.select("n", "version.v"), [(n, latest(key, time)) for key, time, n in probes])
 
 
@@ -62,7 +64,9 @@ def test_entries_become_intervals(spark):
         *[("spam", "a.example", action, day(7), day(8)) for action in ("allow", "block", "block")],
         (None, "b.example//x/", "block", day(2), None),
         ("spam", "c.example", "block", day(2), day(1)),
-        *[("spam", *unreadable, None) for unreadable in [(None, "block", day(1)), ("d", "ban", day(1)), ("d", "block", None)]],
+        ("spam", None, "block", day(1), None),
+        ("spam", "d.example", "ban", day(1), None),
+        ("spam", "d.example", "block", None, None),
     ]
     expected = [("block", day(1), day(3)), ("allow", day(5), day(7)), ("block", day(7), day(8))]
     expected = [("spam", "a.example", *row) for row in expected] + [("", "b.example/x", "block", day(2), None)]
@@ -82,11 +86,13 @@ def test_captures_meet_the_entries_of_their_own_time(spark):
 
     def replay(host, path, moment):
         state = {}
-        for name, pattern, action, since, expiry in sorted(entries, key=lambda e: (e[3], ACTIONS.index(e[2]), not e[4])):
+        in_order = sorted(entries, key=lambda entry: (entry[3], ACTIONS.index(entry[2]), not entry[4]))
+        for name, pattern, action, since, expiry in in_order:
             domain, _, prefix = pattern.partition("/")
-            if since <= moment and f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"/{prefix}/" if prefix else ""):
+            covers = f".{host}".endswith(f".{domain}") and f"{path}/".startswith(f"/{prefix}/" if prefix else "")
+            if covers and since <= moment:
                 state[name, domain, prefix] = "remove" if expiry and expiry <= moment else action
-        active = [(len(domain), len(prefix), action) for (_, domain, prefix), action in state.items() if action != "remove"]
+        active = [(len(key[1]), len(key[2]), action) for key, action in state.items() if action != "remove"]
         return bool(active) and max(active)[2] == "block", len(active)
 
     rows = [(f"https://{host.upper()}{path}?x=/p", moment) for host, path, moment in captures]

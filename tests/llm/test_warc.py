@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 
 import pytest
+from pyspark.errors import PythonException
 
 from musterbook.llm.warc import parse_records, resolve_revisits
+from musterbook.llm.warc_files import read_records
 from tests.llm.support import assert_clashes_survive, frame, with_clashes
 from tests.support import assert_rows
 
@@ -43,6 +46,18 @@ def test_records_are_cut_by_bytes(spark):
     assert all((row.record_type, row.fetched_at, row.payload) == (None, None, None) for row in unreadable)
 
 
+def test_plain_and_compressed_files_give_their_records(spark, tmp_path):
+    nested = response("inner", "a.example", 1)
+    records = [response("outer", "a.example", 1, payload=nested * 20_000), revisit("again", "a.example", 2)]
+    (tmp_path / "a crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "cut.warc").write_bytes(nested[:-6])
+    (tmp_path / "notes.txt").write_bytes(b"not an archive\n")
+    found = read_records(spark, f"{tmp_path}/*.warc*").select("record")
+    assert_rows(found, [(data[:-4],) for data in records] + [(nested[:-6],)])
+    with pytest.raises(PythonException, match="no WARC record"):
+        read_records(spark, f"{tmp_path}/notes.txt").collect()
+
+
 def test_each_revisit_gets_the_latest_earlier_full_response_if_validators_agree(spark):
     url, tag, modified = "http://a.example/p", 'ETag: "2"', "Last-Modified: Mon, 01 Jan 2024 00:00:00 GMT"
     records = [
@@ -62,7 +77,7 @@ def test_each_revisit_gets_the_latest_earlier_full_response_if_validators_agree(
         revisit("weak for strong", url, 8, 'ETag: W/"2"'): ("resolved", "new", b"new"),
         revisit("respelt", "HTTPS://www.a.example:443/p?utm_source=x#y", 8, modified): ("resolved", "new", b"new"),
         revisit("stale", url, 8, 'ETag: W/"1"', modified): ("validator_mismatch", "new", None),
-        revisit("other digest", url, 8, tag, fields=["WARC-Payload-Digest: sha1:CD"]): ("validator_mismatch", "new", None),
+        revisit("digest", url, 8, tag, fields=["WARC-Payload-Digest: sha1:CD"]): ("validator_mismatch", "new", None),
         revisit("no block", url, 8, status=None, fields=["WARC-Refers-To: new"]): ("resolved", "new", b"new"),
         revisit("bare", url, 8): ("no_validator", "new", None),
         revisit("no url", "", 8, tag): ("no_earlier_response", None, None),
@@ -75,9 +90,11 @@ def test_each_revisit_gets_the_latest_earlier_full_response_if_validators_agree(
 
 
 def test_only_permitted_headers_are_merged(spark):
-    stored = ['ETag: "1"', "Content-Type: text/html", "Content-Length: 3", "Link: <a>", "link: <b>", "X-Long: one\r\n two"]
-    fresh = ['ETag: "1"', "LINK: <c>", "Content-Length: 0", "Content-Encoding: br", "Connection: close, X-Hop", "X-Hop: 1"]
-    records = [response("one", "a.example", 1, *stored, "Keep-Alive: 5"), revisit("two", "a.example", 2, *fresh, "Age: 7")]
+    stored = ['ETag: "1"', "Content-Type: text/html", "Content-Length: 3", "Link: <a>", "link: <b>"]
+    stored += ["X-Long: one\r\n two", "Keep-Alive: 5"]
+    fresh = ['ETag: "1"', "LINK: <c>", "Content-Length: 0", "Content-Encoding: br"]
+    fresh += ["Connection: close, X-Hop", "X-Hop: 1", "Age: 7"]
+    records = [response("one", "a.example", 1, *stored), revisit("two", "a.example", 2, *fresh)]
     merged = resolve_revisits(parsed(spark, records)).first().http_headers
     assert merged == "\r\n".join([stored[1], stored[2], stored[5], 'ETag: "1"', "LINK: <c>", "Age: 7"])
 
@@ -85,7 +102,8 @@ def test_only_permitted_headers_are_merged(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_a_hot_url_against_a_search_of_all_responses(spark):
     draw = random.Random(6)
-    visits = [(f"r{n:03d}", draw.choice(["hot.example"] * 5 + ["a.example", "z.example"]), draw.randint(1, 28)) for n in range(300)]
+    urls = ["hot.example"] * 5 + ["a.example", "z.example"]
+    visits = [(f"r{n:03d}", draw.choice(urls), draw.randint(1, 28)) for n in range(300)]
     full, again = visits[:25], visits[25:]
 
     def original(url, day):
@@ -93,7 +111,8 @@ def test_a_hot_url_against_a_search_of_all_responses(spark):
 
     records = [response(*visit, "ETag: 1") for visit in full] + [revisit(*visit, "ETag: 1") for visit in again]
     resolved = resolve_revisits(parsed(spark, records))
-    assert_rows(resolved.select("record_id", resolved.payload.cast("string")), [(n, original(u, d)) for n, u, d in again])
+    expected = [(name, original(url, day)) for name, url, day in again]
+    assert_rows(resolved.select("record_id", resolved.payload.cast("string")), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
