@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from musterbook.operators.aggregates import summarize
@@ -42,17 +42,23 @@ def check(load: Load, tables: Sequence[Table]) -> None:
 def require_keys(layer: Snapshot, tables: Sequence[Table]) -> None:
     """Raise unless every primary key is filled and unique, and every natural key unique.
 
-    Surrogate keys that run from 1 without gaps are recognized without a shuffle. All other keys share one.
+    Surrogate keys that run from 1 without gaps are recognized without a shuffle.
     """
-    rows = layer.read_all(tables)
-    sound = gapless_keys({t.name: rows[t.name].select(t.surrogate_key) for t in tables if t.surrogate_key})
+    rows, numbered = layer.read_all(tables), [table for table in tables if table.surrogate_key]
 
     def named(table: Table, key: Sequence[str]) -> tuple[str, DataFrame]:
         return f"{table.name}({', '.join(key)})", rows[table.name].select(*key)
 
-    primary = dict(named(table, table.key) for table in tables if table.name not in sound)
-    natural = dict(named(table, table.natural_key) for table in tables if table.natural_key)
-    if broken := key_faults(primary | natural, nullable=natural).collect():
+    def surrogate_faults() -> list[Row]:
+        keys = dict(named(table, table.key) for table in numbered)
+        doubtful = {name: keys[name] for name in keys.keys() - gapless_keys(keys)}
+        return key_faults(doubtful).collect() if doubtful else []
+
+    def identity_faults() -> list[Row]:
+        natural = dict(named(table, table.natural_key) for table in numbered)
+        return key_faults(dict(named(table, table.identity) for table in tables), nullable=natural).collect()
+
+    if broken := sum(concurrently(layer.spark, [surrogate_faults, identity_faults]), []):
         details = "; ".join(f"{key}: {count}" for key, count in sorted(broken))
         raise IntegrityError(f"null or repeated key values in {details}")
 

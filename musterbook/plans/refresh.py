@@ -1,6 +1,6 @@
 """Jobs that rebuild whole layers.
 
-Each layer is written, checked and then published in one step, so readers see either the old tables or the new
+A layer is written, checked and then published in one step, so readers see either the old tables or the new
 ones, and a run that stopped can be started again. ``target`` is the warehouse folder; without it a job loads a
 scratch warehouse.
 """
@@ -24,7 +24,7 @@ from musterbook.plans import bronze, gates, gold, silver
 from musterbook.plans.lineage import Tables
 from musterbook.schemas import Table
 from musterbook.session import concurrently
-from musterbook.sources.layers import Load, Snapshot, Warehouse
+from musterbook.sources.layers import Load, Snapshot, Warehouse, load_together
 from musterbook.sources.scratch import materialize
 
 VIOLATIONS = Table("violations", "table_name string, row_key string, reasons array<string>, row string")
@@ -67,41 +67,37 @@ def write_gold_table(load: Load, tables: Tables, table: Table, cadet_ids: DataFr
     return load.replace(table, gold.assign_keys(rows, table, cadet_ids))
 
 
-def write_gold(load: Load, tables: Tables) -> None:
-    """Write the eleven gold tables from stored silver ones."""
+def write_gold(load: Load, tables: Tables, grade: Callable[[], object] = lambda: None) -> None:
+    """Write the eleven gold tables from stored silver ones.
+
+    Args:
+        grade: writes silver's certificates, if that is still to do. It can use gold's counts of attendance.
+    """
     cadet_ids = materialize(gold.cadet_keys(tables[s.REGISTRATION]))
-    counting = (s.DIM_CADET, *s.SUMMARIES)
+    graded = (s.DIM_CADET, s.FCT_CERTIFICATES)
+
+    def writes(chosen: Iterable[Table]) -> list[Callable[[], object]]:
+        return [partial(write_gold_table, load, tables, table, cadet_ids) for table in chosen]
 
-    def write(chosen: Iterable[Table]) -> None:
-        concurrently(load.spark, (partial(write_gold_table, load, tables, table, cadet_ids) for table in chosen))
+    def after_grading() -> None:
+        grade()
+        concurrently(load.spark, writes(graded))
 
-    def count_and_write() -> None:
+    def after_counting() -> None:
         tables.provide(s.ANNUAL_ATTENDANCE, load.replace(s.FACT_YEARS, tables[s.ANNUAL_ATTENDANCE]))
-        write(counting)
+        concurrently(load.spark, [after_grading, *writes(s.SUMMARIES)])
 
-    concurrently(load.spark, [count_and_write, partial(write, (table for table in s.GOLD if table not in counting))])
+    independent = (table for table in s.GOLD if table not in (*graded, *s.SUMMARIES))
+    concurrently(load.spark, [after_counting, *writes(independent)])
     load.marks[FOLLOWED_ATTENDANCE] = tables.folders(s.ATTENDANCE)
 
 
-def rebuild(tables: Tables, silver_load: Load, gold_load: Load) -> None:
-    """Write and check silver and gold. ``tables`` must read the silver load."""
-
-    def build_gold() -> None:
-        write_gold(gold_load, tables)
-        gates.check(gold_load, s.GOLD)
-
-    write_silver(silver_load, tables)
-    concurrently(tables.spark, [partial(gates.check, silver_load, s.SILVER), build_gold])
-
-
-def _load_silver(load: Load, source: str) -> None:
-    write_silver(load, Tables(load.spark, source, silver=load))
-    gates.check(load, s.SILVER)
-
-
-def _load_gold(load: Load, source: str, as_of: date) -> None:
-    write_gold(load, Tables(load.spark, source, as_of))
-    gates.check(load, s.GOLD)
+def rebuild(tables: Tables, silver_load: Load, gold_load: Load, chosen: Sequence[Table] = s.SILVER) -> None:
+    """Write the ``chosen`` silver tables and all of gold, and check both. ``tables`` must read the silver load."""
+    ungraded, graded = [t for t in chosen if t is not s.CERTIFICATES], [t for t in chosen if t is s.CERTIFICATES]
+    write_silver(silver_load, tables, ungraded)
+    write_gold(gold_load, tables, grade=partial(write_silver, silver_load, tables, graded))
+    concurrently(tables.spark, [partial(gates.check, silver_load, s.SILVER), partial(gates.check, gold_load, s.GOLD)])
 
 
 def with_silver(spark: SparkSession, source: str) -> str:
@@ -140,7 +136,8 @@ def silver_refresh(spark: SparkSession, source: str, target: str | None = None)
     A broken primary key stops the load. Over-long values are kept, and listed in the layer's ``findings``.
     """
     with Warehouse(spark, target).silver.load() as load:
-        _load_silver(load, source)
+        write_silver(load, Tables(spark, source, silver=load))
+        gates.check(load, s.SILVER)
     return row_count_report(load.read_all(s.SILVER))
 
 
@@ -174,7 +171,8 @@ def gold_refresh(
     layer's ``findings``.
     """
     with Warehouse(spark, target).gold.load() as load:
-        _load_gold(load, with_silver(spark, source), as_of)
+        write_gold(load, Tables(spark, with_silver(spark, source), as_of))
+        gates.check(load, s.GOLD)
     counts = {group: row_count_report(load.read_all(tables)) for group, tables in s.GOLD_GROUPS.items()}
     return labelled_union(counts, "table_group").withColumnRenamed("record_count", "count")
 
@@ -188,18 +186,17 @@ def warehouse_refresh(
 ) -> DataFrame:
     """Rebuild all 23 tables from the CSV feeds, through bronze and silver to gold, and report their row counts.
 
-    A run that is started again with the same ``run_id`` skips the layers it has already published. Without one
-    it rebuilds them, to the same result.
+    Bronze is published first, then silver and gold together. A run that is started again with the same ``run_id``
+    skips what it has already published. Without one it rebuilds that, to the same result.
     """
     warehouse = Warehouse(spark, target)
-    builders = [
-        partial(bronze.land_files, feed_folder=feed_folder),
-        partial(_load_silver, source=warehouse.folder),
-        partial(_load_gold, source=warehouse.folder, as_of=as_of),
-    ]
-    for layer, build in zip(warehouse.layers, builders):
-        if run_id is None or layer.snapshot().marks.get("run_id") != run_id:
-            with layer.load() as load:
-                build(load)
-                load.marks["run_id"] = run_id
+    landed, _, built = (run_id and layer.marks.get("run_id") == run_id for layer in warehouse.snapshots())
+    if not landed:
+        with warehouse.bronze.load() as load:
+            bronze.land_files(load, feed_folder)
+            load.marks["run_id"] = run_id
+    if not (landed and built):
+        with load_together(warehouse.silver, warehouse.gold) as (silver_load, gold_load):
+            rebuild(Tables(spark, warehouse.folder, as_of, silver=silver_load), silver_load, gold_load)
+            gold_load.marks["run_id"] = run_id
     return layer_counts(warehouse.snapshots())

@@ -6,6 +6,7 @@ are taken to be static. For ``every`` see :func:`musterbook.streaming.runner.mai
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial
 
@@ -16,7 +17,7 @@ from musterbook import schemas as s
 from musterbook.functions.dates import parse_date
 from musterbook.functions.slices import by_key_range, by_month, by_year
 from musterbook.incremental.attendance import merge_attendance, signed_entries
-from musterbook.incremental.ledger import ATTENDANCE_LEDGER, RANK_LEDGER
+from musterbook.incremental.ledger import ATTENDANCE_LEDGER, RANK_LEDGER, Ledger, Turnover
 from musterbook.operators.aggregates import summarize, total_where
 from musterbook.operators.joins import lookup
 from musterbook.operators.shaping import labelled_union, union_all
@@ -92,9 +93,14 @@ def stream_silver_attendance(
     return layer.read(s.ATTENDANCE)
 
 
-def _update_turnout(load: Load, batch: DataFrame, postings: DataFrame) -> None:
+def _through(ledger: Ledger, update: Callable[..., None], postings: DataFrame) -> Callable[[Load, DataFrame], None]:
+    """A step that passes each batch through the ledger and its turnover on to ``update``."""
+    return lambda load, batch: ledger.turn_over(load, batch, partial(update, load, postings))
+
+
+def _update_turnout(load: Load, postings: DataFrame, turnover: Turnover) -> None:
     increments = summarize(
-        signed_entries(ATTENDANCE_LEDGER.turn_over(load, batch), postings, "unit"),
+        signed_entries(turnover, postings, "unit"),
         DAILY_TURNOUT.key,
         records=F.sum("sign"),
         present_count=total_where(is_present(), "sign"),
@@ -110,12 +116,12 @@ def stream_daily_turnout(
     """Keep turnout per unit and parade day current. An entry that is superseded is subtracted again."""
     spark = entries.sparkSession
     mart, postings = Warehouse(spark, target).mart("daily_turnout"), Tables(spark, source).reuse(s.POSTINGS)
-    maintain(entries, mart, "turnout", partial(_update_turnout, postings=postings), every)
+    maintain(entries, mart, "turnout", _through(ATTENDANCE_LEDGER, _update_turnout, postings), every)
     return mart.read(DAILY_TURNOUT)
 
 
-def _update_ranks(load: Load, batch: DataFrame, postings: DataFrame) -> None:
-    turnover, cadet = RANK_LEDGER.turn_over(load, batch), F.trim("dli_number")
+def _update_ranks(load: Load, postings: DataFrame, turnover: Turnover) -> None:
+    cadet = F.trim("dli_number")
     gained, lost = (rows.withColumn("dli_number", cadet) for rows in (turnover.winners, turnover.displaced))
     load.merge(CADET_RANK_RECORDS, gained, removed=lost)
     affected = gained.unionByName(lost).select("dli_number").dropna().distinct()
@@ -135,7 +141,7 @@ def stream_current_rank(
     """
     spark = records.sparkSession
     mart, postings = Warehouse(spark, target).mart("current_ranks"), Tables(spark, source).reuse(s.POSTINGS)
-    maintain(records, mart, "ranks", partial(_update_ranks, postings=postings), every)
+    maintain(records, mart, "ranks", _through(RANK_LEDGER, _update_ranks, postings), every)
     return mart.read(CURRENT_RANKS)
 
 

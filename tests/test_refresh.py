@@ -48,7 +48,7 @@ def test_a_stopped_run_over_shuffled_feeds_ends_with_the_same_rows_and_keys(spar
     shuffled = {name: random.Random(1).sample(rows, len(rows)) for name, rows in feed_rows.items()}
     feeds, warehouse = write_feeds(tmp_path / "feeds", **shuffled), Warehouse(spark, str(tmp_path))
 
-    def stop_after_one_table(load, tables):
+    def stop_after_one_table(load, tables, grade):
         load.replace(s.DIM_RANK, loaded.gold.read(s.DIM_RANK))
         raise InterruptedError
 
@@ -62,7 +62,7 @@ def test_a_stopped_run_over_shuffled_feeds_ends_with_the_same_rows_and_keys(spar
     assert contents(warehouse) == expected
     assert_rows(report, [(*table, rows.total()) for table, rows in expected.items()])
     assert len(expected) == 23
-    assert warehouse.silver.snapshot().version == 1
+    assert [layer.version for layer in warehouse.snapshots()] == [1, 1, 1]
 
 
 def test_facts_point_to_their_own_cadet_and_add_up_to_the_counters(loaded):
