@@ -50,12 +50,10 @@ def as_of_join(probes: DataFrame, versions: DataFrame, keys: Sequence[str], *, s
         strict: whether a version must be earlier than the probe, rather than at most simultaneous.
     """
     probe_turn, version_turn = (0, 1) if strict else (1, 0)
-    sides = [
-        probes.withColumns({"_turn": F.lit(probe_turn), "_spread": F.xxhash64(*probes.columns)}),
-        versions.withColumn("_turn", F.lit(version_turn)),
-    ]
-    order = ["time", "_turn", "_spread", "version"]
-    dealt = union_all(sides).repartitionByRange(*keys, *order)
+    sides = [probes.withColumn("_turn", F.lit(probe_turn)), versions.withColumn("_turn", F.lit(version_turn))]
+    order = ["time", "_turn", "version"]
+    # The hash also parts the probes of one key and instant.
+    dealt = union_all(sides).repartitionByRange(*keys, *order, F.xxhash64(*probes.columns))
     ranged = materialize(dealt.withColumn("_range", F.spark_partition_id()))
 
     # Only the last key of a range can go on in later ones, so this side has at most one row per range.

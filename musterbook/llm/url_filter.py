@@ -75,11 +75,13 @@ def filter_captures(
     labels, segments = _specificity(F.col("pattern"))
     depths = intervals.agg(F.max(labels), F.max(segments)).first()
 
-    identity = {"address": F.unhex(F.sha2(text_of(url), 256)), "time": microseconds(column(fetched_at))}
-    patterns = _covering_patterns(text_of(url), depths[0] or 1, depths[1] or 0)
-    named = (value.alias(name) for name, value in identity.items())
-    covered = captures.select(*named, F.explode(patterns).alias("pattern")).dropna(subset="time")
-    probes = lookup(covered, intervals.select(*_ENTRY).distinct(), "pattern", "inner").distinct()
+    # A capture multiplies by its patterns and their lists, so it travels as its time and 96 bits of its URL's digest.
+    address = F.unhex(F.substring(F.sha2(text_of(url), 256), 1, 24))
+    identity = {"address": address, "time": microseconds(column(fetched_at))}
+    visits = captures.select(*(value.alias(name) for name, value in identity.items()), text_of(url).alias("url"))
+    patterns = _covering_patterns(F.col("url"), depths[0] or 1, depths[1] or 0)
+    covered = visits.distinct().dropna().select(*identity, F.explode(patterns).alias("pattern"))
+    probes = lookup(covered, intervals.select(*_ENTRY).distinct(), "pattern", "inner")
 
     version = F.struct("action", "valid_from", "valid_to").alias("version")
     versions = intervals.select(*_ENTRY, F.unix_micros("valid_from").alias("time"), version)
