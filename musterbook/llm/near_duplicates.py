@@ -4,11 +4,13 @@ Documents with equal shingle sets are first reduced to one, so copies cost a sin
 if they share a band. What counts is which documents end up connected, so a bucket never yields all its pairs:
 
 1. Each member is compared with the bucket's smallest. That connects a group of near copies with one link apiece.
-2. In buckets that still hold several components, pairs across components are screened in tiles of bounded size. Each
-   member proposes its closest few partners, and more only while some remain untried and in other components.
+2. A bucket that still holds a crowd of components is usually one of a shared template. Its members that have too many
+   shingles which no other component has are set aside, at a cost linear in their texts.
+3. The remaining pairs across components are screened by parity bits, in tiles of bounded size. Each member proposes
+   its closest few partners, and more only while some remain untried and in other components.
 
-Screening uses parity bits, which never reject a true link, and a link is made only on the two whole texts. The result
-is therefore that of confirming every pair that shares a band.
+Neither filter can reject a true link, and a link is made only on the two whole texts. The result is therefore that of
+confirming every pair that shares a band.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from musterbook.sources.scratch import materialize
 
 # A bucket is cut into blocks of about this many members, and a tile holds two blocks.
 _BLOCK_MEMBERS = 128
+# A bucket is a crowd if more blocks than this lie outside its largest component. That affects only the cost.
+_CROWD_BLOCKS = 8
 # How many partners a member may propose in a tile, pass by pass. The last pass takes all that remain.
 _ALLOWANCES = (2, 16, None)
 _MAX_BANDS = 64
@@ -137,14 +141,15 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
     with_smallest = others.select(F.col("smallest").alias("low"), F.col("id").alias("high")).distinct()
     tried = materialize(_screen(with_smallest, outlines, similarity))
     links = _confirm(tried, texts, similarity)
+    unsettled = _thin_crowds(label_components(others.select("bucket", "id"), links), texts, similarity)
     for allowance in _ALLOWANCES:
-        tiles = _tiles(label_components(others.select("bucket", "id"), links), outlines)
-        proposals = materialize(_propose(tiles, similarity, allowance))
+        proposals = materialize(_propose(_tiles(unsettled, outlines), similarity, allowance))
         untried = materialize(proposals.select("low", "high").join(tried, ["low", "high"], "left_anti"))
         if not untried.isEmpty():
             links, tried = links.union(_confirm(untried, texts, similarity)), tried.union(untried)
         if proposals.filter("more").isEmpty():
             break
+        unsettled = label_components(unsettled.drop("component"), links)
     return links
 
 
@@ -183,12 +188,8 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return materialize(compared.filter("linked").select("low", "high"))
 
 
-def _tiles(members: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Tiles that between them hold every pair of a bucket's members from different components.
-
-    The largest component has blocks of its own, which meet the other blocks but not each other. A tile is a flat list
-    with each member's id, component, size, side and parity bits. The side is 0 where a block meets itself.
-    """
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components, the ``largest``, and the blocks inside and outside that."""
     parts = members.groupBy("bucket", "component").count()
     largest = F.max(F.struct("count", "component"))
     layouts = parts.groupBy("bucket").agg(
@@ -196,8 +197,40 @@ def _tiles(members: DataFrame, outlines: DataFrame) -> DataFrame:
         F.ceil(largest["count"] / _BLOCK_MEMBERS).alias("inside"),
         F.ceil((F.sum("count") - largest["count"]) / _BLOCK_MEMBERS).alias("outside"),
     )
-    mixed = lookup(lookup(members, layouts.filter("outside > 0"), "bucket", "inner"), outlines, "id", "inner")
+    return lookup(members, layouts.filter("outside > 0"), "bucket", "inner")
+
+
+def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that may still link two components of their bucket.
+
+    A link needs ``percent`` of a text's shingles to occur in the other text, and so in another component of the crowds.
+    """
+    is_crowded = (F.col("outside") > _CROWD_BLOCKS).alias("is_crowded")
+    mixed = materialize(_mixed_buckets(members).select(*members.columns, is_crowded))
+    crowded, others = (mixed.filter(side).drop("is_crowded") for side in ("is_crowded", "not is_crowded"))
+    if crowded.isEmpty():
+        return others
 
+    def hashed(block: pa.Array) -> list[pa.Array]:
+        return [pa.array([own.view(np.int64) for own in Shingles(block, similarity.shingle_words).hashed_sets()])]
+
+    crowd = crowded.select("id", "component").distinct()
+    theirs = lookup(_having_ids(texts, crowd.select("id")).distinct(), crowd, "id", "inner")
+    sets = derive(theirs, [F.col("text")], "shingles array<bigint>", hashed).withColumn("text", F.xxhash64("text"))
+    held = materialize(sets).select("id", "text", "component", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg((F.min("component") != F.max("component")).alias("shared")).filter("shared")
+    shares_enough = 100 * F.count("shared") >= similarity.percent * F.count("*")
+    hopeful = lookup(held, shared, "shingle").groupBy("id", "text").agg(shares_enough.alias("enough")).filter("enough")
+    return materialize(others.union(lookup(crowded, hopeful.select("id"), "id", "left_semi")))
+
+
+def _tiles(members: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Tiles that between them hold every pair of a bucket's members from different components.
+
+    The largest component has blocks of its own, which meet the other blocks but not each other. A tile is a flat list
+    with each member's id, component, size, side and parity bits. The side is 0 where a block meets itself.
+    """
+    mixed = lookup(_mixed_buckets(members), outlines, "id", "inner")
     inside, outside, is_outside = F.col("inside"), F.col("outside"), F.col("component") != F.col("largest")
     block = F.when(is_outside, F.pmod(F.xxhash64("id"), outside)).otherwise(outside + F.pmod(F.xxhash64("id"), inside))
     partners = F.sequence(F.lit(0), F.when(is_outside, outside + inside).otherwise(outside) - 1)
