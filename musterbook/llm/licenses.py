@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -33,12 +34,14 @@ class WindowPlan:
 
     Attributes:
         width: the shingles per window.
+        vocabulary: the shingles of these templates.
         least_shared: the fewest shingles that a window must share with one of these templates to match it.
         least_similarity: the lowest Jaccard similarity that a matching window and template can have.
         bands: enough bands to retrieve a template at that similarity.
     """
 
     width: int
+    vocabulary: tuple[str, ...]
     least_shared: int
     least_similarity: float
     bands: int
@@ -70,14 +73,12 @@ def scan_licenses(
         miss: the greatest chance that a matching passage, no longer than its template, is not retrieved.
     """
     known = _prepare(documents, templates, percent)
-    prepared = known.collect()
-    plans = plan_windows(prepared, miss)
+    plans = plan_windows(known.collect(), miss)
     bands = F.create_map(*(F.lit(value) for plan in plans for value in (plan.width, plan.bands)))[F.col("width")]
     keys = F.explode(_band_keys(F.col("shingles"), F.col("width"), bands)).alias("band")
 
     identity = {"id": column(doc_id), "fingerprint": F.xxhash64(text_of(text))}
-    vocabulary = sorted({shingle for template in prepared for shingle in template.shingles})
-    cut = let(_shingles(text_of(text)), lambda shingles: _windows(shingles, plans, vocabulary))
+    cut = let(_shingles(text_of(text)), lambda shingles: _windows(shingles, plans))
     windows = documents.select(*(value.alias(name) for name, value in identity.items()), cut.alias("windows"))
     windows = windows.select(*identity, F.inline_outer("windows")).filter(F.isnotnull("width"))
 
@@ -99,7 +100,8 @@ def plan_windows(templates: Sequence[Row], miss: float) -> list[WindowPlan]:
         own = [template for template in templates if template.width == width]
         similarity = min(t.needed / (width + len(t.shingles) - t.needed) for t in own)
         bands = bands_needed(similarity, ROWS_PER_BAND, miss)
-        plans.append(WindowPlan(width, min(t.needed for t in own), similarity, bands))
+        vocabulary = tuple(sorted({shingle for template in own for shingle in template.shingles}))
+        plans.append(WindowPlan(width, vocabulary, min(t.needed for t in own), similarity, bands))
     return plans
 
 
@@ -125,10 +127,10 @@ def _shingles(text: Column) -> Column:
     return let(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), ""), pairs)
 
 
-def _windows(shingles: Column, plans: Sequence[WindowPlan], vocabulary: Sequence[str]) -> Column:
+def _windows(shingles: Column, plans: Sequence[WindowPlan]) -> Column:
     """The windows (``width``, ``start``, ``shingles``) that are worth a signature.
 
-    A window with too few shingles from any template at all could not be verified, so leaving it out loses nothing.
+    A window with too few shingles of its width's vocabulary could not be verified, so leaving it out loses nothing.
     """
 
     def of_width(plan: WindowPlan, places: Column) -> Column:
@@ -146,8 +148,15 @@ def _windows(shingles: Column, plans: Sequence[WindowPlan], vocabulary: Sequence
 
         return F.transform(F.array_distinct(F.flatten(F.array_compact(F.transform(places, covering)))), window)
 
-    familiar = F.array_compact(F.transform(shingles, lambda shingle, place: F.when(shingle.isin(*vocabulary), place)))
-    return let(familiar, lambda places: F.concat(*(of_width(plan, places) for plan in plans)))
+    def of_all_widths(familiar: Column) -> Column:
+        def own_places(plan: WindowPlan) -> Column:
+            return F.filter(familiar, lambda place: shingles[place].isin(*plan.vocabulary))
+
+        return F.concat(*(let(own_places(plan), partial(of_width, plan)) for plan in plans))
+
+    known = sorted({shingle for plan in plans for shingle in plan.vocabulary})
+    places = F.transform(shingles, lambda shingle, place: F.when(shingle.isin(*known), place))
+    return let(F.array_compact(places), of_all_widths)
 
 
 def _band_keys(shingles: Column, width: Column, bands: Column) -> Column:
