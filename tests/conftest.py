@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from musterbook.session import local_session
 from tests import messy
-from tests.support import sample_folder, settings, write_source
+from tests.support import sample_folder, settings, watch_plans, write_source
 
 
 @pytest.fixture(scope="session")
@@ -42,21 +42,7 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def executed_plans(spark: SparkSession) -> Callable[[], list[str]]:
     """A function that gives the final plan of each query and write that the test has run so far."""
-
-    def executions() -> object:
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
-        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
-
-    earlier = executions()
-    last_before = earlier.next().executionId() if earlier.hasNext() else -1
-
-    def plans() -> list[str]:
-        newest_first, found = executions(), []
-        while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_before:
-            found.append(execution.physicalPlanDescription())
-        return found
-
-    return plans
+    return watch_plans(spark)
 
 
 @pytest.fixture(scope="session")

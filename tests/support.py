@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.schemas import ATTENDANCE_UPDATES, FEED_LINES, FEEDS, POSTING_NOTICES, Table
@@ -38,6 +40,35 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def watch_plans(spark: SparkSession) -> Callable[[], list[str]]:
+    """A function that gives the final plan of each query and write that the session has run since this call."""
+
+    def executions() -> object:
+        spark._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    earlier = executions()
+    last_before = earlier.next().executionId() if earlier.hasNext() else -1
+
+    def plans() -> list[str]:
+        newest_first, found = executions(), []
+        while newest_first.hasNext() and (execution := newest_first.next()).executionId() > last_before:
+            found.append(execution.physicalPlanDescription())
+        return found
+
+    return plans
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[str], None], threads: int) -> dict[str, Future]:
+    """The outcome of ``check(name)`` for each of a module's selected tests that has a ``name`` parameter.
+
+    Small jobs spend their time on planning, which uses one core, so several run at once.
+    """
+    cases = (item for item in request.session.items if item.module is request.module and "name" in item.fixturenames)
+    with ThreadPoolExecutor(threads) as pool:
+        return {name: pool.submit(check, name) for name in (case.callspec.params["name"] for case in cases)}
+
+
 def posting(key: str | None, joined: str = "2023-07-01", **columns: object) -> dict[str, object]:
     return {"dli_number": key, "joining_date": joined, **columns}
 

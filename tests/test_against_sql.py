@@ -11,16 +11,16 @@ from musterbook.cli import jobs
 from musterbook.plans import gold
 from musterbook.schemas import GOLD
 from musterbook.session import concurrently
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side, watch_plans
 
 SURROGATE_KEYS = {table.name: table.key[0] for table in GOLD}
 
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.mark.parametrize("name", [name for name in jobs() if name in specs.names()])
-def test_job_returns_what_its_sql_states(spark, sample_source, messy_source, empty_source, executed_plans, name):
-    def check(source: str) -> None:
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_source, messy_source, empty_source):
+    def compare(name: str, source: str) -> None:
         result = jobs()[name](spark, source)
         if key := SURROGATE_KEYS.get(name):
             ids = sorted(row[0] for row in result.select(key).collect())
@@ -28,8 +28,17 @@ def test_job_returns_what_its_sql_states(spark, sample_source, messy_source, emp
             result = result.drop(key, "cadet_id")
         assert_matches_sql(result, specs.statement(name), source, ordered_columns=not key)
 
-    concurrently(spark, (partial(check, source) for source in (messy_source, sample_source, empty_source)))
-    assert not {operator for plan in executed_plans() for operator in FORBIDDEN_OPERATORS if operator in plan}
+    def check(name: str) -> None:
+        executed_plans = watch_plans(spark)
+        concurrently(spark, (partial(compare, name, source) for source in (messy_source, sample_source, empty_source)))
+        assert not {operator for plan in executed_plans() for operator in FORBIDDEN_OPERATORS if operator in plan}
+
+    return side_by_side(request, check, threads=3)
+
+
+@pytest.mark.parametrize("name", [name for name in jobs() if name in specs.names()])
+def test_job_returns_what_its_sql_states(outcomes, name):
+    outcomes[name].result()
 
 
 def test_calendar_agrees_with_strftime_on_every_day(spark, empty_source):

@@ -9,7 +9,7 @@ import pytest
 
 from musterbook import matching, quality, reports
 from musterbook.cli import jobs
-from tests.support import assert_rows, posting, write_source
+from tests.support import assert_rows, posting, side_by_side, write_source
 
 RECEIVED, MOVED = datetime(2024, 6, 1), datetime(2024, 1, 20)
 JOINED, AUGUST_5 = date(2023, 7, 1), date(2023, 8, 5)
@@ -221,14 +221,19 @@ CASES = {
 
 
 @pytest.fixture(scope="module")
-def corps(tmp_path_factory) -> str:
-    return write_source(tmp_path_factory.mktemp("corps"), **CORPS)
+def outcomes(request, spark, tmp_path_factory):
+    source = write_source(tmp_path_factory.mktemp("corps"), **CORPS)
+
+    def check(name: str) -> None:
+        case = CASES[name]
+        assert_rows(jobs()[name](spark, source).filter(case.where).select(*case.columns.split()), case.rows)
+
+    return side_by_side(request, check, threads=6)
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_gives_the_result_worked_out_by_hand(spark, corps, name):
-    case = CASES[name]
-    assert_rows(jobs()[name](spark, corps).filter(case.where).select(*case.columns.split()), case.rows)
+def test_job_gives_the_result_worked_out_by_hand(outcomes, name):
+    outcomes[name].result()
 
 
 def test_a_stand_in_joining_date_blames_nothing_else(spark, tmp_path):
