@@ -105,7 +105,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     heads = materialize(heads)
     matched = _match_originals(heads.withColumn("canonical_url", canonical_url(F.col("url"))))
 
-    payloads = records.select(F.when(is_full, payload_key).alias("payload_key"), "payload").dropna(subset="payload_key")
+    # This drops the other records as a filter would, but a filter is pushed down and would parse each again.
+    payloads = records.select(F.inline(F.when(is_full, F.array(F.struct(payload_key.alias("payload_key"), "payload")))))
     if not heads.dropna(subset="payload_key").groupBy("payload_key").count().filter("count > 1").isEmpty():
         payloads = payloads.distinct()
     return lookup(matched, payloads, "payload_key").drop("payload_key")
