@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from musterbook.llm.ragged import bounded_slices
 
 # A task works on about this many bytes of text, or list items, at a time. A longer value is a block of its own.
-BLOCK_SIZE = 2**21
+BLOCK_SIZE = 2**20
 
 # A side of a join is broadcast only if its counted rows, times their fixed width, stay below this.
 BROADCAST_BYTES = 2**25
@@ -74,6 +74,8 @@ def derive(
                 results = compute(*(array[block] for array in arrays))
                 typed = [_as_arrow(result).cast(field.type) for result, field in zip(results, fields, strict=True)]
                 yield pa.StructArray.from_arrays(typed, fields=fields)
+            # Workers outlive their tasks, and Arrow's allocator would keep the peak of each.
+            pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(value.alias(f"input_{number}") for number, value in enumerate(inputs)))
     return expand(rows, derived(arguments), schema.names)
