@@ -17,6 +17,9 @@ from musterbook.llm.ragged import bounded_slices
 # A task works on about this many bytes of text, or list items, at a time. A longer value is a block of its own.
 BLOCK_SIZE = 2**20
 
+# Spark's default lets 64 MB of text pile up outside the heap of each task, and again in its Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 * BLOCK_SIZE
+
 # A side of a join is broadcast only if its counted rows, times their fixed width, stay below this.
 BROADCAST_BYTES = 2**25
 
@@ -62,7 +65,10 @@ def derive(
     """Add the columns of ``ddl``, which ``compute`` makes from a block of each input, without a shuffle.
 
     Only the inputs travel to Python. Each task has its own copy of ``compute`` and of what that refers to.
+    A session that has not chosen a size for Arrow batches is given a small one.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_type(schema))
 
