@@ -12,20 +12,39 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.llm.days import FIRST_DAY, LAST_DAY, permute_day
 from musterbook.llm.feistel import Feistel
 from musterbook.llm.frames import expand, let, text_of
 
-# The days of the years 1900 to 2099 are 17 times 4,297.
-_FIRST_DAY = date(1900, 1, 1)
-_DAY_RADICES = (17, 4297)
 # A date is read by the first layout that makes it a real one.
 _DATE_LAYOUTS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
 
+# The countries whose IBANs have each number of characters (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(r"\d"), 0).cast("array<int>")
@@ -77,6 +96,19 @@ def _iban(value: Column, permute: Feistel) -> Column:
     return F.when(complete(account) == value, let(permuted, complete))
 
 
+def _iban_pattern() -> str:
+    """An IBAN in groups ends at its country's length. Taking in what follows would fail it, and leave it readable."""
+
+    def grouped(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        tail = rf" [A-Z\d]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})\d\d(?: [A-Z\d]{{4}}){{{groups}}}{tail}"
+
+    known = "|".join(grouped(*entry) for entry in _IBAN_COUNTRIES.items())
+    other = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z][A-Z]\d)(?:{known}|{other})"
+
+
 def _north_american_phone(value: Column, permute: Feistel) -> Column:
     """The number is the same with and without its country code.
 
@@ -134,26 +166,22 @@ def _ip_address(value: Column, permute: Feistel) -> Column:
 
 def _date(value: Column, permute: Feistel) -> Column:
     """A real day of 1900 to 2099 becomes another, the same one in every layout."""
-    coarse, fine = _DAY_RADICES
 
     def read(layout: str) -> Column:
         parts = [F.substring(value, layout.index(part) + 1, len(part)) for part in ("yyyy", "MM", "dd")]
         day = F.concat_ws("-", *parts).try_cast("date")
         fits = F.translate(value, "0123456789", "_" * 10) == F.translate(F.lit(layout), "yMd", "___")
-        number = F.datediff(day, F.lit(_FIRST_DAY))
-        is_valid = fits & number.between(0, coarse * fine - 1)
-        return F.when(is_valid, F.struct(F.lit(layout).alias("layout"), number.alias("number")))
+        is_valid = fits & day.between(FIRST_DAY, LAST_DAY)
+        return F.when(is_valid, F.struct(F.lit(layout).alias("layout"), day.alias("day")))
 
     def rewrite(found: Column) -> Column:
-        def spell(new: Column) -> Column:
-            day = F.date_add(F.lit(_FIRST_DAY), new[0] * fine + new[1]).cast("string")
+        def spell(day: Column) -> Column:
             spelt = found["layout"]
             for part, start in (("yyyy", 1), ("MM", 6), ("dd", 9)):
                 spelt = F.replace(spelt, F.lit(part), F.substring(day, start, len(part)))
             return spelt
 
-        ranks = F.array(F.floor(found["number"] / fine), found["number"] % fine)
-        return F.when(found.isNotNull(), let(permute(ranks, F.lit([coarse, fine]), "date"), spell))
+        return F.when(found.isNotNull(), let(permute_day(found["day"], permute).cast("string"), spell))
 
     return let(F.coalesce(*map(read, _DATE_LAYOUTS)), rewrite)
 
@@ -189,7 +217,7 @@ class _Format:
 _EMAIL = _Format("email", r"[\w.%+-]{1,64}+@[A-Za-z0-9][A-Za-z0-9.-]{0,250}\.[A-Za-z]{2,24}", _email)
 _NUMBERS = (
     _Format("card", r"\d{16}|[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
-    _Format("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban),
+    _Format("iban", _iban_pattern(), _iban),
     _Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     _Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     _Format("date", r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}", _date),
@@ -222,8 +250,7 @@ def pseudonymize(
 
     Args:
         kinds: which of ``KINDS`` to replace.
-        restore: whether to turn pseudonyms back into the values. A date with slashes is read day first if it can
-            be, so one that was written month first is not restored if its pseudonym can be read both ways.
+        restore: whether to turn pseudonyms back into the values.
     """
     if unknown := set(kinds) - KINDS:
         raise ValueError(f"unknown kinds {sorted(unknown)}; choose from {sorted(KINDS)}")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from ipaddress import IPv4Address
 
 import pytest
@@ -93,6 +93,22 @@ def test_all_days_are_permuted_among_themselves(spark):
     assert new.first() == (73_049, "1900-01-01", "2099-12-31")
 
 
+def test_dates_with_slashes_never_collide_and_are_restored_in_either_order(spark):
+    days = [date(1900, 1, 1) + timedelta(number) for number in range(0, 73_049, 29)]
+    texts = sorted({day.strftime(layout) for day in days for layout in ("%d/%m/%Y", "%m/%d/%Y")})
+    (row,) = rewrite(spark, [" ".join(texts)])
+    assert len(row.pseudonyms) == len(set(row.text.split())) == len(texts)
+    assert rewrite(spark, [row.text], restore=True)[0].text.split() == texts
+
+
+def test_a_grouped_account_number_ends_where_its_country_says(spark):
+    account, lettered = "BE68 5390 0754 7034", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"
+    tails = ["", " 2024", " BANK", " 250 EUR"]
+    *rows, last = rewrite(spark, [*(account + tail for tail in tails), lettered])
+    assert rows[0].text != account and [row.text for row in rows] == [rows[0].text + tail for tail in tails]
+    assert last.text != lettered and shape(last.text) == shape(lettered)
+
+
 def test_what_fails_validation_is_left_alone(spark):
     texts = ["4111111111111112", "GB82WEST12345698765433", "666-12-3456", "123-00-4567", "256.1.1.1", "01.2.3.4"]
     texts += ["1.2.3.4.5", "2023-02-29", "1899-12-31", "x2024-02-29", "112-555-0142", "a@b", "version 2.0.", "", None]
