@@ -73,11 +73,13 @@ def fit_mcd(points: DataFrame, floors: dict[str, float], support: float = 0.75)
     if not 0.5 <= support < 1:
         raise ValueError("the support must be at least a half and less than all")
     vector, noise = [F.col(name) for name in floors], np.square(list(floors.values()))
+    distance = squared_distance(vector)
+    moments = F.array(*(F.sum(a * b) for a, b in combinations_with_replacement([F.lit(1.0), *vector], 2)))
 
     def refit(estimates: DataFrame, count: int, share: float, level: float, reach: float = math.inf) -> DataFrame:
         near = lookup(points, broadcast_if_small(estimates, count, estimate_bytes(len(vector))), "group", "inner")
-        near = near.withColumn("_distance", squared_distance(vector))
-        rings = _ring_moments(near if reach == math.inf else near.filter(F.col("_distance") <= reach), vector)
+        near = near.withColumn("_distance", distance)
+        rings = _ring_moments(near if reach == math.inf else near.filter(F.col("_distance") <= reach), moments)
         estimate = partial(_estimate, noise, share, _consistency(level, len(vector)))
         fitted = derive(rings, [F.col("rings")], "centre array<double>, precision array<double>, cost double", estimate)
         return materialize(fitted.drop("rings"))
@@ -114,11 +116,10 @@ def _starts(points: DataFrame, vector: Sequence[Column], noise: np.ndarray) -> D
     return points.groupBy("group").agg(starts)
 
 
-def _ring_moments(near: DataFrame, vector: Sequence[Column]) -> DataFrame:
+def _ring_moments(near: DataFrame, moments: Column) -> DataFrame:
     """For each estimate, ring by ring from the centre outwards, the sums of all products of 1 and the coordinates."""
     ring = F.floor(_RINGS_PER_DOUBLING * F.log2(F.least(F.col("_distance"), F.lit(2.0**20)) + 2.0**-10))
-    sums = F.array(*(F.sum(a * b) for a, b in combinations_with_replacement([F.lit(1.0), *vector], 2)))
-    rings = near.groupBy("group", "start", "cost", ring.alias("ring")).agg(sums.alias("sums"))
+    rings = near.groupBy("group", "start", "cost", ring.alias("ring")).agg(moments.alias("sums"))
     outwards = F.flatten(F.sort_array(F.collect_list(F.struct("ring", "sums")))["sums"])
     return rings.groupBy("group", "start", F.col("cost").alias("last_cost")).agg(outwards.alias("rings"))
 
