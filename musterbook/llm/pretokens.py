@@ -101,13 +101,20 @@ class PreTokenMap:
         self._seen = pa.array([], pa.large_binary())
         self._results = Ragged(np.empty(0, np.int32), offsets_of([]))
 
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each pre-token is remembered, or -1. The hash table is built on the block, the smaller side."""
+        matches = pc.index_in(self._seen, distinct).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(matches >= 0), np.full(len(distinct), -1, np.int32)
+        places[matches[known]] = known
+        return places
+
     def __call__(self, texts: pa.Array) -> Ragged:
         """For each text, the results of its pre-tokens one after the other. A null text has none."""
         pieces, groups = self._splitter.split(Ragged.of_texts(texts))
         numbers, distinct = factorize(pieces.to_binaries())
         if self._seen.nbytes > _MEMORY_BYTES:
             self._forget()
-        places = pc.index_in(distinct, self._seen).fill_null(-1).to_numpy().copy()
+        places = self._places(distinct)
         if len(new := np.flatnonzero(places < 0)):
             places[new] = len(self._seen) + np.arange(len(new))
             unseen = distinct.take(new)

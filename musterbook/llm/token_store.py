@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -32,7 +32,7 @@ from musterbook.llm.frames import BLOCK_SIZE, blocks, column, text_of
 from musterbook.llm.pretokens import PreTokenMap
 from musterbook.llm.ragged import Ragged, bounded_slices, offsets_of
 from musterbook.llm.task_files import locate
-from musterbook.llm.vocabulary import load_vocabulary, read_definition
+from musterbook.llm.vocabulary import load_vocabulary, read_definition, spell
 from musterbook.operators.joins import lookup
 from musterbook.sources.files import Folder
 from musterbook.sources.scratch import materialize
@@ -142,18 +142,16 @@ def _index(spark: SparkSession, folder: str) -> DataFrame:
 def _library_encoder(path: str | None) -> PreTokenMap:
     """The library encodes pre-tokens independently of each other, so it is asked only once for each."""
     vocabulary = load_vocabulary(path)
-    library = Tokenizer.from_str(read_definition(path))
-    library.no_truncation()
-    library.no_padding()
-    return PreTokenMap(vocabulary, partial(_encode_pieces, library, vocabulary.tokens.lengths))
-
-
-def _encode_pieces(library: Tokenizer, token_bytes: np.ndarray, pieces: Ragged) -> Ragged:
-    strings = pieces.to_binaries().cast(pa.large_string())
-    runs = (strings[run].to_pylist() for run in bounded_slices(pieces.lengths, 2**13))
-    encodings = (library.encode(run, is_pretokenized=True, add_special_tokens=False) for run in runs)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-    return Ragged(ids, np.searchsorted(offsets_of(token_bytes[ids]), pieces.offsets))
+    specials = {spell(content): [number] for content, number in vocabulary.specials.items()}
+    return PreTokenMap(vocabulary, partial(_encode_pieces, Tokenizer.from_str(read_definition(path)), specials))
+
+
+def _encode_pieces(library: Tokenizer, specials: dict[str, list[int]], pieces: Ragged) -> Ragged:
+    """The pieces go straight to the library's model. Splitting and aligning them again would cost more than that."""
+    tokenize, spelt = library.model.tokenize, spell(pieces.values.tobytes())
+    words = (spelt[start:stop] for start, stop in pairwise(pieces.offsets.tolist()))
+    ids = [specials.get(word) or [token.id for token in tokenize(word)] for word in words]
+    return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(list(map(len, ids))))
 
 
 def _terminated(ids: Ragged, end_id: int) -> Ragged:

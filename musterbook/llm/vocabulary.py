@@ -25,6 +25,8 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 
 # The bytes that a vocabulary file spells as themselves. The others are spelt U+0100 onwards, in their order.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+_HIDDEN_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
+_SPELLINGS = [byte if byte in _PRINTABLE_BYTES else 256 + _HIDDEN_BYTES.index(byte) for byte in range(256)]
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,6 +58,11 @@ class Vocabulary:
         return np.where(self.pairs[places] == wanted, self.pair_ranks[places], NO_MERGE)
 
 
+def spell(data: bytes) -> str:
+    """Bytes as a tokenizer file writes them, with one character for each."""
+    return np.array(_SPELLINGS, "<u2")[np.frombuffer(data, np.uint8)].tobytes().decode("utf-16-le")
+
+
 def read_definition(path: str | None = None) -> str:
     """The JSON text of a tokenizer file; by default of ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
@@ -69,8 +76,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     definition = json.loads(read_definition(path))
     _require_plain_byte_level(definition)
     ids = definition["model"]["vocab"]
-    hidden = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
-    byte_of = {byte: byte for byte in _PRINTABLE_BYTES} | {256 + number: byte for number, byte in enumerate(hidden)}
+    byte_of = {spelling: byte for byte, spelling in enumerate(_SPELLINGS)}
     specials = {token["content"].encode(): token["id"] for token in definition["added_tokens"]}
     spelt = {number: token.translate(byte_of).encode("latin-1") for token, number in ids.items()}
     spelt |= {number: content for content, number in specials.items()}
@@ -85,7 +91,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
     pairs = np.append(left * len(tokens) + right, np.iinfo(np.int64).max)
     order = np.argsort(pairs).astype(np.int32)
-    byte_ids = np.array([ids[chr(spelling)] for spelling in sorted(byte_of, key=byte_of.get)], np.int32)
+    byte_ids = np.array([ids[chr(spelling)] for spelling in _SPELLINGS], np.int32)
     return Vocabulary(tokens, specials, byte_ids, pairs[order], order, merged.astype(np.int32), _character_classes())
 
 
