@@ -58,8 +58,9 @@ def write_gold_table(load: Load, tables: Tables, table: Table, cadet_ids: DataFr
     Numbering reads its input twice, so rows that took a large shuffle to make are stored first.
     """
     if table is s.FCT_ATTENDANCE and not tables.is_stored(s.ATTENDANCE):
-        # Cleaning joins the postings anyway, and takes the cadet's id along.
-        postings = enrich(tables[s.POSTINGS], "dli_number", cadet_ids)
+        # Cleaning joins the postings anyway, and takes the cadet's id along. Unless they are stored, Spark
+        # overestimates them and may broadcast the roll entries instead.
+        postings = materialize(enrich(tables[s.POSTINGS].select("dli_number", "joining_date"), "dli_number", cadet_ids))
         entries = silver.clean_attendance(tables[s.RAW_ATTENDANCE], postings, "cadet_id")
         rows = gold.attendance_facts(materialize(entries))
     else:

@@ -89,6 +89,12 @@ def test_the_attendance_fact_moves_its_rows_to_clean_join_number_and_lay_out(spa
     assert len(shuffles) == 4
 
 
+def test_the_attendance_fact_never_broadcasts_its_rows(spark, sample_source, executed_plans):
+    plans.fct_attendance(spark, sample_source)
+    broadcast = [columns for plan in executed_plans() for columns in re.findall(r"BroadcastExchange\nInput.*", plan)]
+    assert broadcast and not any("attendance_status" in columns for columns in broadcast)
+
+
 def test_the_pairs_of_one_crowded_name_are_made_in_several_tasks(spark, tmp_path):
     # The name is made up.
     holders = [(f"K{n}", "Asha Rao" if n % 100 else "Asha Roa", None, "2005-01-01") for n in range(2_000)]
