@@ -64,7 +64,7 @@ def _permute_decimal(permute: Feistel, digits: Column, tweak: Column) -> Column:
 
 
 def _card(value: Column, permute: Feistel) -> Column:
-    """The network's digit stays, and the Luhn digit is computed anew."""
+    """The two digits that name the network stay, and the Luhn digit is computed anew."""
 
     def with_check_digit(body: Column) -> Column:
         doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
@@ -72,8 +72,9 @@ def _card(value: Column, permute: Feistel) -> Column:
         return F.array_append(body, F.pmod(F.aggregate(terms, F.lit(0), lambda total, term: total - term), F.lit(10)))
 
     def rewrite(digits: Column) -> Column:
-        network, account = F.slice(digits, 1, 1), F.slice(digits, 2, F.size(digits) - 2)
-        permuted = F.concat(network, _permute_decimal(permute, account, F.concat(F.lit("card"), digits[0])))
+        network, account = F.slice(digits, 1, 2), F.slice(digits, 3, F.size(digits) - 3)
+        tweak = F.concat(F.lit("card"), network.cast("string"))
+        permuted = F.concat(network, _permute_decimal(permute, account, tweak))
         is_valid = with_check_digit(F.concat(network, account)) == digits
         return F.when(is_valid, _with_digits(value, let(permuted, with_check_digit)))
 
@@ -216,7 +217,8 @@ class _Format:
 
 _EMAIL = _Format("email", r"[\w.%+-]{1,64}+@[A-Za-z0-9][A-Za-z0-9.-]{0,250}\.[A-Za-z]{2,24}", _email)
 _NUMBERS = (
-    _Format("card", r"\d{16}|[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    # No card starts with 20. Taking a year for the first group would fail the card after it, and leave that readable.
+    _Format("card", r"\d{16}|(?!20)[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     _Format("iban", _iban_pattern(), _iban),
     _Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     _Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),

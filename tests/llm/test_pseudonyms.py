@@ -109,6 +109,23 @@ def test_a_grouped_account_number_ends_where_its_country_says(spark):
     assert last.text != lettered and shape(last.text) == shape(lettered)
 
 
+def test_a_year_is_no_part_of_the_card_beside_it(spark, pseudonyms):
+    card, settings = "5500 0000 0000 0004", ["since 2024 {}", "2023 2024 {}", "1999 {} 2031"]
+    rows = rewrite(spark, [setting.format(card) for setting in settings])
+    assert [row.text for row in rows] == [setting.format(pseudonyms[card]) for setting in settings]
+    years = [" ".join(map(str, range(first, first + 4))) for first in range(2000, 2060)]
+    assert any(passes_luhn(digits(text)) for text in years)
+    assert [row.text for row in rewrite(spark, years)] == years
+
+
+def test_cards_stay_in_their_network_and_are_restored_before_a_year(spark):
+    numbers = filter(passes_luhn, map(str, range(2221_0000_0000_0000, 2221_0000_0000_1000)))
+    texts = [" ".join(re.findall("....", number)) + " 2031" for number in numbers]
+    new = [row.text for row in rewrite(spark, texts)]
+    assert all(text.startswith("22") and text not in texts for text in new)
+    assert [row.text for row in rewrite(spark, new, restore=True)] == texts
+
+
 def test_what_fails_validation_is_left_alone(spark):
     texts = ["4111111111111112", "GB82WEST12345698765433", "666-12-3456", "123-00-4567", "256.1.1.1", "01.2.3.4"]
     texts += ["1.2.3.4.5", "2023-02-29", "1899-12-31", "x2024-02-29", "112-555-0142", "a@b", "version 2.0.", "", None]
