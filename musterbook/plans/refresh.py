@@ -191,13 +191,14 @@ def warehouse_refresh(
     skips what it has already published. Without one it rebuilds that, to the same result.
     """
     warehouse = Warehouse(spark, target)
-    landed, _, built = (run_id and layer.marks.get("run_id") == run_id for layer in warehouse.snapshots())
+    raw, clean, star = warehouse.snapshots()
+    landed, built = (run_id and layer.marks.get("run_id") == run_id for layer in (raw, star))
     if not landed:
-        with warehouse.bronze.load() as load:
-            bronze.land_files(load, feed_folder)
-            load.marks["run_id"] = run_id
+        with warehouse.bronze.load() as raw:
+            bronze.land_files(raw, feed_folder)
+            raw.marks["run_id"] = run_id
     if not (landed and built):
-        with load_together(warehouse.silver, warehouse.gold) as (silver_load, gold_load):
-            rebuild(Tables(spark, warehouse.folder, as_of, silver=silver_load), silver_load, gold_load)
-            gold_load.marks["run_id"] = run_id
-    return layer_counts(warehouse.snapshots())
+        with load_together(warehouse.silver, warehouse.gold) as (clean, star):
+            rebuild(Tables(spark, warehouse.folder, as_of, silver=clean), clean, star)
+            star.marks["run_id"] = run_id
+    return layer_counts([raw, clean, star])
