@@ -30,8 +30,8 @@ class QualityRules:
         max_repeat_percent: so does one with more of its words in repeated three-word windows.
         support: the share of a group that its estimate rests on. Up to the rest can be junk without moving it.
         level: the share of normally distributed vectors that the distance limit keeps.
-        min_group: the sources of a language that have fewer usable documents than this share one estimate. If they
-            have too few even together, they get none.
+        min_group: a source with fewer usable documents than this is judged against all those of its language, and a
+            language with fewer against all those of the corpus, however many that has.
     """
 
     min_words: int = 50
@@ -49,27 +49,34 @@ def fit_estimates(statistics: DataFrame, rules: QualityRules = QualityRules()) -
     """A stored table with the robust estimate of each ``lang`` and ``source``, from all rows of ``text_statistics``.
 
     Rows that fail outright take no part. Null is a language or source like any other, and repeated rows all count.
+    Every source with a usable row gets an estimate: its own, its language's or the corpus's, as ``min_group`` says.
     """
     coordinates = (value.alias(name) for name, value in _coordinates().items())
     usable = statistics.filter(~rules.fails_outright())
-    points = materialize(usable.select(_key("lang", "source").alias("own"), _key("lang").alias("pool"), *coordinates))
-
-    sizes = points.groupBy("own", "pool").count()
-    shared = F.when(F.col("count") >= rules.min_group, F.col("own")).otherwise(F.col("pool"))
-    sizes = sizes.withColumn("group", shared)
-    large = sizes.groupBy("group").agg(F.sum("count").alias("total")).filter(F.col("total") >= rules.min_group)
-    groups = materialize(lookup(sizes, large, "group", "left_semi").select("own", "group"))
-
-    grouped = lookup(points, broadcast_if_small(groups, groups.count(), 32), "own", "inner")
+    keys = _key("lang", "source").alias("own"), _key("lang").alias("language")
+    points = materialize(usable.select(*keys, *coordinates))
+
+    own, language, corpus = F.col("own"), F.col("language"), _key()
+    sizes = points.groupBy(own, language).count()
+    totals = sizes.groupBy(language).agg(F.sum("count").alias("total"))
+    wider = F.when(F.col("total") >= rules.min_group, language).otherwise(corpus)
+    group = F.when(F.col("count") >= rules.min_group, own).otherwise(wider)
+    groups = materialize(lookup(sizes, totals, "language", "inner").select(own, language, group.alias("group")))
+
+    # A source that has its own estimate still counts towards the wider ones that other sources are judged against.
+    within = groups.select(own, F.explode(F.array(own, language, corpus)).alias("group"))
+    members = lookup(within, groups.select("group").distinct(), "group", "left_semi")
+    grouped = lookup(points, broadcast_if_small(members, 3 * groups.count(), 32), "own", "inner")
     estimates = fit_mcd(materialize(grouped.select("group", *NOISE_FLOORS)), NOISE_FLOORS, rules.support)
-    return materialize(lookup(groups, estimates, "group", "inner").drop("group"))
+    return materialize(lookup(groups, estimates, "group", "inner").drop("language", "group"))
 
 
 def judge(statistics: DataFrame, estimates: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to rows of ``text_statistics`` with ``lang`` and ``source``.
 
     A document is kept unless it fails outright, as null and empty texts do, or its Mahalanobis distance from its
-    group's estimate is beyond the limit. The distance is null where it fails outright or its group has no estimate.
+    group's estimate is beyond the limit. The distance is null where it fails outright. Estimates that were fitted on
+    other rows may lack a document's source: it then has no distance either, and can only fail outright.
     Every row is judged on its own, so equal rows get equal verdicts, and an empty table stays empty. Other columns
     pass through, but for those named like the new ones, which are replaced.
     """

@@ -34,6 +34,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, source):
     rows = [(key, text, "en", None, text and len(text) or None) for key, text in [*texts.items(), (5, texts[5])]]
     rows.append((58, prose(58, 100_000), None, None, None))
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "kept", "n_words", "contaminated", "pseudonyms", "token_ids")
+    long = docs.filter("doc_id = 58")
 
     ids, dropped = {row[0] for row in rows}, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -42,7 +43,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, source):
         kept = {row.doc_id for row in result.select("doc_id").collect()}
         dropped.append(ids - kept)
         docs, ids = result, kept
-    assert dropped == [{50, 51, 52}, {53, 54}, {55}, set()]
+        if stage is corpus_pipeline.quality_rules:
+            # The long text is an outlier among these short ones, but the later stages must cope with it too.
+            docs, ids = docs.union(long), ids | {58}
+    assert dropped == [{50, 51, 52, 58}, {53, 54}, {55}, set()]
     assert_clashes_survive(docs)
     changed = {row.doc_id: row.text for row in docs.collect() if row.text != texts.get(row.doc_id, row.text)}
     assert list(changed) == [56] and CARD not in changed[56] and len(changed[56]) == len(texts[56])

@@ -96,7 +96,7 @@ def test_documents_are_judged_against_their_own_source(spark):
         (300, table(1), "en", "news"): (False, False),
         (301, prose(1, 240), "en", None): (False, False),
         (302, table(2), None, "tiny 1"): (False, False),
-        (303, table(3), "a language without an estimate", "news"): (False, True),
+        (303, table(3), "a rare language", "news"): (False, True),
         (304, None, "en", "news"): (True, False),
         (305, "", None, None): (True, False),
         (306, prose(2, 49), "en", "news"): (True, False),
@@ -111,7 +111,32 @@ def test_documents_are_judged_against_their_own_source(spark):
     judged = judge(statistics, fit_estimates(statistics))
     assert_clashes_survive(judged)
     assert_rows(judged.select("doc_id", "base_failed", "kept"), [(row[0], *expected[row[0]]) for row in rows])
-    assert_rows(judged.filter(F.isnull("distance")).select("doc_id").distinct(), [(n,) for n in range(303, 308)])
+    assert_rows(judged.filter(F.isnull("distance")).select("doc_id").distinct(), [(n,) for n in range(304, 308)])
+
+
+def test_thin_sources_are_judged_against_their_language_and_rare_languages_against_the_corpus(spark):
+    # The tables and the symbol junk are made up for this test.
+    def text(seed: int, gap: str = " ") -> str:
+        return prose(seed, 100 + seed % 150).replace(" ", gap)
+
+    sound = [(n, text(n), "en", "hot") for n in range(300)]
+    sound += [(n, text(n, " | "), "tables", "hot") for n in range(300, 340)]
+    sound += [(400, text(400), "en", "thin"), (401, text(401, " | "), "tables", "thin"), (402, text(402), "rare", "a")]
+    junk = [(500, text(500, "### "), "en", "thin"), (501, text(501), "tables", "thin")]
+    junk += [(502, text(502, "### "), "rare", "a"), (503, text(503, " | "), None, None)]
+    # Thin sources that are junk throughout must not vouch for each other.
+    sound += [(n, text(n), "de", "hot") for n in range(600, 750)]
+    junk += [(n, text(n, "### "), "de", f"thin {n % 2}") for n in range(800, 830)]
+
+    kept = drop_low_quality(frame(spark, sound + junk, DOCUMENTS))
+    assert_rows(kept.select("doc_id"), [row[:1] for row in sound])
+
+
+def test_a_small_corpus_is_judged_against_itself(spark):
+    sound = [(n, prose(n, 100 + 5 * n), "en", "news") for n in range(20)]
+    # The symbol junk is made up for this test.
+    junk = (20, prose(20, 150).replace(" ", "### "), "en", "news")
+    assert_rows(drop_low_quality(frame(spark, [*sound, junk], DOCUMENTS)), sound)
 
 
 def test_an_empty_table_stays_empty(spark):
