@@ -1,8 +1,8 @@
 """License scans by MinHash over overlapping windows, in Spark SQL functions alone.
 
 A license is a small part of its document, so whole documents do not resemble templates, but windows of about the
-template's length do. Templates are sorted into window widths of 4, 8, 16, ... shingles, and the windows of a width
-start a quarter of it apart. Any passage as long as the template then lies inside one window, and if it holds the
+template's length do. Templates are sorted into window widths of 4, 8, 16, ... shingles, with room for inserted words,
+and a window may start at any word. Any passage up to that width then lies inside one window, and if it holds the
 required share of the template's shingles, the Jaccard similarity of the two has a known lower bound. Each width gets
 as many bands as make that bound collide almost surely. Retrieved templates are verified on the shingles themselves.
 """
@@ -59,10 +59,13 @@ def scan_licenses(
     """Add ``license_matches`` and ``licenses`` to every document.
 
     Words are lower-cased runs of letters and digits, and shingles are pairs of them. ``license_matches`` has the best
-    window of each matching template, the earliest among equals: ``first_word`` and ``last_word`` (from 0), ``license``,
-    ``containment`` and the number of ``shared`` shingles. ``licenses`` names, in sorted order, the matches that no
-    overlapping match beats on containment and then on shared shingles, so that a notice is not also taken for the
-    similar ones of its family. Matches that tie are all named.
+    passage of each matching template, the shortest and then the earliest among equals: ``first_word`` and ``last_word``
+    (from 0), ``license``, ``containment`` and the number of ``shared`` shingles. ``licenses`` names, in sorted order,
+    the matches that no overlapping match with most of their shingles beats on containment and then on shared shingles,
+    so that a notice is not also taken for the similar ones of its family. Matches that tie are all named.
+
+    A passage may be as long as its template's window, wherever it starts. That has room for as many single inserted
+    words as ``percent`` tolerates, and is at least a third longer still, for inserted phrases.
 
     Texts of any length are scanned whole, and null or empty ones get two empty lists. Rows with a null or repeated id
     are judged by their own text, and an empty table stays empty. Other columns pass through, but for those named
@@ -70,7 +73,7 @@ def scan_licenses(
 
     Args:
         percent: the share of a template's distinct shingles that a window must contain.
-        miss: the greatest chance that a matching passage, no longer than its template, is not retrieved.
+        miss: the greatest chance that a matching passage is not retrieved.
     """
     known = _prepare(documents, templates, percent)
     plans = plan_windows(known.collect(), miss)
@@ -87,8 +90,8 @@ def scan_licenses(
     candidates = retrieved.drop("band", "width").distinct().join(F.broadcast(wanted), "template")
     found = _best_matches(candidates, list(identity))
 
-    matches = F.coalesce("matches", F.array())
-    return annotate(documents, found, identity, {"license_matches": matches, "licenses": let(matches, _unbeaten)})
+    results = {"license_matches": F.coalesce("matches", F.array()), "licenses": F.coalesce("names", F.array())}
+    return annotate(documents, found, identity, results)
 
 
 def plan_windows(templates: Sequence[Row], miss: float) -> list[WindowPlan]:
@@ -113,9 +116,10 @@ def _prepare(documents: DataFrame, templates: Sequence[Template], percent: int)
     numbered = [(number, *template) for number, template in enumerate(templates)]
     rows = literal_table(documents.sparkSession, "template int, license string, text string", numbered)
     rows = rows.withColumn("all", _shingles(F.col("text"))).withColumn("shingles", F.array_distinct("all"))
-    # Windows overlap by three quarters, so a run of one shingle more than that always fits into one of them.
-    width = F.pow(2, F.ceil(F.log2(F.greatest((F.size("all") - 1) * 4 / 3, F.lit(3.0))) - 1e-9)).cast("int")
     needed = F.ceil(F.size("shingles") * percent / 100)
+    # An inserted word breaks one shingle and lengthens the passage by one, so each spare shingle allows for one.
+    longest = 2 * F.size("all") - needed
+    width = F.pow(2, F.ceil(F.log2(F.greatest(longest * 4 / 3, F.lit(3.0))) - 1e-9)).cast("int")
     return rows.select("template", "license", "shingles", width.alias("width"), needed.alias("needed"))
 
 
@@ -130,23 +134,22 @@ def _shingles(text: Column) -> Column:
 def _windows(shingles: Column, plans: Sequence[WindowPlan]) -> Column:
     """The windows (``width``, ``start``, ``shingles``) that are worth a signature.
 
-    A window with too few shingles of its width's vocabulary could not be verified, so leaving it out loses nothing.
+    Only shingles of a width's vocabulary can be shared, so windows start at those. A window is left out if it has too
+    few of them to be verified, or none that the window before it lacks. Neither loses anything.
     """
 
     def of_width(plan: WindowPlan, places: Column) -> Column:
-        stride = plan.width // 4
-
-        def covering(first: Column, index: Column) -> Column:
-            last = F.get(places, index + plan.least_shared - 1)
-            earliest, latest = F.greatest(F.ceil((last - plan.width + 1) / stride), F.lit(0)), F.floor(first / stride)
-            return F.when(last.isNotNull() & (earliest <= latest), F.sequence(earliest, latest))
+        def worthwhile(start: Column, index: Column) -> Column:
+            end, previous_end = start + plan.width, F.get(places, index - 1) + plan.width
+            enough = F.get(places, index + plan.least_shared - 1) < end
+            adds = F.exists(F.slice(places, index + 1, plan.width), lambda place: place.between(previous_end, end - 1))
+            return enough & ((index == 0) | adds)
 
-        def window(number: Column) -> Column:
-            start = (number * stride).cast("int")
+        def window(start: Column) -> Column:
             inside = F.slice(shingles, start + 1, plan.width)
             return F.struct(F.lit(plan.width).alias("width"), start.alias("start"), inside.alias("shingles"))
 
-        return F.transform(F.array_distinct(F.flatten(F.array_compact(F.transform(places, covering)))), window)
+        return F.transform(F.filter(places, worthwhile), window)
 
     def of_all_widths(familiar: Column) -> Column:
         def own_places(plan: WindowPlan) -> Column:
@@ -173,26 +176,33 @@ def _band_keys(shingles: Column, width: Column, bands: Column) -> Column:
 
 
 def _best_matches(candidates: DataFrame, document: list[str]) -> DataFrame:
-    """Verify the candidates, and list each document's ``matches``: at most one per template."""
+    """Verify the candidates, and list each document's ``matches``, at most one per template, and their ``names``."""
     shared = F.array_intersect("shingles", "wanted")
-    verified = candidates.withColumn("common", shared).filter(F.size("common") >= F.col("needed"))
-    first = F.col("start") + F.array_position("shingles", F.col("common")[0]) - 1
-    last = F.col("start") + F.array_position("shingles", F.element_at("common", -1))
-    ranked = F.struct((-F.size("common")).alias("fewer"), first.alias("first_word"), last.alias("last_word"))
+    verified = candidates.filter(F.size(shared) >= F.col("needed"))
+    # A window may open with words of a neighbouring notice, so each shared shingle is tried as the passage's first.
+    openings = verified.select("*", F.posexplode("shingles").alias("skipped", "opening"))
+    rest = F.slice("shingles", F.col("skipped") + 1, F.size("shingles"))
+    passages = openings.filter(F.array_contains("wanted", F.col("opening"))).withColumn("shingles", rest)
+    length, first = F.array_position("shingles", F.element_at("common", -1)), F.col("start") + F.col("skipped")
+    ranked = F.struct((-F.size("common")).alias("fewer"), length.alias("length"), first.alias("first_word"), "common")
     template = ["template", "license", F.size("wanted").alias("size")]
-    best = verified.groupBy(*document, *template).agg(F.min(ranked).alias("best"))
+    best = passages.withColumn("common", shared).groupBy(*document, *template).agg(F.min(ranked).alias("best"))
 
-    count = -F.col("best.fewer")
+    count, last = -F.col("best.fewer"), F.col("best.first_word") + F.col("best.length")
     measures = (count / F.col("size")).alias("containment"), count.alias("shared")
-    match = F.struct("best.first_word", "best.last_word", "license", *measures)
-    return best.groupBy(*document).agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    match = F.struct("best.first_word", last.alias("last_word"), "license", *measures, "best.common")
+    listed = best.groupBy(*document).agg(F.sort_array(F.collect_list(match)).alias("all"))
+    matches = F.transform("all", lambda one: one.dropFields("common"))
+    return listed.select(*document, matches.alias("matches"), _unbeaten(F.col("all")).alias("names"))
 
 
 def _unbeaten(matches: Column) -> Column:
     def beats(rival: Column, match: Column) -> Column:
         overlap = (rival["first_word"] <= match["last_word"]) & (match["first_word"] <= rival["last_word"])
+        # A notice that is inserted into another one overlaps it without resting on the same words.
+        alike = 2 * F.size(F.array_intersect(match["common"], rival["common"])) > match["shared"]
         ours, theirs = (F.array(one["containment"], one["shared"]) for one in (match, rival))
-        return overlap & (theirs > ours)
+        return overlap & alike & (theirs > ours)
 
     winners = F.filter(matches, lambda match: ~F.exists(matches, lambda rival: beats(rival, match)))
     return F.sort_array(F.array_distinct(winners["license"]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
@@ -24,8 +25,9 @@ def every_window(text: str) -> list[tuple[str, int]]:
     found, own = [], shingles(text)
     for template in TEMPLATES:
         wanted = shingles(template.text)
-        width = next(2**power for power in range(2, 20) if 3 * 2**power // 4 + 1 >= len(wanted))
-        shared = max(len(set(own[start : start + width]) & set(wanted)) for start in range(0, len(own), width // 4))
+        longest = 2 * len(wanted) - math.ceil(80 * len(set(wanted)) / 100)
+        width = next(2**power for power in range(2, 20) if 3 * 2**power >= 4 * longest)
+        shared = max(len(set(own[start : start + width]) & set(wanted)) for start in range(len(own)))
         found += [(template.license, shared)] * (100 * shared >= 80 * len(set(wanted)))
     return sorted(found)
 
@@ -43,6 +45,32 @@ def test_bands_retrieve_all_that_any_window_contains(spark):
     assert [row.licenses for row in rows[: len(TEMPLATES)]] == [[template.license] for template in TEMPLATES]
 
 
+def test_notices_with_inserted_words_are_found_at_every_offset(spark):
+    # The reworded notices are made up for this test. The last one fills its window.
+    notices = {
+        "Licensed under the Apache Software License, Version 2.0": "Apache-2.0",
+        "licensed under a CC BY-NC-SA 4.0 license": "CC-BY-NC-SA-4.0",
+        "Licensed under the CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "Licensed under the terms of CC BY-NC 4.0": "CC-BY-NC-4.0",
+        f"Licensed under the Apache {'very ' * 9}License, Version 2.0": "Apache-2.0",
+    }
+    cases = [(f"{prose(n, n)} {notice} {prose(n, 20)}", name) for notice, name in notices.items() for n in range(17)]
+    rows = sorted(scan_licenses(corpus(spark, [text for text, _ in cases])).collect())
+    assert [row.licenses for row in rows] == [[name] for _, name in cases]
+    found = [sorted((match.license, match.shared) for match in row.license_matches) for row in rows]
+    assert found == [every_window(text) for text, _ in cases]
+
+
+def test_notices_that_share_a_window_are_all_named(spark):
+    # The combined notices are made up for this test.
+    notices = {
+        "Licensed under the MIT License. Licensed under the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "Licensed under the MIT License or the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "Licensed under CC BY-NC-SA 4.0. Licensed under CC BY-ND 4.0.": ["CC-BY-NC-SA-4.0", "CC-BY-ND-4.0"],
+    }
+    assert dict(scan_licenses(corpus(spark, notices)).select("text", "licenses").collect()) == notices
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     expected = [
         (1, None, []),
