@@ -27,6 +27,7 @@ from musterbook.operators.aggregates import summarize
 from musterbook.operators.graph import connected_components, link_holders
 from musterbook.operators.joins import attach_aggregates, enrich, lookup
 from musterbook.operators.shaping import melt, union_all
+from musterbook.operators.sieve import sparse_lookup
 from musterbook.operators.similarity import edit_distance_join
 from musterbook.plans.lineage import Tables
 from musterbook.schemas import Table
@@ -143,8 +144,9 @@ def _merge(members: DataFrame) -> DataFrame:
 
 
 def _move_facts(load: Load, tables: Tables, table: Table, retired: DataFrame) -> DataFrame:
+    facts = tables.reuse(table)
     keys = {"booked_key": F.col("dli_number"), "dli_number": F.coalesce("surviving_key", "dli_number")}
-    return load.replace(MOVED_FACTS[table], lookup(tables[table], retired, "dli_number").withColumns(keys))
+    return load.replace(MOVED_FACTS[table], sparse_lookup(facts, retired, ["dli_number"]).withColumns(keys))
 
 
 def cadet_golden_records(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
