@@ -11,12 +11,14 @@ from musterbook.functions.slices import by_key_range
 from musterbook.operators.aggregates import star_query, summarize
 from musterbook.operators.joins import lookup
 from musterbook.operators.shaping import union_all
+from musterbook.operators.sieve import sparse_lookup
 from musterbook.operators.windows import SplitWindow, running_total
 from musterbook.plans.lineage import Tables
 from musterbook.plans.loads import load_gold_tables
 from musterbook.plans.measures import totals
 from musterbook.schemas import Table
 from musterbook.sources.layers import Warehouse
+from musterbook.sources.scratch import materialize
 
 SERVICE_RECORDS = Table(
     "service_records",
@@ -74,7 +76,8 @@ def cadet_service_record(spark: SparkSession, source: str, target: str | None =
 
     def events(fact: Table, kind: Column | str, **columns: Column | str) -> DataFrame:
         named = ((F.col(value) if isinstance(value, str) else value).alias(name) for name, value in columns.items())
-        return tables[fact].select("dli_number", "source_id", F.lit(kind).alias("event_type"), *named)
+        rows = tables[fact] if fact is s.FCT_ATTENDANCE else tables.reuse(fact)
+        return rows.select("dli_number", "source_id", F.lit(kind).alias("event_type"), *named)
 
     def dated(day: str) -> dict[str, Column | str]:
         return {"event_year": F.year(day), "event_date": day}
@@ -90,6 +93,8 @@ def cadet_service_record(spark: SparkSession, source: str, target: str | None =
     )
     turns = {"undated": F.isnull("event_date"), "turn": F.array_position(F.lit(list(EVENT_TYPES)), F.col("event_type"))}
     window = SplitWindow(["dli_number"], ["event_year", "undated", "event_date", "turn", "source_id"])
-    ordered = window.split(lookup(stacked, tables.registered_keys(), "dli_number", "left_semi").withColumns(turns))
+    cadets = stacked.select("dli_number").distinct()
+    unregistered = materialize(cadets.join(tables.registered_keys(), "dli_number", "left_anti"))
+    ordered = window.split(sparse_lookup(stacked, unregistered, ["dli_number"], "left_anti").withColumns(turns))
     with Warehouse(spark, target).mart("service_records").load() as load:
         return load.replace(SERVICE_RECORDS, window.apply(ordered, event_no=running_total(F.lit(1))))
