@@ -86,7 +86,7 @@ def test_the_attendance_fact_moves_its_rows_to_clean_join_number_and_lay_out(spa
     for plan in executed_plans():
         for node in re.findall(r"- Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0]):
             shuffles += re.findall(rf"\({node}\) Exchange\nInput.*attendance_status", plan)
-    assert len(shuffles) == 4
+    assert len(shuffles) == 2
 
 
 def test_the_attendance_fact_never_broadcasts_its_rows(spark, sample_source, executed_plans):
