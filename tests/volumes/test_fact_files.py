@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 
 from musterbook import plans
 from musterbook.operators import grid
-from tests.support import posting
-from tests.volumes.support import roll_source, shuffled_rows
+from tests.support import posting, watch_plans
+from tests.volumes.support import CADETS, ENTRIES, roll_source, shuffled_columns, shuffled_rows
 
 
 def test_a_month_in_several_files_is_split_by_cadet_and_sorted(spark, tmp_path, monkeypatch, executed_plans):
@@ -24,3 +24,22 @@ def test_a_month_in_several_files_is_split_by_cadet_and_sorted(spark, tmp_path,
     assert len(files) == 6
     assert all(rows == sorted(rows) and len({day.month for _, day in rows}) == 1 for rows in files)
     assert sum(len({key for key, _ in rows}) for rows in files) == 2 * len(keys)
+
+
+def test_numbers_return_to_their_rows_without_the_source_ids(spark, tmp_path, executed_plans):
+    plans.clustered_fact_write(spark, roll_source(tmp_path))
+    assert "source_id" not in shuffled_columns(executed_plans(), "attendance_id")
+
+
+def test_postings_are_sent_to_each_period_once(spark, tmp_path, monkeypatch, executed_plans):
+    monkeypatch.setattr(grid, "ROWS_PER_CELL", ENTRIES)
+    plans.clustered_fact_write(spark, roll_source(tmp_path))
+    (write,) = (plan for plan in executed_plans() if "is_excused" in plan)
+    assert shuffled_rows([write], "joining_date") == 2 * CADETS
+
+
+def test_cadets_are_counted_by_shuffling_their_keys_alone(spark, tmp_path):
+    months = plans.clustered_fact_write(spark, roll_source(tmp_path))
+    executed_plans = watch_plans(spark)
+    assert sorted(month[:4] for month in months.collect()) == [(2024, n, ENTRIES // 2, CADETS) for n in (1, 2)]
+    assert shuffled_columns(executed_plans(), "dli_number") == {"year", "month", "dli_number"}
