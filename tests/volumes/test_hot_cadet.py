@@ -7,7 +7,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from musterbook import quality, session
+from musterbook import plans, quality, session
 from musterbook.sources.layers import Warehouse
 from musterbook.specs import statement
 from tests.support import assert_matches_sql, posting, settings, write_source
@@ -17,6 +17,7 @@ THRESHOLD, FACTOR = f"{SKEW}ThresholdInBytes", f"{SKEW}Factor"
 
 CLEANING_JOBS = [
     quality.check_column_widths,
+    plans.silver_attendance,
 ]
 
 
