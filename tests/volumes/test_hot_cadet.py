@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from musterbook import plans, quality, session
+from musterbook.operators.joins import hash_lookup
 from musterbook.sources.layers import Warehouse
 from musterbook.specs import statement
 from tests.support import assert_matches_sql, posting, settings, write_source
@@ -15,6 +16,12 @@ from tests.support import assert_matches_sql, posting, settings, write_source
 SKEW = "spark.sql.adaptive.skewJoin.skewedPartition"
 THRESHOLD, FACTOR = f"{SKEW}ThresholdInBytes", f"{SKEW}Factor"
 
+# As in a plain session with over 2,000 shuffle partitions, where Spark overlooks a hot key.
+UNADAPTED_JOINS = {
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "0",
+}
+
 CLEANING_JOBS = [
     quality.check_column_widths,
     quality.check_plausible_dates,
@@ -40,6 +47,32 @@ def test_a_cadet_with_more_entries_than_fit_a_task_is_split(spark, tmp_path, mon
     )
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("job", [quality.check_plausible_dates])
+def test_the_entries_of_a_cadet_who_is_not_split_are_joined_unsorted(spark, tmp_path, executed_plans, job):
+    days = ["2024-01-01", "2024-01-08", "2099-12-31", "2020-01-01", None]
+    entries = [(f"A{n}", "K0" if n % 3 == 0 else f"K{n % 52}", days[n % 5]) for n in range(3_000)]
+    source = write_source(tmp_path, ncc_unit=[posting(f"K{n}") for n in range(50)], attendance=entries)
+    with settings(spark, UNADAPTED_JOINS):
+        assert_matches_sql(job(spark, source), statement(job.__name__), source)
+    joins = re.findall(r"\) (\w+Join).*\n(?:.+\n){3}Join condition:.*parade_date", "\n".join(executed_plans()))
+    assert set(joins) == {"ShuffledHashJoin"}
+    assert not any("ShuffledHashJoin Inner BuildLeft" in plan for plan in executed_plans())
+
+
+@pytest.mark.parametrize(
+    ("entries", "cadets", "expected"),
+    [
+        (10**9, 10, ("BroadcastHashJoin", "BuildRight")),
+        (10, 10**8, ("BroadcastHashJoin", "BuildLeft")),
+        (10**7, 10**8, ("ShuffledHashJoin", "BuildRight")),
+    ],
+)
+def test_a_hash_lookup_holds_the_table_unless_a_side_can_be_broadcast(spark, entries, cadets, expected):
+    joined = hash_lookup(spark.range(entries), spark.range(cadets), "id", "inner")
+    assert re.findall(r"(\w+Join) .*(Build\w+)", joined._jdf.queryExecution().executedPlan().toString()) == [expected]
+
+
 def test_a_session_that_splits_hot_keys_sooner_keeps_its_settings(spark):
     with settings(spark, {THRESHOLD: "1m", FACTOR: "1.5"}):
         Warehouse(spark)
