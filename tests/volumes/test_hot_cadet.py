@@ -48,7 +48,7 @@ def test_a_cadet_with_more_entries_than_fit_a_task_is_split(spark, tmp_path, mon
 
 
 @pytest.mark.usefixtures("many_partitions")
-@pytest.mark.parametrize("job", [quality.check_plausible_dates, quality.fact_grain_violations])
+@pytest.mark.parametrize("job", [quality.check_plausible_dates, quality.fact_grain_violations, plans.silver_attendance])
 def test_the_entries_of_a_cadet_who_is_not_split_are_joined_unsorted(spark, tmp_path, executed_plans, job):
     days = ["2024-01-01", "2024-01-08", "2099-12-31", "2020-01-01", None]
     entries = [(f"A{n}", "K0" if n % 3 == 0 else f"K{n % 52}", days[n % 5]) for n in range(3_000)]
